@@ -1,0 +1,74 @@
+"""Small files and folder facts, on whichever file system Spark is configured for."""
+
+import json
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+
+def resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds ``path``, and the path in Hadoop's form."""
+    context = spark.sparkContext
+    location = context._jvm.org.apache.hadoop.fs.Path(str(path))
+    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of ``path``, with its scheme."""
+    filesystem, location = resolve(spark, path)
+    return filesystem.makeQualified(location).toUri().toASCIIString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = resolve(spark, path)
+    return filesystem.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    filesystem, location = resolve(spark, path)
+    return filesystem.getFileStatus(location).isDirectory()
+
+
+def holds_csv(spark: SparkSession, path: str, pattern: str = "*.csv") -> bool:
+    """Whether ``path`` is a CSV file, or a folder with files that match ``pattern``."""
+    if not is_folder(spark, path):
+        return str(path).endswith(".csv")
+    filesystem, files = resolve(spark, f"{path}/{pattern}")
+    return bool(filesystem.globStatus(files))
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    filesystem, location = resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when files are added to, replaced in or removed from ``path``."""
+    filesystem, location = resolve(spark, path)
+    summary = filesystem.getContentSummary(location)
+    modified = filesystem.getFileStatus(location).getModificationTime()
+    return f"{path}: {summary.getFileCount()} files, {summary.getLength()} bytes, at {modified}"
+
+
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Write a small document such as a feature list or a progress marker."""
+    filesystem, location = resolve(spark, path)
+    stream = filesystem.create(location, True)
+    try:
+        stream.write(bytearray(json.dumps(value, indent=2), "utf-8"))
+    finally:
+        stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a small document; None if it is missing or its writing was cut short."""
+    filesystem, location = resolve(spark, path)
+    if not filesystem.exists(location):
+        return None
+    stream = filesystem.open(location)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    except json.JSONDecodeError:
+        return None
+    finally:
+        stream.close()
