@@ -4,6 +4,17 @@ A *race* is one league's vote in one season. Norms, podiums and shortlists are p
 standardising and training pool all leagues.
 """
 
+from pyspark.sql.types import (
+    BooleanType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
+
 RACE = ["league_id", "season"]
 PLAYER_KEY = [*RACE, "player_id"]
 TEAM_KEY = [*RACE, "team_id"]
@@ -37,15 +48,16 @@ SHORTLIST_SIZES = list(range(MIN_TOP_N, MAX_TOP_N + 1))
 
 # The type of every column of a derived table that is not a double.
 _TYPES = {
-    **dict.fromkeys(["league_id", "player_id", "team_id", "file_id", "page_id"], "bigint"),
-    **dict.fromkeys(["n_train", *VOTE_COUNTS], "bigint"),
-    **dict.fromkeys(["record_no", "row_no", "mvp_class", "score_rank", "win_rank", "top_n"], "int"),
-    **dict.fromkeys(["season", "player_name"], "string"),
-    **dict.fromkeys(["is_pick", "refreshed"], "boolean"),
-    "fetched_at": "timestamp_ntz",
+    **dict.fromkeys(["league_id", "player_id", "team_id", "file_id", "page_id"], LongType()),
+    **dict.fromkeys(["n_train", "n_valid", *VOTE_COUNTS], LongType()),
+    **dict.fromkeys(["record_no", "row_no", "mvp_class", "score_rank", "win_rank", "top_n"], IntegerType()),
+    **dict.fromkeys(["trial_no", "max_depth", "rounds"], IntegerType()),
+    **dict.fromkeys(["season", "player_name", "error"], StringType()),
+    **dict.fromkeys(["is_pick", "refreshed"], BooleanType()),
+    "fetched_at": TimestampNTZType(),
 }
 
 
-def declare(*columns: str) -> str:
+def declare(*columns: str) -> StructType:
     """The declared schema of a derived table with these columns."""
-    return ", ".join(f"{column} {_TYPES.get(column, 'double')}" for column in columns)
+    return StructType([StructField(column, _TYPES.get(column, DoubleType())) for column in columns])

@@ -1 +1,5 @@
-"""Column expressions: numbers, seasons, names, CSV text and HTML tables."""
+"""Column expressions: numbers, seasons, names, CSV text and HTML tables.
+
+Those that are applied to many columns take a column name or SQL text and are written as SQL. Every
+``Column`` operation is a call into the JVM, and a wide plan built from them takes seconds.
+"""

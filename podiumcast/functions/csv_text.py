@@ -20,16 +20,12 @@ def csv_records(text: Column) -> Column:
     return F.array_remove(F.regexp_extract_all(body, F.lit(_RECORD), 1), "")
 
 
+def _unquote(field: Column) -> Column:
+    inside, after = (F.regexp_extract(field, rf'(?s)\A(?:"({_QUOTED_TEXT})"?+)?+(.*)', part) for part in (1, 2))
+    return F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+
+
 def csv_fields(record: Column) -> Column:
-    """The fields of one record, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),?+"), 1)
-    # The pattern also matches the empty text after the last comma, which is no field.
-    return F.when(record.contains('"'), F.slice(quoted, 1, F.size(quoted) - 1)).otherwise(
-        F.split(record, ",")
-    )
-
-
-def unquote(field: Column) -> Column:
-    """The text that a field stands for."""
-    inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"?+', "$1")
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """The texts of one record's fields. Most records have no quote, and are simply split."""
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(record, ","))

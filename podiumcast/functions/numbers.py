@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 # Stricter than Spark's cast, which also takes "inf", "12f" and hexadecimal floats.
 _DECIMAL = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
-_PLAIN_WHOLE = r"^\s*+([+-]?+\d++)(?:\.0*+)?+\s*+\z"
-_PLAIN_DECIMAL = r"^\s*+([+-]?+\d++)(?:\.\d*+)?+\s*+\z"
+_WHOLE = r"^\s*+([+-]?+\d++)(?:\.0*+)?+\s*+\z"
+_TRUNCATED = r"^\s*+([+-]?+\d++)(?:\.\d*+)?+\s*+\z"
 
 
-def finite(value: Column | str) -> Column:
+def finite(value: str) -> Column:
     """The value, with NaN and both infinities as null."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.when(F.abs(value) < float("inf"), value)
+    return F.expr(f"CASE WHEN abs({value}) < double('inf') THEN {value} END")
 
 
 def total(terms: Iterable[Column]) -> Column:
@@ -24,35 +23,35 @@ def total(terms: Iterable[Column]) -> Column:
     return reduce(add, terms, F.lit(0))
 
 
-def parse_double(text: Column) -> Column:
+def parse_double(text: str) -> Column:
     """A finite decimal number, padding and exponent allowed; otherwise null."""
-    return F.when(text.rlike(_DECIMAL), finite(text.try_cast("double")))
+    value = f"try_cast({text} AS double)"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_DECIMAL}' AND abs({value}) < double('inf') THEN {value} END")
 
 
-def _parse_scientific(text: Column) -> Column:
-    """A number with an exponent as an exact decimal, if it is about the size of a 64-bit number."""
-    magnitude = F.when(text.rlike("[eE]"), F.abs(parse_double(text)))
-    return F.when(magnitude == 0, F.lit(0)).when(
-        magnitude.between(1e-18, 1e19), text.try_cast("decimal(38,18)")
-    )
+def _plain_integer(text: str, pattern: str) -> str:
+    return f"try_cast(regexp_extract({text}, r'{pattern}', 1) AS bigint)"
+
 
+def _exact_decimal(text: str) -> str:
+    """Zero, or a number with an exponent that is about the size of a 64-bit integer or below."""
+    magnitude = f"abs(try_cast({text} AS double))"
+    return f"""CASE WHEN NOT {text} RLIKE r'{_DECIMAL}' THEN NULL WHEN NOT {text} RLIKE '^[^eE]*[1-9]' THEN 0
+        WHEN {text} RLIKE '[eE]' AND {magnitude} > 1e-18 AND {magnitude} < 1e19
+        THEN try_cast({text} AS decimal(38, 18)) END"""
 
-def parse_id(text: Column) -> Column:
+
+def parse_id(text: str) -> Column:
     """A whole 64-bit number such as ``12`` or ``12.0``, with every digit kept; otherwise null."""
-    scientific = _parse_scientific(text)
-    return F.coalesce(
-        F.regexp_extract(text, _PLAIN_WHOLE, 1).try_cast("bigint"),
-        F.when(scientific % 1 == 0, scientific.try_cast("bigint")),
-    )
+    written_out = f"string({_exact_decimal(text)})"
+    return F.expr(f"coalesce({_plain_integer(text, _WHOLE)}, {_plain_integer(written_out, _WHOLE)})")
 
 
-def int_or_zero(text: Column) -> Column:
+def int_or_zero(text: str) -> Column:
     """A printed count without its commas, truncated toward zero; 0 if it cannot be read."""
-    digits = F.replace(text, F.lit(","))
-    return F.coalesce(
-        F.regexp_extract(digits, _PLAIN_DECIMAL, 1).try_cast("bigint"),
-        _parse_scientific(digits).try_cast("bigint"),
-        F.lit(0),
+    digits = f"replace({text}, ',')"
+    return F.expr(
+        f"coalesce({_plain_integer(digits, _TRUNCATED)}, try_cast({_exact_decimal(digits)} AS bigint), 0)"
     )
 
 

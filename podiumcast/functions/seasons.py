@@ -4,6 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CSV_SUFFIX = ".csv"
+# The season that a file is named after; null unless the name ends in the suffix.
+SEASON_OF_FILE = f"""CASE WHEN endswith(file_name, '{CSV_SUFFIX}')
+    THEN left(file_name, length(file_name) - {len(CSV_SUFFIX)}) END"""
+
+_IS_LABEL = r"""{0} RLIKE r'^\d\d\d\d-\d\d\z'
+    AND (try_cast(left({0}, 4) AS int) + 1) % 100 = try_cast(right({0}, 2) AS int)"""
 
 
 def season_label(end_year: Column) -> Column:
@@ -11,13 +17,11 @@ def season_label(end_year: Column) -> Column:
     return F.format_string("%04d-%02d", end_year - 1, end_year % 100)
 
 
-def is_season_label(season: Column) -> Column:
+def is_season_label(season: str) -> Column:
     """Whether the text is a year, a hyphen and the last two digits of the next year."""
-    start, end = season.substr(1, 4).try_cast("int"), season.substr(6, 2).try_cast("int")
-    return season.rlike(r"^\d{4}-\d{2}\z") & ((start + 1) % 100 == end)
+    return F.expr(_IS_LABEL.format(season))
 
 
-def season_of_file(file_name: Column) -> Column:
-    """The season that a ``.csv`` file is named after; null for any other name."""
-    stem = F.left(file_name, F.length(file_name) - len(CSV_SUFFIX))
-    return F.when(file_name.endswith(CSV_SUFFIX), stem)
+def season_folder(season: str) -> Column:
+    """The folder of a season. Malformed labels share one, so folders are few and safely named."""
+    return F.expr(f"CASE WHEN {_IS_LABEL.format(season)} THEN {season} ELSE 'other' END")

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumcast.columns import CLASSES, PLAYER_KEY, PROBABILITIES
-from podiumcast.functions.numbers import finite
 from podiumcast.model.settings import FULL, BoostingSettings
 from podiumcast.operators.labels import encode_class
 from podiumcast.scratch import checkpoint
@@ -35,8 +34,8 @@ _MAX_ROWS_PER_TASK = 1_000_000
 
 def feature_values(features: Sequence[str]) -> Column:
     """The features as one array of doubles in the given order, with gaps as ``MISSING``."""
-    values = F.array(*features).cast("array<double>")
-    return F.transform(values, lambda value: F.coalesce(finite(value), F.lit(MISSING)))
+    values = [f"if(abs({name}) < double('inf'), double({name}), {MISSING})" for name in features]
+    return F.expr(f"array({', '.join(values)})")
 
 
 def encode_rows(rows: DataFrame, features: Sequence[str], class_map: Mapping[int, int]) -> DataFrame:

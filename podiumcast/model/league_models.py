@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from podiumcast.columns import PLAYER_KEY, PROBABILITIES, declare
 from podiumcast.model.classifier import feature_values
 from podiumcast.model.settings import BoostingSettings
+from podiumcast.operators.sizing import use_all_cores
 
 _MIN_GAIN = 1e-12
 
@@ -64,7 +65,7 @@ def _class_chances(history: pd.DataFrame, contenders: pd.DataFrame, settings: Bo
 
 
 def forecast_each_league(rows: DataFrame, features: Sequence[str], settings: BoostingSettings) -> DataFrame:
-    """Per league, fit on the stored shortlist rows that are not ``is_target`` and score the rest.
+    """Per league, fit on the shortlist rows that are not ``is_target`` and score the rest.
 
     A league that fails gives its rows with an ``error`` and no probabilities; the others go on.
     """
@@ -79,10 +80,6 @@ def forecast_each_league(rows: DataFrame, features: Sequence[str], settings: Boo
             result[PROBABILITIES], result["error"] = np.nan, repr(error)
         return result
 
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
-    return (
-        rows.select(*PLAYER_KEY, "mvp_class", "is_target", feature_values(features).alias("values"))
-        .repartition(tasks, "league_id")
-        .groupBy("league_id")
-        .applyInPandas(forecast, declare(*PLAYER_KEY, "n_train", *PROBABILITIES) + ", error string")
-    )
+    encoded = rows.select(*PLAYER_KEY, "mvp_class", "is_target", feature_values(features).alias("values"))
+    leagues = use_all_cores(encoded, "league_id").groupBy("league_id")
+    return leagues.applyInPandas(forecast, declare(*PLAYER_KEY, "n_train", *PROBABILITIES, "error"))

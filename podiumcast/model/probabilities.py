@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from podiumcast.columns import CLASSES, PLAYER_KEY, PROBABILITIES, RACE, WINNER
 from podiumcast.functions.numbers import format_percent
 from podiumcast.operators.joins import lookup_join
-from podiumcast.operators.ranking import SCORE_DECIMALS, number_rows
+from podiumcast.operators.ranking import comparable, number_rows
 
 # The headings under which readers see the classes.
 HEADINGS = {"p_winner": "P(MVP)", "p_runner_up": "P(Runner-up)", "p_third": "P(3rd)", "p_out": "P(Out)"}
@@ -69,5 +69,5 @@ def decode_vectors(vectors: DataFrame, map_entries: DataFrame) -> DataFrame:
     decoded = lookup_join(slots, maps, ["winner_code"], "inner").select(
         "map_name", *PLAYER_KEY, *others, "p_winner"
     )
-    order = [F.round("p_winner", SCORE_DECIMALS).desc(), "player_id"]
+    order = [comparable("p_winner").desc(), "player_id"]
     return with_winner_text(number_rows(decoded, ["map_name", *RACE], order, "win_rank"))

@@ -6,8 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podiumcast.columns import PLAYER_KEY, RACE, SCORE_COLUMNS, SCORE_METRICS, TEAM_KEY, VOTE_COUNTS
-from podiumcast.functions.numbers import total
+from podiumcast.columns import PLAYER_KEY, RACE, SCORE_METRICS, TEAM_KEY, VOTE_COUNTS
 from podiumcast.operators.joins import lookup_join
 from podiumcast.scratch import materialize
 
@@ -39,26 +38,18 @@ def minmax_by_season(rows: DataFrame, metrics: Sequence[str] = tuple(SCORE_METRI
     Where all values of a race are equal, every row gets 0, even one without a value. Otherwise
     null stays null. The ranges come from an aggregate, not a window, so no task gets a whole race.
     """
-    ranges = rows.groupBy(*RACE).agg(
-        *[F.min(metric).cast("double").alias(f"{metric}_min") for metric in metrics],
-        *[F.max(metric).cast("double").alias(f"{metric}_max") for metric in metrics],
-    )
-
-    def norm(metric: str) -> Column:
-        low, high = F.col(f"{metric}_min"), F.col(f"{metric}_max")
-        place = F.when(high == low, 0.0).otherwise(F.try_divide(F.col(metric) - low, high - low))
-        return place.alias(f"{metric}_norm")
-
-    return lookup_join(rows, ranges, RACE).select(*rows.columns, *map(norm, metrics))
+    ends = [F.expr(f"double({end}({metric})) AS {metric}_{end}") for metric in metrics for end in ("min", "max")]
+    norm = """CASE WHEN {0}_max = {0}_min THEN 0
+        ELSE try_divide({0} - {0}_min, {0}_max - {0}_min) END AS {0}_norm"""
+    with_ranges = lookup_join(rows, rows.groupBy(*RACE).agg(*ends), RACE)
+    return with_ranges.selectExpr(*rows.columns, *map(norm.format, metrics))
 
 
 def composite_score(metrics: Sequence[str] = tuple(SCORE_METRICS)) -> Column:
     """The mean of the metrics' non-null norms; null if all are null."""
-    norms = [F.col(f"{metric}_norm") for metric in metrics]
-    return F.try_divide(
-        total(F.coalesce(norm, F.lit(0.0)) for norm in norms),
-        total(norm.isNotNull().cast("int") for norm in norms),
-    )
+    summed = " + ".join(f"coalesce({metric}_norm, 0)" for metric in metrics)
+    counted = " + ".join(f"int({metric}_norm IS NOT NULL)" for metric in metrics)
+    return F.expr(f"try_divide({summed}, {counted})")
 
 
 def score_races(rows: DataFrame, metrics: Sequence[str] = tuple(SCORE_METRICS)) -> DataFrame:
@@ -71,6 +62,4 @@ def score_races(rows: DataFrame, metrics: Sequence[str] = tuple(SCORE_METRICS))
 
 def assemble_features(players: DataFrame, teams: DataFrame, votes: DataFrame | None) -> DataFrame:
     """Cleaned players with their team's record, their votes, the norms and the score."""
-    scored = score_races(materialize(join_votes(players, votes)))
-    team_metrics = teams.drop(*TEAM_KEY).columns
-    return join_team_stats(scored, teams).select(*players.columns, *team_metrics, *VOTE_COUNTS, *SCORE_COLUMNS)
+    return score_races(materialize(join_votes(join_team_stats(players, teams), votes)))

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podiumcast.functions.numbers import total
+from podiumcast.operators.sizing import is_small
 from podiumcast.scratch import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
@@ -21,8 +22,10 @@ def lookup_join(
     """An inner, left, semi or anti join to a flat ``lookup`` that has few rows per key.
 
     The lookup is computed once and measured. A small one is broadcast, so ``rows`` is not shuffled
-    at all; a large one is joined by :func:`salted_join`.
+    at all; a large one is joined by :func:`salted_join`. Inputs of a few megabytes need neither.
     """
+    if is_small(rows, lookup):
+        return rows.join(lookup, list(keys), how)
     lookup = materialize(lookup)
     if _size_in_memory(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
@@ -54,7 +57,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     hot_keys = F.broadcast(materialize(hot_keys))
     slices = F.coalesce("_slices", F.lit(1))
 
-    def salted(side: DataFrame, salt) -> DataFrame:
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
         # Matching on the hash also finds hot keys that contain a null.
         marked = side.withColumn("_key", F.xxhash64(*keys)).join(hot_keys, "_key", "left")
         return marked.select(*side.columns, salt.alias("_salt"))

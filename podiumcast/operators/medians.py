@@ -8,7 +8,7 @@ its ends. That leaves the median as it is and collapses nearly all distinct valu
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podiumcast.operators.joins import lookup_join
@@ -24,6 +24,11 @@ def value_counts(rows: DataFrame, metrics: Sequence[str], by: Sequence[str] = ()
     return values.groupBy(*by, "metric", "value").agg(F.count("*").alias("n"))
 
 
+def median_of_counts() -> Column:
+    """Aggregate: the exact median of value counts, for groups that are known to have few values."""
+    return F.percentile("value", 0.5, F.col("n"))
+
+
 def exact_medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``median_value`` of every group of stored value counts that has a finite value.
 
@@ -32,10 +37,7 @@ def exact_medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = counts.where(F.col("value").isNotNull())
     while not counts.groupBy(*keys).count().where(F.col("count") > MAX_VALUES_PER_TASK).isEmpty():
         counts = materialize(_narrow(counts, keys))
-    middle = _middle(counts.withColumns({"low": F.col("value"), "high": F.col("value")}), keys)
-    low, high = F.col("low"), F.col("high")
-    median = F.when(low == high, low).otherwise(low / 2 + high / 2)
-    return middle.select(*keys, median.alias("median_value"))
+    return counts.groupBy(*keys).agg(median_of_counts().alias("median_value"))
 
 
 def _middle(bins: DataFrame, keys: Sequence[str]) -> DataFrame:

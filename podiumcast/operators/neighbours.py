@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from podiumcast.functions.numbers import total
 from podiumcast.operators.joins import lookup_join
 from podiumcast.operators.ranking import top_per_group
+from podiumcast.operators.sizing import use_all_cores
 from podiumcast.scratch import materialize
 
 CELL_SIZE = 128
@@ -109,9 +110,8 @@ def nearest_neighbours(
     radius = F.when(F.count("*") == k, F.max("distance")).otherwise(math.inf)
     bounded = materialize(nearest(home).groupBy(*coordinates).agg(radius.alias("radius")))
 
-    cores = probes.sparkSession.sparkContext.defaultParallelism
-    visits = bounded.repartition(max(cores, bounded.rdd.getNumPartitions()), *coordinates)
-    visits = visits.withColumns({"cell": root, **{f"gap_{name}": F.lit(0.0) for name in coordinates}})
+    gaps = {f"gap_{name}": F.lit(0.0) for name in coordinates}
+    visits = use_all_cores(bounded, *coordinates).withColumns({"cell": root, **gaps})
     for level in levels:
         visits = _fan_out(visits, level)
     found = nearest(visits).select(*coordinates, "neighbour_no", *keys, "distance")

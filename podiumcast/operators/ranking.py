@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from podiumcast.columns import MAX_TOP_N, MIN_TOP_N, RACE
 from podiumcast.scratch import materialize
 
-# Scores are compared at this precision, so that floating-point noise never decides a tie.
-SCORE_DECIMALS = 9
+
+def comparable(score: str) -> Column:
+    """A score in whole billionths, so that floating-point noise never decides a tie."""
+    return F.floor(F.col(score) * 1e9 + 0.5)
 
 
 def top_per_group(
@@ -44,7 +46,7 @@ def top_n_per_season(
     scored: DataFrame, top_n: int, score: str = "composite_score", rank: str = "score_rank"
 ) -> DataFrame:
     """Each race's ``top_n`` players by score; missing scores come last, ties go to the lower id."""
-    order = [F.round(score, SCORE_DECIMALS).desc_nulls_last(), "player_id"]
+    order = [comparable(score).desc_nulls_last(), "player_id"]
     return top_per_group(scored, RACE, order, top_n, rank)
 
 

@@ -3,55 +3,73 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podiumcast.functions.numbers import total
+from podiumcast.operators import medians
 from podiumcast.operators.joins import lookup_join
-from podiumcast.operators.medians import exact_medians, value_counts
+from podiumcast.operators.medians import value_counts
 from podiumcast.scratch import materialize
 
 STATISTICS = ["median_value", "mean_value", "sd_value"]
 
 
-def _statistics_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group of value counts: the median, and the mean and deviation once gaps hold it.
+def _summarize(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of value counts with their ``median_value``: the mean and deviation once filled.
 
     Moments are taken about the median. Filled gaps then add nothing, a constant metric has a
     deviation of exactly 0, and since a mean lies within one deviation of the median, subtracting
     the two moments loses no precision.
     """
-    counts = materialize(counts)
-    n, offset = F.col("n"), F.col("value") - F.col("median_value")
-    first, second = F.sum(n * offset) / F.sum(n), F.sum(n * offset * offset) / F.sum(n)
-    return (
-        counts.join(exact_medians(counts, keys), list(keys), "left")
-        .groupBy(*keys)
-        .agg(
-            F.sum(n).alias("n_rows"),
-            F.sum(F.when(F.col("value").isNull(), n).otherwise(0)).alias("n_missing"),
-            F.max("median_value").alias("median_value"),
-            (F.max("median_value") + first).alias("mean_value"),
-            F.sqrt(second - first * first).alias("sd_value"),
-        )
-    )
+    first, second = (f"sum(n * pow(value - median_value, {power})) / sum(n)" for power in (1, 2))
+    figures = [
+        "count(*) AS n_distinct",
+        "sum(n) AS n_rows",
+        "sum(CASE WHEN value IS NULL THEN n ELSE 0 END) AS n_missing",
+        "max(median_value) AS median_value",
+        f"max(median_value) + {first} AS mean_value",
+        f"sqrt({second} - pow({first}, 2)) AS sd_value",
+    ]
+    return counts.groupBy(*keys).agg(*map(F.expr, figures))
+
+
+def _statistics_of_counts(counts: DataFrame, keys: Sequence[str]) -> pa.Table:
+    """The statistics of every group, of which there must be few, however many values they have.
+
+    Figures with a decimal or two have few distinct values even in a huge table, and then one job
+    does it all. That job stops at the limit of one task, and if it gets there it is discarded.
+    """
+    limit = medians.MAX_VALUES_PER_TASK
+    median = medians.median_of_counts().over(Window.partitionBy(*keys))
+    statistics = _summarize(counts.limit(limit + 1).withColumn("median_value", median), keys).toArrow()
+    if sum(statistics["n_distinct"].to_pylist()) > limit:
+        counts = materialize(counts)
+        statistics = _summarize(lookup_join(counts, medians.exact_medians(counts, keys), keys), keys).toArrow()
+    return statistics.drop_columns("n_distinct")
 
 
 def scaling_statistics(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """One row per metric: its exact median, and its mean and population deviation once filled."""
-    return _statistics_of_counts(value_counts(rows, metrics), ["metric"])
+    return rows.sparkSession.createDataFrame(_statistics_of_counts(value_counts(rows, metrics), ["metric"]))
+
+
+def _literal(value: float | None) -> str:
+    return "double(NULL)" if value is None else f"double('{value!r}')"
+
+
+def _filled(fills: Mapping[str, float | None]) -> dict[str, Column]:
+    return {metric: F.expr(f"coalesce({metric}, {_literal(fill)})") for metric, fill in fills.items()}
 
 
 def fill_gaps(rows: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
     """Replace each metric's nulls by its fill value, and count the row's fills in ``n_imputed``."""
-    known = {metric: fill for metric, fill in fills.items() if fill is not None}
-    gaps = total(F.col(metric).isNull().cast("int") for metric in known)
-    filled = {metric: F.coalesce(metric, F.lit(fill)) for metric, fill in known.items()}
-    return rows.withColumns({**filled, "n_imputed": gaps})
+    gaps = [f"int({metric} IS NULL)" for metric, fill in fills.items() if fill is not None]
+    return rows.withColumns({**_filled(fills), "n_imputed": F.expr(" + ".join(["0", *gaps]))})
 
 
-def _z_score(value: Column, mean: Column, deviation: Column) -> Column:
-    return F.when(deviation == 0, 0.0).otherwise(F.try_divide(value - mean, deviation))
+def _z_score(value: str, mean: str, deviation: str) -> Column:
+    return F.expr(f"CASE WHEN {deviation} = 0 THEN 0 ELSE try_divide({value} - {mean}, {deviation}) END")
 
 
 @dataclass(frozen=True)
@@ -66,23 +84,21 @@ class Scaling:
     def fit(cls, rows: DataFrame, metrics: Sequence[str]) -> "Scaling":
         if not metrics:
             return cls({}, {}, {})
-        return cls.from_statistics(scaling_statistics(rows, metrics), metrics)
+        return cls.from_statistics(_statistics_of_counts(value_counts(rows, metrics), ["metric"]), metrics)
 
     @classmethod
-    def from_statistics(cls, statistics: DataFrame, metrics: Sequence[str]) -> "Scaling":
-        """Load the result of :func:`scaling_statistics`, which has one row per metric."""
-        found = {row["metric"]: row.asDict() for row in statistics.collect()}
-        return cls(*[
-            {metric: found.get(metric, {}).get(name) for metric in metrics} for name in STATISTICS
-        ])
+    def from_statistics(cls, statistics: pa.Table, metrics: Sequence[str]) -> "Scaling":
+        """Load a result of :func:`scaling_statistics`, which has one row per metric."""
+        found = {row["metric"]: row for row in statistics.to_pylist()}
+        return cls(*[{metric: found.get(metric, {}).get(name) for metric in metrics} for name in STATISTICS])
 
     def impute_median(self, rows: DataFrame) -> DataFrame:
-        return fill_gaps(rows, self.medians).drop("n_imputed")
+        return rows.withColumns(_filled(self.medians))
 
     def standardize(self, filled: DataFrame) -> DataFrame:
         """Replace each metric by its z-score; a metric that was constant becomes 0."""
         return filled.withColumns({
-            metric: _z_score(F.col(metric), F.lit(mean), F.lit(self.deviations[metric]))
+            metric: _z_score(metric, _literal(mean), _literal(self.deviations[metric]))
             for metric, mean in self.means.items()
         })
 
@@ -107,15 +123,14 @@ def clean_as_of_season(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
         .groupBy("season", "metric", "value")
         .agg(F.sum("n").alias("n"))
     )
-    statistics = _statistics_of_counts(counts, ["season", "metric"]).groupBy("season").agg(*[
-        F.max(F.when(F.col("metric") == metric, F.col(name))).alias(f"{metric}_{name}")
-        for metric in metrics
-        for name in STATISTICS
-    ])
+    fitted = rows.sparkSession.createDataFrame(_statistics_of_counts(counts, ["season", "metric"]))
+    statistics = fitted.groupBy("season").pivot("metric", list(metrics)).agg(
+        *[F.max(name).alias(name) for name in STATISTICS]
+    )
 
     def cleaned(metric: str) -> Column:
-        median, mean, deviation = (F.col(f"{metric}_{name}") for name in STATISTICS)
-        return _z_score(F.coalesce(metric, median), mean, deviation)
+        median, mean, deviation = (f"{metric}_{name}" for name in STATISTICS)
+        return _z_score(f"coalesce({metric}, {median})", mean, deviation)
 
     joined = lookup_join(rows, statistics, ["season"])
     return joined.withColumns({metric: cleaned(metric) for metric in metrics}).select(*rows.columns)

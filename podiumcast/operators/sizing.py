@@ -1,0 +1,29 @@
+"""Telling when the inputs are so small that safeguards for large data would only cost time."""
+
+from pyspark.sql import DataFrame
+
+SMALL_INPUT_BYTES = 32 * 1024 * 1024
+_UNKNOWN_SIZE = 2**63 - 1
+
+
+def input_bytes(*frames: DataFrame) -> int | None:
+    """The size of the files that the frames are computed from, if Spark knows it. It runs no job."""
+    size = 0
+    for frame in frames:
+        scans = frame._jdf.queryExecution().analyzed().collectLeaves()
+        size += sum(int(str(scans.apply(no).computeStats().sizeInBytes())) for no in range(scans.size()))
+    return size if size < _UNKNOWN_SIZE else None
+
+
+def is_small(*frames: DataFrame) -> bool:
+    size = input_bytes(*frames)
+    return size is not None and size <= SMALL_INPUT_BYTES
+
+
+def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread a small input over all cores, ahead of work that costs far more than its bytes suggest.
+
+    Spark sizes tasks by bytes, so it spreads a large input well enough, and that is not shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if is_small(rows) else rows

@@ -26,7 +26,7 @@ def _broken_rules() -> Column:
     """The names of the rules that a player row breaks."""
     shares = [metric for metric in PLAYER_METRICS if metric.endswith("_pct")]
     rules = {
-        "bad_season": ~is_season_label(F.col("season")),
+        "bad_season": ~is_season_label("season"),
         "no_name": F.coalesce(F.trim("player_name"), F.lit("")) == "",
         "no_team": F.col("team_id").isNull(),
         "unknown_team": F.col("team_id").isNotNull() & F.col("team_known").isNull(),

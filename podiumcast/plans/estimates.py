@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podiumcast.columns import BOX_METRICS, PLAYER_KEY
-from podiumcast.operators.ranking import SCORE_DECIMALS
+from podiumcast.operators.ranking import comparable
 from podiumcast.plans.inputs import read_players, read_scores
 from podiumcast.sources.tables import Source, read_table
 
@@ -53,7 +53,7 @@ def approx_score_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     One pass finds a fixed number of quantiles; each row then looks up how many it has reached.
     """
     scores = read_scores(spark, source).select(
-        *PLAYER_KEY, "composite_score", F.round("composite_score", SCORE_DECIMALS).alias("rounded")
+        *PLAYER_KEY, "composite_score", (comparable("composite_score") / 1e9).alias("rounded")
     )
     shares = [step / _PERCENTILE_STEPS for step in range(1, _PERCENTILE_STEPS + 1)]
     quantiles = scores.approxQuantile("rounded", shares, 1 / _RANK_ACCURACY)

@@ -46,8 +46,10 @@ _TRIALS = [
     {"max_depth": 4, "learning_rate": 0.3, "subsample": 0.8},
     {"max_depth": 6, "learning_rate": 0.2, "subsample": 1.0},
 ]
-_TRIAL_SCHEMA = """trial_no int, max_depth int, learning_rate double, subsample double, rounds int,
-    n_train bigint, n_valid bigint, log_loss double, accuracy double"""
+_TRIAL_SCHEMA = declare(
+    "trial_no", "max_depth", "learning_rate", "subsample", "rounds",
+    "n_train", "n_valid", "log_loss", "accuracy",
+)
 _CALIBRATION_BINS = 10
 _CURVE_STEP = 10
 

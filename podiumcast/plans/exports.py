@@ -32,8 +32,8 @@ def export_teams(spark: SparkSession, source: Source, output: str | None = None)
 
 
 def export_players_by_season(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store the current player rows by season, replacing the input's seasons and keeping others."""
+    """Store the current player rows by season, replacing the input's races and keeping others."""
     players = read_players(spark, source).select(*PLAYER_IDENTITY, *PLAYER_METRICS)
     table = PartitionedTable(spark, f"{output_folder(spark, output)}/players_by_season", players.schema)
-    table.replace_groups(players, ["season"])
+    table.replace_races(players, races=read_table(spark, source, "player_seasons"))
     return table.read()

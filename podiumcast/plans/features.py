@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from podiumcast.columns import (
     BOX_METRICS,
@@ -40,11 +39,11 @@ def build_features(spark: SparkSession, source: Source, output: str | None = Non
     players, teams = run_concurrently(
         spark, lambda clean: clean(spark, source, output), [clean_players, clean_teams]
     )
-    players = players.to(StructType.fromDDL(declare(*PLAYER_IDENTITY, *PLAYER_METRICS)))
-    teams = teams.to(StructType.fromDDL(declare(*TEAM_KEY, *TEAM_METRICS)))
+    players = players.to(declare(*PLAYER_IDENTITY, *PLAYER_METRICS))
+    teams = teams.to(declare(*TEAM_KEY, *TEAM_METRICS))
     votes = read_votes(spark, source) if has_table(spark, source, "award_votes") else None
 
-    features = materialize(assemble_features(players, teams, votes))
+    features = assemble_features(players, teams, votes)
     if (n_features := features.count()) != (n_players := players.count()):
         raise RuntimeError(f"The joins turned {n_players} player rows into {n_features}.")
     write_csv(features, f"{output}/features")

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podiumcast.functions.seasons import season_label, season_of_file
+from podiumcast.functions.seasons import SEASON_OF_FILE, season_folder, season_label
 from podiumcast.operators.selection import union_by_name
 from podiumcast.scratch import materialize, output_folder
 from podiumcast.sources.ballot_pages import fetch_succeeded
 from podiumcast.sources.csv_folders import read_csv_folders, write_csv_folders
-from podiumcast.sources.partitioned_table import PartitionedTable, season_folder
+from podiumcast.sources.partitioned_table import PartitionedTable
 from podiumcast.sources.season_files import (
     FILE_KEY,
     PLAYER_FILES,
@@ -31,7 +31,7 @@ FIRST_YEAR, LAST_YEAR, LAST_BALLOT_YEAR = 1997, 2025, 2024
 def _by_feed_and_season() -> dict[str, Column]:
     return {
         "feed": F.when(F.col("folder").isin(_FEEDS), F.col("folder")).otherwise("other"),
-        "season_folder": season_folder(season_of_file(F.col("file_name"))),
+        "season_folder": season_folder(SEASON_OF_FILE),
     }
 
 
@@ -159,7 +159,7 @@ def missing_season_downloads(
     files = read_table(spark, source, "season_files").where(F.col("folder").isin(_FEEDS)).select(
         "league_id",
         F.col("folder").alias("feed"),
-        season_of_file(F.col("file_name")).alias("season"),
+        F.expr(SEASON_OF_FILE).alias("season"),
         F.col("file_id").alias("attempt"),
         F.col("csv_text").isNotNull().alias("succeeded"),
     )

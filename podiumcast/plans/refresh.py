@@ -6,7 +6,6 @@ can be stopped at any point and run again, and running it twice changes no figur
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from podiumcast.columns import (
     BOX_METRICS,
@@ -81,7 +80,7 @@ def merge_ballots_into_votes(spark: SparkSession, source: Source, output: str |
 
     known = replaced.select(*PLAYER_KEY, F.lit("updated").alias("merge_action"))
     ballots = incoming.join(known, PLAYER_KEY, "left").fillna({"merge_action": "inserted"})
-    table.replace_groups(materialize(ballots), RACE)
+    table.replace_races(ballots, races=incoming)
     return table.read()
 
 
@@ -99,7 +98,8 @@ def refresh_team_seasons(
     if not table.exists():
         table.overwrite(first_load)
     if seasons := list_seasons(downloads.where(~fetched_before(cutoff))):
-        table.replace_groups(materialize(teams(F.col("season").isin(seasons), rewritten=True)), ["season"])
+        affected = F.col("season").isin(seasons)
+        table.replace_races(teams(affected, rewritten=True), races=downloads.where(affected))
     return table.read()
 
 
@@ -122,12 +122,12 @@ def refresh_features_incrementally(
     """
     output = output_folder(spark, output)
     inputs = [read_table(spark, source, name) for name in TYPED_TABLES]
-    schema = StructType.fromDDL(declare(*PLAYER_IDENTITY, *FEATURES, "refreshed"))
+    schema = declare(*PLAYER_IDENTITY, *FEATURES, "refreshed")
     table = PartitionedTable(spark, f"{output}/current_features", schema)
     statistics_path, progress_path = f"{output}/frozen_scaling", f"{output}/feature_progress.json"
 
     def frozen_scaling() -> Scaling:
-        return Scaling.from_statistics(spark.read.parquet(statistics_path), PLAYER_METRICS)
+        return Scaling.from_statistics(spark.read.parquet(statistics_path).toArrow(), PLAYER_METRICS)
 
     if not table.exists():
         players, teams, votes = (rows.where(fetched_before(cutoff)) for rows in inputs)
@@ -141,7 +141,7 @@ def refresh_features_incrementally(
     affected = materialize(arrivals.groupBy(*RACE).agg(F.max("fetched_at").alias("newest")))
     if newest := affected.agg(F.max("newest")).first()[0]:
         touched = [lookup_join(rows, affected.select(*RACE), RACE, "left_semi") for rows in inputs]
-        table.replace_groups(_features_under(frozen_scaling(), *touched, refreshed=True), RACE)
+        table.replace_races(_features_under(frozen_scaling(), *touched, refreshed=True), races=affected)
         # The newest moment is looked at again next time, in case more of its rows are on their way.
         filesystem.write_json(spark, progress_path, {"look_from": newest.isoformat()})
     return table.read().select(*PLAYER_KEY, *BOX_METRICS, "w_pct", *VOTE_COUNTS, "composite_score", "refreshed")

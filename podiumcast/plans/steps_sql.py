@@ -36,5 +36,6 @@ LONGEST_SHORTLISTS = f"""
     SELECT {KEY}, player_name, composite_score, score_rank FROM ({RANKED_PLAYERS}) WHERE score_rank <= 10"""
 
 CLASS_SIZES_BY_MAP = f"""
-    SELECT mvp_class, map_name, mvp_enc, decoded_class, count(player_id) AS n_players
-    FROM ({CLASS_MAP_ENTRIES}) LEFT JOIN ({LABELS}) USING (mvp_class) GROUP BY ALL"""
+    WITH sizes AS MATERIALIZED (SELECT mvp_class, count(*) AS n FROM ({LABELS}) GROUP BY mvp_class)
+    SELECT mvp_class, map_name, mvp_enc, decoded_class, coalesce(n, 0) AS n_players
+    FROM ({CLASS_MAP_ENTRIES}) LEFT JOIN sizes USING (mvp_class)"""

@@ -13,14 +13,25 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The default of 100 is too few for a job of many steps, which then compiles them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For one machine, where jobs are many and short: a throughput collector, and small broadcast buffers.
+_LOCAL_TUNING = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions "
+    "-XX:+UseTransparentHugePages",
+    "spark.broadcast.blockSize": "256k",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. Without ``master``, that of ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("podiumcast").config(map={**_DEFAULTS, **(conf or {})})
+    tuning = _LOCAL_TUNING if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("podiumcast").config(map={**_DEFAULTS, **tuning, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

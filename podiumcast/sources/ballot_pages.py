@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from podiumcast.columns import RACE, VOTE_COUNTS
 from podiumcast.functions.html_tables import flatten_headers, header_position, html_tables
 from podiumcast.functions.numbers import int_or_zero
+from podiumcast.operators.sizing import use_all_cores
 from podiumcast.operators.versions import latest
 
 # What the awards pages print: the headers of a ballot, and the start of one inside a comment.
@@ -36,11 +37,7 @@ def ballot_tables(attempts: DataFrame) -> DataFrame:
     The ballot is the first visible table with a points header or, failing that, the table in the
     marked comment. ``headers`` are its flattened headers and ``body`` the rows after them.
     """
-    pages = current_pages(attempts)
-    cores = attempts.sparkSession.sparkContext.defaultParallelism
-    if attempts.rdd.getNumPartitions() < cores:
-        # Pages cost far more to parse than their size suggests, so few bytes still get all cores.
-        pages = pages.repartition(cores)
+    pages = use_all_cores(current_pages(attempts))
 
     def is_ballot(grid: Column) -> Column:
         return F.exists(flatten_headers(grid), lambda header: header.contains(POINTS_HEADER))
@@ -97,4 +94,4 @@ def printed_rows(tables: DataFrame) -> DataFrame:
 
 def ballot_rows(tables: DataFrame) -> DataFrame:
     """The printed name and vote counts of every ballot row. Each cell is read on its own."""
-    return printed_rows(tables).withColumns({count: int_or_zero(F.col(count)) for count in VOTE_COUNTS})
+    return printed_rows(tables).withColumns({count: int_or_zero(count) for count in VOTE_COUNTS})

@@ -52,7 +52,7 @@ def read_csv_folders(spark: SparkSession, root: str) -> DataFrame:
     """
     if not filesystem.exists(spark, root):
         raise FileNotFoundError(f"There are no season files at {root}.")
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.csv")
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*csv")
 
     def name(position: int) -> Column:
         segment = F.element_at(F.split("path", "/"), position)

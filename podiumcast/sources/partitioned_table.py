@@ -1,25 +1,27 @@
 """A Parquet table that jobs update folder by folder, with dynamic partition overwrite."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from podiumcast.functions.seasons import is_season_label
+from podiumcast.columns import RACE
+from podiumcast.functions.seasons import season_folder
 from podiumcast.operators.joins import lookup_join
+from podiumcast.operators.sizing import input_bytes
 from podiumcast.sources import filesystem
-from podiumcast.sources.sinks import write_parquet
+from podiumcast.sources.sinks import write_folders, write_parquet
 
-
-def season_folder(season: Column) -> Column:
-    """The folder of a season. Malformed labels share one, so folders are few and safely named."""
-    return F.when(is_season_label(season), season).otherwise("other")
+# A bucket's share of the input. It is divided further by season, so a folder is far smaller.
+BYTES_PER_BUCKET = 8 * 1024**3
+_MAX_BUCKETS = 4096
 
 
 def by_season() -> dict[str, Column]:
-    return {"season_folder": season_folder(F.col("season"))}
+    return {"season_folder": season_folder("season")}
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,9 @@ class PartitionedTable:
     """A stored table whose updates rewrite only the folders that they touch.
 
     ``layout`` derives the folder names from a row and must give few distinct values. The row keeps
-    all its own columns, so a season reads back as exactly the text that was written.
+    all its own columns, so a season reads back as exactly the text that was written. A large table
+    is also divided into buckets of leagues, so that one league's correction does not rewrite a
+    whole season; their number is fixed at the first load, from its size or ``expected_bytes``.
 
     Spark replaces a folder by dropping it and then moving the new one in; a stop between the two
     would lose it. New content is therefore written to ``_update`` first, and the next use of the
@@ -38,82 +42,71 @@ class PartitionedTable:
     path: str
     schema: StructType
     layout: Callable[[], dict[str, Column]] = by_season
+    expected_bytes: int | None = None
 
     def exists(self) -> bool:
         """Whether a first load has finished."""
-        return filesystem.exists(self.spark, self._state_path)
+        return self._description() is not None
 
     def read(self) -> DataFrame:
         return self._scan().select(*self.schema.names)
 
     def read_folders_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of just those folders that ``rows`` would fall into."""
-        if not self.exists():
-            return self.read()
-        layout = self.layout()
-        touched = rows.select(F.concat_ws("/", *layout.values())).distinct().collect()
-        wanted = F.concat_ws("/", *layout).isin([folder for (folder,) in touched])
+        """The stored rows of just those folders that ``rows`` fall into."""
+        folders = self._folders()
+        touched = rows.select(F.concat_ws("/", *folders.values())).distinct().collect()
+        names = ", ".join(f"'{folder}'" for (folder,) in touched) or "NULL"
+        wanted = f"concat_ws('/', {', '.join(folders)}) IN ({names})"
         return self._scan().where(wanted).select(*self.schema.names)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        write_parquet(self._with_folders(rows), self.path, list(self.layout()))
-        self._mark(pending=False)
+        size = self.expected_bytes or input_bytes(rows) or 1
+        buckets = min(ceil(size / BYTES_PER_BUCKET), _MAX_BUCKETS)
+        write_folders(rows.select(*self.schema.names), self.path, self._folders(buckets), keep_others=False)
+        filesystem.write_json(self.spark, f"{self.path}/_table.json", {"league_buckets": buckets})
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the folders that ``rows`` touch by ``combine(their stored rows, rows)``."""
-        merged = combine(self.read_folders_of(rows), rows.select(*self.schema.names))
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the folders that ``rows`` fall into by ``combine(their stored rows)``."""
         if not self.exists():
-            self.overwrite(merged)
+            self.overwrite(combine(self.read()))
             return
-        write_parquet(merged.select(*self.schema.names), self._update_path)
-        self._mark(pending=True)
+        merged = combine(self.read_folders_of(rows))
+        write_parquet(merged.select(*self.schema.names), f"{self.path}/_update/rows")
+        filesystem.write_json(self.spark, f"{self.path}/_update/state.json", "pending")
         self._finish_update()
 
     def upsert(self, rows: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:
         """Add ``rows``; ``keep`` reduces old and new rows together to those that stay."""
-        self.merge(rows, lambda stored, new: keep(stored.unionByName(new)))
-
-    def replace_groups(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Replace, whole, every group of ``keys`` that occurs in ``rows``."""
-
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            others = lookup_join(stored, new.select(*keys).distinct(), keys, "left_anti")
-            return others.unionByName(new)
-
-        if self.exists():
-            self.merge(rows, combine)
-        else:
-            self.overwrite(rows)
-
-    @property
-    def _state_path(self) -> str:
-        return f"{self.path}/_update/state.json"
+        self.merge(rows, lambda stored: keep(stored.unionByName(rows)))
 
-    @property
-    def _update_path(self) -> str:
-        return f"{self.path}/_update/rows"
+    def replace_races(self, rows: DataFrame, races: DataFrame) -> None:
+        """Replace by ``rows`` every race that occurs in ``races``. No stored race may end up empty."""
+        races = races.select(*RACE).distinct()
+        new = rows.select(*self.schema.names)
+        self.merge(races, lambda stored: lookup_join(stored, races, RACE, "left_anti").unionByName(new))
 
-    def _mark(self, pending: bool) -> None:
-        filesystem.write_json(self.spark, self._state_path, {"pending": pending})
+    def _description(self) -> dict | None:
+        return filesystem.read_json(self.spark, f"{self.path}/_table.json")
 
-    def _with_folders(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names).withColumns(self.layout())
+    def _folders(self, buckets: int | None = None) -> dict[str, Column]:
+        if buckets is None:
+            buckets = (self._description() or {}).get("league_buckets", 1)
+        if buckets <= 1:
+            return self.layout()
+        return {**self.layout(), "league_bucket": F.expr(f"string(pmod(hash(league_id), {buckets}))")}
 
     def _finish_update(self) -> None:
-        folders = list(self.layout())
-        rows = self._with_folders(self.spark.read.schema(self.schema).parquet(self._update_path))
-        writer = rows.hint("rebalance", *folders).write.partitionBy(*folders)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        self._mark(pending=False)
+        rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/_update/rows")
+        write_folders(rows, self.path, self._folders(), keep_others=True)
+        filesystem.write_json(self.spark, f"{self.path}/_update/state.json", "done")
 
     def _scan(self) -> DataFrame:
-        folders = [StructField(name, StringType()) for name in self.layout()]
-        schema = StructType([*self.schema, *folders])
+        schema = StructType([*self.schema, *[StructField(name, StringType()) for name in self._folders()]])
         if not self.exists():
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-        if filesystem.read_json(self.spark, self._state_path) == {"pending": True}:
+            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+            return self.spark.range(0).selectExpr(*nulls).limit(0)
+        if filesystem.read_json(self.spark, f"{self.path}/_update/state.json") == "pending":
             self._finish_update()
         return self.spark.read.schema(schema).parquet(self.path)
 

@@ -43,11 +43,10 @@ class Stages:
         self._made_from = mark["result"]
         return folder
 
-    def table(self, name: str, schema: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def table(self, name: str, schema: StructType, build: Callable[[], DataFrame]) -> DataFrame:
         """Store the result of ``build``, unless it is finished, and read it under ``schema``."""
-        declared = StructType.fromDDL(schema)
-        folder = self.run(name, lambda path: write_parquet(build().to(declared), path))
-        return self.spark.read.schema(declared).parquet(folder)
+        folder = self.run(name, lambda path: write_parquet(build().to(schema), path))
+        return self.spark.read.schema(schema).parquet(folder)
 
     def depending_on(self, settings: object) -> "Stages":
         """Steps that follow the ones run so far, and are also redone when ``settings`` change."""

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podiumcast.columns import RACE
-from podiumcast.functions.csv_text import csv_fields, csv_records, unquote
+from podiumcast.functions.csv_text import csv_fields, csv_records
 from podiumcast.functions.numbers import parse_double, parse_id
-from podiumcast.functions.seasons import CSV_SUFFIX, season_of_file
+from podiumcast.functions.seasons import CSV_SUFFIX, SEASON_OF_FILE
+from podiumcast.operators.sizing import use_all_cores
 from podiumcast.operators.versions import latest
 
 log = logging.getLogger(__name__)
@@ -35,10 +36,11 @@ class FileKind:
     def metrics(self) -> list[str]:
         return list(self.wanted.values())
 
-    def type_of(self, column: str) -> str:
+    def parse(self, column: str) -> Column:
+        """The typed value of a column that holds a field's text."""
         if column in self.metrics:
-            return "double"
-        return "bigint" if column.endswith("_id") else "string"
+            return parse_double(column)
+        return parse_id(column) if column.endswith("_id") else F.nullif(column, F.lit(""))
 
 
 # The headers of the statistics feed, and the columns that they fill.
@@ -63,12 +65,6 @@ TEAM_FILES = FileKind(
     },
 )
 
-_PARSERS = {
-    "double": parse_double,
-    "bigint": parse_id,
-    "string": lambda text: F.nullif(text, F.lit("")),
-}
-
 
 def current_files(downloads: DataFrame) -> DataFrame:
     """The latest successful download of each file; of simultaneous ones, the greatest id."""
@@ -87,35 +83,29 @@ def parse_files(files: DataFrame, kind: FileKind) -> DataFrame:
     ``n_records`` and ``headers_found``. A record that cannot be used has a ``reject_reason`` and
     keeps its ``record_text``. The other columns of ``files`` are carried along.
     """
-    carried = [column for column in files.columns if column != "csv_text"]
-    header = F.col("header")
+    carried, columns = files.drop("csv_text").columns, list(kind.headers.values())
+    known, header = F.lit(list(kind.headers)), F.col("header")
     split = (
-        files.select(*carried, csv_records(F.col("csv_text")).alias("records"))
-        .withColumn("header", F.transform(csv_fields(F.get("records", 0)), unquote))
-        .select(
-            *carried,
-            "records",
-            F.greatest(F.size("records") - 1, F.lit(0)).cast("bigint").alias("n_records"),
-            F.size(header).alias("width"),
-            F.array_intersect(F.lit(list(kind.headers)), header).alias("headers_found"),
-            F.transform(
-                F.lit(list(kind.headers)), lambda name: F.array_position(header, name).cast("int") - 1
-            ).alias("positions"),
-        )
+        use_all_cores(files)
+        .select(*carried, csv_records(F.col("csv_text")).alias("records"))
+        .withColumn("header", csv_fields(F.get("records", 0)))
+        .withColumns({
+            "season": F.expr(SEASON_OF_FILE),
+            "n_records": F.greatest(F.size("records") - 1, F.lit(0)).cast("bigint"),
+            "width": F.size(header),
+            "headers_found": F.array_intersect(known, header),
+            "positions": F.transform(known, lambda name: F.array_position(header, name).cast("int") - 1),
+        })
     )
-    texts = (
+    typed = (
         split.select("*", F.posexplode_outer("records").alias("record_no", "record_text"))
+        .fillna({"record_no": 0})
         .withColumn("fields", csv_fields(F.col("record_text")))
-        .withColumns({
-            column: unquote(F.get("fields", F.get("positions", index)))
-            for index, column in enumerate(kind.headers.values())
-        })
+        .withColumns({name: F.expr(f"get(fields, positions[{no}])") for no, name in enumerate(columns)})
+        .withColumns({name: kind.parse(name) for name in columns})
     )
-    typed = texts.withColumns({
-        column: _PARSERS[kind.type_of(column)](F.col(column)) for column in kind.headers.values()
-    })
 
-    is_file = F.coalesce("record_no", F.lit(0)) == 0
+    is_file = F.col("record_no") == 0
     reason = (
         F.when(is_file, F.lit(None))
         .when(F.size("fields") > F.col("width"), "too_many_fields")
@@ -123,9 +113,9 @@ def parse_files(files: DataFrame, kind: FileKind) -> DataFrame:
     )
     return typed.select(
         *carried,
-        season_of_file(F.col("file_name")).alias("season"),
-        F.coalesce("record_no", F.lit(0)).alias("record_no"),
-        *kind.headers.values(),
+        "season",
+        "record_no",
+        *columns,
         reason.alias("reject_reason"),
         F.when(reason.isNotNull(), F.col("record_text")).alias("record_text"),
         F.when(is_file, F.col("n_records")).alias("n_records"),

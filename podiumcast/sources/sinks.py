@@ -1,11 +1,11 @@
 """Whole-table outputs as Parquet or CSV, and side outputs for rows that need attention."""
 
 import logging
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from podiumcast.operators.sizing import is_small, use_all_cores
 from podiumcast.sources import filesystem
 
 log = logging.getLogger(__name__)
@@ -39,14 +39,14 @@ def read_csv(
     )
 
 
-def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read those columns of ``schema`` that a stored CSV or Parquet table has, matched by name.
 
     Neither the order nor the case of the stored columns matters, and others are ignored.
     """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"There is no table at {path}.")
-    types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
+    types = {field.name: field.dataType for field in schema}
     if filesystem.holds_csv(spark, path):
         header = spark.read.options(**_CSV_DIALECT).csv(str(path), multiLine=True).columns
         fields = [StructField(name, types.get(name.lower(), StringType())) for name in header]
@@ -65,12 +65,19 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     return read_csv(rows.sparkSession, path, rows.schema, line_end="\n")
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a Parquet table; return it as read back under the same schema."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_folders(rows: DataFrame, path: str, folders: dict[str, Column], keep_others: bool) -> None:
+    """Write a Parquet table that is divided by ``folders``, replacing the folders that get rows."""
+    rows = rows.withColumns(folders)
     # Rebalancing gives each folder few files, and still splits a large folder over many tasks.
-    laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
-    laid_out.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    laid_out = use_all_cores(rows, *folders) if is_small(rows) else rows.hint("rebalance", *folders)
+    writer = laid_out.write.mode("overwrite").partitionBy(*folders)
+    writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").parquet(path)
 
 
 def set_aside(rows: DataFrame, path: str, what: str) -> int:

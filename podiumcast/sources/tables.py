@@ -70,15 +70,16 @@ def _read_csv_input(spark: SparkSession, path: str, name: str) -> DataFrame | No
     """The columns that an input has, if it is a CSV table or a tree of season files."""
     if path.endswith(".parquet"):
         return None
+    schema = StructType.fromDDL(SCHEMAS[name])
     if name == "season_files" and holds_season_files(spark, path):
         rows = read_csv_folders(spark, path)
     elif filesystem.holds_csv(spark, path):
-        rows = read_stored(spark, path, SCHEMAS[name])
+        rows = read_stored(spark, path, schema)
     else:
         return None
     values = {column: F.lit(value) for column, value in _CSV_DEFAULTS.items()}
     values.update({column: F.col(column) for column in rows.columns})
-    fields = [field for field in StructType.fromDDL(SCHEMAS[name]) if field.name in values]
+    fields = [field for field in schema if field.name in values]
     return rows.select(*[values[field.name].cast(field.dataType).alias(field.name) for field in fields])
 
 

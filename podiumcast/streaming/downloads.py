@@ -6,7 +6,6 @@ its version on record, so that even a download without records replaces older on
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from podiumcast.columns import BOX_METRICS, RACE, VOTE_COUNTS, declare
 from podiumcast.operators.joins import lookup_join
@@ -27,15 +26,16 @@ from podiumcast.sources.season_files import (
 )
 from podiumcast.sources.sinks import write_parquet
 from podiumcast.sources.tables import Source
-from podiumcast.streaming.feeds import DEFAULT_BATCHES, apply_batches, read_feed
+from podiumcast.streaming.feeds import DEFAULT_BATCHES, apply_batches, live_table, read_feed
 
 
 def _keep_newest_downloads(table: PartitionedTable, rows: DataFrame, download_id: str, position: str) -> None:
     """Merge ``rows`` into the table so that each race holds the rows of its newest download only."""
     version = ["fetched_at", download_id, "is_new"]
+    new = rows.select(*table.schema.names, F.lit(True).alias("is_new"))
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        both = stored.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    def combine(stored: DataFrame) -> DataFrame:
+        both = stored.withColumn("is_new", F.lit(False)).unionByName(new)
         downloads = both.where(F.col(position) == 0).select(*RACE, *version)
         return lookup_join(both, latest(downloads, RACE, *version), [*RACE, *version], "left_semi")
 
@@ -48,7 +48,7 @@ def stream_season_files(
     """Keep a typed player table current while season files arrive, quarantining bad records."""
     output = output_folder(spark, output)
     schema = declare(*RACE, "record_no", "file_id", "fetched_at", *PLAYER_FILES.headers.values())
-    table = PartitionedTable(spark, f"{output}/live_player_records", StructType.fromDDL(schema))
+    table = live_table(spark, source, "season_files", f"{output}/live_player_records", schema)
 
     def apply(downloads: DataFrame, batch_id: int) -> None:
         parsed = materialize(parse_files(current_files(downloads), PLAYER_FILES))
@@ -66,8 +66,8 @@ def stream_extract_ballots(
 ) -> DataFrame:
     """Extract votes from awards pages as they are fetched; a recount replaces its race."""
     output, columns = output_folder(spark, output), [*RACE, "row_no", "page_id", "player_id", *VOTE_COUNTS]
-    schema = StructType.fromDDL(declare(*columns, "fetched_at"))
-    table = PartitionedTable(spark, f"{output}/live_ballot_votes", schema)
+    schema = declare(*columns, "fetched_at")
+    table = live_table(spark, source, "ballot_pages", f"{output}/live_ballot_votes", schema)
     lookup = materialize(read_name_lookup(spark, source).select("league_id", "full_name", "player_id"))
 
     def apply(pages: DataFrame, batch_id: int) -> None:

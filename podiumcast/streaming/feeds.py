@@ -10,9 +10,11 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from podiumcast.scratch import scratch_scope
 from podiumcast.sources import filesystem
+from podiumcast.sources.partitioned_table import PartitionedTable
 from podiumcast.sources.sinks import write_parquet
 from podiumcast.sources.tables import SCHEMAS, Source, read_table, table_path
 
@@ -49,6 +51,12 @@ def read_feed(spark: SparkSession, source: Source, name: str, output: str, batch
     return reader.options(maxFilesPerTrigger=ceil(n_files / batches) or 1, maxFileAge="36500d").parquet(folder)
 
 
+def live_table(spark: SparkSession, source: Source, feed: str, path: str, schema: StructType) -> PartitionedTable:
+    """A table that a stream keeps, laid out for the size of the whole feed and not its first batch."""
+    backlog = filesystem.size_in_bytes(spark, table_path(spark, source, feed))
+    return PartitionedTable(spark, path, schema, expected_bytes=backlog)
+
+
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
     """Run a stream over everything that has arrived, and wait for it."""
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()

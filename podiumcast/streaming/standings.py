@@ -4,9 +4,10 @@ A recount can lower a figure and bring back a player who had dropped out, so eac
 player's current figures and ranks a race afresh whenever a batch touches it.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from podiumcast.columns import (
     BOX_METRICS,
@@ -31,14 +32,9 @@ from podiumcast.plans.inputs import read_features, read_podium, target_season
 from podiumcast.plans.training import fit_and_save
 from podiumcast.scratch import materialize, output_folder
 from podiumcast.sources import filesystem
-from podiumcast.sources.partitioned_table import PartitionedTable
 from podiumcast.sources.sinks import write_parquet
 from podiumcast.sources.tables import Source
-from podiumcast.streaming.feeds import DEFAULT_BATCHES, apply_batches, read_feed
-
-
-def _result_table(spark: SparkSession, path: str, *columns: str) -> PartitionedTable:
-    return PartitionedTable(spark, path, StructType.fromDDL(declare(*columns)))
+from podiumcast.streaming.feeds import DEFAULT_BATCHES, apply_batches, live_table, read_feed
 
 
 def _in_races_of(rows: DataFrame, batch: DataFrame) -> DataFrame:
@@ -51,13 +47,14 @@ def stream_podium_labels(
     """Keep every podium current while vote counts and recounts arrive."""
     output = output_folder(spark, output)
     feed = read_feed(spark, source, "award_votes", output, batches)
-    counts = PartitionedTable(spark, f"{output}/live_podium_counts", feed.schema)
-    podium = _result_table(spark, f"{output}/live_podium", *PLAYER_KEY, "mvp_class", "vote_points")
+    table = partial(live_table, spark, source, "award_votes")
+    counts = table(f"{output}/live_podium_counts", feed.schema)
+    podium = table(f"{output}/live_podium", declare(*PLAYER_KEY, "mvp_class", "vote_points"))
 
     def apply(batch: DataFrame, _: int) -> None:
         counts.upsert(batch, current_votes)
         votes = _in_races_of(counts.read_folders_of(batch), batch)
-        podium.replace_groups(materialize(rank_podium(votes)), RACE)
+        podium.replace_races(rank_podium(votes), races=batch)
 
     apply_batches(feed, f"{output}/checkpoints/podium", apply)
     return podium.read()
@@ -83,15 +80,15 @@ def stream_contender_board(
     )
     votes = read_feed(spark, source, "award_votes", output, batches).withColumn("is_vote", F.lit(True))
     feed = union_by_name([with_finite(players, BOX_METRICS), votes])
-    figures = PartitionedTable(spark, f"{output}/live_board_figures", feed.schema)
-    board = _result_table(spark, f"{output}/live_board", *BOARD_COLUMNS)
+    table = partial(live_table, spark, source, "player_seasons")
+    figures = table(f"{output}/live_board_figures", feed.schema)
+    board = table(f"{output}/live_board", declare(*BOARD_COLUMNS))
 
     def apply(batch: DataFrame, _: int) -> None:
         figures.upsert(batch, lambda rows: latest(rows, ["is_vote", *PLAYER_KEY], "fetched_at", *VOTE_COUNTS))
         touched = _in_races_of(figures.read_folders_of(batch), batch)
         panel = materialize(join_votes(touched.where(~is_vote).drop(*VOTE_COUNTS), touched.where(is_vote)))
-        shortlists = top_n_per_season(score_races(panel), top_n).select(*BOARD_COLUMNS)
-        board.replace_groups(materialize(shortlists), RACE)
+        board.replace_races(top_n_per_season(score_races(panel), top_n), races=batch)
 
     apply_batches(feed, f"{output}/checkpoints/board", apply)
     return board.read()
@@ -135,15 +132,15 @@ def stream_forecast(
     model, players = PodiumModel.load(spark, f"{fixed}/model"), spark.read.parquet(f"{fixed}/players")
 
     feed = season_slice(read_feed(spark, source, "award_votes", output, batches), target)
-    counts = PartitionedTable(spark, f"{output}/live_forecast_counts", feed.schema)
-    columns = [*PLAYER_KEY, "composite_score", "score_rank", *PROBABILITIES]
-    forecast = _result_table(spark, f"{output}/live_forecast", *columns)
+    table = partial(live_table, spark, source, "award_votes")
+    counts = table(f"{output}/live_forecast_counts", feed.schema)
+    forecast = table(f"{output}/live_forecast", declare(*PLAYER_KEY, "composite_score", "score_rank", *PROBABILITIES))
 
     def apply(batch: DataFrame, _: int) -> None:
         counts.upsert(batch, current_votes)
         panel = materialize(join_votes(_in_races_of(players, batch), counts.read()))
         scored = model.predict_proba(top_n_per_season(score_races(panel), top_n))
-        forecast.replace_groups(materialize(scored.select(*columns)), RACE)
+        forecast.replace_races(scored, races=batch)
 
     apply_batches(feed, f"{output}/checkpoints/forecast", apply)
     return forecast.read()

@@ -12,7 +12,7 @@ from podiumcast.plans.refresh import PLAYER_SUMMARY
 from podiumcast.scratch import materialize, output_folder
 from podiumcast.sources.partitioned_table import PartitionedTable
 from podiumcast.sources.tables import Source
-from podiumcast.streaming.feeds import DEFAULT_BATCHES, apply_batches, catch_up, read_feed
+from podiumcast.streaming.feeds import DEFAULT_BATCHES, apply_batches, catch_up, live_table, read_feed
 
 # A team row belongs to a player row's download run if it follows within this time.
 SAME_RUN = timedelta(seconds=3600)
@@ -24,7 +24,7 @@ def stream_current_players(
     """Upsert arriving player rows into a table of the latest version of every player-season."""
     output = output_folder(spark, output)
     versions = as_player_versions(read_feed(spark, source, "player_seasons", output, batches))
-    table = PartitionedTable(spark, f"{output}/current_players", versions.schema)
+    table = live_table(spark, source, "player_seasons", f"{output}/current_players", versions.schema)
 
     def apply(batch: DataFrame, _: int) -> None:
         table.upsert(batch, fold_player_versions)
