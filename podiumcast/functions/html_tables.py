@@ -74,8 +74,8 @@ class _TableCollector(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in _VOID:
             return
-        if ends := _ENDED_BY.get(tag):
-            if ended := [at for at in self._reach(tag) if self._open[at].tag in ends]:
+        if tag in _ENDED_BY and not (tag in _CELLS and self._open[-1].tag == "tr"):
+            if ended := [at for at in self._reach(tag) if self._open[at].tag in _ENDED_BY[tag]]:
                 del self._open[ended[-1]:]
         if tag in _CELLS and self._open[-1].table is not None and self._open[-1].row is None:
             self.handle_starttag("tr", [])
@@ -99,6 +99,9 @@ class _TableCollector(HTMLParser):
         self._open.append(_Element(tag, hidden, table, row, cells))
 
     def handle_endtag(self, tag):
+        if self._open[-1].tag == tag:
+            self._open.pop()
+            return
         # The end of a table, like that of a row, reaches past a cell that was left open.
         for position in self._reach("tr" if tag == "table" else tag):
             if self._open[position].tag == tag:
@@ -135,8 +138,8 @@ def _read_page(html: str, comment_marker: str) -> dict | None:
         page = _TableCollector(html)
         comment = next((text for text in page.comments if comment_marker in text), "")
         commented = _TableCollector(comment).tables
-    except (AssertionError, ValueError):
-        # These are how the standard parser reports markup that it cannot read.
+    except Exception:
+        # The standard parser has no error type of its own, and one bad page must not stop the job.
         return None
     return {
         "visible": [_grid(table) for table in page.tables],

@@ -27,3 +27,8 @@ def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *keys) if is_small(rows) else rows
+
+
+def rebalance(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle into even tasks. Rows of one key stay together unless that would make a task too large."""
+    return use_all_cores(rows, *keys) if is_small(rows) else rows.hint("rebalance", *keys)

@@ -11,7 +11,6 @@ from podiumcast.operators.medians import exact_medians, value_counts
 from podiumcast.operators.selection import union_by_name
 from podiumcast.plans.inputs import read_player_metrics, read_players, read_podium, read_votes
 from podiumcast.scratch import materialize, output_folder
-from podiumcast.sources.sinks import write_parquet
 from podiumcast.sources.tables import Source, read_table
 
 _KEYED_TABLES = {
@@ -23,7 +22,7 @@ _KEYED_TABLES = {
 
 
 def _broken_rules() -> Column:
-    """The names of the rules that a player row breaks."""
+    """The names of the rules that a player row breaks, separated by commas."""
     shares = [metric for metric in PLAYER_METRICS if metric.endswith("_pct")]
     rules = {
         "bad_season": ~is_season_label("season"),
@@ -36,26 +35,29 @@ def _broken_rules() -> Column:
         "negative": F.least(*map(finite, PLAYER_METRICS)) < 0,
         "share_above_one": F.greatest(*map(finite, shares)) > 1,
     }
-    return F.array_compact(F.array(*[F.when(broken, name) for name, broken in rules.items()]))
+    return F.concat_ws(",", *[F.when(broken, name) for name, broken in rules.items()])
 
 
 def validate_player_rows(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Split the raw player rows into sound and quarantined ones, and list every broken rule."""
-    output = output_folder(spark, output)
-    downloads = read_table(spark, source, "player_seasons")
-    team = ["league_id", "team_id"]
+    """Split the raw player rows into sound and quarantined ones, and list every broken rule.
+
+    One pass writes both, to the folders ``verdict=sound`` and ``verdict=quarantined``.
+    """
+    rows, team = read_table(spark, source, "player_seasons").distinct(), ["league_id", "team_id"]
     teams = read_table(spark, source, "team_seasons").select(*team, F.lit(True).alias("team_known"))
-    with_teams = lookup_join(downloads.distinct(), teams.distinct(), team)
-    checked = materialize(with_teams.select(*downloads.columns, _broken_rules().alias("broken_rules")))
-    is_sound = F.size("broken_rules") == 0
-    sound = write_parquet(checked.where(is_sound).drop("broken_rules"), f"{output}/sound_players")
-    quarantined = write_parquet(checked.where(~is_sound), f"{output}/quarantined_players")
-
-    row_key = [*PLAYER_KEY, "fetched_at"]
-    n_written = sound.select(*row_key).union(quarantined.select(*row_key)).count()
-    if n_written != (n_read := downloads.select(*row_key).distinct().count()):
+    checked = (
+        lookup_join(rows, teams.distinct(), team)
+        .select(*rows.columns, _broken_rules().alias("broken_rules"))
+        .withColumn("verdict", F.when(F.col("broken_rules") == "", "sound").otherwise("quarantined"))
+    )
+    path = f"{output_folder(spark, output)}/validated_players"
+    checked.write.partitionBy("verdict").option("partitionOverwriteMode", "static").parquet(path, "overwrite")
+
+    written = spark.read.schema(checked.schema).parquet(path)
+    if (n_written := written.count()) != (n_read := rows.count()):
         raise RuntimeError(f"{n_read} distinct player rows were read but {n_written} were written.")
-    return quarantined.select(*row_key, F.explode("broken_rules").alias("rule_name"))
+    rules = F.explode(F.split("broken_rules", ",")).alias("rule_name")
+    return written.where(F.col("verdict") == "quarantined").select(*PLAYER_KEY, "fetched_at", rules)
 
 
 def _repeated_keys(table: DataFrame, name: str, entity: str) -> DataFrame:

@@ -132,7 +132,7 @@ def similar_past_contenders(
     Similarity is Euclidean distance over six standardised per-game figures, across all leagues.
     """
     target = target_season(spark, source, season)
-    shortlist = top_n_per_season(read_player_features(spark, source), DEFAULT_TOP_N)
+    shortlist = top_n_per_season(read_player_features(spark, source, PLAYING_STYLE), DEFAULT_TOP_N)
     styles = shortlist.select(*PLAYER_KEY, *PLAYING_STYLE).fillna(0.0, PLAYING_STYLE)
     board = materialize(complete_labels(styles, read_podium(spark, source)))
 

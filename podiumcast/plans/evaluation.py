@@ -84,7 +84,7 @@ def walk_forward_backtest(
 
     def stored(season: str) -> DataFrame:
         own = stages.depending_on((top_n, settings))
-        return own.table(f"backtest/season_{quote(season, safe='')}", schema, lambda: forecast(season))
+        return own.table(f"backtest/target={quote(season, safe='')}", schema, lambda: forecast(season))
 
     return union_by_name(run_concurrently(spark, stored, targets) or [spark.createDataFrame([], schema)])
 
@@ -209,7 +209,7 @@ def tune_model(
 
     def stored(trial_no: int) -> DataFrame:
         own = stages.depending_on(candidates[trial_no])
-        return own.table(f"trials/trial_{trial_no}", _TRIAL_SCHEMA, lambda: trial(trial_no))
+        return own.table(f"trials/trial={trial_no}", _TRIAL_SCHEMA, lambda: trial(trial_no))
 
     trials = union_by_name(run_concurrently(spark, stored, candidates))
     best = trials.orderBy("log_loss", "trial_no").first()["trial_no"]

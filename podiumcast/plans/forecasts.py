@@ -225,7 +225,7 @@ def shortlist_size_sweep(
 
     def stored(top_n: int) -> DataFrame:
         own = stages.depending_on((target, settings))
-        return own.table(f"size_sweep/top_{top_n}", schema, lambda: forecast(top_n))
+        return own.table(f"size_sweep/size={top_n}", schema, lambda: forecast(top_n))
 
     return union_by_name(run_concurrently(spark, stored, SHORTLIST_SIZES))
 

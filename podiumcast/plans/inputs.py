@@ -1,11 +1,11 @@
 """The derived tables that many jobs start from."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podiumcast.columns import BOX_METRICS, FEATURES, PLAYER_IDENTITY, PLAYER_KEY, PLAYER_METRICS, TEAM_KEY
+from podiumcast.columns import BOX_METRICS, PLAYER_IDENTITY, PLAYER_KEY, PLAYER_METRICS, TEAM_KEY
 from podiumcast.operators.features import composite_score, join_team_stats, join_votes, score_races
 from podiumcast.operators.labels import complete_labels, rank_podium
 from podiumcast.operators.names import build_name_lookup
@@ -85,18 +85,21 @@ def read_scores(spark: SparkSession, source: Source, season: str | None = None)
     return score_downloads(players, votes, season)
 
 
-def read_player_features(spark: SparkSession, source: Source) -> DataFrame:
-    """Every current player with all features but the team's, which are best joined last."""
-    current = read_players(spark, source).select(*PLAYER_IDENTITY, *PLAYER_METRICS)
+def read_player_features(
+    spark: SparkSession, source: Source, metrics: Sequence[str] = tuple(PLAYER_METRICS)
+) -> DataFrame:
+    """Every current player with standardised ``metrics``, votes, norms and score, but no team record."""
+    current = read_players(spark, source).select(*PLAYER_IDENTITY, *metrics)
     panel = materialize(join_votes(current, read_votes(spark, source)))
-    scaling = Scaling.fit(panel, PLAYER_METRICS)
+    scaling = Scaling.fit(panel, metrics)
     return scaling.standardize(score_races(scaling.impute_median(panel)))
 
 
-def read_features(spark: SparkSession, source: Source) -> DataFrame:
+def read_features(
+    spark: SparkSession, source: Source, metrics: Sequence[str] = tuple(PLAYER_METRICS)
+) -> DataFrame:
     """The feature table, straight from the inputs."""
-    features = join_team_stats(read_player_features(spark, source), read_teams(spark, source))
-    return features.select(*PLAYER_IDENTITY, *FEATURES)
+    return join_team_stats(read_player_features(spark, source, metrics), read_teams(spark, source))
 
 
 def read_contenders(

@@ -6,7 +6,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from podiumcast.columns import BOX_NORMS, DEFAULT_TOP_N, FEATURES, PLAYER_KEY, PROBABILITIES, RACE, WINNER
+from podiumcast.columns import (
+    BOX_METRICS,
+    BOX_NORMS,
+    DEFAULT_TOP_N,
+    FEATURES,
+    PLAYER_KEY,
+    PROBABILITIES,
+    RACE,
+    WINNER,
+)
 from podiumcast.model.classifier import PodiumModel
 from podiumcast.model.inspection import split_gains
 from podiumcast.model.probabilities import classes_by_likelihood
@@ -140,7 +149,7 @@ def fit_composite_weights(
         raise ValueError("The penalty must be above 0, or the weights need not be finite.")
     output, features = output_folder(spark, output), [*BOX_NORMS, "w_pct"]
     rows = materialize(
-        complete_labels(read_features(spark, source), read_podium(spark, source))
+        complete_labels(read_features(spark, source, BOX_METRICS), read_podium(spark, source))
         .fillna({**dict.fromkeys(BOX_NORMS, 0.0), "w_pct": 0.5})
         .withColumn("w_pct", F.least(F.greatest("w_pct", F.lit(0.0)), F.lit(1.0)))
         .select(*RACE, *features, (F.col("mvp_class") == WINNER).alias("won"))

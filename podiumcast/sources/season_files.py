@@ -11,12 +11,13 @@ from podiumcast.columns import RACE
 from podiumcast.functions.csv_text import csv_fields, csv_records
 from podiumcast.functions.numbers import parse_double, parse_id
 from podiumcast.functions.seasons import CSV_SUFFIX, SEASON_OF_FILE
-from podiumcast.operators.sizing import use_all_cores
+from podiumcast.operators.sizing import rebalance
 from podiumcast.operators.versions import latest
 
 log = logging.getLogger(__name__)
 
 FILE_KEY = ["league_id", "folder", "file_name"]
+RECORDS_PER_CHUNK = 5_000
 
 
 @dataclass(frozen=True)
@@ -76,30 +77,43 @@ def is_csv_of(kind: FileKind) -> Column:
     return (F.col("folder") == kind.folder) & F.col("file_name").endswith(CSV_SUFFIX)
 
 
-def parse_files(files: DataFrame, kind: FileKind) -> DataFrame:
-    """Split the ``csv_text`` of each file into typed records, bound to columns by header name.
-
-    Every file also gives one row with ``record_no`` 0, which stands for the file itself and holds
-    ``n_records`` and ``headers_found``. A record that cannot be used has a ``reject_reason`` and
-    keeps its ``record_text``. The other columns of ``files`` are carried along.
-    """
-    carried, columns = files.drop("csv_text").columns, list(kind.headers.values())
+def _chunks_of_records(files: DataFrame, kind: FileKind) -> DataFrame:
+    """Read each file's header, and cut its records into chunks so that tasks can share a huge file."""
     known, header = F.lit(list(kind.headers)), F.col("header")
-    split = (
-        use_all_cores(files)
-        .select(*carried, csv_records(F.col("csv_text")).alias("records"))
+    n_records = F.greatest(F.size("records") - 1, F.lit(0))
+    chunks = F.transform(
+        F.sequence(F.lit(0), n_records, F.lit(RECORDS_PER_CHUNK)),
+        lambda start: F.slice("records", start + 1, RECORDS_PER_CHUNK),
+    )
+    return (
+        files.withColumn("records", csv_records(F.col("csv_text")))
         .withColumn("header", csv_fields(F.get("records", 0)))
         .withColumns({
             "season": F.expr(SEASON_OF_FILE),
-            "n_records": F.greatest(F.size("records") - 1, F.lit(0)).cast("bigint"),
+            "n_records": n_records.cast("bigint"),
             "width": F.size(header),
             "headers_found": F.array_intersect(known, header),
             "positions": F.transform(known, lambda name: F.array_position(header, name).cast("int") - 1),
+            "chunks": chunks,
         })
+        .drop("csv_text", "records", "header")
+        .select("*", F.posexplode_outer("chunks").alias("chunk_no", "records"))
+        .drop("chunks")
     )
+
+
+def parse_files(files: DataFrame, kind: FileKind) -> DataFrame:
+    """Split the ``csv_text`` of each file into typed records, bound to columns by header name.
+
+    Every file also gives one row with ``record_no`` 0, which stands for the file itself and holds
+    ``n_records`` and ``headers_found``. A record that cannot be used has a ``reject_reason`` and
+    keeps its ``record_text``. The other columns of ``files`` are carried along.
+    """
+    carried, columns = files.drop("csv_text").columns, list(kind.headers.values())
     typed = (
-        split.select("*", F.posexplode_outer("records").alias("record_no", "record_text"))
-        .fillna({"record_no": 0})
+        rebalance(_chunks_of_records(files, kind))
+        .select("*", F.posexplode_outer("records").alias("offset", "record_text"))
+        .withColumn("record_no", F.col("chunk_no") * RECORDS_PER_CHUNK + F.coalesce("offset", F.lit(0)))
         .withColumn("fields", csv_fields(F.col("record_text")))
         .withColumns({name: F.expr(f"get(fields, positions[{no}])") for no, name in enumerate(columns)})
         .withColumns({name: kind.parse(name) for name in columns})

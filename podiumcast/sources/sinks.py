@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from podiumcast.operators.sizing import is_small, use_all_cores
+from podiumcast.operators.sizing import rebalance
 from podiumcast.sources import filesystem
 
 log = logging.getLogger(__name__)
@@ -73,10 +73,7 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
 
 def write_folders(rows: DataFrame, path: str, folders: dict[str, Column], keep_others: bool) -> None:
     """Write a Parquet table that is divided by ``folders``, replacing the folders that get rows."""
-    rows = rows.withColumns(folders)
-    # Rebalancing gives each folder few files, and still splits a large folder over many tasks.
-    laid_out = use_all_cores(rows, *folders) if is_small(rows) else rows.hint("rebalance", *folders)
-    writer = laid_out.write.mode("overwrite").partitionBy(*folders)
+    writer = rebalance(rows.withColumns(folders), *folders).write.mode("overwrite").partitionBy(*folders)
     writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").parquet(path)
 
 

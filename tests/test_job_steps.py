@@ -107,7 +107,8 @@ def test_sound_and_quarantined_rows_make_up_the_input(spark, dirty, tmp_path):
     broken = audits.validate_player_rows(spark, dirty, tmp_path)
     key = broken.columns[:-1]
     sound, quarantined = (
-        rows_of(spark.read.parquet(f"{tmp_path}/{name}_players"), *key) for name in ("sound", "quarantined")
+        rows_of(spark.read.parquet(f"{tmp_path}/validated_players/verdict={verdict}"), *key)
+        for verdict in ("sound", "quarantined")
     )
     distinct = rows_of(run_sql(dirty, f"SELECT DISTINCT {', '.join(key)} FROM player_seasons"))
     assert Counter(sound + quarantined) == Counter(distinct)

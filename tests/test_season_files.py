@@ -1,7 +1,9 @@
 import pytest
 
 from podiumcast.plans import cleaning, ingest, steps
+from podiumcast.plans.inputs import read_player_records
 from podiumcast.plans.inputs_sql import PLAYERS
+from podiumcast.sources import season_files
 from podiumcast.sources.season_files import PLAYER_FILES, TEAM_FILES
 from podiumcast.sources.sinks import read_csv
 from tests import brute_force
@@ -23,6 +25,12 @@ def test_records_are_bound_by_header_name(spark, dirty, job, kind):
     assert_rows(result, tuples(brute_force.records(dirty, kind), result.columns))
 
 
+def test_a_file_that_is_parsed_in_chunks_keeps_its_record_numbers(spark, dirty, monkeypatch, as_if_large):
+    monkeypatch.setattr(season_files, "RECORDS_PER_CHUNK", 3)
+    result = read_player_records(spark, dirty)
+    assert_rows(result, tuples(brute_force.records(dirty, PLAYER_FILES), result.columns))
+
+
 def test_player_files_are_cleaned_stored_and_reported_on(spark, dirty, tmp_path, caplog):
     result = cleaning.clean_player_files(spark, dirty, tmp_path)
     expected = tuples(brute_force.cleaned_records(dirty), result.columns)
