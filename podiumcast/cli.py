@@ -10,6 +10,7 @@ from podiumcast.jobs import JOBS, TOPICS
 from podiumcast.model.settings import BoostingSettings
 from podiumcast.scratch import scratch_scope
 from podiumcast.session import build_session
+from podiumcast.sources import filesystem
 from podiumcast.sources.sinks import write_csv, write_parquet
 from podiumcast.sources.tables import SCHEMAS, locate_tables
 
@@ -68,7 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
     shared.add_argument(
         "--table", type=_table_location, metavar="NAME=PATH", help="location of one input table", **repeated
     )
-    shared.add_argument("--result", help="where to write the job's result; without it, it is previewed")
+    shared.add_argument("--result", help="a new folder for the job's result; without it, it is previewed")
     shared.add_argument("--result-format", choices=_WRITERS, default="parquet")
     shared.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
     shared.add_argument("--conf", type=_assignment, metavar="KEY=VALUE", help="a Spark setting", **repeated)
@@ -103,13 +104,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(given.master, dict(given.conf))
     source = {**(locate_tables(given.source) if given.source else {}), **dict(given.table)}
     try:
+        if given.result and filesystem.exists(spark, given.result):
+            raise FileExistsError(f"The result location {given.result} exists already.")
         with scratch_scope(spark):
             result = JOBS[given.job](spark, source, **job_arguments(given))
             if given.result:
                 _WRITERS[given.result_format](result, given.result)
             else:
                 result.show(truncate=40)
-    except (ValueError, FileNotFoundError) as problem:
+    except (ValueError, FileNotFoundError, FileExistsError) as problem:
         log.error("%s", problem)
         return 1
     return 0

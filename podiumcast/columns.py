@@ -37,6 +37,7 @@ VOTE_FEATURES = [*VOTE_COUNTS, *VOTE_NORMS, "composite_score"]
 
 # Classes: 0 off the podium, 1 third, 2 runner-up, 3 winner. PROBABILITIES is indexed by class.
 CLASSES = [0, 1, 2, 3]
+RUNNER_UP = 2
 WINNER = 3
 PODIUM_SIZE = 3
 PROBABILITIES = ["p_out", "p_third", "p_runner_up", "p_winner"]

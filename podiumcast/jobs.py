@@ -39,6 +39,7 @@ TOPICS = {
         ballots.unmatched_ballot_names,
         ballots.resolve_names_by_roster,
         ballots.suggest_name_matches,
+        ballots.vote_source_disagreements,
     ],
     "Cleaning": [
         cleaning.clean_player_files,
@@ -99,6 +100,7 @@ TOPICS = {
         diagnostics.baseline_pick_accuracy,
         diagnostics.training_class_balance,
         diagnostics.feature_label_correlation,
+        diagnostics.feature_drift,
     ],
     "Data quality and summaries": [
         audits.validate_player_rows,
@@ -108,6 +110,7 @@ TOPICS = {
         audits.season_metric_profile,
         labels.label_reconciliation,
         careers.career_award_summary,
+        careers.race_margins,
         estimates.approx_season_quantiles,
         estimates.approx_distinct_players,
         estimates.approx_score_percentiles,

@@ -7,7 +7,6 @@ product along the chain is a proper distribution, and its log loss is the sum of
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from math import ceil
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from podiumcast.columns import CLASSES, PLAYER_KEY, PROBABILITIES
 from podiumcast.model.settings import FULL, BoostingSettings
 from podiumcast.operators.labels import encode_class
+from podiumcast.operators.sizing import task_count
 from podiumcast.scratch import checkpoint
 from podiumcast.session import run_concurrently
 from podiumcast.sources import filesystem
@@ -89,8 +89,7 @@ class PodiumModel:
         seen = {code for code, size in zip(class_map.values(), class_sizes) if size}
         codes = sorted(seen, key=_invert(class_map).get, reverse=True)
 
-        busy_cores = min(ceil(n_train / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-        partitions = max(busy_cores, ceil(n_train / _MAX_ROWS_PER_TASK))
+        partitions = task_count(spark, n_train, _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK)
         # A fixed place and order for every row makes the row subsamples repeatable.
         ordered = rows.repartition(partitions, *PLAYER_KEY).sortWithinPartitions(*PLAYER_KEY)
         encoded = checkpoint(encode_rows(ordered, features, class_map))

@@ -10,6 +10,7 @@ from podiumcast.columns import PLAYER_KEY, WINNER
 from podiumcast.functions.numbers import total
 from podiumcast.model.classifier import PodiumModel, stage_path
 from podiumcast.operators.joins import lookup_join
+from podiumcast.session import local_table
 
 _NODES = """treeID int, nodeData struct<id: int, prediction: double, rawCount: bigint, gain: double,
     leftChild: int, rightChild: int, split: struct<featureIndex: int>>"""
@@ -62,7 +63,7 @@ def _leaf_credits(spark: SparkSession, model: PodiumModel, model_path: str) -> t
                 extended[node.feature] += scale * (child.prediction - node.prediction)
                 pending.append((child, extended))
     columns = ", ".join(f"credit_{no} double" for no in range(len(model.features)))
-    return base, spark.createDataFrame(leaves, f"tree int, leaf int, {columns}")
+    return base, local_table(spark, leaves, f"tree int, leaf int, {columns}")
 
 
 def _sigmoid(log_odds: Column) -> Column:

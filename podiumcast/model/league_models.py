@@ -28,8 +28,11 @@ def _regression_tree(x: np.ndarray, target: np.ndarray, asked: np.ndarray, depth
     values = np.take_along_axis(x, order, axis=0)
     left_size = np.arange(1, len(x))[:, None]
     left_excess = np.cumsum(target[order] - target.mean(), axis=0)[:-1]
-    gains = left_excess**2 / (left_size * (len(x) - left_size)) * (values[:-1] < values[1:])
-    place, feature = np.unravel_index(gains.argmax(), gains.shape)
+    gaps = np.diff(values, axis=0)
+    gains = left_excess**2 / (left_size * (len(x) - left_size)) * (gaps > 0)
+    # On a short history many splits do equally well; the one with the clearest gap is the safest.
+    clearance = gaps / np.maximum(np.ptp(values, axis=0), _MIN_GAIN)
+    place, feature = np.unravel_index((gains + _MIN_GAIN * clearance).argmax(), gains.shape)
     if gains[place, feature] > _MIN_GAIN:
         grown_left = x[:, feature] <= values[place, feature]
         asked_left = asked[:, feature] <= values[place:place + 2, feature].mean()

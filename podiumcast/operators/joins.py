@@ -1,4 +1,7 @@
-"""Joining a large table to a lookup when one key may hold a great part of its rows."""
+"""Joining a large table to a lookup when one key may hold a great part of its rows.
+
+The lookup must be flat and have few rows per key. Joins may be inner, left, semi or anti.
+"""
 
 from collections.abc import Sequence
 
@@ -16,16 +19,15 @@ MAX_HOT_KEYS = 10_000
 _BYTES_PER_FIELD = 16
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """An inner, left, semi or anti join to a flat ``lookup`` that has few rows per key.
-
-    The lookup is computed once and measured. A small one is broadcast, so ``rows`` is not shuffled
-    at all; a large one is joined by :func:`salted_join`. Inputs of a few megabytes need neither.
-    """
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A :func:`measured_join`, unless the inputs are just a few megabytes and need no such care."""
     if is_small(rows, lookup):
         return rows.join(lookup, list(keys), how)
+    return measured_join(rows, lookup, keys, how)
+
+
+def measured_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Compute the lookup once and measure it. Broadcast it if it is small, and else salt hot keys."""
     lookup = materialize(lookup)
     if _size_in_memory(lookup) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
@@ -41,18 +43,16 @@ def _size_in_memory(table: DataFrame) -> int:
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A shuffle join that cuts each hot key of ``rows`` into slices, one task's worth each.
 
-    Only the lookup rows of hot keys are repeated, once per slice. Rows are dealt to slices by a
-    hash of their content, so a task that is run again sends each row to the same place.
+    Only the lookup rows of hot keys are repeated, once per slice. A row's slice follows from its
+    ids and, to spread exact copies as well, from its input partition. Nothing is random, so a task
+    that is run again sends each row to the same place.
     """
-    keys = list(keys)
     hot_keys = (
-        rows.groupBy(*keys)
+        rows.groupBy(F.xxhash64(*keys).alias("_key"))
         .agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices"))
         .where(F.col("_slices") > 1)
         .orderBy(F.desc("_slices"))
         .limit(MAX_HOT_KEYS)
-        .groupBy(F.xxhash64(*keys).alias("_key"))
-        .agg(F.max("_slices").alias("_slices"))
     )
     hot_keys = F.broadcast(materialize(hot_keys))
     slices = F.coalesce("_slices", F.lit(1))
@@ -62,6 +62,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
         marked = side.withColumn("_key", F.xxhash64(*keys)).join(hot_keys, "_key", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
-    left = salted(rows, F.pmod(F.xxhash64(*rows.columns), slices))
+    ids = [name for name in rows.columns if name.endswith(("_id", "_no"))] or rows.columns
+    left = salted(rows, F.pmod(F.xxhash64(*ids, F.spark_partition_id()), slices))
     right = salted(lookup, F.explode(F.sequence(F.lit(0).cast("bigint"), slices - 1)))
     return left.join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from podiumcast.columns import RACE
 from podiumcast.functions.names import fold_name
-from podiumcast.operators.joins import lookup_join
+from podiumcast.operators.joins import lookup_join, measured_join
 from podiumcast.scratch import materialize
 
 MAX_EDITS = 2
@@ -106,7 +106,7 @@ def near_names(printed: DataFrame, lookup: DataFrame) -> DataFrame:
     probes = _signatures(printed.select("league_id", "printed_name"), "printed_name", growths)
     listed = _signatures(lookup.select("league_id", "full_name", "player_id"), "full_name", [(0, 0)])
     return (
-        lookup_join(listed, probes, ["league_id", "signature"], "inner")
+        measured_join(listed, probes, ["league_id", "signature"], "inner")
         .drop("signature")
         .withColumn("distance", F.levenshtein("printed_name", "full_name", MAX_EDITS))
         .where(F.col("distance") >= 0)

@@ -1,6 +1,8 @@
-"""Telling when the inputs are so small that safeguards for large data would only cost time."""
+"""Fitting the number of tasks, and the safeguards for large data, to the size of the input."""
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import DataFrame, SparkSession
 
 SMALL_INPUT_BYTES = 32 * 1024 * 1024
 _UNKNOWN_SIZE = 2**63 - 1
@@ -32,3 +34,9 @@ def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
 def rebalance(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle into even tasks. Rows of one key stay together unless that would make a task too large."""
     return use_all_cores(rows, *keys) if is_small(rows) else rows.hint("rebalance", *keys)
+
+
+def task_count(spark: SparkSession, amount: float, least_per_task: int, most_per_task: int) -> int:
+    """Enough tasks to keep the cores busy, as long as each gets a share within the bounds."""
+    busy_cores = min(ceil(amount / least_per_task), spark.sparkContext.defaultParallelism)
+    return max(busy_cores, ceil(amount / most_per_task), 1)

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumcast.columns import PLAYER_KEY, RACE, VOTE_COUNTS
+from podiumcast.operators.joins import lookup_join
 from podiumcast.operators.names import near_names, resolve_by_roster, resolve_player_ids
 from podiumcast.operators.ranking import top_per_group
-from podiumcast.plans.inputs import read_name_lookup, read_player_records
+from podiumcast.operators.versions import first_listed
+from podiumcast.plans.inputs import read_name_lookup, read_player_records, read_votes
 from podiumcast.scratch import materialize, output_folder
 from podiumcast.sources.ballot_pages import ballot_rows, ballot_tables, table_rows
 from podiumcast.sources.sinks import set_aside, write_csv
@@ -101,3 +103,22 @@ def suggest_name_matches(spark: SparkSession, source: Source) -> DataFrame:
     closest_first = ["distance", "player_id", "full_name"]
     best = top_per_group(near_names(printed, lookup), name, closest_first, _SUGGESTIONS, "suggestion_no")
     return best.select(*name, "suggestion_no", "full_name", "player_id", "distance")
+
+
+def vote_source_disagreements(spark: SparkSession, source: Source) -> DataFrame:
+    """Where the stored counts and the awards page of the same race differ, to check before a merge.
+
+    A player whom only one of the two lists has null counts on the other side.
+    """
+    matched = resolved_ballot_rows(spark, source).where(F.col("player_id").isNotNull())
+    sides = {"stored": read_votes(spark, source), "page": first_listed(matched, PLAYER_KEY, "row_no")}
+    stored, page = (
+        votes.select(*PLAYER_KEY, F.struct(*VOTE_COUNTS).alias(side)) for side, votes in sides.items()
+    )
+    both = materialize(stored.join(page, PLAYER_KEY, "full"))
+    sizes = both.groupBy(*RACE).agg(F.least(*map(F.count, sides)).alias("smaller_side"))
+    shared_races = sizes.where(F.col("smaller_side") > 0).select(*RACE)
+    differing = both.where(~F.col("stored").eqNullSafe(F.col("page")))
+    return lookup_join(differing, shared_races, RACE, "left_semi").select(
+        *PLAYER_KEY, *[F.col(side)[count].alias(f"{side}_{count}") for side in sides for count in VOTE_COUNTS]
+    )

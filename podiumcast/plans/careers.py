@@ -1,9 +1,9 @@
-"""Players' records across seasons."""
+"""The award's history: players' records across seasons, and how races were won."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from podiumcast.columns import PLAYER_KEY, RACE, WINNER
+from podiumcast.columns import PLAYER_KEY, RACE, RUNNER_UP, VOTE_COUNTS, WINNER
 from podiumcast.operators.joins import lookup_join
 from podiumcast.operators.labels import complete_labels, rank_podium
 from podiumcast.plans.inputs import read_podium, read_scores, read_votes
@@ -48,3 +48,19 @@ def career_award_summary(spark: SparkSession, source: Source) -> DataFrame:
         F.count_if(F.col("mvp_class") == WINNER).alias("n_wins"),
         F.sum(share).alias("award_share"),
     )
+
+
+def race_margins(spark: SparkSession, source: Source) -> DataFrame:
+    """How clearly each race was won: the lead in points, and the winner's shares of all votes."""
+    votes = materialize(read_votes(spark, source).select(*PLAYER_KEY, *VOTE_COUNTS))
+
+    def of_class(mvp_class: int, column: str) -> Column:
+        return F.max(F.when(F.col("mvp_class") == mvp_class, F.col(column)))
+
+    return complete_labels(votes, rank_podium(votes)).groupBy(*RACE).agg(
+        of_class(WINNER, "player_id").alias("winner_id"),
+        of_class(RUNNER_UP, "player_id").alias("runner_up_id"),
+        (of_class(WINNER, "vote_points") - of_class(RUNNER_UP, "vote_points")).alias("lead"),
+        F.try_divide(of_class(WINNER, "vote_points"), F.sum("vote_points")).alias("points_share"),
+        F.try_divide(of_class(WINNER, "vote_first"), F.sum("vote_first")).alias("first_place_share"),
+    )

@@ -1,4 +1,4 @@
-"""Players' records across seasons in plain SQL."""
+"""The award's history in plain SQL."""
 
 from podiumcast.plans.inputs_sql import KEY, PODIUM, RANKED_PLAYERS, VOTES
 
@@ -26,3 +26,13 @@ CAREER_AWARDS = f"""
         count(mvp_class) AS n_podiums, count(*) FILTER (mvp_class = 3) AS n_wins,
         sum(CASE WHEN race_points <> 0 THEN points / race_points ELSE 0 END) AS award_share
     FROM ballots GROUP BY player_id"""
+
+RACE_MARGINS = f"""
+    SELECT league_id, season, player_id AS winner_id, lead(player_id) OVER finish AS runner_up_id,
+        vote_points - lead(vote_points) OVER finish AS lead,
+        vote_points / nullif(sum(vote_points) OVER race, 0) AS points_share,
+        vote_first / nullif(sum(vote_first) OVER race, 0) AS first_place_share
+    FROM ({VOTES})
+    WINDOW race AS (PARTITION BY league_id, season),
+        finish AS (PARTITION BY league_id, season ORDER BY vote_points DESC NULLS LAST, player_id)
+    QUALIFY row_number() OVER finish = 1"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from podiumcast.columns import (
     CLASSES,
+    DEFAULT_TOP_N,
     FEATURES,
     MAX_TOP_N,
     PLAYER_KEY,
@@ -17,7 +18,7 @@ from podiumcast.operators.ranking import top_n_per_season
 from podiumcast.operators.selection import union_by_name
 from podiumcast.plans.boards import contender_board
 from podiumcast.plans.features import read_training_rows
-from podiumcast.plans.inputs import read_podium, read_scores, report_grid
+from podiumcast.plans.inputs import read_contenders, read_podium, read_scores, report_grid, target_season
 from podiumcast.sources.tables import Source, read_table
 
 _SCORINGS = {"composite": "composite_score", "box": "box_score"}
@@ -118,3 +119,24 @@ def feature_label_correlation(spark: SparkSession, source: Source) -> DataFrame:
         .fillna({"n_rows": 0})
         .withColumn("from_votes", F.col("feature").isin(VOTE_FEATURES))
     )
+
+
+def feature_drift(spark: SparkSession, source: Source, *, season: str | None = None) -> DataFrame:
+    """How far a season's contenders differ from those that its model is trained on, per feature.
+
+    ``shift`` is the difference of the means in training deviations. A large one, or a jump in the
+    share of missing values, means that a feed has changed and the forecast deserves less trust.
+    """
+    board, target = read_contenders(spark, source, DEFAULT_TOP_N), target_season(spark, source, season)
+    values = board.unpivot("season", FEATURES, "feature", "value")
+    in_training, in_target = F.col("season") < target, F.col("season") == target
+    value, missing = F.col("value"), F.col("value").isNull().cast("double")
+    trained, scored = F.when(in_training, value), F.when(in_target, value)
+    shift = F.try_divide(F.avg(scored) - F.avg(trained), F.stddev_pop(trained))
+    return values.groupBy("feature").agg(
+        F.avg(trained).alias("training_mean"),
+        F.avg(scored).alias("target_mean"),
+        F.when(F.min(trained) < F.max(trained), shift).alias("shift"),
+        F.avg(F.when(in_training, missing)).alias("training_missing"),
+        F.avg(F.when(in_target, missing)).alias("target_missing"),
+    )

@@ -2,7 +2,7 @@
 
 from podiumcast.columns import FEATURES
 from podiumcast.plans.features_sql import TRAINING_SET
-from podiumcast.plans.inputs_sql import RANKED_PLAYERS, each
+from podiumcast.plans.inputs_sql import CONTENDERS, RANKED_PLAYERS, TARGET_SEASON, each
 
 SHORTLIST_RECALL = f"""
     WITH grid AS (
@@ -43,3 +43,16 @@ _CORRELATION = """
 
 LABEL_CORRELATIONS = f"""
     WITH training AS MATERIALIZED ({TRAINING_SET}) {each(_CORRELATION, FEATURES, " UNION ALL ")}"""
+
+_DRIFT = """
+    SELECT '#' AS feature, avg(#) FILTER (trained) AS training_mean, avg(#) FILTER (scored) AS target_mean,
+        CASE WHEN count(DISTINCT #) FILTER (trained) > 1
+            THEN (target_mean - training_mean) / stddev_pop(#) FILTER (trained) END AS shift,
+        avg((# IS NULL)::INT) FILTER (trained) AS training_missing,
+        avg((# IS NULL)::INT) FILTER (scored) AS target_missing
+    FROM board"""
+
+FEATURE_DRIFT = f"""
+    WITH board AS MATERIALIZED (
+        SELECT *, season < {TARGET_SEASON} AS trained, season = {TARGET_SEASON} AS scored FROM ({CONTENDERS})
+    ) {each(_DRIFT, FEATURES, " UNION ALL ")}"""

@@ -32,7 +32,7 @@ from podiumcast.plans.inputs import (
     target_season,
 )
 from podiumcast.scratch import materialize, output_folder
-from podiumcast.session import run_concurrently
+from podiumcast.session import local_table, run_concurrently
 from podiumcast.sources import filesystem
 from podiumcast.sources.sinks import write_parquet
 from podiumcast.sources.tables import Source, read_table
@@ -233,7 +233,8 @@ def boosting_loss_curve(
         spark, lambda rows: loss_by_tree_count(model, rows), [history, season_slice(board, target)]
     )
     lengths = [*range(_CURVE_STEP, settings.rounds, _CURVE_STEP), settings.rounds]
-    return spark.createDataFrame(
+    return local_table(
+        spark,
         [(n, n_train, n_test, train_losses[n - 1], test_losses[n - 1]) for n in lengths],
         "rounds int, n_train bigint, n_test bigint, train_loss double, test_loss double",
     )

@@ -74,9 +74,10 @@ def merge_ballots_into_votes(spark: SparkSession, source: Source, output: str |
         table.overwrite(first_load)
 
     incoming = materialize(first_listed(matched_votes(spark, source, output), PLAYER_KEY, "row_no"))
-    replaced = lookup_join(table.read_folders_of(incoming), incoming.select(*RACE).distinct(), RACE, "left_semi")
+    replaced = table.read_races(incoming)
     deleted = materialize(replaced.join(incoming, PLAYER_KEY, "left_anti").select(*columns))
-    PartitionedTable(spark, f"{output}/deleted_votes", deleted.schema).upsert(deleted, lambda rows: rows.distinct())
+    deletions = PartitionedTable(spark, f"{output}/deleted_votes", deleted.schema)
+    deletions.upsert(deleted, lambda rows: rows.distinct())
 
     known = replaced.select(*PLAYER_KEY, F.lit("updated").alias("merge_action"))
     ballots = incoming.join(known, PLAYER_KEY, "left").fillna({"merge_action": "inserted"})
@@ -140,8 +141,10 @@ def refresh_features_incrementally(
     arrivals = downloads.where(~fetched_before(look_from))
     affected = materialize(arrivals.groupBy(*RACE).agg(F.max("fetched_at").alias("newest")))
     if newest := affected.agg(F.max("newest")).first()[0]:
-        touched = [lookup_join(rows, affected.select(*RACE), RACE, "left_semi") for rows in inputs]
-        table.replace_races(_features_under(frozen_scaling(), *touched, refreshed=True), races=affected)
+        # The season filter reaches the scans; the join then narrows it to the affected leagues.
+        in_season, races = F.col("season").isin(list_seasons(affected)), affected.select(*RACE)
+        touched = [lookup_join(rows.where(in_season), races, RACE, "left_semi") for rows in inputs]
+        table.replace_races(_features_under(frozen_scaling(), *touched, refreshed=True), races)
         # The newest moment is looked at again next time, in case more of its rows are on their way.
         filesystem.write_json(spark, progress_path, {"look_from": newest.isoformat()})
     return table.read().select(*PLAYER_KEY, *BOX_METRICS, "w_pct", *VOTE_COUNTS, "composite_score", "refreshed")

@@ -28,6 +28,7 @@ from podiumcast.plans.features import FEATURE_SCHEMA, feature_list, read_trainin
 from podiumcast.plans.inputs import read_contenders, read_features, read_podium, target_season
 from podiumcast.plans.labels import LABEL_SCHEMA
 from podiumcast.scratch import materialize, output_folder
+from podiumcast.session import local_table
 from podiumcast.sources import filesystem
 from podiumcast.sources.class_maps import load_class_map
 from podiumcast.sources.partitioned_table import write_by_season
@@ -157,8 +158,6 @@ def fit_composite_weights(
     fit = fit_score_weights(rows, features, penalty)
     log.log(logging.INFO if fit.converged else logging.WARNING, "Fitted the score weights: %s", fit)
     filesystem.write_json(spark, f"{output}/weight_fit.json", fit._asdict())
-    weights = spark.createDataFrame(
-        [(feature, weight, fit.n_races) for feature, weight in zip(features, fit.weights)],
-        "feature string, weight double, n_races bigint",
-    )
-    return write_parquet(weights, f"{output}/score_weights")
+    weights = [(feature, weight, fit.n_races) for feature, weight in zip(features, fit.weights)]
+    table = local_table(spark, weights, "feature string, weight double, n_races bigint")
+    return write_parquet(table, f"{output}/score_weights")

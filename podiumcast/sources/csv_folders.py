@@ -1,5 +1,6 @@
 """Season files as plain files on shared storage: ``<root>/<league_id>/<folder>/<season>.csv``."""
 
+import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -22,7 +23,8 @@ def write_csv_folders(files: DataFrame, root: str) -> int:
     """Write each row's ``csv_text`` to its own file, and return the number of files.
 
     Spark's writers choose their own file names, and here the name is the season, so the tasks
-    write the files themselves. A task that is run again writes the same bytes to the same place.
+    write the files themselves. A file gets its name only once it is whole, and a task that is run
+    again writes the same bytes to the same place.
     """
     root_uri = filesystem.qualified(files.sparkSession, root)
 
@@ -32,9 +34,10 @@ def write_csv_folders(files: DataFrame, root: str) -> int:
             for file in batch.to_pylist():
                 folder = f"{base}/{file['league_id']}/{_path_segment(file['folder'])}"
                 storage.create_dir(folder)
-                path = f"{folder}/{_path_segment(file['file_name'])}"
-                with storage.open_output_stream(path, compression=None) as stream:
+                unfinished = f"{folder}/.{uuid.uuid4().hex}"
+                with storage.open_output_stream(unfinished) as stream:
                     stream.write(file["csv_text"].encode())
+                storage.move(unfinished, f"{folder}/{_path_segment(file['file_name'])}")
             yield pa.record_batch({"written": [batch.num_rows]})
 
     written = files.select(*FILE_KEY, "csv_text").mapInArrow(write, "written bigint")

@@ -59,6 +59,10 @@ class PartitionedTable:
         wanted = f"concat_ws('/', {', '.join(folders)}) IN ({names})"
         return self._scan().where(wanted).select(*self.schema.names)
 
+    def read_races(self, races: DataFrame) -> DataFrame:
+        """The stored rows of every race that occurs in ``races``."""
+        return lookup_join(self.read_folders_of(races), races.select(*RACE).distinct(), RACE, "left_semi")
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         size = self.expected_bytes or input_bytes(rows) or 1

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from podiumcast.operators.sizing import task_count
 from podiumcast.scratch import scratch_scope
 from podiumcast.sources import filesystem
 from podiumcast.sources.partitioned_table import PartitionedTable
@@ -19,7 +20,7 @@ from podiumcast.sources.sinks import write_parquet
 from podiumcast.sources.tables import SCHEMAS, Source, read_table, table_path
 
 DEFAULT_BATCHES = 3
-_BYTES_PER_FILE = 128 * 1024 * 1024
+_FILE_BYTES = 256 * 1024, 128 * 1024 * 1024
 
 
 def _split_snapshot(spark: SparkSession, source: Source, name: str, folder: str, batches: int) -> None:
@@ -28,7 +29,7 @@ def _split_snapshot(spark: SparkSession, source: Source, name: str, folder: str,
     mark_path, fingerprint = f"{folder}/_copy_of.json", filesystem.fingerprint(spark, snapshot)
     copied = filesystem.read_json(spark, mark_path)
     if copied is None:
-        files_per_batch = ceil(filesystem.size_in_bytes(spark, snapshot) / batches / _BYTES_PER_FILE)
+        files_per_batch = task_count(spark, filesystem.size_in_bytes(spark, snapshot) / batches, *_FILE_BYTES)
         write_parquet(read_table(spark, source, name).repartition(batches * files_per_batch), folder)
         filesystem.write_json(spark, mark_path, fingerprint)
     elif copied != fingerprint:

@@ -37,8 +37,8 @@ from podiumcast.sources.tables import Source
 from podiumcast.streaming.feeds import DEFAULT_BATCHES, apply_batches, live_table, read_feed
 
 
-def _in_races_of(rows: DataFrame, batch: DataFrame) -> DataFrame:
-    return lookup_join(rows, batch.select(*RACE).distinct(), RACE, "left_semi")
+def _races_of(batch: DataFrame) -> DataFrame:
+    return materialize(batch.select(*RACE).distinct())
 
 
 def stream_podium_labels(
@@ -53,8 +53,8 @@ def stream_podium_labels(
 
     def apply(batch: DataFrame, _: int) -> None:
         counts.upsert(batch, current_votes)
-        votes = _in_races_of(counts.read_folders_of(batch), batch)
-        podium.replace_races(rank_podium(votes), races=batch)
+        races = _races_of(batch)
+        podium.replace_races(rank_podium(counts.read_races(races)), races)
 
     apply_batches(feed, f"{output}/checkpoints/podium", apply)
     return podium.read()
@@ -86,9 +86,10 @@ def stream_contender_board(
 
     def apply(batch: DataFrame, _: int) -> None:
         figures.upsert(batch, lambda rows: latest(rows, ["is_vote", *PLAYER_KEY], "fetched_at", *VOTE_COUNTS))
-        touched = _in_races_of(figures.read_folders_of(batch), batch)
+        races = _races_of(batch)
+        touched = figures.read_races(races)
         panel = materialize(join_votes(touched.where(~is_vote).drop(*VOTE_COUNTS), touched.where(is_vote)))
-        board.replace_races(top_n_per_season(score_races(panel), top_n), races=batch)
+        board.replace_races(top_n_per_season(score_races(panel), top_n), races)
 
     apply_batches(feed, f"{output}/checkpoints/board", apply)
     return board.read()
@@ -134,13 +135,16 @@ def stream_forecast(
     feed = season_slice(read_feed(spark, source, "award_votes", output, batches), target)
     table = partial(live_table, spark, source, "award_votes")
     counts = table(f"{output}/live_forecast_counts", feed.schema)
-    forecast = table(f"{output}/live_forecast", declare(*PLAYER_KEY, "composite_score", "score_rank", *PROBABILITIES))
+    columns = [*PLAYER_KEY, "composite_score", "score_rank", *PROBABILITIES]
+    forecast = table(f"{output}/live_forecast", declare(*columns))
 
     def apply(batch: DataFrame, _: int) -> None:
         counts.upsert(batch, current_votes)
-        panel = materialize(join_votes(_in_races_of(players, batch), counts.read()))
+        races = _races_of(batch)
+        touched = lookup_join(players, races, RACE, "left_semi")
+        panel = materialize(join_votes(touched, counts.read_races(races)))
         scored = model.predict_proba(top_n_per_season(score_races(panel), top_n))
-        forecast.replace_races(scored, races=batch)
+        forecast.replace_races(scored, races)
 
     apply_batches(feed, f"{output}/checkpoints/forecast", apply)
     return forecast.read()

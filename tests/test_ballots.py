@@ -6,10 +6,11 @@ import pytest
 
 from podiumcast.columns import PLAYER_KEY, RACE
 from podiumcast.plans import ballots, steps
+from podiumcast.plans.inputs_sql import VOTES
 from podiumcast.sources.season_files import PLAYER_FILES
 from tests import brute_force
 from tests.brute_force import tuples
-from tests.helpers import assert_rows, input_rows, rows_of
+from tests.helpers import assert_rows, input_rows, rows_of, run_sql
 from tests.odd_rows import HUGE_ID
 
 
@@ -130,3 +131,17 @@ def test_name_suggestions(spark, dirty):
             if distance <= 2
         ]
     assert_rows(ballots.suggest_name_matches(spark, dirty), expected)
+
+
+def test_disagreements_between_the_two_vote_sources(spark, dirty):
+    stored, printed = (
+        {key: (row["vote_points"], row["vote_first"]) for key, row in brute_force.first_per_key(rows).items()}
+        for rows in (run_sql(dirty, VOTES).to_pylist(), brute_force.votes(dirty))
+    )
+    races = {key[:2] for key in stored} & {key[:2] for key in printed}
+    expected = [
+        key + stored.get(key, (None, None)) + printed.get(key, (None, None))
+        for key in stored | printed
+        if key[:2] in races and stored.get(key) != printed.get(key)
+    ]
+    assert_rows(ballots.vote_source_disagreements(spark, dirty), expected)

@@ -267,7 +267,8 @@ def test_composite_weights_leave_no_gradient(spark, source, players, tmp_path):
     decided = players[players.groupby(RACE)["mvp_class"].transform("max") == 3]
     x = decided[fitted.index].fillna({"w_pct": 0.5}).fillna(0).clip(0, 1)
     strength = np.exp(x @ fitted["weight"])
-    surprise = (decided["mvp_class"] == 3) - strength / strength.groupby(decided.groupby(RACE).ngroup()).transform("sum")
+    race_strength = strength.groupby(decided.groupby(RACE).ngroup()).transform("sum")
+    surprise = (decided["mvp_class"] == 3) - strength / race_strength
     (n_races,) = set(fitted["n_races"])
     assert n_races == decided.groupby(RACE).ngroups
     assert (surprise @ x / n_races - 0.002 * fitted["weight"]).abs().max() < 1e-9

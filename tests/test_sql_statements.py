@@ -64,6 +64,7 @@ STATEMENTS = {
     diagnostics.baseline_pick_accuracy: diagnostics_sql.BASELINE_ACCURACY,
     diagnostics.training_class_balance: diagnostics_sql.CLASS_BALANCE,
     diagnostics.feature_label_correlation: diagnostics_sql.LABEL_CORRELATIONS,
+    diagnostics.feature_drift: diagnostics_sql.FEATURE_DRIFT,
     audits.validate_player_rows: audits_sql.BROKEN_RULES,
     audits.key_repeat_audit: audits_sql.REPEATED_KEYS,
     audits.join_coverage_audit: audits_sql.JOIN_COVERAGE,
@@ -71,6 +72,7 @@ STATEMENTS = {
     audits.season_metric_profile: audits_sql.METRIC_PROFILE,
     careers.prior_season_features: careers_sql.PRIOR_SEASONS,
     careers.career_award_summary: careers_sql.CAREER_AWARDS,
+    careers.race_margins: careers_sql.RACE_MARGINS,
     refresh.upsert_player_seasons: refresh_sql.UPSERTED_PLAYERS,
     refresh.refresh_team_seasons: refresh_sql.REFRESHED_TEAMS,
     refresh.refresh_features_incrementally: refresh_sql.REFRESHED_FEATURES,
