@@ -64,12 +64,12 @@ def _length(offsets: Sequence[Column]) -> Column:
 def _partition(
     points: DataFrame, keys: Sequence[str], coordinates: Sequence[str], cell_size: int
 ) -> tuple[DataFrame, list[_Level]]:
-    """Give each point a ``cell``, and return the levels of cuts that lead there."""
+    """Move each point from the root ``cell`` to a small one, and return the levels of cuts that lead there."""
     count, *deviations = points.agg(F.count("*"), *map(F.stddev_pop, coordinates)).first()
     varying = [name for name, deviation in zip(coordinates, deviations) if deviation]
     depth = math.ceil(math.log(max(count / cell_size, 1), _SLABS))
 
-    placed, levels = points.withColumn("cell", F.lit(0).cast("bigint")), []
+    placed, levels = points, []
     for level_no, coordinate in enumerate(islice(cycle(varying), depth)):
         noise = F.pmod(F.xxhash64(*keys, F.lit(level_no)), F.lit(2**31)) / 2**31
         position = F.col(coordinate) + noise * _JITTER
@@ -91,12 +91,12 @@ def nearest_neighbours(
     rows and must differ in name between the sides. Ties are broken by the candidates' columns.
     """
     keys = [name for name in candidates.columns if name not in coordinates]
+    root = {"cell": F.lit(0).cast("bigint")}
     # Of candidates on the very same spot only k can be chosen, and equal probes share an answer.
-    points = materialize(top_per_group(candidates, coordinates, keys, k, "_copy").drop("_copy"))
-    spots = materialize(probes.select(*coordinates).distinct())
+    points = materialize(top_per_group(candidates, coordinates, keys, k, "_copy").drop("_copy").withColumns(root))
+    spots = materialize(probes.select(*coordinates).distinct().withColumns(root))
     placed, levels = _partition(points, keys, coordinates, max(CELL_SIZE, 4 * _SLABS * k))
     members = materialize(placed.withColumnsRenamed({name: f"_{name}" for name in coordinates}))
-    root = F.lit(0).cast("bigint")
 
     def nearest(visits: DataFrame) -> DataFrame:
         distance = _length([F.col(name) - F.col(f"_{name}") for name in coordinates])
@@ -104,14 +104,14 @@ def nearest_neighbours(
         within = pairs.where(F.col("distance") <= F.col("radius"))
         return top_per_group(within, coordinates, ["distance", *keys], k, "neighbour_no")
 
-    home = spots.withColumns({"cell": root, "radius": F.lit(math.inf)})
+    home = spots.withColumn("radius", F.lit(math.inf))
     for level in levels:
         home = _descend(home, level, F.col(level.coordinate))
     radius = F.when(F.count("*") == k, F.max("distance")).otherwise(math.inf)
-    bounded = materialize(nearest(home).groupBy(*coordinates).agg(radius.alias("radius")))
+    bounded = materialize(nearest(home).groupBy(*coordinates).agg(radius.alias("radius")).withColumns(root))
 
     gaps = {f"gap_{name}": F.lit(0.0) for name in coordinates}
-    visits = use_all_cores(bounded, *coordinates).withColumns({"cell": root, **gaps})
+    visits = use_all_cores(bounded, *coordinates).withColumns(gaps)
     for level in levels:
         visits = _fan_out(visits, level)
     found = nearest(visits).select(*coordinates, "neighbour_no", *keys, "distance")

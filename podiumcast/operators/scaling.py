@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from podiumcast.operators import medians
 from podiumcast.operators.joins import lookup_join
-from podiumcast.operators.medians import value_counts
 from podiumcast.scratch import materialize
 
 STATISTICS = ["median_value", "mean_value", "sd_value"]
@@ -38,7 +37,8 @@ def _statistics_of_counts(counts: DataFrame, keys: Sequence[str]) -> pa.Table:
     """The statistics of every group, of which there must be few, however many values they have.
 
     Figures with a decimal or two have few distinct values even in a huge table, and then one job
-    does it all. That job stops at the limit of one task, and if it gets there it is discarded.
+    does it all. That job gives up at the limit of one task; its result is then discarded, and
+    all values go the longer way through :func:`exact_medians`.
     """
     limit = medians.MAX_VALUES_PER_TASK
     median = medians.median_of_counts().over(Window.partitionBy(*keys))
@@ -49,9 +49,13 @@ def _statistics_of_counts(counts: DataFrame, keys: Sequence[str]) -> pa.Table:
     return statistics.drop_columns("n_distinct")
 
 
+def _pooled_statistics(rows: DataFrame, metrics: Sequence[str]) -> pa.Table:
+    return _statistics_of_counts(medians.value_counts(rows, metrics), ["metric"])
+
+
 def scaling_statistics(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """One row per metric: its exact median, and its mean and population deviation once filled."""
-    return rows.sparkSession.createDataFrame(_statistics_of_counts(value_counts(rows, metrics), ["metric"]))
+    return rows.sparkSession.createDataFrame(_pooled_statistics(rows, metrics))
 
 
 def _literal(value: float | None) -> str:
@@ -84,7 +88,7 @@ class Scaling:
     def fit(cls, rows: DataFrame, metrics: Sequence[str]) -> "Scaling":
         if not metrics:
             return cls({}, {}, {})
-        return cls.from_statistics(_statistics_of_counts(value_counts(rows, metrics), ["metric"]), metrics)
+        return cls.from_statistics(_pooled_statistics(rows, metrics), metrics)
 
     @classmethod
     def from_statistics(cls, statistics: pa.Table, metrics: Sequence[str]) -> "Scaling":
@@ -111,7 +115,7 @@ def clean_as_of_season(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
 
     It is the seasons' value counts, not their rows, that are carried forward into later seasons.
     """
-    by_season = materialize(value_counts(rows, metrics, ["season"]))
+    by_season = materialize(medians.value_counts(rows, metrics, ["season"]))
     # One row per season of the calendar, so a single ordered window is small.
     onward = Window.orderBy("season").rowsBetween(Window.currentRow, Window.unboundedFollowing)
     calendar = by_season.select("season").distinct().select(

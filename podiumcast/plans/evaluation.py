@@ -214,7 +214,7 @@ def tune_model(
     trials = union_by_name(run_concurrently(spark, stored, candidates))
     best = trials.orderBy("log_loss", "trial_no").first()["trial_no"]
     stages.depending_on(candidates[best]).run(
-        "model", lambda path: PodiumModel.fit(rows, FEATURES, candidates[best]).save(spark, path)
+        "tuned_model", lambda path: PodiumModel.fit(rows, FEATURES, candidates[best]).save(spark, path)
     )
     return trials.withColumn("is_best", F.col("trial_no") == best)
 

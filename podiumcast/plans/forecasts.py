@@ -137,11 +137,11 @@ def forecast_before_vote(
     voted_on = seasons_before(board, target).join(ballots, RACE, "left_semi")
     history = materialize(complete_labels(voted_on, read_podium(spark, source)))
     model = PodiumModel.fit(history, [*feature_list(exclude=VOTE_FEATURES), "box_score"], settings)
-    model.save(spark, f"{output}/model")
+    model.save(spark, f"{output}/vote_free_model")
 
     forecast = rank_by_probability(model.predict_proba(board.where(F.col("season") >= target)))
     columns = [*PLAYER_KEY, "box_rank", *PROBABILITIES, "win_rank"]
-    return write_parquet(forecast.select(*columns), f"{output}/forecast")
+    return write_parquet(forecast.select(*columns), f"{output}/vote_free_forecast")
 
 
 def forecast_from_manual_labels(
@@ -159,7 +159,7 @@ def forecast_from_manual_labels(
     history, is_known = seasons_before(board, target), F.col("mvp_class").isin(CLASSES)
     set_aside(history.where(~is_known), f"{output}/unknown_classes", "training rows have an unknown class")
     model = PodiumModel.fit(history.where(is_known), FEATURES, settings)
-    model.save(spark, f"{output}/model")
+    model.save(spark, f"{output}/manual_model")
 
     forecast = model.predict_proba(season_slice(board, target).drop("mvp_class"))
     return rank_by_probability(forecast.select(*PLAYER_KEY, model.size_column(), *PROBABILITIES))
@@ -197,7 +197,7 @@ def per_league_forecast(
     failed = results.select("league_id", "error").dropna().distinct()
     set_aside(failed, f"{output}/failed_leagues", "leagues' models failed")
     forecast = rank_by_probability(results.where(F.col("error").isNull()).drop("error"))
-    return write_parquet(forecast, f"{output}/forecast")
+    return write_parquet(forecast, f"{output}/league_forecasts")
 
 
 def shortlist_size_sweep(

@@ -43,8 +43,9 @@ class _Build(NamedTuple):
     labels: DataFrame
 
 
-def _build_tables(spark: SparkSession, source: Source, output: str) -> _Build:
+def _build_tables(spark: SparkSession, source: Source, output: str | None) -> _Build:
     """Run the stages up to the label table, each from the stored tables of those before it."""
+    output = f"{output_folder(spark, output)}/from_raw"
     inputs = input_fingerprint(spark, source, "season_files", "ballot_pages", "player_directory")
     stages = Stages(spark, output, inputs)
 
@@ -81,7 +82,7 @@ def rebuild_from_raw(spark: SparkSession, source: Source, output: str | None = N
     An id that a file or ballot lists twice keeps its first row. Run again on the same output, the
     job starts at the first unfinished stage, or from the beginning if the inputs have changed.
     """
-    build = _build_tables(spark, source, output_folder(spark, output))
+    build = _build_tables(spark, source, output)
     return join_labels(build.features, build.labels).select(
         *PLAYER_IDENTITY, *BOX_METRICS, "w", "w_pct", *VOTE_COUNTS, "composite_score", "mvp_class"
     )
@@ -102,7 +103,7 @@ def forecast_from_raw(
     saved model; other settings refit the model but keep the tables.
     """
     check_shortlist_size(top_n)
-    build = _build_tables(spark, source, output_folder(spark, output))
+    build = _build_tables(spark, source, output)
     target = season if season is not None else last_season(build.votes)
 
     def train(path: str) -> None:

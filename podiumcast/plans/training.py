@@ -64,12 +64,12 @@ def train_award_model(
     if features:
         feature_table = read_stored(spark, features, FEATURE_SCHEMA)
     else:
-        feature_table = write_parquet(read_features(spark, source), f"{output}/features")
+        feature_table = write_parquet(read_features(spark, source), f"{output}/model_features")
     if labels:
         label_table = read_stored(spark, labels, LABEL_SCHEMA)
     else:
         everyone = complete_labels(feature_table.select(*PLAYER_KEY), read_podium(spark, source))
-        label_table = write_parquet(everyone, f"{output}/labels")
+        label_table = write_parquet(everyone, f"{output}/model_labels")
 
     earlier = seasons_before(join_labels(feature_table, label_table), target_season(spark, source, season))
     rows = materialize(top_n_per_season(earlier, top_n))
@@ -79,8 +79,8 @@ def train_award_model(
 
 
 def fit_and_save(rows: DataFrame, output: str | None, settings: BoostingSettings) -> str:
-    """Fit a model on all features of ``rows``, and return where it was saved."""
-    path = f"{output_folder(rows.sparkSession, output)}/model"
+    """Fit a model on all features of ``rows``, and return where it was saved, apart from the main model."""
+    path = f"{output_folder(rows.sparkSession, output)}/draft_model"
     PodiumModel.fit(rows, FEATURES, settings).save(rows.sparkSession, path)
     return path
 

@@ -27,7 +27,8 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# For one machine, where jobs are many and short: a throughput collector, and small broadcast buffers.
+# For one machine, where Spark jobs are many and short: a throughput collector, small broadcast
+# buffers, and one class loader so that streams reuse the code that has been compiled.
 _LOCAL_TUNING = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+IgnoreUnrecognizedVMOptions "
     "-XX:+UseTransparentHugePages",

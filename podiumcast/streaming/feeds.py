@@ -20,7 +20,8 @@ from podiumcast.sources.sinks import write_parquet
 from podiumcast.sources.tables import SCHEMAS, Source, read_table, table_path
 
 DEFAULT_BATCHES = 3
-_FILE_BYTES = 256 * 1024, 128 * 1024 * 1024
+_MIN_FILE_BYTES = 256 * 1024
+_MAX_FILE_BYTES = 128 * 1024 * 1024
 
 
 def _split_snapshot(spark: SparkSession, source: Source, name: str, folder: str, batches: int) -> None:
@@ -29,7 +30,8 @@ def _split_snapshot(spark: SparkSession, source: Source, name: str, folder: str,
     mark_path, fingerprint = f"{folder}/_copy_of.json", filesystem.fingerprint(spark, snapshot)
     copied = filesystem.read_json(spark, mark_path)
     if copied is None:
-        files_per_batch = task_count(spark, filesystem.size_in_bytes(spark, snapshot) / batches, *_FILE_BYTES)
+        batch_bytes = filesystem.size_in_bytes(spark, snapshot) / batches
+        files_per_batch = task_count(spark, batch_bytes, _MIN_FILE_BYTES, _MAX_FILE_BYTES)
         write_parquet(read_table(spark, source, name).repartition(batches * files_per_batch), folder)
         filesystem.write_json(spark, mark_path, fingerprint)
     elif copied != fingerprint:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from podiumcast.columns import (
     BOX_METRICS,
     DEFAULT_TOP_N,
+    FEATURES,
     PLAYER_KEY,
     PROBABILITIES,
     RACE,
@@ -29,7 +30,6 @@ from podiumcast.operators.selection import season_slice, seasons_before, union_b
 from podiumcast.operators.versions import current_votes, latest, with_finite
 from podiumcast.plans.boards import BOARD_COLUMNS
 from podiumcast.plans.inputs import read_features, read_podium, target_season
-from podiumcast.plans.training import fit_and_save
 from podiumcast.scratch import materialize, output_folder
 from podiumcast.sources import filesystem
 from podiumcast.sources.sinks import write_parquet
@@ -103,7 +103,8 @@ def _prepare_forecast(
     if prepared is None:
         target, features = target_season(spark, source, season), read_features(spark, source)
         history = top_n_per_season(seasons_before(features, target), top_n)
-        fit_and_save(materialize(complete_labels(history, read_podium(spark, source))), folder, settings)
+        labelled = materialize(complete_labels(history, read_podium(spark, source)))
+        PodiumModel.fit(labelled, FEATURES, settings).save(spark, f"{folder}/model")
         write_parquet(season_slice(features, target).drop(*VOTE_COUNTS, *SCORE_COLUMNS), f"{folder}/players")
         prepared = {"season": target, "top_n": top_n}
         filesystem.write_json(spark, f"{folder}/prepared.json", prepared)

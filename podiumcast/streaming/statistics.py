@@ -24,7 +24,7 @@ def stream_current_players(
     """Upsert arriving player rows into a table of the latest version of every player-season."""
     output = output_folder(spark, output)
     versions = as_player_versions(read_feed(spark, source, "player_seasons", output, batches))
-    table = live_table(spark, source, "player_seasons", f"{output}/current_players", versions.schema)
+    table = live_table(spark, source, "player_seasons", f"{output}/live_players", versions.schema)
 
     def apply(batch: DataFrame, _: int) -> None:
         table.upsert(batch, fold_player_versions)

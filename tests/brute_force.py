@@ -82,19 +82,23 @@ def cleaned_records(source: str) -> list[dict]:
     return rows
 
 
+def _span(name: str, attributes: str) -> int:
+    return int((re.findall(rf'(?i){name}="(\d+)"', attributes) or [1])[0])
+
+
 def _grid(table: str) -> list[list[str]]:
     grid, hanging = [], {}
-    for row in re.split(r"(?i)<tr\b[^>]*>", table)[1:]:
-        texts, above, hanging = [], hanging, {}
+    for row_no, row in enumerate(re.split(r"(?i)<tr\b[^>]*>", table)[1:]):
+        texts = []
         for attributes, content in re.findall(r"(?is)<t[dh]\b([^>]*)>(.*?)(?=</?t[dhr]\b|\Z)", row):
-            while len(texts) in above:
-                texts.append(above[len(texts)])
+            while (row_no, len(texts)) in hanging:
+                texts.append(hanging[row_no, len(texts)])
             text = re.sub(r"[ \t\r\n\f]+", " ", html.unescape(re.sub("<[^>]*>", "", content))).strip(" ")
-            if 'rowspan="2"' in attributes:
-                hanging[len(texts)] = text
-            texts += [text] * int((re.findall(r'colspan="(\d+)"', attributes) or [1])[0])
-        while len(texts) in above:
-            texts.append(above[len(texts)])
+            for below in range(1, _span("rowspan", attributes)):
+                hanging[row_no + below, len(texts)] = text
+            texts += [text] * _span("colspan", attributes)
+        while (row_no, len(texts)) in hanging:
+            texts.append(hanging[row_no, len(texts)])
         grid.append(texts)
     return grid
 

@@ -131,7 +131,7 @@ def test_pick_breakdown_balance_and_explanation_agree_with_the_forecast(spark, s
 
 
 def test_likeliest_classes_from_stored_features_alone(spark, trained, model, board, tmp_path):
-    result = training.likeliest_classes(spark, {}, tmp_path, model=model, features=f"{trained[0]}/features")
+    result = training.likeliest_classes(spark, {}, tmp_path, model=model, features=f"{trained[0]}/model_features")
     choices = result.toPandas().sort_values([*PLAYER_KEY, "choice_no"])
     chances = choices["probability"].to_numpy().reshape(-1, 3)
     assert (np.diff(chances) <= 0).all() and chances.sum(axis=1).min() >= 0.75
@@ -155,7 +155,7 @@ def test_the_fit_per_class_covers_the_training_set(spark, source, history):
 def test_a_forecast_before_the_vote_ignores_that_vote(spark, source, players, tmp_path):
     forecast = forecasts.forecast_before_vote(spark, source, tmp_path, settings=BRIEF)
     check_forecast(forecast.toPandas(), players.query("box_rank <= 5 and season >= @TARGET"))
-    assert not set(json.loads((tmp_path / "model/model.json").read_text())["features"]) & set(VOTE_FEATURES)
+    assert not set(json.loads((tmp_path / "vote_free_model/model.json").read_text())["features"]) & set(VOTE_FEATURES)
 
     tables = {name: input_rows(source, name) for name in TYPED_TABLES}
     for row in tables["award_votes"]:
@@ -246,7 +246,7 @@ def test_tuning_keeps_the_best_trial_and_resumes(spark, source, history, tmp_pat
     n_valid = (history["season"] == SEASONS[2]).sum()
     assert set(zip(trials["n_train"], trials["n_valid"])) == {(len(history) - n_valid, n_valid)}
     assert trials["is_best"].tolist() == [True, False, False, False]
-    best, saved = trials.iloc[0], json.loads((tmp_path / "model/model.json").read_text())
+    best, saved = trials.iloc[0], json.loads((tmp_path / "tuned_model/model.json").read_text())
     assert best["log_loss"] < math.log(4) and saved["n_train"] == len(history)
     assert saved["settings"]["learning_rate"] == best["learning_rate"]
     forbid_fitting()

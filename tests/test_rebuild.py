@@ -50,8 +50,8 @@ def restarted(spark, dirty, output):
         rebuild.rebuild_from_raw(spark, dirty, output)
     finished = data_files(output)
     # Made up for the test: what a stopped write might leave behind.
-    (output / "features").mkdir()
-    (output / "features/part-0.parquet").write_text("half-written")
+    (output / "from_raw/features").mkdir()
+    (output / "from_raw/features/part-0.parquet").write_text("half-written")
     return rebuild.rebuild_from_raw(spark, dirty, output), finished
 
 
@@ -76,7 +76,7 @@ def test_the_forecast_reuses_tables_and_model(spark, dirty, restarted, output, e
     ]
     assert_rows(forecast.select(*PLAYER_KEY, "score_rank"), contenders)
     assert np.sum(rows_of(forecast, *PROBABILITIES), axis=1) == pytest.approx(1)
-    assert "vorp" not in json.loads((output / "model/model.json").read_text())["features"]
+    assert "vorp" not in json.loads((output / "from_raw/model/model.json").read_text())["features"]
 
     everything = data_files(output)
     rebuild.forecast_from_raw(spark, dirty, output, settings=settings)
