@@ -6,11 +6,11 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
 
+from podiumcast import filesystem
 from podiumcast.jobs import JOBS, TOPICS
 from podiumcast.model.settings import BoostingSettings
 from podiumcast.scratch import scratch_scope
 from podiumcast.session import build_session
-from podiumcast.sources import filesystem
 from podiumcast.sources.sinks import write_csv, write_parquet
 from podiumcast.sources.tables import SCHEMAS, locate_tables
 

@@ -13,13 +13,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podiumcast import filesystem
 from podiumcast.columns import CLASSES, PLAYER_KEY, PROBABILITIES
 from podiumcast.model.settings import FULL, BoostingSettings
 from podiumcast.operators.labels import encode_class
-from podiumcast.operators.sizing import task_count
 from podiumcast.scratch import checkpoint
 from podiumcast.session import run_concurrently
-from podiumcast.sources import filesystem
+from podiumcast.sizing import task_count
 
 IDENTITY_MAP = {mvp_class: mvp_class for mvp_class in CLASSES}
 # MLlib takes no nulls. A value below every real one lets a tree split missing values off.

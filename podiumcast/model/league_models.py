@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from podiumcast.columns import PLAYER_KEY, PROBABILITIES, declare
 from podiumcast.model.classifier import feature_values
 from podiumcast.model.settings import BoostingSettings
-from podiumcast.operators.sizing import use_all_cores
+from podiumcast.sizing import use_all_cores
 
 _MIN_GAIN = 1e-12
 

@@ -1,15 +1,14 @@
 """Learning the weights of a linear score from past winners: a conditional logit over races."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podiumcast.columns import RACE
-from podiumcast.functions.numbers import total
 
 _GRADIENT_TOLERANCE = 1e-11
 _NUMERIC_NOISE = 1e-12
@@ -35,32 +34,33 @@ class _Evaluation(NamedTuple):
 
 def _evaluate(rows: DataFrame, features: Sequence[str], weights: np.ndarray, penalty: float) -> _Evaluation:
     """The objective and its derivatives in one pass. All sums are combined before the shuffle."""
-    x = [F.col(feature) for feature in features]
-    pairs = list(combinations_with_replacement(range(len(x)), 2))
+    pairs = list(combinations_with_replacement(range(len(features)), 2))
     # Features lie in [0, 1], so no score exceeds this, and subtracting it rules out overflow.
-    ceiling = float(weights.clip(min=0).sum())
-    strength = F.exp(total(value * float(weight) for value, weight in zip(x, weights)) - ceiling)
-
-    def expected(value: Column) -> Column:
-        return F.sum(value * F.col("strength")) / F.sum("strength")
-
-    races = rows.withColumn("strength", strength).groupBy(*RACE).agg(
-        (F.log(F.sum("strength")) + ceiling).alias("log_total"),
-        *[F.max(F.when(F.col("won"), value)).alias(f"won_{i}") for i, value in enumerate(x)],
-        *[expected(value).alias(f"mean_{i}") for i, value in enumerate(x)],
-        *[expected(x[i] * x[j]).alias(f"mean_{i}_{j}") for i, j in pairs],
-    )
-    n_races, log_total, winner, mean, covariances = races.where(F.col("won_0").isNotNull()).agg(
-        F.count("*"),
-        F.avg("log_total"),
-        F.array(*[F.avg(f"won_{i}") for i in range(len(x))]),
-        F.array(*[F.avg(f"mean_{i}") for i in range(len(x))]),
-        F.array(*[F.avg(F.expr(f"mean_{i}_{j} - mean_{i} * mean_{j}")) for i, j in pairs]),
+    ceiling = weights.clip(min=0).sum()
+    score = " + ".join(f"{name} * {weight:.17e}" for name, weight in zip(features, weights))
+    per_race = [
+        f"ln(sum(strength)) + {ceiling:.17e} AS log_total",
+        *[f"max({name}) FILTER (WHERE won) AS won_{i}" for i, name in enumerate(features)],
+        *[f"sum(strength * {name}) / sum(strength) AS mean_{i}" for i, name in enumerate(features)],
+        *[f"sum(strength * {features[i]} * {features[j]}) / sum(strength) AS mean_{i}_{j}" for i, j in pairs],
+    ]
+    strengths = rows.withColumn("strength", F.expr(f"exp({score} - {ceiling:.17e})"))
+    races = strengths.groupBy(*RACE).agg(*map(F.expr, per_race)).where("won_0 IS NOT NULL")
+
+    def averages(terms: Iterable[str]) -> str:
+        return f"array({', '.join(f'avg({term})' for term in terms)})"
+
+    n_races, log_total, winner, mean, covariances = races.selectExpr(
+        "count(*)",
+        "avg(log_total)",
+        averages(f"won_{i}" for i in range(len(features))),
+        averages(f"mean_{i}" for i in range(len(features))),
+        averages(f"mean_{i}_{j} - mean_{i} * mean_{j}" for i, j in pairs),
     ).first()
 
-    curvature = 2 * penalty * np.eye(len(x))
+    curvature = 2 * penalty * np.eye(len(features))
     if not n_races:
-        return _Evaluation(0, 0.0, np.zeros(len(x)), curvature)
+        return _Evaluation(0, 0.0, np.zeros(len(features)), curvature)
     for (i, j), covariance in zip(pairs, covariances):
         curvature[i, j] = curvature[j, i] = curvature[i, j] + covariance
     objective = weights @ winner - log_total - penalty * weights @ weights

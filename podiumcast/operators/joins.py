@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podiumcast.functions.numbers import total
-from podiumcast.operators.sizing import is_small
 from podiumcast.scratch import materialize
+from podiumcast.sizing import is_small
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_SLICE = 200_000

@@ -15,7 +15,7 @@ from podiumcast.operators.joins import lookup_join
 from podiumcast.scratch import materialize
 
 MAX_VALUES_PER_TASK = 200_000
-HISTOGRAM_BINS = 50_000
+HISTOGRAM_BINS = 5_000
 
 
 def value_counts(rows: DataFrame, metrics: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -40,8 +40,24 @@ def exact_medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.groupBy(*keys).agg(median_of_counts().alias("median_value"))
 
 
-def _middle(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """From disjoint bins (``low``, ``high``, ``n``), the stretch that holds the middle values."""
+def with_bins(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each non-null value's ``bin`` in a histogram of its group, and the ``bin_start``."""
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    extents = counts.groupBy(*keys).agg(F.min(value).alias("low"), F.max(value).alias("high"))
+    # Halving keeps the width finite for values near the limits of a double.
+    shrink = F.when(high - low < float("inf"), 1.0).otherwise(0.5)
+    width = F.when(high > low, high * shrink - low * shrink).otherwise(1.0)
+    share = F.col("bin") / HISTOGRAM_BINS
+    return (
+        lookup_join(counts, extents, keys)
+        .withColumn("bin", F.floor((value * shrink - low * shrink) / width * HISTOGRAM_BINS))
+        .withColumn("bin_start", low * (1 - share) + high * share)
+        .drop("low", "high")
+    )
+
+
+def middle_stretch(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """From disjoint bins (``low``, ``high``, ``n``), the stretch that holds each group's middle values."""
     group = Window.partitionBy(*keys)
     running = group.orderBy("low").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = bins.withColumns({"up_to": F.sum("n").over(running), "size": F.sum("n").over(group)})
@@ -55,18 +71,11 @@ def _middle(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _narrow(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Value counts with the same medians, but only the middle bin's values kept apart."""
-    value, low, high = F.col("value"), F.col("low"), F.col("high")
-    extent = F.min(value).alias("low"), F.max(value).alias("high")
-    # Halving keeps the width finite for values near the limits of a double.
-    shrink = F.when(high - low < float("inf"), 1.0).otherwise(0.5)
-    share = F.try_divide(value * shrink - low * shrink, high * shrink - low * shrink)
-    bins = (
-        lookup_join(counts, counts.groupBy(*keys).agg(*extent), keys)
-        .groupBy(*keys, F.floor(share * HISTOGRAM_BINS))
-        .agg(*extent, F.sum("n").alias("n"))
+    bins = with_bins(counts, keys).groupBy(*keys, "bin").agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.sum("n").alias("n")
     )
     return (
-        lookup_join(counts, _middle(bins, keys), keys)
-        .groupBy(*keys, F.greatest(low, F.least(value, high)).alias("value"))
+        lookup_join(counts, middle_stretch(bins, keys), keys)
+        .groupBy(*keys, F.greatest("low", F.least("value", "high")).alias("value"))
         .agg(F.sum("n").alias("n"))
     )

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from podiumcast.functions.numbers import total
 from podiumcast.operators.joins import lookup_join
 from podiumcast.operators.ranking import top_per_group
-from podiumcast.operators.sizing import use_all_cores
 from podiumcast.scratch import materialize
+from podiumcast.sizing import use_all_cores
 
 CELL_SIZE = 128
 _SLABS = 4

@@ -19,9 +19,11 @@ def _summarize(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Moments are taken about the median. Filled gaps then add nothing, a constant metric has a
     deviation of exactly 0, and since a mean lies within one deviation of the median, subtracting
-    the two moments loses no precision.
+    the two moments loses no precision. A value that stands for several has their ``scatter``.
     """
-    first, second = (f"sum(n * pow(value - median_value, {power})) / sum(n)" for power in (1, 2))
+    scatter = "scatter" if "scatter" in counts.columns else "0"
+    first = "sum(n * (value - median_value)) / sum(n)"
+    second = f"sum(n * pow(value - median_value, 2) + {scatter}) / sum(n)"
     figures = [
         "count(*) AS n_distinct",
         "sum(n) AS n_rows",
@@ -33,7 +35,7 @@ def _summarize(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.groupBy(*keys).agg(*map(F.expr, figures))
 
 
-def _statistics_of_counts(counts: DataFrame, keys: Sequence[str]) -> pa.Table:
+def statistics_of_counts(counts: DataFrame, keys: Sequence[str]) -> pa.Table:
     """The statistics of every group, of which there must be few, however many values they have.
 
     Figures with a decimal or two have few distinct values even in a huge table, and then one job
@@ -50,7 +52,7 @@ def _statistics_of_counts(counts: DataFrame, keys: Sequence[str]) -> pa.Table:
 
 
 def _pooled_statistics(rows: DataFrame, metrics: Sequence[str]) -> pa.Table:
-    return _statistics_of_counts(medians.value_counts(rows, metrics), ["metric"])
+    return statistics_of_counts(medians.value_counts(rows, metrics), ["metric"])
 
 
 def scaling_statistics(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
@@ -72,7 +74,7 @@ def fill_gaps(rows: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
     return rows.withColumns({**_filled(fills), "n_imputed": F.expr(" + ".join(["0", *gaps]))})
 
 
-def _z_score(value: str, mean: str, deviation: str) -> Column:
+def z_score(value: str, mean: str, deviation: str) -> Column:
     return F.expr(f"CASE WHEN {deviation} = 0 THEN 0 ELSE try_divide({value} - {mean}, {deviation}) END")
 
 
@@ -102,39 +104,9 @@ class Scaling:
     def standardize(self, filled: DataFrame) -> DataFrame:
         """Replace each metric by its z-score; a metric that was constant becomes 0."""
         return filled.withColumns({
-            metric: _z_score(metric, _literal(mean), _literal(self.deviations[metric]))
+            metric: z_score(metric, _literal(mean), _literal(self.deviations[metric]))
             for metric, mean in self.means.items()
         })
 
     def clean(self, rows: DataFrame) -> DataFrame:
         return self.standardize(self.impute_median(rows))
-
-
-def clean_as_of_season(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Fill and standardise each season with statistics of that season and earlier ones only.
-
-    It is the seasons' value counts, not their rows, that are carried forward into later seasons.
-    """
-    by_season = materialize(medians.value_counts(rows, metrics, ["season"]))
-    # One row per season of the calendar, so a single ordered window is small.
-    onward = Window.orderBy("season").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    calendar = by_season.select("season").distinct().select(
-        "season", F.collect_list("season").over(onward).alias("onward")
-    )
-    counts = (
-        by_season.join(calendar, "season")
-        .withColumn("season", F.explode("onward"))
-        .groupBy("season", "metric", "value")
-        .agg(F.sum("n").alias("n"))
-    )
-    fitted = rows.sparkSession.createDataFrame(_statistics_of_counts(counts, ["season", "metric"]))
-    statistics = fitted.groupBy("season").pivot("metric", list(metrics)).agg(
-        *[F.max(name).alias(name) for name in STATISTICS]
-    )
-
-    def cleaned(metric: str) -> Column:
-        median, mean, deviation = (f"{metric}_{name}" for name in STATISTICS)
-        return _z_score(f"coalesce({metric}, {median})", mean, deviation)
-
-    joined = lookup_join(rows, statistics, ["season"])
-    return joined.withColumns({metric: cleaned(metric) for metric in metrics}).select(*rows.columns)

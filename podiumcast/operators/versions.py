@@ -5,14 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podiumcast.columns import (
-    PLAYER_IDENTITY,
-    PLAYER_KEY,
-    PLAYER_METRICS,
-    TEAM_KEY,
-    TEAM_METRICS,
-    VOTE_COUNTS,
-)
+from podiumcast.columns import PLAYER_IDENTITY, PLAYER_KEY, PLAYER_METRICS, TEAM_KEY, TEAM_METRICS, VOTE_COUNTS
 from podiumcast.functions.numbers import finite
 from podiumcast.operators.ranking import top_per_group
 

@@ -9,13 +9,7 @@ from podiumcast.operators.labels import complete_labels
 from podiumcast.operators.neighbours import nearest_neighbours
 from podiumcast.operators.ranking import check_shortlist_size, top_n_per_season
 from podiumcast.operators.selection import fetched_before, season_slice, seasons_before
-from podiumcast.plans.inputs import (
-    read_player_features,
-    read_podium,
-    read_scores,
-    score_downloads,
-    target_season,
-)
+from podiumcast.plans.inputs import read_player_features, read_podium, read_scores, score_downloads, target_season
 from podiumcast.scratch import materialize, output_folder
 from podiumcast.session import run_concurrently
 from podiumcast.sources.sinks import set_aside, write_parquet

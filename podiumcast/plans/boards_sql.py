@@ -1,14 +1,6 @@
 """The shortlists in plain SQL."""
 
-from podiumcast.plans.inputs_sql import (
-    CONTENDERS,
-    KEY,
-    RANKED_PLAYERS,
-    cleaned_sql,
-    players_sql,
-    scored_sql,
-    votes_sql,
-)
+from podiumcast.plans.inputs_sql import CONTENDERS, KEY, RANKED_PLAYERS, cleaned_sql, players_sql, scored_sql, votes_sql
 
 CONTENDER_BOARD = f"SELECT {KEY}, player_name, composite_score, score_rank, mvp_class FROM ({CONTENDERS})"
 

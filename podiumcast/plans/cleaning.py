@@ -6,13 +6,14 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podiumcast import filesystem
 from podiumcast.columns import PLAYER_IDENTITY, PLAYER_METRICS, TEAM_KEY, TEAM_METRICS
-from podiumcast.operators.scaling import Scaling, clean_as_of_season, fill_gaps, scaling_statistics
+from podiumcast.operators.point_in_time import clean_as_of_season
+from podiumcast.operators.scaling import Scaling, fill_gaps, scaling_statistics
 from podiumcast.operators.selection import present_columns, select_present
 from podiumcast.operators.versions import current_players
 from podiumcast.plans.inputs import read_player_metrics, read_players, read_teams, report_grid
 from podiumcast.scratch import materialize, output_folder
-from podiumcast.sources import filesystem
 from podiumcast.sources.season_files import (
     PLAYER_FILES,
     TEAM_FILES,

@@ -7,16 +7,8 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from podiumcast.columns import (
-    CLASSES,
-    DEFAULT_TOP_N,
-    FEATURES,
-    PLAYER_KEY,
-    PODIUM_SIZE,
-    PROBABILITIES,
-    WINNER,
-    declare,
-)
+from podiumcast import filesystem
+from podiumcast.columns import CLASSES, DEFAULT_TOP_N, FEATURES, PLAYER_KEY, PODIUM_SIZE, PROBABILITIES, WINNER, declare
 from podiumcast.model.classifier import PodiumModel
 from podiumcast.model.metrics import accuracy, likeliest_class, log_loss, loss_by_tree_count
 from podiumcast.model.probabilities import rank_by_probability
@@ -33,7 +25,6 @@ from podiumcast.plans.inputs import (
 )
 from podiumcast.scratch import materialize, output_folder
 from podiumcast.session import local_table, run_concurrently
-from podiumcast.sources import filesystem
 from podiumcast.sources.sinks import write_parquet
 from podiumcast.sources.tables import Source, read_table
 

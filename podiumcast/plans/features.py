@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from podiumcast import filesystem
 from podiumcast.columns import (
     BOX_METRICS,
     DEFAULT_TOP_N,
@@ -22,7 +23,6 @@ from podiumcast.plans.cleaning import clean_players, clean_teams
 from podiumcast.plans.inputs import read_contenders, read_players, read_votes, target_season
 from podiumcast.scratch import materialize, output_folder
 from podiumcast.session import run_concurrently
-from podiumcast.sources import filesystem
 from podiumcast.sources.sinks import write_csv, write_parquet
 from podiumcast.sources.tables import Source, has_table, table_path
 

@@ -21,12 +21,7 @@ from podiumcast.model.balancing import balance_races
 from podiumcast.model.classifier import PodiumModel
 from podiumcast.model.inspection import winner_contributions
 from podiumcast.model.league_models import forecast_each_league
-from podiumcast.model.probabilities import (
-    pick_winners,
-    probability_breakdown,
-    rank_by_probability,
-    with_winner_text,
-)
+from podiumcast.model.probabilities import pick_winners, probability_breakdown, rank_by_probability, with_winner_text
 from podiumcast.model.settings import FULL, QUICK, SCREENING, BoostingSettings
 from podiumcast.operators.features import composite_score
 from podiumcast.operators.labels import complete_labels, typed_podium

@@ -15,13 +15,7 @@ from podiumcast.operators.selection import last_season, season_slice
 from podiumcast.operators.versions import current_players, current_teams, current_votes
 from podiumcast.scratch import materialize
 from podiumcast.sources.resume import Stages
-from podiumcast.sources.season_files import (
-    PLAYER_FILES,
-    accepted_records,
-    current_files,
-    is_csv_of,
-    parse_files,
-)
+from podiumcast.sources.season_files import PLAYER_FILES, accepted_records, current_files, is_csv_of, parse_files
 from podiumcast.sources.tables import Source, input_fingerprint, read_table
 
 TYPED_TABLES = ("player_seasons", "team_seasons", "award_votes")

@@ -6,13 +6,7 @@ for scale, over views named after the input tables. The tests hold the jobs to t
 
 from collections.abc import Iterable
 
-from podiumcast.columns import (
-    BOX_METRICS,
-    DEFAULT_TOP_N,
-    PLAYER_METRICS,
-    SCORE_METRICS,
-    TEAM_METRICS,
-)
+from podiumcast.columns import BOX_METRICS, DEFAULT_TOP_N, PLAYER_METRICS, SCORE_METRICS, TEAM_METRICS
 
 
 def each(template: str, names: Iterable[str], separator: str = ", ") -> str:

@@ -7,6 +7,7 @@ can be stopped at any point and run again, and running it twice changes no figur
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podiumcast import filesystem
 from podiumcast.columns import (
     BOX_METRICS,
     FEATURES,
@@ -32,7 +33,6 @@ from podiumcast.operators.versions import (
 from podiumcast.plans.ballots import matched_votes
 from podiumcast.plans.inputs import TYPED_TABLES, read_votes
 from podiumcast.scratch import materialize, output_folder
-from podiumcast.sources import filesystem
 from podiumcast.sources.partitioned_table import PartitionedTable
 from podiumcast.sources.sinks import write_parquet
 from podiumcast.sources.tables import Source, read_table

@@ -6,16 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from podiumcast.columns import (
-    BOX_METRICS,
-    BOX_NORMS,
-    DEFAULT_TOP_N,
-    FEATURES,
-    PLAYER_KEY,
-    PROBABILITIES,
-    RACE,
-    WINNER,
-)
+from podiumcast import filesystem
+from podiumcast.columns import BOX_METRICS, BOX_NORMS, DEFAULT_TOP_N, FEATURES, PLAYER_KEY, PROBABILITIES, RACE, WINNER
 from podiumcast.model.classifier import PodiumModel
 from podiumcast.model.inspection import split_gains
 from podiumcast.model.probabilities import classes_by_likelihood
@@ -29,7 +21,6 @@ from podiumcast.plans.inputs import read_contenders, read_features, read_podium,
 from podiumcast.plans.labels import LABEL_SCHEMA
 from podiumcast.scratch import materialize, output_folder
 from podiumcast.session import local_table
-from podiumcast.sources import filesystem
 from podiumcast.sources.class_maps import load_class_map
 from podiumcast.sources.partitioned_table import write_by_season
 from podiumcast.sources.sinks import read_stored, write_parquet

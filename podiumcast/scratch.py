@@ -12,7 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podiumcast.sources.filesystem import resolve
+from podiumcast.filesystem import resolve
 
 _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 

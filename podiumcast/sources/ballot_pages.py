@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from podiumcast.columns import RACE, VOTE_COUNTS
 from podiumcast.functions.html_tables import flatten_headers, header_position, html_tables
 from podiumcast.functions.numbers import int_or_zero
-from podiumcast.operators.sizing import use_all_cores
 from podiumcast.operators.versions import latest
+from podiumcast.sizing import use_all_cores
 
 # What the awards pages print: the headers of a ballot, and the start of one inside a comment.
 PLAYER_HEADER = "Player"

@@ -9,7 +9,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podiumcast.sources import filesystem
+from podiumcast import filesystem
 from podiumcast.sources.season_files import FILE_KEY
 
 

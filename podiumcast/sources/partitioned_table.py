@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from podiumcast import filesystem
 from podiumcast.columns import RACE
 from podiumcast.functions.seasons import season_folder
 from podiumcast.operators.joins import lookup_join
-from podiumcast.operators.sizing import input_bytes
-from podiumcast.sources import filesystem
+from podiumcast.sizing import input_bytes
 from podiumcast.sources.sinks import write_folders, write_parquet
 
 # A bucket's share of the input. It is divided further by season, so a folder is far smaller.

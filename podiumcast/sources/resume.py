@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from podiumcast.sources import filesystem
+from podiumcast import filesystem
 from podiumcast.sources.sinks import write_parquet
 
 log = logging.getLogger(__name__)

@@ -11,8 +11,8 @@ from podiumcast.columns import RACE
 from podiumcast.functions.csv_text import csv_fields, csv_records
 from podiumcast.functions.numbers import parse_double, parse_id
 from podiumcast.functions.seasons import CSV_SUFFIX, SEASON_OF_FILE
-from podiumcast.operators.sizing import rebalance
 from podiumcast.operators.versions import latest
+from podiumcast.sizing import rebalance
 
 log = logging.getLogger(__name__)
 
@@ -159,7 +159,7 @@ def headers_in_use(parsed: DataFrame, kind: FileKind) -> list[str]:
         ],
     ).first()
     if summary["header_only"]:
-        log.warning("Skipped %d header-only files in %s", summary["header_only"], kind.folder)
+        log.warning("Skipped %d header-only files in %s; the file audit lists them", summary["header_only"], kind.folder)
     if not summary["usable"]:
         raise ValueError(f"No file in the folder {kind.folder} has a record.")
     return [header for header in kind.headers if summary[header]]

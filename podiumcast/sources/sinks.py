@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from podiumcast.operators.sizing import rebalance
-from podiumcast.sources import filesystem
+from podiumcast import filesystem
+from podiumcast.sizing import rebalance
 
 log = logging.getLogger(__name__)
 

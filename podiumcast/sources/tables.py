@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from podiumcast.sources import filesystem
+from podiumcast import filesystem
 from podiumcast.sources.csv_folders import holds_season_files, read_csv_folders
 from podiumcast.sources.sinks import read_stored
 

@@ -17,13 +17,7 @@ from podiumcast.plans.inputs import read_name_lookup
 from podiumcast.scratch import materialize, output_folder
 from podiumcast.sources.ballot_pages import ballot_rows, ballot_tables, fetch_succeeded
 from podiumcast.sources.partitioned_table import PartitionedTable
-from podiumcast.sources.season_files import (
-    PLAYER_FILES,
-    current_files,
-    is_csv_of,
-    parse_files,
-    rejected_records,
-)
+from podiumcast.sources.season_files import PLAYER_FILES, current_files, is_csv_of, parse_files, rejected_records
 from podiumcast.sources.sinks import write_parquet
 from podiumcast.sources.tables import Source
 from podiumcast.streaming.feeds import DEFAULT_BATCHES, apply_batches, live_table, read_feed

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from podiumcast.operators.sizing import task_count
+from podiumcast import filesystem
 from podiumcast.scratch import scratch_scope
-from podiumcast.sources import filesystem
+from podiumcast.sizing import task_count
 from podiumcast.sources.partitioned_table import PartitionedTable
 from podiumcast.sources.sinks import write_parquet
 from podiumcast.sources.tables import SCHEMAS, Source, read_table, table_path

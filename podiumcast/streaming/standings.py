@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podiumcast import filesystem
 from podiumcast.columns import (
     BOX_METRICS,
     DEFAULT_TOP_N,
@@ -31,7 +32,6 @@ from podiumcast.operators.versions import current_votes, latest, with_finite
 from podiumcast.plans.boards import BOARD_COLUMNS
 from podiumcast.plans.inputs import read_features, read_podium, target_season
 from podiumcast.scratch import materialize, output_folder
-from podiumcast.sources import filesystem
 from podiumcast.sources.sinks import write_parquet
 from podiumcast.sources.tables import Source
 from podiumcast.streaming.feeds import DEFAULT_BATCHES, apply_batches, live_table, read_feed

@@ -1,7 +1,9 @@
 """Jobs on the streams of typed player and team rows."""
 
+from collections.abc import Iterator
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,20 @@ def stream_current_players(
     return table.read().select(*PLAYER_SUMMARY, "first_fetched_at", "fetched_at")
 
 
+def _first_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of a stream without their repeats, however late those come.
+
+    Spark sends every copy to the one task that holds its key, without combining any on the way. So
+    copies are first thinned out where they are read, lest a flood of them swamp that task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(keys)
+
+
 def pair_with_teams(players: DataFrame, teams: DataFrame, team_slices: int) -> DataFrame:
     """Pair each distinct player row with the rows of its team from the same download run.
 
@@ -43,13 +59,13 @@ def pair_with_teams(players: DataFrame, teams: DataFrame, team_slices: int) -> D
     player_side = (
         players.select(*PLAYER_KEY, "team_id", "pts", F.col("fetched_at").alias("player_fetched_at"))
         .dropna(subset="team_id")
-        .dropDuplicates([*PLAYER_KEY, "player_fetched_at"])
+        .transform(_first_copies, [*PLAYER_KEY, "player_fetched_at"])
         .withColumn("day", player_time.cast("date"))
         .withColumn("slice", F.pmod(F.hash("player_id"), F.lit(team_slices)))
     )
     team_side = (
         teams.select(*TEAM_KEY, "w", "w_pct", F.col("fetched_at").alias("team_fetched_at"))
-        .dropDuplicates([*TEAM_KEY, "team_fetched_at"])
+        .transform(_first_copies, [*TEAM_KEY, "team_fetched_at"])
         .withColumn("day", F.explode(F.sequence((team_time - SAME_RUN).cast("date"), team_time.cast("date"))))
         .withColumn("slice", F.explode(F.lit(list(range(team_slices)))))
     )
@@ -86,7 +102,7 @@ def daily_health(rows: DataFrame) -> DataFrame:
     gaps = total(finite(metric).isNull().cast("int") for metric in BOX_METRICS)
     deliveries = rows.select(*PLAYER_KEY, "fetched_at", (gaps > 0).alias("incomplete"))
     # Every row is counted once as a delivery, and its first copy once more as a distinct row.
-    firsts = deliveries.dropDuplicates([*PLAYER_KEY, "fetched_at"]).withColumn("is_first", F.lit(True))
+    firsts = _first_copies(deliveries, [*PLAYER_KEY, "fetched_at"]).withColumn("is_first", F.lit(True))
     return (
         firsts.unionByName(deliveries.withColumn("is_first", F.lit(False)))
         .groupBy("league_id", F.col("fetched_at").cast("date").alias("fetch_date"))

@@ -3,7 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from podiumcast.operators import joins, sizing
+from podiumcast import sizing
+from podiumcast.operators import joins
 from podiumcast.session import build_session
 from tests.helpers import input_rows, write_tables
 from tests.odd_rows import ODD_ROWS

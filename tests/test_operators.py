@@ -13,8 +13,9 @@ from podiumcast.operators import joins, medians, neighbours
 from podiumcast.operators.features import default_votes, minmax_by_season, score_races
 from podiumcast.operators.labels import encode_class
 from podiumcast.operators.names import near_names
+from podiumcast.operators.point_in_time import clean_as_of_season
 from podiumcast.operators.ranking import number_rows, top_n_per_season
-from podiumcast.operators.scaling import Scaling, clean_as_of_season
+from podiumcast.operators.scaling import Scaling
 from podiumcast.scratch import materialize
 from tests.brute_force import edit_distance
 from tests.helpers import assert_rows, rows_of

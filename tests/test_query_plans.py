@@ -4,8 +4,8 @@ import re
 
 import pytest
 
+from podiumcast import sizing
 from podiumcast.columns import PLAYER_KEY, declare
-from podiumcast.operators import sizing
 from podiumcast.plans import ballots, boards, inputs, steps
 from podiumcast.sources.partitioned_table import PartitionedTable
 

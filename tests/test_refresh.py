@@ -5,16 +5,7 @@ from podiumcast.plans import exports, refresh, refresh_sql
 from podiumcast.plans.inputs_sql import VOTES
 from tests import brute_force
 from tests.brute_force import tuples
-from tests.helpers import (
-    assert_matches_sql,
-    assert_rows,
-    data_files,
-    day,
-    deliver,
-    rows_of,
-    run_sql,
-    write_tables,
-)
+from tests.helpers import assert_matches_sql, assert_rows, data_files, day, deliver, rows_of, run_sql, write_tables
 from tests.odd_rows import player, vote
 
 OLD = "1990-91"

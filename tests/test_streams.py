@@ -11,16 +11,7 @@ from podiumcast.streaming import downloads, standings, standings_sql, statistics
 from podiumcast.streaming.feeds import read_feed
 from tests import brute_force
 from tests.brute_force import tuples
-from tests.helpers import (
-    assert_matches_sql,
-    assert_rows,
-    data_files,
-    day,
-    deliver,
-    input_rows,
-    rows_of,
-    write_tables,
-)
+from tests.helpers import assert_matches_sql, assert_rows, data_files, day, deliver, input_rows, rows_of, write_tables
 from tests.odd_rows import PLAYER_HEADER, ballot, download, entry, page, player, vote
 
 
