@@ -8,11 +8,12 @@ its ends. That leaves the median as it is and collapses nearly all distinct valu
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podiumcast.operators.joins import lookup_join
 from podiumcast.scratch import materialize
+from podiumcast.sizing import is_small
 
 MAX_VALUES_PER_TASK = 200_000
 HISTOGRAM_BINS = 5_000
@@ -24,9 +25,13 @@ def value_counts(rows: DataFrame, metrics: Sequence[str], by: Sequence[str] = ()
     return values.groupBy(*by, "metric", "value").agg(F.count("*").alias("n"))
 
 
-def median_of_counts() -> Column:
-    """Aggregate: the exact median of value counts, for groups that are known to have few values."""
-    return F.percentile("value", 0.5, F.col("n"))
+def with_medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Value counts with the ``median_value`` of their group. A small input needs no narrowing."""
+    if is_small(counts):
+        median = F.percentile("value", 0.5, F.col("n")).over(Window.partitionBy(*keys))
+        return counts.withColumn("median_value", median)
+    counts = materialize(counts)
+    return lookup_join(counts, exact_medians(counts, keys), keys)
 
 
 def exact_medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,7 +42,8 @@ def exact_medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     counts = counts.where(F.col("value").isNotNull())
     while not counts.groupBy(*keys).count().where(F.col("count") > MAX_VALUES_PER_TASK).isEmpty():
         counts = materialize(_narrow(counts, keys))
-    return counts.groupBy(*keys).agg(median_of_counts().alias("median_value"))
+    middle = middle_stretch(counts.withColumns({"low": F.col("value"), "high": F.col("value")}), keys)
+    return middle.selectExpr(*keys, "if(low = high, low, low / 2 + high / 2) AS median_value")
 
 
 def with_bins(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

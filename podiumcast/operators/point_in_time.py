@@ -59,8 +59,8 @@ def clean_as_of_season(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
         counts = _condense(counts, calendar)
 
     fitted = statistics_of_counts(_carry_forward(counts, calendar, "value"), _GROUP)
-    by_season = rows.sparkSession.createDataFrame(fitted).groupBy("season").pivot("metric", list(metrics))
-    statistics = by_season.agg(*[F.max(name).alias(name) for name in STATISTICS])
+    by_season = fitted.groupBy("season").pivot("metric", list(metrics))
+    statistics = materialize(by_season.agg(*[F.max(name).alias(name) for name in STATISTICS]))
 
     def cleaned(metric: str) -> Column:
         median, mean, deviation = (f"{metric}_{name}" for name in STATISTICS)

@@ -3,19 +3,16 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podiumcast.operators import medians
-from podiumcast.operators.joins import lookup_join
-from podiumcast.scratch import materialize
+from podiumcast.operators.medians import value_counts, with_medians
 
 STATISTICS = ["median_value", "mean_value", "sd_value"]
 
 
-def _summarize(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group of value counts with their ``median_value``: the mean and deviation once filled.
+def statistics_of_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group of value counts: the median, and the mean and deviation once gaps hold it.
 
     Moments are taken about the median. Filled gaps then add nothing, a constant metric has a
     deviation of exactly 0, and since a mean lies within one deviation of the median, subtracting
@@ -25,39 +22,18 @@ def _summarize(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     first = "sum(n * (value - median_value)) / sum(n)"
     second = f"sum(n * pow(value - median_value, 2) + {scatter}) / sum(n)"
     figures = [
-        "count(*) AS n_distinct",
         "sum(n) AS n_rows",
         "sum(CASE WHEN value IS NULL THEN n ELSE 0 END) AS n_missing",
         "max(median_value) AS median_value",
         f"max(median_value) + {first} AS mean_value",
         f"sqrt({second} - pow({first}, 2)) AS sd_value",
     ]
-    return counts.groupBy(*keys).agg(*map(F.expr, figures))
-
-
-def statistics_of_counts(counts: DataFrame, keys: Sequence[str]) -> pa.Table:
-    """The statistics of every group, of which there must be few, however many values they have.
-
-    Figures with a decimal or two have few distinct values even in a huge table, and then one job
-    does it all. That job gives up at the limit of one task; its result is then discarded, and
-    all values go the longer way through :func:`exact_medians`.
-    """
-    limit = medians.MAX_VALUES_PER_TASK
-    median = medians.median_of_counts().over(Window.partitionBy(*keys))
-    statistics = _summarize(counts.limit(limit + 1).withColumn("median_value", median), keys).toArrow()
-    if sum(statistics["n_distinct"].to_pylist()) > limit:
-        counts = materialize(counts)
-        statistics = _summarize(lookup_join(counts, medians.exact_medians(counts, keys), keys), keys).toArrow()
-    return statistics.drop_columns("n_distinct")
-
-
-def _pooled_statistics(rows: DataFrame, metrics: Sequence[str]) -> pa.Table:
-    return statistics_of_counts(medians.value_counts(rows, metrics), ["metric"])
+    return with_medians(counts, keys).groupBy(*keys).agg(*map(F.expr, figures))
 
 
 def scaling_statistics(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """One row per metric: its exact median, and its mean and population deviation once filled."""
-    return rows.sparkSession.createDataFrame(_pooled_statistics(rows, metrics))
+    return statistics_of_counts(value_counts(rows, metrics), ["metric"])
 
 
 def _literal(value: float | None) -> str:
@@ -90,12 +66,12 @@ class Scaling:
     def fit(cls, rows: DataFrame, metrics: Sequence[str]) -> "Scaling":
         if not metrics:
             return cls({}, {}, {})
-        return cls.from_statistics(_pooled_statistics(rows, metrics), metrics)
+        return cls.from_statistics(scaling_statistics(rows, metrics), metrics)
 
     @classmethod
-    def from_statistics(cls, statistics: pa.Table, metrics: Sequence[str]) -> "Scaling":
+    def from_statistics(cls, statistics: DataFrame, metrics: Sequence[str]) -> "Scaling":
         """Load a result of :func:`scaling_statistics`, which has one row per metric."""
-        found = {row["metric"]: row for row in statistics.to_pylist()}
+        found = {row["metric"]: row.asDict() for row in statistics.collect()}
         return cls(*[{metric: found.get(metric, {}).get(name) for metric in metrics} for name in STATISTICS])
 
     def impute_median(self, rows: DataFrame) -> DataFrame:

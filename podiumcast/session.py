@@ -16,11 +16,6 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Streams keep their state for good, since any row may be corrected, so it must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The default of 100 is too few for a job of many steps, which then compiles them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression slows the building of wide plans.

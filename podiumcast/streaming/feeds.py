@@ -5,7 +5,8 @@ it again, with the same output, to resume from its checkpoint. Corrections can b
 must still count, so no job sets a watermark.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,15 @@ from podiumcast.sources.tables import SCHEMAS, Source, read_table, table_path
 DEFAULT_BATCHES = 3
 _MIN_FILE_BYTES = 256 * 1024
 _MAX_FILE_BYTES = 128 * 1024 * 1024
+_FEED_BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
+# State is kept for good, since any row may be repeated years later, so it must not live on the heap.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def _split_snapshot(spark: SparkSession, source: Source, name: str, folder: str, batches: int) -> None:
@@ -54,10 +64,36 @@ def read_feed(spark: SparkSession, source: Source, name: str, output: str, batch
     return reader.options(maxFilesPerTrigger=ceil(n_files / batches) or 1, maxFileAge="36500d").parquet(folder)
 
 
+def _feed_bytes(spark: SparkSession, source: Source, feed: str) -> int:
+    return filesystem.size_in_bytes(spark, table_path(spark, source, feed))
+
+
 def live_table(spark: SparkSession, source: Source, feed: str, path: str, schema: StructType) -> PartitionedTable:
     """A table that a stream keeps, laid out for the size of the whole feed and not its first batch."""
-    backlog = filesystem.size_in_bytes(spark, table_path(spark, source, feed))
-    return PartitionedTable(spark, path, schema, expected_bytes=backlog)
+    return PartitionedTable(spark, path, schema, expected_bytes=_feed_bytes(spark, source, feed))
+
+
+@contextmanager
+def state_settings(spark: SparkSession, source: Source, feed: str, partitions: int) -> Iterator[None]:
+    """Session settings for running a stream that keeps state; they are undone afterwards.
+
+    A stream's first run fixes its number of state partitions, and Spark never merges them as it
+    does others. Unless ``partitions`` is given, there is one per core, or more for a large feed.
+    """
+    for_size = ceil(_feed_bytes(spark, source, feed) / _FEED_BYTES_PER_STATE_PARTITION)
+    wanted = {key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
+    wanted["spark.sql.shuffle.partitions"] = partitions or max(spark.sparkContext.defaultParallelism, for_size)
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:

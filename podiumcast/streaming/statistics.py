@@ -14,7 +14,7 @@ from podiumcast.plans.refresh import PLAYER_SUMMARY
 from podiumcast.scratch import materialize, output_folder
 from podiumcast.sources.partitioned_table import PartitionedTable
 from podiumcast.sources.tables import Source
-from podiumcast.streaming.feeds import DEFAULT_BATCHES, apply_batches, catch_up, live_table, read_feed
+from podiumcast.streaming.feeds import DEFAULT_BATCHES, apply_batches, catch_up, live_table, read_feed, state_settings
 
 # A team row belongs to a player row's download run if it follows within this time.
 SAME_RUN = timedelta(seconds=3600)
@@ -83,6 +83,7 @@ def stream_player_team_join(
     *,
     batches: int = DEFAULT_BATCHES,
     team_slices: int = 8,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Pair arriving player rows with the team record fetched up to an hour later, once each.
 
@@ -93,7 +94,8 @@ def stream_player_team_join(
     players = read_feed(spark, source, "player_seasons", output, batches)
     pairs = pair_with_teams(players, read_feed(spark, source, "team_seasons", output, batches), team_slices)
     path = f"{output}/player_team_pairs"
-    catch_up(pairs.writeStream.format("parquet").option("path", path), f"{output}/checkpoints/player_team_pairs")
+    with state_settings(spark, source, "player_seasons", state_partitions):
+        catch_up(pairs.writeStream.format("parquet").option("path", path), f"{output}/checkpoints/pairs")
     return spark.read.schema(pairs.schema).parquet(path)
 
 
@@ -120,7 +122,12 @@ def _by_year() -> dict[str, Column]:
 
 
 def stream_download_health(
-    spark: SparkSession, source: Source, output: str | None = None, *, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    batches: int = DEFAULT_BATCHES,
+    state_partitions: int = 0,
 ) -> DataFrame:
     """Watch the statistics feed by league and day for repeated deliveries and missing figures."""
     output = output_folder(spark, output)
@@ -131,5 +138,6 @@ def stream_download_health(
         # The batch holds running totals, and the larger total of a day is the newer one.
         table.upsert(materialize(totals), lambda rows: latest(rows, ["league_id", "fetch_date"], "n_delivered"))
 
-    apply_batches(health, f"{output}/checkpoints/download_health", apply)
+    with state_settings(spark, source, "player_seasons", state_partitions):
+        apply_batches(health, f"{output}/checkpoints/download_health", apply)
     return table.read()

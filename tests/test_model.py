@@ -14,7 +14,7 @@ from podiumcast.model.classifier import PodiumModel
 from podiumcast.model.inspection import split_gains, winner_contributions
 from podiumcast.model.league_models import forecast_each_league
 from podiumcast.model.metrics import accuracy, log_loss, loss_by_tree_count
-from podiumcast.model.probabilities import pick_winners, probability_breakdown, rank_by_probability
+from podiumcast.model.probabilities import decode_vectors, pick_winners, probability_breakdown, rank_by_probability
 from podiumcast.model.score_weights import fit_score_weights
 from podiumcast.model.settings import BoostingSettings
 from podiumcast.scratch import materialize
@@ -154,6 +154,22 @@ def test_the_pick_beats_the_others_even_if_it_is_likelier_to_lose(spark):
     assert (breakdown[2]["P(Runner-up)"], breakdown[2]["P(3rd)"]) == ("90.0%", "10.0%")
 
 
+def test_stored_vectors_are_decoded_by_every_one_to_one_map(spark):
+    maps = {"same": [0, 1, 2, 3], "reversed": [3, 2, 1, 0], "shared": [0, 0, 0, 1], "short": [0, 1, 2]}
+    entries = [(name, *entry) for name, codes in maps.items() for entry in enumerate(codes)]
+    vectors = [(1, "a", 1, [0.4, 0.3, 0.2, 0.1]), (1, "a", 2, [0.0, 0.25, 0.25, 0.5])]
+    decoded = decode_vectors(
+        spark.createDataFrame(vectors, [*PLAYER_KEY, "probabilities"]),
+        spark.createDataFrame(entries, "map_name string, mvp_class int, mvp_enc int"),
+    )
+    assert rows_of(decoded.drop(*RACE)) == [
+        ("reversed", 1, 0.1, 0.2, 0.3, 0.4, 1, "40.0%"),
+        ("reversed", 2, 0.5, 0.25, 0.25, 0.0, 2, "0.0%"),
+        ("same", 1, 0.4, 0.3, 0.2, 0.1, 2, "10.0%"),
+        ("same", 2, 0.0, 0.25, 0.25, 0.5, 1, "50.0%"),
+    ]
+
+
 def test_balancing_meets_all_sums_by_row_and_column_factors(spark):
     chance = np.random.default_rng(8)
     races = {size: chance.dirichlet([0.2] * 4, size) for size in (3, 4, 5, 10)}

@@ -89,6 +89,13 @@ def test_a_batch_that_is_replayed_after_a_stop_counts_once(spark, tmp_path, monk
     assert_matches_sql(job(spark, source, tmp_path), source, RESUMED[job])
 
 
+def test_a_stateful_stream_sizes_its_own_state_and_leaves_the_session_as_it_was(spark, tmp_path):
+    before = spark.conf.getAll
+    statistics.stream_download_health(spark, deliver(tmp_path / "in", **FIRST_DELIVERY), tmp_path, state_partitions=3)
+    assert {folder.name for folder in (tmp_path / "checkpoints").glob("*/state/0/[0-9]*")} == {"0", "1", "2"}
+    assert spark.conf.getAll == before
+
+
 def test_a_snapshot_that_changes_under_a_stream_is_refused(spark, tmp_path):
     read_feed(spark, write_tables(tmp_path, award_votes=[vote(1, 1)]), "award_votes", str(tmp_path), 1)
     changed = write_tables(tmp_path, award_votes=[vote(1, 1), vote(2, 2)])
