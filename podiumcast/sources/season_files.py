@@ -158,8 +158,8 @@ def headers_in_use(parsed: DataFrame, kind: FileKind) -> list[str]:
             for header in kind.headers
         ],
     ).first()
-    if summary["header_only"]:
-        log.warning("Skipped %d header-only files in %s; the file audit lists them", summary["header_only"], kind.folder)
+    if skipped := summary["header_only"]:
+        log.warning("Skipped %d header-only files in %s; the file audit lists them", skipped, kind.folder)
     if not summary["usable"]:
         raise ValueError(f"No file in the folder {kind.folder} has a record.")
     return [header for header in kind.headers if summary[header]]

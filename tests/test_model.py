@@ -79,6 +79,12 @@ def test_an_unseen_class_gets_no_probability(rows, held_out):
     assert loss_by_tree_count(one_class, held_out)[1] == pytest.approx([-0.75 * math.log(1e-15)] * 3)
 
 
+@pytest.mark.parametrize("features", [NAMES, ["constant", "empty"]])
+def test_two_rows_are_enough_although_some_subsamples_are_empty(rows, held_out, features):
+    tiny = PodiumModel.fit(rows.where("player_id IN (0, 3)"), features, replace(BRIEF, rounds=8, subsample=0.2))
+    assert np.sum(rows_of(tiny.predict_proba(held_out), *PROBABILITIES), axis=1) == pytest.approx(1)
+
+
 def test_misuse_is_refused_with_a_clear_message(spark, rows, model, tmp_path):
     with pytest.raises(ValueError, match="training set is empty"):
         PodiumModel.fit(rows.limit(0), NAMES)
