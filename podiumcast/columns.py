@@ -6,6 +6,7 @@ standardising and training pool all leagues.
 
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -50,12 +51,13 @@ SHORTLIST_SIZES = list(range(MIN_TOP_N, MAX_TOP_N + 1))
 # The type of every column of a derived table that is not a double.
 _TYPES = {
     **dict.fromkeys(["league_id", "player_id", "team_id", "file_id", "page_id"], LongType()),
-    **dict.fromkeys(["n_train", "n_valid", *VOTE_COUNTS], LongType()),
+    **dict.fromkeys(["n_train", "n_valid", "n_delivered", "n_distinct", "n_incomplete", *VOTE_COUNTS], LongType()),
     **dict.fromkeys(["record_no", "row_no", "mvp_class", "score_rank", "win_rank", "top_n"], IntegerType()),
     **dict.fromkeys(["trial_no", "max_depth", "rounds"], IntegerType()),
-    **dict.fromkeys(["season", "player_name", "error"], StringType()),
+    **dict.fromkeys(["season", "oldest_season", "player_name", "error"], StringType()),
     **dict.fromkeys(["is_pick", "refreshed"], BooleanType()),
-    "fetched_at": TimestampNTZType(),
+    **dict.fromkeys(["fetched_at", "player_fetched_at", "team_fetched_at"], TimestampNTZType()),
+    "fetch_date": DateType(),
 }
 
 

@@ -37,6 +37,24 @@ def holds_csv(spark: SparkSession, path: str, pattern: str = "*.csv") -> bool:
     return bool(filesystem.globStatus(files))
 
 
+def partition_folders(spark: SparkSession, path: str, depth: int) -> list[str]:
+    """The ``name=value`` folders that lie ``depth`` levels below ``path``, relative to it."""
+    filesystem, location = resolve(spark, path)
+    names = [name for status in filesystem.listStatus(location) if "=" in (name := status.getPath().getName())]
+    if depth == 1:
+        return names
+    return [f"{name}/{below}" for name in names for below in partition_folders(spark, f"{path}/{name}", depth - 1)]
+
+
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Rename a folder to a place that is still free."""
+    (filesystem, location), (_, target) = resolve(spark, path), resolve(spark, destination)
+    if not filesystem.exists(target.getParent()):
+        filesystem.mkdirs(target.getParent())
+    if filesystem.exists(target) or not filesystem.rename(location, target):
+        raise OSError(f"Could not move {path} to {destination}.")
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     filesystem, location = resolve(spark, path)
     return filesystem.getContentSummary(location).getLength()

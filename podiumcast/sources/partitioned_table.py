@@ -1,8 +1,8 @@
-"""A Parquet table that jobs update folder by folder, with dynamic partition overwrite."""
+"""A Parquet table that jobs update folder by folder."""
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,9 +13,9 @@ from podiumcast.columns import RACE
 from podiumcast.functions.seasons import season_folder
 from podiumcast.operators.joins import lookup_join
 from podiumcast.sizing import input_bytes
-from podiumcast.sources.sinks import write_folders, write_parquet
+from podiumcast.sources.sinks import write_folders
 
-# A bucket's share of the input. It is divided further by season, so a folder is far smaller.
+# A bucket's share of the table. It is divided further by season, so a folder is far smaller.
 BYTES_PER_BUCKET = 8 * 1024**3
 _MAX_BUCKETS = 4096
 
@@ -24,6 +24,11 @@ def by_season() -> dict[str, Column]:
     return {"season_folder": season_folder("season")}
 
 
+def _buckets_for(size: int | None) -> int:
+    """A power of two, so that a growing table is divided anew only when it has doubled."""
+    return min(1 << (max((size or 0) - 1, 0) // BYTES_PER_BUCKET).bit_length(), _MAX_BUCKETS)
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A stored table whose updates rewrite only the folders that they touch.
@@ -31,33 +36,38 @@ class PartitionedTable:
     ``layout`` derives the folder names from a row and must give few distinct values. The row keeps
     all its own columns, so a season reads back as exactly the text that was written. A large table
     is also divided into buckets of leagues, so that one league's correction does not rewrite a
-    whole season; their number is fixed at the first load, from its size or ``expected_bytes``.
+    whole season; their number grows with the table.
 
-    Spark replaces a folder by dropping it and then moving the new one in; a stop between the two
-    would lose it. New content is therefore written to ``_update`` first, and the next use of the
-    table finishes an update that was cut short. There must be one writer at a time.
+    An update writes its folders once, under ``_update``, and then moves them into place. If it is
+    cut short there, the next use of the table finishes it. The folders that it displaces are kept
+    under ``_replaced``, from where they can be restored or expired. There must be one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     layout: Callable[[], dict[str, Column]] = by_season
-    expected_bytes: int | None = None
 
     def exists(self) -> bool:
         """Whether a first load has finished."""
-        return self._description() is not None
+        return self._buckets() is not None
 
     def read(self) -> DataFrame:
-        return self._scan().select(*self.schema.names)
+        return self._scan(self._buckets()).select(*self.schema.names)
 
     def read_folders_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those folders that ``rows`` fall into."""
-        folders = self._folders()
-        touched = rows.select(F.concat_ws("/", *folders.values())).distinct().collect()
-        names = ", ".join(f"'{folder}'" for (folder,) in touched) or "NULL"
-        wanted = f"concat_ws('/', {', '.join(folders)}) IN ({names})"
-        return self._scan().where(wanted).select(*self.schema.names)
+        if (buckets := self._buckets()) is None:
+            return self.read()
+        touched = rows.select(*[value.alias(name) for name, value in self._folders(buckets).items()]).distinct()
+        # Each level's few names prune the scan, and a join narrows their combinations down.
+        names = touched.agg(*map(F.collect_set, touched.columns)).first()
+        stored = self._scan(buckets)
+        for level, wanted in zip(touched.columns, names):
+            stored = stored.where(F.col(level).isin(wanted))
+        if len(touched.columns) > 1:
+            stored = lookup_join(stored, touched, touched.columns, "left_semi")
+        return stored.select(*self.schema.names)
 
     def read_races(self, races: DataFrame) -> DataFrame:
         """The stored rows of every race that occurs in ``races``."""
@@ -65,20 +75,25 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        size = self.expected_bytes or input_bytes(rows) or 1
-        buckets = min(ceil(size / BYTES_PER_BUCKET), _MAX_BUCKETS)
-        write_folders(rows.select(*self.schema.names), self.path, self._folders(buckets), keep_others=False)
+        buckets = _buckets_for(input_bytes(rows))
+        write_folders(rows.select(*self.schema.names), self.path, self._folders(buckets))
         filesystem.write_json(self.spark, f"{self.path}/_table.json", {"league_buckets": buckets})
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the folders that ``rows`` fall into by ``combine(their stored rows)``."""
-        if not self.exists():
+        if (buckets := self._buckets()) is None:
             self.overwrite(combine(self.read()))
             return
-        merged = combine(self.read_folders_of(rows))
-        write_parquet(merged.select(*self.schema.names), f"{self.path}/_update/rows")
-        filesystem.write_json(self.spark, f"{self.path}/_update/state.json", "pending")
-        self._finish_update()
+        whole = self.read()
+        if (needed := _buckets_for(input_bytes(whole))) > buckets:
+            stored, update = whole, {"league_buckets": needed, "depth": 1}
+        else:
+            stored, update = self.read_folders_of(rows), {"league_buckets": buckets, "depth": len(self._folders(buckets))}
+        update["name"] = uuid.uuid4().hex
+        merged = combine(stored).select(*self.schema.names)
+        write_folders(merged, f"{self.path}/_update/{update['name']}", self._folders(update["league_buckets"]))
+        filesystem.write_json(self.spark, f"{self.path}/_update/pending.json", update)
+        self._publish(update)
 
     def upsert(self, rows: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:
         """Add ``rows``; ``keep`` reduces old and new rows together to those that stay."""
@@ -90,29 +105,33 @@ class PartitionedTable:
         new = rows.select(*self.schema.names)
         self.merge(races, lambda stored: lookup_join(stored, races, RACE, "left_anti").unionByName(new))
 
-    def _description(self) -> dict | None:
-        return filesystem.read_json(self.spark, f"{self.path}/_table.json")
+    def _buckets(self) -> int | None:
+        """The number of league buckets once any unfinished update is through; None before the first load."""
+        if update := filesystem.read_json(self.spark, f"{self.path}/_update/pending.json"):
+            self._publish(update)
+        description = filesystem.read_json(self.spark, f"{self.path}/_table.json")
+        return description and description["league_buckets"]
 
-    def _folders(self, buckets: int | None = None) -> dict[str, Column]:
-        if buckets is None:
-            buckets = (self._description() or {}).get("league_buckets", 1)
-        if buckets <= 1:
+    def _folders(self, buckets: int) -> dict[str, Column]:
+        if buckets == 1:
             return self.layout()
         return {**self.layout(), "league_bucket": F.expr(f"string(pmod(hash(league_id), {buckets}))")}
 
-    def _finish_update(self) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/_update/rows")
-        write_folders(rows, self.path, self._folders(), keep_others=True)
-        filesystem.write_json(self.spark, f"{self.path}/_update/state.json", "done")
+    def _publish(self, update: dict) -> None:
+        staged = f"{self.path}/_update/{update['name']}"
+        for folder in filesystem.partition_folders(self.spark, staged, update["depth"]):
+            if filesystem.exists(self.spark, f"{self.path}/{folder}"):
+                filesystem.move(self.spark, f"{self.path}/{folder}", f"{self.path}/_replaced/{update['name']}/{folder}")
+            filesystem.move(self.spark, f"{staged}/{folder}", f"{self.path}/{folder}")
+        filesystem.write_json(self.spark, f"{self.path}/_table.json", {"league_buckets": update["league_buckets"]})
+        filesystem.write_json(self.spark, f"{self.path}/_update/pending.json", None)
 
-    def _scan(self) -> DataFrame:
-        schema = StructType([*self.schema, *[StructField(name, StringType()) for name in self._folders()]])
-        if not self.exists():
-            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in schema]
+    def _scan(self, buckets: int | None) -> DataFrame:
+        if buckets is None:
+            nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
             return self.spark.range(0).selectExpr(*nulls).limit(0)
-        if filesystem.read_json(self.spark, f"{self.path}/_update/state.json") == "pending":
-            self._finish_update()
-        return self.spark.read.schema(schema).parquet(self.path)
+        folders = [StructField(name, StringType()) for name in self._folders(buckets)]
+        return self.spark.read.schema(StructType([*self.schema, *folders])).parquet(self.path)
 
 
 def write_by_season(rows: DataFrame, path: str) -> DataFrame:

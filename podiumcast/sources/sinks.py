@@ -2,7 +2,8 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from podiumcast import filesystem
@@ -22,6 +23,7 @@ _CSV_DIALECT = {
 # Spark reads an empty field as null whatever this is. Setting it to Unicode non-characters only
 # stops a quoted empty string from becoming null as well.
 _NEVER_WRITTEN = chr(0xFFFE) + chr(0xFFFF)
+_CSV_NOTE = "_layout.json"
 
 
 def read_csv(
@@ -29,13 +31,17 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV table under a declared schema. A header that differs from it is an error.
 
-    Line ends are detected per file unless ``line_end`` states them.
+    Line ends are detected per file unless ``line_end`` states them. Several tasks share a large file if
+    no field can hold a line break: if none is text, or :func:`write_csv` has found that none does.
     """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"There is no CSV table at {path}.")
-    reader = spark.read.schema(schema).options(**_CSV_DIALECT)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    noted = filesystem.read_json(spark, f"{path}/{_CSV_NOTE}") if filesystem.is_folder(spark, path) else None
+    line_breaks = noted["line_breaks"] if noted else StringType() in [field.dataType for field in fields]
+    reader = spark.read.schema(fields).options(**_CSV_DIALECT)
     return reader.csv(
-        str(path), multiLine=True, enforceSchema=False, nullValue=_NEVER_WRITTEN, lineSep=line_end
+        str(path), multiLine=line_breaks, enforceSchema=False, nullValue=_NEVER_WRITTEN, lineSep=line_end
     )
 
 
@@ -61,7 +67,11 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Overwrite a CSV table, with headers and empty fields for nulls; return it as read back."""
-    rows.write.mode("overwrite").options(**_CSV_DIALECT).csv(path, lineSep="\n")
+    texts = F.concat_ws("", F.lit(""), *[rows[no] for no, (_, kind) in enumerate(rows.dtypes) if kind == "string"])
+    seen = Observation()
+    watched = rows.observe(seen, F.count_if(texts.contains("\n") | texts.contains("\r")).alias("line_breaks"))
+    watched.write.mode("overwrite").options(**_CSV_DIALECT).csv(path, lineSep="\n")
+    filesystem.write_json(rows.sparkSession, f"{path}/{_CSV_NOTE}", {"line_breaks": seen.get["line_breaks"] > 0})
     return read_csv(rows.sparkSession, path, rows.schema, line_end="\n")
 
 
@@ -71,10 +81,10 @@ def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_folders(rows: DataFrame, path: str, folders: dict[str, Column], keep_others: bool) -> None:
-    """Write a Parquet table that is divided by ``folders``, replacing the folders that get rows."""
+def write_folders(rows: DataFrame, path: str, folders: dict[str, Column]) -> None:
+    """Overwrite a Parquet table that is divided by ``folders``."""
     writer = rebalance(rows.withColumns(folders), *folders).write.mode("overwrite").partitionBy(*folders)
-    writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").parquet(path)
+    writer.option("partitionOverwriteMode", "static").parquet(path)
 
 
 def set_aside(rows: DataFrame, path: str, what: str) -> int:

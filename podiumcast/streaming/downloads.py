@@ -4,6 +4,8 @@ Besides its records, every download leaves one row numbered 0 in the stored tabl
 its version on record, so that even a download without records replaces older ones and bars them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,24 +18,18 @@ from podiumcast.plans.ballots import unmatched_rows
 from podiumcast.plans.inputs import read_name_lookup
 from podiumcast.scratch import materialize, output_folder
 from podiumcast.sources.ballot_pages import ballot_rows, ballot_tables, fetch_succeeded
-from podiumcast.sources.partitioned_table import PartitionedTable
 from podiumcast.sources.season_files import PLAYER_FILES, current_files, is_csv_of, parse_files, rejected_records
 from podiumcast.sources.sinks import write_parquet
 from podiumcast.sources.tables import Source
-from podiumcast.streaming.feeds import DEFAULT_BATCHES, apply_batches, live_table, read_feed
-
-
-def _keep_newest_downloads(table: PartitionedTable, rows: DataFrame, download_id: str, position: str) -> None:
-    """Merge ``rows`` into the table so that each race holds the rows of its newest download only."""
-    version = ["fetched_at", download_id, "is_new"]
-    new = rows.select(*table.schema.names, F.lit(True).alias("is_new"))
+from podiumcast.streaming.feeds import DEFAULT_BATCHES, apply_batches, read_feed
+from podiumcast.streaming.live_table import LiveTable
 
-    def combine(stored: DataFrame) -> DataFrame:
-        both = stored.withColumn("is_new", F.lit(False)).unionByName(new)
-        downloads = both.where(F.col(position) == 0).select(*RACE, *version)
-        return lookup_join(both, latest(downloads, RACE, *version), [*RACE, *version], "left_semi")
 
-    table.merge(rows, combine)
+def _newest_downloads(rows: DataFrame, download_id: str, position: str) -> DataFrame:
+    """For each race, the rows of its newest download only, once each."""
+    version = ["fetched_at", download_id, "batch_id"]
+    newest = latest(rows.where(F.col(position) == 0).select(*RACE, *version), RACE, *version)
+    return lookup_join(rows, newest, [*RACE, *version], "left_semi").distinct()
 
 
 def stream_season_files(
@@ -42,12 +38,13 @@ def stream_season_files(
     """Keep a typed player table current while season files arrive, quarantining bad records."""
     output = output_folder(spark, output)
     schema = declare(*RACE, "record_no", "file_id", "fetched_at", *PLAYER_FILES.headers.values())
-    table = live_table(spark, source, "season_files", f"{output}/live_player_records", schema)
+    newest = partial(_newest_downloads, download_id="file_id", position="record_no")
+    table = LiveTable(spark, f"{output}/live_player_records", schema, newest)
 
     def apply(downloads: DataFrame, batch_id: int) -> None:
         parsed = materialize(parse_files(current_files(downloads), PLAYER_FILES))
         write_parquet(rejected_records(parsed), f"{output}/live_rejected_players/batch_id={batch_id}")
-        _keep_newest_downloads(table, parsed.where(F.col("reject_reason").isNull()), "file_id", "record_no")
+        table.append(parsed.where(F.col("reject_reason").isNull()), batch_id, reduced=True)
 
     feed = read_feed(spark, source, "season_files", output, batches).where(is_csv_of(PLAYER_FILES))
     apply_batches(feed, f"{output}/checkpoints/season_files", apply)
@@ -61,7 +58,8 @@ def stream_extract_ballots(
     """Extract votes from awards pages as they are fetched; a recount replaces its race."""
     output, columns = output_folder(spark, output), [*RACE, "row_no", "page_id", "player_id", *VOTE_COUNTS]
     schema = declare(*columns, "fetched_at")
-    table = live_table(spark, source, "ballot_pages", f"{output}/live_ballot_votes", schema)
+    newest = partial(_newest_downloads, download_id="page_id", position="row_no")
+    table = LiveTable(spark, f"{output}/live_ballot_votes", schema, newest)
     lookup = materialize(read_name_lookup(spark, source).select("league_id", "full_name", "player_id"))
 
     def apply(pages: DataFrame, batch_id: int) -> None:
@@ -70,7 +68,7 @@ def stream_extract_ballots(
         write_parquet(unmatched_rows(resolved), f"{output}/live_unmatched_ballots/batch_id={batch_id}")
         versions = tables.select(*RACE, F.lit(0).alias("row_no"), "page_id", "fetched_at")
         votes = resolved.where(F.col("player_id").isNotNull())
-        _keep_newest_downloads(table, union_by_name([versions, votes]), "page_id", "row_no")
+        table.append(union_by_name([versions, votes]), batch_id, reduced=True)
 
     feed = read_feed(spark, source, "ballot_pages", output, batches).where(fetch_succeeded())
     apply_batches(feed, f"{output}/checkpoints/ballots", apply)

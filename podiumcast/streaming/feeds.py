@@ -5,33 +5,21 @@ it again, with the same output, to resume from its checkpoint. Corrections can b
 must still count, so no job sets a watermark.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from podiumcast import filesystem
 from podiumcast.scratch import scratch_scope
 from podiumcast.sizing import task_count
-from podiumcast.sources.partitioned_table import PartitionedTable
 from podiumcast.sources.sinks import write_parquet
 from podiumcast.sources.tables import SCHEMAS, Source, read_table, table_path
 
 DEFAULT_BATCHES = 3
+MAX_BATCH_BYTES = 256 * 1024**3
 _MIN_FILE_BYTES = 256 * 1024
 _MAX_FILE_BYTES = 128 * 1024 * 1024
-_FEED_BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
-# State is kept for good, since any row may be repeated years later, so it must not live on the heap.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
 
 
 def _split_snapshot(spark: SparkSession, source: Source, name: str, folder: str, batches: int) -> None:
@@ -49,8 +37,9 @@ def _split_snapshot(spark: SparkSession, source: Source, name: str, folder: str,
 
 
 def read_feed(spark: SparkSession, source: Source, name: str, output: str, batches: int) -> DataFrame:
-    """An input table as a stream under its declared schema; a full backlog takes ``batches`` steps.
+    """An input table as a stream under its declared schema.
 
+    A full backlog takes ``batches`` steps, or as many more as keep each within ``MAX_BATCH_BYTES``.
     The table is normally a folder that new files arrive in. A stream cannot watch a single file, so
     such a snapshot is split into a folder under ``output`` first.
     """
@@ -58,54 +47,19 @@ def read_feed(spark: SparkSession, source: Source, name: str, output: str, batch
     if not filesystem.is_folder(spark, folder):
         folder = f"{output}/inbox/{name}"
         _split_snapshot(spark, source, name, folder, batches)
-    n_files = len(spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # Files differ a little in size. Without some slack, the last ones would be left for a further batch.
+    share = ceil(1.1 * filesystem.size_in_bytes(spark, folder) / batches)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", min(share, MAX_BATCH_BYTES) or 1)
     # By default the source would ignore a file that is a week older than the newest one.
-    return reader.options(maxFilesPerTrigger=ceil(n_files / batches) or 1, maxFileAge="36500d").parquet(folder)
+    return reader.option("maxFileAge", "36500d").parquet(folder)
 
 
-def _feed_bytes(spark: SparkSession, source: Source, feed: str) -> int:
-    return filesystem.size_in_bytes(spark, table_path(spark, source, feed))
-
-
-def live_table(spark: SparkSession, source: Source, feed: str, path: str, schema: StructType) -> PartitionedTable:
-    """A table that a stream keeps, laid out for the size of the whole feed and not its first batch."""
-    return PartitionedTable(spark, path, schema, expected_bytes=_feed_bytes(spark, source, feed))
-
-
-@contextmanager
-def state_settings(spark: SparkSession, source: Source, feed: str, partitions: int) -> Iterator[None]:
-    """Session settings for running a stream that keeps state; they are undone afterwards.
-
-    A stream's first run fixes its number of state partitions, and Spark never merges them as it
-    does others. Unless ``partitions`` is given, there is one per core, or more for a large feed.
-    """
-    for_size = ceil(_feed_bytes(spark, source, feed) / _FEED_BYTES_PER_STATE_PARTITION)
-    wanted = {key: spark.conf.get(key, None) or value for key, value in _STATE_DEFAULTS.items()}
-    wanted["spark.sql.shuffle.partitions"] = partitions or max(spark.sparkContext.defaultParallelism, for_size)
-    before = {key: spark.conf.get(key, None) for key in wanted}
-    try:
-        for key, value in wanted.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Run a stream over everything that has arrived, and wait for it."""
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
-
-
-def apply_batches(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None]) -> None:
-    """Call ``apply`` on each new batch. After a stop it may see its last batch again."""
+def apply_batches(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], object]) -> None:
+    """Call ``apply`` on each batch that has arrived, and wait. After a stop it may see its last batch again."""
 
     def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
             apply(batch, batch_id)
 
-    catch_up(stream.writeStream.outputMode("update").foreachBatch(apply_and_tidy), checkpoint)
+    writer = stream.writeStream.foreachBatch(apply_and_tidy).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()

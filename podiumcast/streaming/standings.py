@@ -4,8 +4,6 @@ A recount can lower a figure and bring back a player who had dropped out, so eac
 player's current figures and ranks a race afresh whenever a batch touches it.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +20,7 @@ from podiumcast.columns import (
     declare,
 )
 from podiumcast.model.classifier import PodiumModel
-from podiumcast.model.settings import QUICK, BoostingSettings
+from podiumcast.model.settings import FULL, BoostingSettings
 from podiumcast.operators.features import join_votes, score_races
 from podiumcast.operators.joins import lookup_join
 from podiumcast.operators.labels import complete_labels, rank_podium
@@ -34,11 +32,13 @@ from podiumcast.plans.inputs import read_features, read_podium, target_season
 from podiumcast.scratch import materialize, output_folder
 from podiumcast.sources.sinks import write_parquet
 from podiumcast.sources.tables import Source
-from podiumcast.streaming.feeds import DEFAULT_BATCHES, apply_batches, live_table, read_feed
+from podiumcast.streaming.feeds import DEFAULT_BATCHES, apply_batches, read_feed
+from podiumcast.streaming.live_table import LiveTable
 
 
-def _races_of(batch: DataFrame) -> DataFrame:
-    return materialize(batch.select(*RACE).distinct())
+def _ranking_table(spark: SparkSession, path: str, columns: list[str], place: str) -> LiveTable:
+    """A table of each race's latest ranking. A race never loses a player, so no ``place`` falls vacant."""
+    return LiveTable(spark, path, declare(*columns), lambda rows: latest(rows, [*RACE, place], "batch_id"))
 
 
 def stream_podium_labels(
@@ -47,14 +47,12 @@ def stream_podium_labels(
     """Keep every podium current while vote counts and recounts arrive."""
     output = output_folder(spark, output)
     feed = read_feed(spark, source, "award_votes", output, batches)
-    table = partial(live_table, spark, source, "award_votes")
-    counts = table(f"{output}/live_podium_counts", feed.schema)
-    podium = table(f"{output}/live_podium", declare(*PLAYER_KEY, "mvp_class", "vote_points"))
+    counts = LiveTable(spark, f"{output}/live_podium_counts", feed.schema, current_votes)
+    podium = _ranking_table(spark, f"{output}/live_podium", [*PLAYER_KEY, "mvp_class", "vote_points"], "mvp_class")
 
-    def apply(batch: DataFrame, _: int) -> None:
-        counts.upsert(batch, current_votes)
-        races = _races_of(batch)
-        podium.replace_races(rank_podium(counts.read_races(races)), races)
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        touched = counts.read_races(counts.append(batch, batch_id))
+        podium.append(rank_podium(touched), batch_id, reduced=True)
 
     apply_batches(feed, f"{output}/checkpoints/podium", apply)
     return podium.read()
@@ -80,16 +78,17 @@ def stream_contender_board(
     )
     votes = read_feed(spark, source, "award_votes", output, batches).withColumn("is_vote", F.lit(True))
     feed = union_by_name([with_finite(players, BOX_METRICS), votes])
-    table = partial(live_table, spark, source, "player_seasons")
-    figures = table(f"{output}/live_board_figures", feed.schema)
-    board = table(f"{output}/live_board", declare(*BOARD_COLUMNS))
-
-    def apply(batch: DataFrame, _: int) -> None:
-        figures.upsert(batch, lambda rows: latest(rows, ["is_vote", *PLAYER_KEY], "fetched_at", *VOTE_COUNTS))
-        races = _races_of(batch)
-        touched = figures.read_races(races)
+
+    def current(rows: DataFrame) -> DataFrame:
+        return latest(rows, ["is_vote", *PLAYER_KEY], "fetched_at", *VOTE_COUNTS)
+
+    figures = LiveTable(spark, f"{output}/live_board_figures", feed.schema, current)
+    board = _ranking_table(spark, f"{output}/live_board", BOARD_COLUMNS, "score_rank")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        touched = figures.read_races(figures.append(batch, batch_id))
         panel = materialize(join_votes(touched.where(~is_vote).drop(*VOTE_COUNTS), touched.where(is_vote)))
-        board.replace_races(top_n_per_season(score_races(panel), top_n), races)
+        board.append(top_n_per_season(score_races(panel), top_n), batch_id, reduced=True)
 
     apply_batches(feed, f"{output}/checkpoints/board", apply)
     return board.read()
@@ -120,7 +119,7 @@ def stream_forecast(
     *,
     season: str | None = None,
     top_n: int = DEFAULT_TOP_N,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = FULL,
     batches: int = DEFAULT_BATCHES,
 ) -> DataFrame:
     """Re-score a league's contenders with a saved model whenever new vote counts arrive.
@@ -134,18 +133,14 @@ def stream_forecast(
     model, players = PodiumModel.load(spark, f"{fixed}/model"), spark.read.parquet(f"{fixed}/players")
 
     feed = season_slice(read_feed(spark, source, "award_votes", output, batches), target)
-    table = partial(live_table, spark, source, "award_votes")
-    counts = table(f"{output}/live_forecast_counts", feed.schema)
+    counts = LiveTable(spark, f"{output}/live_forecast_counts", feed.schema, current_votes)
     columns = [*PLAYER_KEY, "composite_score", "score_rank", *PROBABILITIES]
-    forecast = table(f"{output}/live_forecast", declare(*columns))
-
-    def apply(batch: DataFrame, _: int) -> None:
-        counts.upsert(batch, current_votes)
-        races = _races_of(batch)
-        touched = lookup_join(players, races, RACE, "left_semi")
-        panel = materialize(join_votes(touched, counts.read_races(races)))
-        scored = model.predict_proba(top_n_per_season(score_races(panel), top_n))
-        forecast.replace_races(scored, races)
+    forecast = _ranking_table(spark, f"{output}/live_forecast", columns, "score_rank")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        races = counts.append(batch, batch_id).select(*RACE).distinct()
+        panel = materialize(join_votes(lookup_join(players, races, RACE, "left_semi"), counts.read_races(races)))
+        forecast.append(model.predict_proba(top_n_per_season(score_races(panel), top_n)), batch_id, reduced=True)
 
     apply_batches(feed, f"{output}/checkpoints/forecast", apply)
     return forecast.read()

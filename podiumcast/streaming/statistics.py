@@ -1,24 +1,41 @@
-"""Jobs on the streams of typed player and team rows."""
+"""Jobs on the streams of typed player and team rows.
+
+A row may be repeated, or find its partner, years late. What has been seen is therefore kept in tables by
+download day and not in Spark's state store, and a batch reads only the days that it touches.
+"""
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podiumcast.columns import BOX_METRICS, PLAYER_KEY, TEAM_KEY
+from podiumcast.columns import BOX_METRICS, PLAYER_KEY, TEAM_KEY, declare
 from podiumcast.functions.numbers import finite, total
+from podiumcast.operators.joins import lookup_join
+from podiumcast.operators.selection import union_by_name
 from podiumcast.operators.versions import as_player_versions, fold_player_versions, latest, with_finite
 from podiumcast.plans.refresh import PLAYER_SUMMARY
-from podiumcast.scratch import materialize, output_folder
-from podiumcast.sources.partitioned_table import PartitionedTable
+from podiumcast.scratch import output_folder
 from podiumcast.sources.tables import Source
-from podiumcast.streaming.feeds import DEFAULT_BATCHES, apply_batches, catch_up, live_table, read_feed, state_settings
+from podiumcast.streaming.feeds import DEFAULT_BATCHES, apply_batches, read_feed
+from podiumcast.streaming.live_table import LiveTable
 
 # A team row belongs to a player row's download run if it follows within this time.
 SAME_RUN = timedelta(seconds=3600)
 
+_VERSION = [*PLAYER_KEY, "fetched_at"]
+_PAIR = [*PLAYER_KEY, "player_fetched_at", "team_fetched_at", "team_id", "pts", "w", "w_pct"]
+_LEAGUE_DAY = ["league_id", "fetch_date"]
+_DAILY_COUNTS = ["n_delivered", "n_distinct", "n_incomplete"]
+
+
+def _by_day() -> dict[str, Column]:
+    return {"fetch_day": F.col("fetched_at").cast("date").cast("string")}
+
+
+def _by_year() -> dict[str, Column]:
+    return {"fetch_year": F.year("fetch_date").cast("string")}
+
 
 def stream_current_players(
     spark: SparkSession, source: Source, output: str | None = None, *, batches: int = DEFAULT_BATCHES
@@ -26,118 +43,88 @@ def stream_current_players(
     """Upsert arriving player rows into a table of the latest version of every player-season."""
     output = output_folder(spark, output)
     versions = as_player_versions(read_feed(spark, source, "player_seasons", output, batches))
-    table = live_table(spark, source, "player_seasons", f"{output}/live_players", versions.schema)
-
-    def apply(batch: DataFrame, _: int) -> None:
-        table.upsert(batch, fold_player_versions)
-
-    apply_batches(versions, f"{output}/checkpoints/current_players", apply)
+    table = LiveTable(spark, f"{output}/live_players", versions.schema, fold_player_versions)
+    apply_batches(versions, f"{output}/checkpoints/current_players", table.append)
     return table.read().select(*PLAYER_SUMMARY, "first_fetched_at", "fetched_at")
 
 
-def _first_copies(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of a stream without their repeats, however late those come.
-
-    Spark sends every copy to the one task that holds its key, without combining any on the way. So
-    copies are first thinned out where they are read, lest a flood of them swamp that task.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(keys)
+def _days_between(start: Column, end: Column) -> Column:
+    return F.explode(F.sequence(start.cast("date"), end.cast("date")))
 
 
-def pair_with_teams(players: DataFrame, teams: DataFrame, team_slices: int) -> DataFrame:
-    """Pair each distinct player row with the rows of its team from the same download run.
+def pair_with_teams(players: DataFrame, teams: DataFrame) -> DataFrame:
+    """Pair player rows with the rows of their team from the same download run.
 
-    The join key includes the player's download day, so a row only meets versions of that day, and
-    one of ``team_slices`` slices of the team's players, so a huge team spreads over several tasks.
+    The join key includes the player's download day, so a row only meets versions of that day.
     """
     player_time, team_time = F.col("player_fetched_at"), F.col("team_fetched_at")
-    player_side = (
-        players.select(*PLAYER_KEY, "team_id", "pts", F.col("fetched_at").alias("player_fetched_at"))
-        .dropna(subset="team_id")
-        .transform(_first_copies, [*PLAYER_KEY, "player_fetched_at"])
-        .withColumn("day", player_time.cast("date"))
-        .withColumn("slice", F.pmod(F.hash("player_id"), F.lit(team_slices)))
-    )
-    team_side = (
-        teams.select(*TEAM_KEY, "w", "w_pct", F.col("fetched_at").alias("team_fetched_at"))
-        .transform(_first_copies, [*TEAM_KEY, "team_fetched_at"])
-        .withColumn("day", F.explode(F.sequence((team_time - SAME_RUN).cast("date"), team_time.cast("date"))))
-        .withColumn("slice", F.explode(F.lit(list(range(team_slices)))))
-    )
-    pairs = player_side.join(team_side, [*TEAM_KEY, "day", "slice"])
-    figures = ["pts", "w", "w_pct"]
-    return with_finite(pairs.where(team_time.between(player_time, player_time + SAME_RUN)), figures).select(
-        *PLAYER_KEY, "player_fetched_at", "team_fetched_at", "team_id", *figures
+    player_side = players.select(*PLAYER_KEY, "team_id", "pts", F.col("fetched_at").alias("player_fetched_at"))
+    team_side = teams.select(*TEAM_KEY, "w", "w_pct", F.col("fetched_at").alias("team_fetched_at"))
+    pairs = lookup_join(
+        player_side.withColumn("day", player_time.cast("date")),
+        team_side.withColumn("day", _days_between(team_time - SAME_RUN, team_time)),
+        [*TEAM_KEY, "day"],
+        "inner",
     )
+    return pairs.where(team_time.between(player_time, player_time + SAME_RUN)).select(*_PAIR)
 
 
 def stream_player_team_join(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    *,
-    batches: int = DEFAULT_BATCHES,
-    team_slices: int = 8,
-    state_partitions: int = 0,
+    spark: SparkSession, source: Source, output: str | None = None, *, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Pair arriving player rows with the team record fetched up to an hour later, once each.
 
-    Either side may come first; rows wait for their partners in Spark's state store.
-    ``team_slices`` is part of that state, so it must stay the same for one output.
+    Either side may come first: a pair is made by the batch that brings the later of its two rows.
     """
-    output = output_folder(spark, output)
-    players = read_feed(spark, source, "player_seasons", output, batches)
-    pairs = pair_with_teams(players, read_feed(spark, source, "team_seasons", output, batches), team_slices)
-    path = f"{output}/player_team_pairs"
-    with state_settings(spark, source, "player_seasons", state_partitions):
-        catch_up(pairs.writeStream.format("parquet").option("path", path), f"{output}/checkpoints/pairs")
-    return spark.read.schema(pairs.schema).parquet(path)
-
-
-def daily_health(rows: DataFrame) -> DataFrame:
-    """Per league and download day: rows delivered, distinct rows, and those without core figures."""
-    gaps = total(finite(metric).isNull().cast("int") for metric in BOX_METRICS)
-    deliveries = rows.select(*PLAYER_KEY, "fetched_at", (gaps > 0).alias("incomplete"))
-    # Every row is counted once as a delivery, and its first copy once more as a distinct row.
-    firsts = _first_copies(deliveries, [*PLAYER_KEY, "fetched_at"]).withColumn("is_first", F.lit(True))
-    return (
-        firsts.unionByName(deliveries.withColumn("is_first", F.lit(False)))
-        .groupBy("league_id", F.col("fetched_at").cast("date").alias("fetch_date"))
-        .agg(
-            F.count_if(~F.col("is_first")).alias("n_delivered"),
-            F.count_if("is_first").alias("n_distinct"),
-            F.count_if(F.col("is_first") & F.col("incomplete")).alias("n_incomplete"),
-            F.min("season").alias("oldest_season"),
-        )
-    )
-
-
-def _by_year() -> dict[str, Column]:
-    return {"fetch_year": F.year("fetch_date").cast("string")}
+    output, is_team, time = output_folder(spark, output), F.col("is_team"), F.col("fetched_at")
+    players = read_feed(spark, source, "player_seasons", output, batches).dropna(subset="team_id")
+    teams = read_feed(spark, source, "team_seasons", output, batches)
+    feed = union_by_name([
+        players.select(*_VERSION, "team_id", "pts", F.lit(False).alias("is_team")),
+        teams.select(*TEAM_KEY, F.lit(0).alias("player_id"), "fetched_at", "w", "w_pct", F.lit(True).alias("is_team")),
+    ])
+    feed = with_finite(feed, ["pts", "w", "w_pct"])
+    seen = LiveTable(spark, f"{output}/player_team_rows", feed.schema, lambda rows: rows.distinct(), _by_day)
+    pairs = LiveTable(spark, f"{output}/player_team_pairs", declare(*_PAIR), lambda rows: rows.distinct())
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        days = batch.select("league_id", _days_between(time - SAME_RUN, time + SAME_RUN).alias("fetched_at"))
+        unseen = batch.distinct().join(seen.read_before(batch_id, batch), [*_VERSION, "team_id", "is_team"], "left_anti")
+        new = seen.append(unseen, batch_id, reduced=True)
+        old = seen.read_before(batch_id, days)
+        made = pair_with_teams(new.where(~is_team), new.unionByName(old).where(is_team))
+        pairs.append(made.unionByName(pair_with_teams(old.where(~is_team), new.where(is_team))), batch_id)
+
+    apply_batches(feed, f"{output}/checkpoints/pairs", apply)
+    return pairs.read()
 
 
 def stream_download_health(
-    spark: SparkSession,
-    source: Source,
-    output: str | None = None,
-    *,
-    batches: int = DEFAULT_BATCHES,
-    state_partitions: int = 0,
+    spark: SparkSession, source: Source, output: str | None = None, *, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
     """Watch the statistics feed by league and day for repeated deliveries and missing figures."""
     output = output_folder(spark, output)
-    health = daily_health(read_feed(spark, source, "player_seasons", output, batches))
-    table = PartitionedTable(spark, f"{output}/download_health", health.schema, _by_year)
-
-    def apply(totals: DataFrame, _: int) -> None:
-        # The batch holds running totals, and the larger total of a day is the newer one.
-        table.upsert(materialize(totals), lambda rows: latest(rows, ["league_id", "fetch_date"], "n_delivered"))
+    gaps = total(finite(metric).isNull().cast("int") for metric in BOX_METRICS)
+    feed = read_feed(spark, source, "player_seasons", output, batches).select(*_VERSION, (gaps > 0).alias("incomplete"))
+
+    def newest(totals: DataFrame) -> DataFrame:
+        return latest(totals, _LEAGUE_DAY, "batch_id")
+
+    seen = LiveTable(spark, f"{output}/delivered_rows", feed.schema, lambda rows: rows.distinct(), _by_day)
+    schema = declare(*_LEAGUE_DAY, *_DAILY_COUNTS, "oldest_season")
+    health = LiveTable(spark, f"{output}/download_health", schema, newest, _by_year)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        unseen = batch.distinct().join(seen.read_before(batch_id, batch), _VERSION, "left_anti")
+        new = seen.append(unseen, batch_id, reduced=True)
+        day = ["league_id", F.col("fetched_at").cast("date").alias("fetch_date")]
+        delivered = batch.groupBy(*day).agg(F.count("*").alias("n_delivered"), F.min("season").alias("oldest_season"))
+        distinct = new.groupBy(*day).agg(F.count("*").alias("n_distinct"), F.count_if("incomplete").alias("n_incomplete"))
+        so_far = newest(health.read_before(batch_id, delivered).join(delivered, _LEAGUE_DAY, "left_semi"))
+        totals = union_by_name([so_far, delivered, distinct]).groupBy(*_LEAGUE_DAY).agg(
+            *[F.sum(count).alias(count) for count in _DAILY_COUNTS], F.min("oldest_season").alias("oldest_season")
+        )
+        health.append(totals, batch_id, reduced=True)
 
-    with state_settings(spark, source, "player_seasons", state_partitions):
-        apply_batches(health, f"{output}/checkpoints/download_health", apply)
-    return table.read()
+    apply_batches(feed, f"{output}/checkpoints/download_health", apply)
+    return health.read()

@@ -104,4 +104,5 @@ def assert_matches_sql(result: DataFrame, source: str, sql: str) -> None:
 
 def data_files(folder: Path) -> set[Path]:
     """A stored table's files. Spark names each file uniquely, so a rewrite changes this set."""
-    return {path for path in folder.rglob("part-*") if "_update" not in path.relative_to(folder).parts}
+    aside = {"_update", "_replaced"}
+    return {path for path in folder.rglob("part-*") if aside.isdisjoint(path.relative_to(folder).parts)}

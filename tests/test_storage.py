@@ -1,8 +1,11 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from podiumcast import filesystem
 from podiumcast.columns import PLAYER_KEY, declare
 from podiumcast.scratch import materialize, scratch_scope, shared_folder
 from podiumcast.sources import partitioned_table
@@ -45,29 +48,53 @@ def test_stored_columns_are_matched_by_name(spark, tmp_path):
     assert read_stored(spark, file, KEYS).first().asDict() == {"season": "2000-01", "player_id": 7}
 
 
-def test_an_update_that_was_stopped_is_finished_by_the_next_reader(spark, tmp_path, monkeypatch):
+def test_a_csv_table_without_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    rows = spark.range(20_000, numPartitions=1).selectExpr("id", "'a, b' AS text")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 50_000)
+    try:
+        stored = write_csv(rows, str(tmp_path))
+        assert stored.select(F.spark_partition_id()).distinct().count() > 1
+        assert rows_of(stored) == rows_of(rows)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert write_csv(rows.limit(0), str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize("moves_before_the_stop", [0, 1])
+def test_an_update_that_was_stopped_is_finished_by_the_next_reader(spark, tmp_path, monkeypatch, moves_before_the_stop):
     table = PartitionedTable(spark, str(tmp_path), KEYS)
     table.overwrite(spark.createDataFrame([(1, "2000-01", 1), (2, "2000-01", 2), (1, "2001-02", 3)], KEYS))
     new = spark.createDataFrame([(1, "2000-01", 9)], KEYS)
+    # After one move is the worst moment: the old content is gone and the new one is not yet in place.
+    moves = iter([filesystem.move] * moves_before_the_stop)
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(partitioned_table, "write_folders", stop)
+        patch.setattr(filesystem, "move", lambda *arguments: next(moves, stop)(*arguments))
         table.replace_races(new, races=new)
-    # The worst moment for a stop: the old content is gone and the new one is not yet in place.
-    for file in data_files(tmp_path / "season_folder=2000-01"):
-        file.write_bytes(b"")
     assert_rows(table.read(), [(1, "2000-01", 9), (2, "2000-01", 2), (1, "2001-02", 3)])
 
 
-def test_a_large_table_rewrites_only_the_bucket_of_the_league(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path), KEYS, expected_bytes=4 * partitioned_table.BYTES_PER_BUCKET)
+def test_an_update_writes_each_row_once(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), KEYS)
+    table.overwrite(spark.createDataFrame([(1, "2000-01", 1), (2, "2000-01", 2), (1, "2001-02", 3)], KEYS))
+    new = spark.createDataFrame([(1, "2000-01", 9)], KEYS)
+    table.replace_races(new, races=new)
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*")) == 3 + 2
+
+
+def test_a_table_that_has_grown_gets_buckets_and_then_rewrites_only_that_of_the_league(spark, tmp_path, monkeypatch):
+    table = PartitionedTable(spark, str(tmp_path), KEYS)
     rows = [(league_id, "2000-01", 1) for league_id in range(40)]
     table.overwrite(spark.createDataFrame(rows, KEYS))
+    size = sum(file.stat().st_size for file in data_files(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.setattr(partitioned_table, "BYTES_PER_BUCKET", size // 3)
+        table.upsert(spark.createDataFrame([(0, "2001-02", 1)], KEYS), lambda both: both)
     before = data_files(tmp_path)
 
     new = spark.createDataFrame([(0, "2000-01", 2)], KEYS)
-    PartitionedTable(spark, str(tmp_path), KEYS).replace_races(new, races=new)
-    assert len(before) == 4 and len(before & data_files(tmp_path)) == 3
-    assert_rows(table.read(), [(0, "2000-01", 2), *rows[1:]])
+    table.replace_races(new, races=new)
+    assert len(before) == 5 and len(before & data_files(tmp_path)) == 4
+    assert_rows(table.read(), [(0, "2000-01", 2), (0, "2001-02", 1), *rows[1:]])
 
 
 def test_stages_restart_at_the_first_that_is_unfinished_or_out_of_date(spark, tmp_path):

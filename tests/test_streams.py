@@ -1,14 +1,18 @@
 """Streams must end in the same tables whatever the batches, the order of arrival and the stops."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from podiumcast.columns import PLAYER_KEY
+from podiumcast.model.probabilities import rank_by_probability
 from podiumcast.model.settings import BoostingSettings
 from podiumcast.plans import forecasts
-from podiumcast.sources.partitioned_table import PartitionedTable
+from podiumcast.plans.inputs import read_podium
 from podiumcast.sources.season_files import PLAYER_FILES
-from podiumcast.streaming import downloads, standings, standings_sql, statistics, statistics_sql
-from podiumcast.streaming.feeds import read_feed
+from podiumcast.streaming import downloads, feeds, live_table, standings, standings_sql, statistics, statistics_sql
+from podiumcast.streaming.feeds import apply_batches, read_feed
+from podiumcast.streaming.live_table import LiveTable
 from tests import brute_force
 from tests.brute_force import tuples
 from tests.helpers import assert_matches_sql, assert_rows, data_files, day, deliver, input_rows, rows_of, write_tables
@@ -25,7 +29,12 @@ def test_streamed_pages_equal_an_extraction(spark, dirty):
     assert_rows(result, tuples(brute_force.votes(dirty), result.columns))
 
 
-def test_an_empty_file_replaces_its_season_and_bars_older_ones(spark, tmp_path):
+@pytest.fixture
+def merge_every_batch(monkeypatch):
+    monkeypatch.setattr(live_table, "BATCHES_PER_MERGE", 1)
+
+
+def test_an_empty_file_replaces_its_season_and_bars_older_ones(spark, tmp_path, merge_every_batch):
     for number, text in [(2, PLAYER_HEADER + "1,A\nTOTAL"), (3, ""), (1, PLAYER_HEADER + "2,B")]:
         source = deliver(tmp_path / "in", season_files=[download(number, text, fetched_at=day(number))])
         stored = downloads.stream_season_files(spark, source, tmp_path)
@@ -69,31 +78,52 @@ RESUMED = {
 
 
 @pytest.mark.parametrize("job", RESUMED)
-def test_a_resumed_stream_takes_late_rows_and_recounts(spark, tmp_path, job):
+def test_a_resumed_stream_takes_late_rows_and_recounts(spark, tmp_path, job, merge_every_batch):
+    settings = spark.conf.getAll
     job(spark, deliver(tmp_path / "in", **FIRST_DELIVERY), tmp_path)
     source = deliver(tmp_path / "in", **SECOND_DELIVERY)
     assert_matches_sql(job(spark, source, tmp_path), source, RESUMED[job])
+    assert list(tmp_path.glob("*/merged")) and not list(tmp_path.glob("checkpoints/*/state"))
+    assert spark.conf.getAll == settings
 
 
-@pytest.mark.parametrize("job", [statistics.stream_download_health, standings.stream_podium_labels])
-def test_a_batch_that_is_replayed_after_a_stop_counts_once(spark, tmp_path, monkeypatch, job):
-    source, upsert = deliver(tmp_path / "in", **FIRST_DELIVERY), PartitionedTable.upsert
+@pytest.mark.parametrize(
+    "job, appends_before_the_stop",
+    [(statistics.stream_download_health, 2), (statistics.stream_player_team_join, 1), (standings.stream_podium_labels, 1)],
+)
+def test_a_batch_that_is_replayed_after_a_stop_counts_once(
+    spark, tmp_path, monkeypatch, merge_every_batch, job, appends_before_the_stop
+):
+    job(spark, deliver(tmp_path / "in", **FIRST_DELIVERY), tmp_path)
+    source, append, stored = deliver(tmp_path / "in", **SECOND_DELIVERY), LiveTable.append, []
 
-    def upsert_then_stop(*arguments):
-        upsert(*arguments)
-        raise RuntimeError("stopped before the batch was recorded")
+    def append_then_stop(*arguments, **options):
+        stored.append(append(*arguments, **options))
+        if len(stored) == appends_before_the_stop:
+            raise RuntimeError("stopped before the batch was recorded")
+        return stored[-1]
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped before"):
-        patch.setattr(PartitionedTable, "upsert", upsert_then_stop)
+        patch.setattr(LiveTable, "append", append_then_stop)
         job(spark, source, tmp_path)
     assert_matches_sql(job(spark, source, tmp_path), source, RESUMED[job])
 
 
-def test_a_stateful_stream_sizes_its_own_state_and_leaves_the_session_as_it_was(spark, tmp_path):
-    before = spark.conf.getAll
-    statistics.stream_download_health(spark, deliver(tmp_path / "in", **FIRST_DELIVERY), tmp_path, state_partitions=3)
-    assert {folder.name for folder in (tmp_path / "checkpoints").glob("*/state/0/[0-9]*")} == {"0", "1", "2"}
-    assert spark.conf.getAll == before
+def test_a_batch_writes_only_its_own_rows(spark, tmp_path):
+    statistics.stream_current_players(spark, deliver(tmp_path / "in", **FIRST_DELIVERY), tmp_path)
+    before = data_files(tmp_path / "live_players")
+    statistics.stream_current_players(spark, deliver(tmp_path / "in", player_seasons=[player(99)] * 3), tmp_path)
+    written = data_files(tmp_path / "live_players") - before
+    assert all(file.exists() for file in before) and sum(pq.read_metadata(file).num_rows for file in written) == 1
+
+
+def test_a_batch_is_bounded_in_bytes(spark, tmp_path, monkeypatch):
+    for number in range(4):
+        source = deliver(tmp_path / "in", award_votes=[vote(number, 1)])
+    monkeypatch.setattr(feeds, "MAX_BATCH_BYTES", 2 * max(file.stat().st_size for file in data_files(tmp_path)) + 1)
+    feed, sizes = read_feed(spark, source, "award_votes", str(tmp_path), batches=1), []
+    apply_batches(feed, f"{tmp_path}/checkpoint", lambda batch, _: sizes.append(batch.count()))
+    assert sizes == [2, 2]
 
 
 def test_a_snapshot_that_changes_under_a_stream_is_refused(spark, tmp_path):
@@ -123,3 +153,9 @@ def test_the_live_forecast_equals_a_batch_forecast_with_the_same_model(spark, sm
     voting = {row["league_id"] for row in tables["award_votes"] if row["season"] == race["season"]}
     assert_rows(live, [row for row in rows_of(batch, *live.columns) if row[0] in voting])
     assert (outsider,) in rows_of(live, "player_id") and data_files(model) == model_files
+
+
+def test_the_live_forecast_picks_the_winners(spark, medium):
+    forecast = standings.stream_forecast(spark, medium, settings=BoostingSettings(rounds=2), batches=1)
+    winners = rank_by_probability(forecast).join(read_podium(spark, medium).where("mvp_class = 3"), PLAYER_KEY)
+    assert winners.toPandas().eval("win_rank == 1").mean() >= 0.75
