@@ -1,12 +1,20 @@
-"""Reading the tables of an HTML page as grids of text, and working with their headers."""
+"""Reading the tables of an HTML page as cells with their spans, and working with their headers.
+
+A span is never expanded here, so the memory that a page takes follows its length and not its spans.
+"""
 
 import re
+from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import pairwise, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 _CELLS = {"td", "th"}
 _SECTIONS = {"thead", "tbody", "tfoot", "caption", "colgroup"}
@@ -19,32 +27,49 @@ _ENDED_BY = {
     **dict.fromkeys(["p", "div", "h1", "h2", "h3", "ul", "ol"], {"p"}),
     "table": {"p", "table"},
 }
-# Elements that never have content, and the widest span that HTML allows.
+# Elements that never have content.
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_MAX_COLSPAN = 1000
+HEADER_ROWS = 2
 
 _WHITE_SPACE = re.compile(r"[ \t\n\r\f]+")
 _SPAN = re.compile(r"\s*\+?0*([1-9][0-9]{0,8})")
+_LAST_COLUMN = 2**31 - 1
+
+_TABLE = """
+    in_comment boolean,
+    header array<struct<first_col: int, last_col: int, top: string, low: string>>,
+    n_rows int,
+    cells array<struct<first_row: int, last_row: int, first_col: int, last_col: int, text: string>>"""
 
-_GRID = pa.list_(pa.list_(pa.string()))
-_TABLES = pa.struct([("visible", pa.list_(_GRID)), ("commented", _GRID)])
-_TABLES_DDL = "struct<visible: array<array<array<string>>>, commented: array<array<string>>>"
 
+@dataclass
+class _Cell:
+    """A cell's spans, and which of the page's pieces of text are its content."""
 
-class _Cell(NamedTuple):
-    pieces: list[str]
     colspan: int
     rowspan: int
+    start: int
+    end: int | None = None
+
+
+class PlacedCell(NamedTuple):
+    """A cell and the rectangle that it covers. Rows and columns count from 1."""
+
+    first_row: int
+    last_row: int
+    first_col: int
+    last_col: int
+    text: str
 
 
 class _Element(NamedTuple):
-    """An open element, with the table, row and cells that its content belongs to."""
+    """An open element, with the table and row that its content belongs to, and the cell that it is."""
 
     tag: str = ""
     hidden: bool = False
     table: list | None = None
     row: list | None = None
-    cells: tuple[_Cell, ...] = ()
+    cell: _Cell | None = None
 
 
 def _span(text: str | None) -> int:
@@ -52,14 +77,15 @@ def _span(text: str | None) -> int:
     return int(match[1]) if match else 1
 
 
-class _TableCollector(HTMLParser):
-    """Gathers the visible tables and comments of a page in document order."""
+class Page(HTMLParser):
+    """The visible tables and comments of a page in document order."""
 
     def __init__(self, html: str):
         super().__init__()
         self.tables: list[list[list[_Cell]]] = []
         self.comments: list[str] = []
         self._open = [_Element()]
+        self._pieces: list[str] = []
         self.feed(html)
         self.close()
 
@@ -71,17 +97,23 @@ class _TableCollector(HTMLParser):
             if enclosing == "table" or (enclosing in _CELLS and tag not in _TABLE_PARTS):
                 return
 
+    def _close(self, position: int) -> None:
+        for element in self._open[position:]:
+            if element.cell:
+                element.cell.end = len(self._pieces)
+        del self._open[position:]
+
     def handle_starttag(self, tag, attrs):
         if tag in _VOID:
             return
         if tag in _ENDED_BY and not (tag in _CELLS and self._open[-1].tag == "tr"):
             if ended := [at for at in self._reach(tag) if self._open[at].tag in _ENDED_BY[tag]]:
-                del self._open[ended[-1]:]
+                self._close(ended[-1])
         if tag in _CELLS and self._open[-1].table is not None and self._open[-1].row is None:
             self.handle_starttag("tr", [])
 
         attributes = dict(reversed(attrs))
-        _, hidden, table, row, cells = self._open[-1]
+        (_, hidden, table, row, _), cell = self._open[-1], None
         if style := attributes.get("style"):
             hidden = hidden or "display:none" in _WHITE_SPACE.sub("", style).lower()
         if tag == "table":
@@ -93,87 +125,121 @@ class _TableCollector(HTMLParser):
             if not hidden:
                 table.append(row)
         elif tag in _CELLS and row is not None and not hidden:
-            colspan = min(_span(attributes.get("colspan")), _MAX_COLSPAN)
-            row.append(_Cell([], colspan, _span(attributes.get("rowspan"))))
-            cells += (row[-1],)
-        self._open.append(_Element(tag, hidden, table, row, cells))
+            cell = _Cell(_span(attributes.get("colspan")), _span(attributes.get("rowspan")), len(self._pieces))
+            row.append(cell)
+        self._open.append(_Element(tag, hidden, table, row, cell))
 
     def handle_endtag(self, tag):
         if self._open[-1].tag == tag:
-            self._open.pop()
+            self._close(-1)
             return
         # The end of a table, like that of a row, reaches past a cell that was left open.
         for position in self._reach("tr" if tag == "table" else tag):
             if self._open[position].tag == tag:
-                del self._open[position:]
+                self._close(position)
                 return
 
     def handle_data(self, data):
         if not self._open[-1].hidden:
-            for cell in self._open[-1].cells:
-                cell.pieces.append(data)
+            self._pieces.append(data)
 
     def handle_comment(self, data):
         if not self._open[-1].hidden:
             self.comments.append(data)
 
-
-def _grid(table: list[list[_Cell]]) -> list[list[str | None]]:
-    """Lay a table's cells out, repeating those that span several rows or columns."""
-    slots: list[dict[int, str]] = [{} for _ in table]
-    for row_no, row in enumerate(table):
-        column = 0
-        for cell in row:
-            while column in slots[row_no]:
-                column += 1
-            text = _WHITE_SPACE.sub(" ", "".join(cell.pieces)).strip(" ")
-            for covered in slots[row_no:row_no + cell.rowspan]:
-                for offset in range(cell.colspan):
-                    covered.setdefault(column + offset, text)
-    return [[row.get(column) for column in range(max(row, default=-1) + 1)] for row in slots]
-
-
-def _read_page(html: str, comment_marker: str) -> dict | None:
-    try:
-        page = _TableCollector(html)
-        comment = next((text for text in page.comments if comment_marker in text), "")
-        commented = _TableCollector(comment).tables
-    except Exception:
-        # The standard parser has no error type of its own, and one bad page must not stop the job.
-        return None
+    def layout(self, table: list[list[_Cell]]) -> Iterator[PlacedCell]:
+        """Place a table's cells, each in the first column of its row that no earlier cell covers."""
+        hanging: list[tuple[int, int, int]] = []
+        for row_no, row in enumerate(table, start=1):
+            if not row:
+                continue
+            hanging = sorted((cell for cell in hanging if cell[2] >= row_no), reverse=True)
+            ahead, column = hanging.copy(), 1
+            for cell in row:
+                while ahead and ahead[-1][0] <= column:
+                    column = max(column, ahead.pop()[1] + 1)
+                last_row, last_col = min(row_no + cell.rowspan - 1, len(table)), column + cell.colspan - 1
+                text = _WHITE_SPACE.sub(" ", "".join(self._pieces[cell.start:cell.end])).strip(" ")
+                yield PlacedCell(row_no, last_row, column, last_col, text)
+                if last_row > row_no:
+                    hanging.append((column, last_col, last_row))
+                column = last_col + 1
+
+    def header(self, table: list[list[_Cell]]) -> list[tuple[int, int, str | None, str | None]]:
+        """The stretches of columns over which both header rows stay the same, with the text of each row."""
+        cells = list(takewhile(lambda cell: cell.first_row <= HEADER_ROWS, self.layout(table)))
+        edges = sorted({edge for cell in cells for edge in (cell.first_col, cell.last_col + 1)})
+        stretch_at, texts = {edge: number for number, edge in enumerate(edges)}, {}
+        for cell in cells:
+            for stretch in range(stretch_at[cell.first_col], stretch_at[cell.last_col + 1]):
+                for row_no in range(cell.first_row, min(cell.last_row, HEADER_ROWS) + 1):
+                    texts.setdefault((row_no, stretch), cell.text)
+        return [
+            (start, end - 1, texts.get((1, stretch)), texts.get((2, stretch)))
+            for stretch, (start, end) in enumerate(pairwise(edges))
+        ]
+
+
+def _read_table(html: str, header_marker: str, comment_marker: str) -> dict | None:
+    def is_wanted(table: list) -> bool:
+        return any(header_marker in f"{top or ''} {low or ''}" for _, _, top, low in page.header(table))
+
+    page = Page(html)
+    table = next(filter(is_wanted, page.tables), None)
+    if in_comment := table is None:
+        page = Page(next((text for text in page.comments if comment_marker in text), ""))
+        if not page.tables:
+            return None
+        table = page.tables[0]
+    cells = list(page.layout(table))
+    if any(cell.last_col > _LAST_COLUMN for cell in cells):
+        raise OverflowError("The table has more columns than can be numbered.")
     return {
-        "visible": [_grid(table) for table in page.tables],
-        "commented": _grid(commented[0]) if commented else None,
+        "in_comment": in_comment,
+        "header": page.header(table),
+        "n_rows": max(len(table) - HEADER_ROWS, 0),
+        "cells": [
+            (max(cell.first_row - HEADER_ROWS, 1), cell.last_row - HEADER_ROWS, *cell[2:])
+            for cell in cells
+            if cell.last_row > HEADER_ROWS
+        ],
     }
 
 
-def html_tables(html: Column, comment_marker: str) -> Column:
-    """A page's tables as rows of cell texts; null if the page is unreadable.
+def html_table(html: Column, header_marker: str, comment_marker: str) -> Column:
+    """One table of a page; null if there is none or the page is unreadable.
 
-    ``visible`` holds all tables that are shown. ``commented`` is the first table inside the first
-    comment that contains ``comment_marker``, where sites keep tables that they reveal by script.
+    It is the first visible table with ``header_marker`` in a header. Failing that, it is the first table
+    inside the first comment that contains ``comment_marker``, where sites keep tables that they reveal by
+    script. ``header`` holds stretches of columns with their two texts. ``cells`` are the rectangles of the
+    ``n_rows`` rows after the header; where two overlap, the first counts.
     """
+    table_type = StructType.fromDDL(_TABLE)
+
+    def read_page(page: str | None) -> dict | None:
+        try:
+            return _read_table(page or "", header_marker, comment_marker)
+        except Exception:
+            # The standard parser has no error type of its own, and one bad page must not stop the job.
+            return None
 
     def read_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([_read_page(page.as_py() or "", comment_marker) for page in pages], _TABLES)
+        return pa.array([read_page(page.as_py()) for page in pages], to_arrow_type(table_type))
 
     # Declared non-deterministic so that Spark never copies the call and parses a page twice.
-    return F.arrow_udf(read_pages, _TABLES_DDL).asNondeterministic()(html)
-
+    return F.arrow_udf(read_pages, table_type).asNondeterministic()(html)
 
-def flatten_headers(grid: Column) -> Column:
-    """One header per column from a grid's first two rows, leaving out empty and ``nan`` parts."""
 
-    def level(row_no: int) -> Column:
-        return F.coalesce(F.get(grid, row_no), F.array())
+def flatten_headers(header: Column) -> Column:
+    """Give each stretch of a table's header one ``text``: its two levels without empty and ``nan`` parts."""
 
-    def part(text: Column) -> Column:
-        return F.when(~text.isin("", "nan"), text)
+    def flattened(stretch: Column) -> Column:
+        parts = [F.when(~stretch[level].isin("", "nan"), stretch[level]) for level in ("top", "low")]
+        return stretch.withField("text", F.concat_ws(" ", *parts)).dropFields("top", "low")
 
-    return F.zip_with(level(0), level(1), lambda top, low: F.concat_ws(" ", part(top), part(low)))
+    return F.transform(header, flattened)
 
 
 def header_position(headers: Column, text: str) -> Column:
-    """The position, from 1, of the first header that contains ``text``; null if none does."""
-    position = F.array_position(F.transform(headers, lambda header: header.contains(text)), True)
-    return F.nullif(position, F.lit(0)).cast("int")
+    """The first column whose flattened header contains ``text``; null if none does."""
+    return F.get(F.filter(headers, lambda stretch: stretch["text"].contains(text)), 0)["first_col"]

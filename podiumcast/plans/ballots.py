@@ -10,7 +10,7 @@ from podiumcast.operators.ranking import top_per_group
 from podiumcast.operators.versions import first_listed
 from podiumcast.plans.inputs import read_name_lookup, read_player_records, read_votes
 from podiumcast.scratch import materialize, output_folder
-from podiumcast.sources.ballot_pages import ballot_rows, ballot_tables, table_rows
+from podiumcast.sources.ballot_pages import ballot_rows, ballot_tables, cell_text, header_columns, table_rows
 from podiumcast.sources.sinks import set_aside, write_csv
 from podiumcast.sources.tables import Source, read_table
 
@@ -35,7 +35,7 @@ def matched_votes(spark: SparkSession, source: Source, output: str) -> DataFrame
     tables = materialize(read_ballot_tables(spark, source))
     skipped = tables.where(F.col("outcome") != "ok").select(*RACE, "page_id", "outcome")
     set_aside(skipped, f"{output}/skipped_pages", "races have no usable ballot page")
-    resolved = resolve_player_ids(ballot_rows(tables), read_name_lookup(spark, source))
+    resolved = materialize(resolve_player_ids(ballot_rows(tables), read_name_lookup(spark, source)))
     set_aside(unmatched_rows(resolved), f"{output}/unmatched_ballots", "ballot rows match no name")
     return resolved.where(F.col("player_id").isNotNull()).select(*ROW_KEY, "player_id", *VOTE_COUNTS)
 
@@ -53,19 +53,16 @@ def resolved_ballot_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 def ballot_table_cells(spark: SparkSession, source: Source) -> DataFrame:
     """Every cell of each page's ballot table, visible or in a comment, under its flat header."""
-    rows = table_rows(read_ballot_tables(spark, source))
-    return rows.select("*", F.posexplode("headers").alias("column", "header_text")).select(
-        *ROW_KEY,
-        (F.col("column") + 1).alias("col_no"),
-        "header_text",
-        F.get("cells", "column").alias("cell_text"),
-        "in_comment",
+    tables = materialize(read_ballot_tables(spark, source))
+    columns = header_columns(tables, *RACE, "in_comment")
+    return lookup_join(table_rows(tables), columns, RACE, "inner").select(
+        *ROW_KEY, "col_no", "header_text", cell_text(F.col("col_no")).alias("cell_text"), "in_comment"
     )
 
 
 def ballot_page_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     """For every race: whether its page gave a ballot, and which columns were read."""
-    n_rows = F.coalesce(F.array_size("body"), F.lit(0)).cast("bigint")
+    n_rows = F.coalesce("n_rows", F.lit(0)).cast("bigint")
     return read_ballot_tables(spark, source).select(
         *RACE, "page_id", "outcome", "player_col", "points_col", "first_col", n_rows.alias("n_rows")
     )

@@ -25,7 +25,7 @@ from podiumcast.functions.numbers import format_percent
 from podiumcast.model.classifier import PodiumModel
 from podiumcast.model.metrics import accuracy, log_loss
 from podiumcast.model.probabilities import probability_breakdown
-from podiumcast.model.settings import QUICK, BoostingSettings
+from podiumcast.model.settings import FULL, BoostingSettings
 from podiumcast.operators.features import default_votes, join_team_stats, join_votes
 from podiumcast.operators.labels import complete_labels, join_labels
 from podiumcast.operators.ranking import top_n_per_season
@@ -46,14 +46,15 @@ from podiumcast.plans.inputs import (
     target_season,
 )
 from podiumcast.scratch import materialize
-from podiumcast.sources.ballot_pages import ballot_rows, printed_rows, table_rows
+from podiumcast.sources.ballot_pages import ballot_rows, cell_text, header_columns, printed_rows, table_rows
 from podiumcast.sources.class_maps import class_map_entries
 from podiumcast.sources.tables import Source, read_table
 
 
 def _ballot_table_rows(spark: SparkSession, source: Source, in_comment: bool) -> DataFrame:
     tables = read_ballot_tables(spark, source).where(F.col("in_comment") == in_comment)
-    return table_rows(tables).select(*ROW_KEY, "page_id", F.to_json("cells").alias("cells_json"))
+    texts = F.transform(F.array_repeat(F.lit(0), F.array_max("cells.last_col")), lambda _, at: cell_text(at + 1))
+    return table_rows(tables, "page_id").select(*ROW_KEY, "page_id", F.to_json(texts).alias("cells_json"))
 
 
 def visible_ballot_rows(spark: SparkSession, source: Source) -> DataFrame:
@@ -68,8 +69,7 @@ def commented_ballot_rows(spark: SparkSession, source: Source) -> DataFrame:
 
 def ballot_headers(spark: SparkSession, source: Source) -> DataFrame:
     """Each ballot's two header rows, flattened to one text per column."""
-    headers = F.posexplode("headers").alias("col_no", "header_text")
-    return read_ballot_tables(spark, source).select(*RACE, headers).withColumn("col_no", F.col("col_no") + 1)
+    return header_columns(read_ballot_tables(spark, source), *RACE)
 
 
 def ballot_texts(spark: SparkSession, source: Source) -> DataFrame:
@@ -172,7 +172,7 @@ def scoring_matrix(spark: SparkSession, source: Source, *, season: str | None =
 
 
 def contender_probabilities(
-    spark: SparkSession, source: Source, *, settings: BoostingSettings = QUICK
+    spark: SparkSession, source: Source, *, settings: BoostingSettings = FULL
 ) -> DataFrame:
     """The chances that a new model gives all contenders, those it was ``trained_on`` and later ones."""
     board, target = read_contenders(spark, source, DEFAULT_TOP_N), target_season(spark, source)
@@ -181,14 +181,14 @@ def contender_probabilities(
     return scored.select(*PLAYER_KEY, "mvp_class", trained_on, *PROBABILITIES)
 
 
-def training_fit(spark: SparkSession, source: Source, *, settings: BoostingSettings = QUICK) -> DataFrame:
+def training_fit(spark: SparkSession, source: Source, *, settings: BoostingSettings = FULL) -> DataFrame:
     """How well a new model reproduces each class of its own training set."""
     by_class = contender_probabilities(spark, source, settings=settings).where("trained_on").groupBy("mvp_class")
     return by_class.agg(F.count("*").alias("n_rows"), log_loss(), accuracy())
 
 
 def forecast_breakdown(
-    spark: SparkSession, source: Source, *, settings: BoostingSettings = QUICK, model: str | None = None
+    spark: SparkSession, source: Source, *, settings: BoostingSettings = FULL, model: str | None = None
 ) -> DataFrame:
     """The last ballot season's contenders with all four chances as percentages, likeliest first."""
     return probability_breakdown(ranked_forecast(spark, source, settings=settings, model=model))

@@ -1,10 +1,13 @@
 """Finding the ballot on stored awards pages."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podiumcast.columns import RACE, VOTE_COUNTS
-from podiumcast.functions.html_tables import flatten_headers, header_position, html_tables
+from podiumcast.functions.html_tables import flatten_headers, header_position, html_table
 from podiumcast.functions.numbers import int_or_zero
 from podiumcast.operators.versions import latest
 from podiumcast.sizing import use_all_cores
@@ -14,7 +17,6 @@ PLAYER_HEADER = "Player"
 POINTS_HEADER = "Pts Won"
 FIRST_HEADER = "First"
 COMMENT_MARKER = 'table id="mvp"'
-HEADER_ROWS = 2
 
 
 def fetch_succeeded() -> Column:
@@ -35,30 +37,21 @@ def ballot_tables(attempts: DataFrame) -> DataFrame:
     """One row per race, with the ballot table of its current page and the ``outcome`` of looking.
 
     The ballot is the first visible table with a points header or, failing that, the table in the
-    marked comment. ``headers`` are its flattened headers and ``body`` the rows after them.
+    marked comment. ``headers`` are its flattened headers, and ``cells`` cover its ``n_rows`` other rows.
     """
     pages = use_all_cores(current_pages(attempts))
-
-    def is_ballot(grid: Column) -> Column:
-        return F.exists(flatten_headers(grid), lambda header: header.contains(POINTS_HEADER))
-
-    grid = F.col("grid")
-    tables = (
-        pages.withColumn("tables", html_tables(F.col("html"), COMMENT_MARKER))
-        .withColumn("shown", F.get(F.filter("tables.visible", is_ballot), 0))
-        .withColumn("grid", F.coalesce("shown", "tables.commented"))
-        .select(
-            *RACE,
-            "page_id",
-            "fetched_at",
-            F.when(grid.isNotNull(), F.col("shown").isNull()).alias("in_comment"),
-            flatten_headers(grid).alias("headers"),
-            F.slice(grid, HEADER_ROWS + 1, F.array_size(grid)).alias("body"),
-        )
+    tables = pages.withColumn("table", html_table(F.col("html"), POINTS_HEADER, COMMENT_MARKER)).select(
+        *RACE,
+        "page_id",
+        "fetched_at",
+        "table.in_comment",
+        flatten_headers(F.col("table.header")).alias("headers"),
+        "table.n_rows",
+        "table.cells",
     )
     outcome = (
         F.when(F.col("page_id").isNull(), "fetch_failed")
-        .when(F.col("body").isNull(), "no_table")
+        .when(F.col("cells").isNull(), "no_table")
         .when(F.col("player_col").isNull() | F.col("points_col").isNull(), "missing_columns")
         .otherwise("ok")
     )
@@ -73,22 +66,44 @@ def resolve_columns(tables: DataFrame) -> DataFrame:
     )
 
 
-def table_rows(tables: DataFrame) -> DataFrame:
-    """One row per row of each table's body, as ``row_no`` from 1 and ``cells``."""
-    rows = tables.select("*", F.posexplode("body").alias("row_no", "cells")).drop("body")
-    return rows.withColumn("row_no", F.col("row_no") + 1)
+def table_rows(tables: DataFrame, *kept: str) -> DataFrame:
+    """One row per row of each table: its race, the ``kept`` columns, ``row_no`` from 1, and its ``cells``.
+
+    The cells are those that reach into the row, in the page's order. Rows are gathered by a shuffle, so
+    a long ballot is shared among tasks from here on.
+    """
+    # A cell without columns reaches every row, so that rows without cells of their own are listed too.
+    bounds = {"first_row": F.lit(1), "last_row": F.col("n_rows"), "first_col": F.lit(1), "last_col": F.lit(0)}
+    blank = F.struct(*[value.alias(name) for name, value in bounds.items()], F.lit("").alias("text"))
+    cells = tables.where(F.col("n_rows") > 0).select(*RACE, *kept, F.posexplode(F.array_append("cells", blank)))
+    row_no = F.explode(F.sequence("col.first_row", "col.last_row"))
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "col.first_col", "col.last_col", "col.text")))
+    return cells.withColumn("row_no", row_no).groupBy(*RACE, "row_no", *kept).agg(in_order.alias("cells"))
+
+
+def _covers(cell: Column, column: Column) -> Column:
+    return column.between(cell["first_col"], cell["last_col"])
+
+
+def cell_text(column: Column) -> Column:
+    """The text in one column of a row of :func:`table_rows`; null where the row has no cell."""
+    return F.get(F.filter("cells", lambda cell: _covers(cell, column)), 0)["text"]
+
+
+def header_columns(tables: DataFrame, *kept: str) -> DataFrame:
+    """One row per column under ``headers``: the ``kept`` columns, ``col_no`` from 1 and ``header_text``."""
+    stretches = tables.select(*kept, F.inline("headers"))
+    col_no = F.explode(F.sequence("first_col", "last_col")).alias("col_no")
+    return stretches.select(*kept, col_no, F.col("text").alias("header_text"))
 
 
 def printed_rows(tables: DataFrame) -> DataFrame:
     """The name, points and first-place cells of every row of the usable ballots, as text."""
-    return table_rows(tables.where(F.col("outcome") == "ok")).select(
-        *RACE,
-        "row_no",
-        "page_id",
-        "fetched_at",
-        F.try_element_at("cells", "player_col").alias("printed_name"),
-        F.try_element_at("cells", "points_col").alias("vote_points"),
-        F.try_element_at("cells", "first_col").alias("vote_first"),
+    columns = {"printed_name": F.col("player_col"), "vote_points": F.col("points_col"), "vote_first": F.col("first_col")}
+    needed = F.filter("cells", lambda cell: reduce(or_, [_covers(cell, column) for column in columns.values()]))
+    usable = tables.where(F.col("outcome") == "ok").withColumn("cells", needed)
+    return table_rows(usable, "page_id", "fetched_at", "player_col", "points_col", "first_col").select(
+        *RACE, "row_no", "page_id", "fetched_at", *[cell_text(column).alias(name) for name, column in columns.items()]
     )
 
 

@@ -1,9 +1,15 @@
 """The pages here, damaged ones included, are made up for the test."""
 
+import tracemalloc
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
-from podiumcast.functions.html_tables import flatten_headers, html_tables
+from podiumcast.functions.html_tables import Page, flatten_headers, html_table
+from podiumcast.plans import ballots, steps
+from tests.helpers import rows_of, write_tables
+from tests.odd_rows import ballot, page
 
 HIDDEN = 'style="color: red; DISPLAY : none"'
 
@@ -47,31 +53,64 @@ VISIBLE_TABLES = {
 }
 
 
-@pytest.fixture(scope="module")
-def visible(spark) -> dict:
-    pages = spark.createDataFrame([(case, html) for case, (html, _) in VISIBLE_TABLES.items()], ["case", "html"])
-    return dict(map(tuple, pages.select("case", html_tables(F.col("html"), "marker")["visible"]).collect()))
+def _grid(page: Page, table: list) -> list[list]:
+    rows = [{} for _ in table]
+    for cell in page.layout(table):
+        for row, column in product(range(cell.first_row - 1, cell.last_row), range(cell.first_col - 1, cell.last_col)):
+            rows[row].setdefault(column, cell.text)
+    return [[row.get(column) for column in range(max(row, default=-1) + 1)] for row in rows]
 
 
 @pytest.mark.parametrize("case", VISIBLE_TABLES)
-def test_visible_tables(visible, case):
-    assert visible[case] == VISIBLE_TABLES[case][1]
+def test_visible_tables(case):
+    html, grids = VISIBLE_TABLES[case]
+    page = Page(html)
+    assert [_grid(page, table) for table in page.tables] == grids
+
+
+def _headers(spark, pages: list[str | None]) -> dict:
+    frame = spark.createDataFrame([(html,) for html in pages], "html string")
+    found = frame.withColumn("table", html_table(F.col("html"), "Pts Won", "marker"))
+    return dict(map(tuple, found.select("html", flatten_headers(F.col("table.header"))["text"]).collect()))
 
 
 def test_only_the_first_table_of_the_first_marked_comment_counts(spark):
     cases = {
-        "<!-- <table><td>x --><!-- marker <table><td>a</table><table><td>x --><!-- marker <table> -->": [["a"]],
+        "<!-- <table><td>x --><!-- marker <table><td>a</table><table><td>x --><!-- marker <table> -->": ["a"],
         "<!-- marker --><!-- marker <table><td>x -->": None,
         "<![unreadable <<< &#99999999999; <td": None,
         None: None,
     }
-    pages = spark.createDataFrame([(html,) for html in cases], "html string")
-    found = pages.select("html", html_tables(F.col("html"), "marker")["commented"])
-    assert dict(map(tuple, found.collect())) == cases
+    assert _headers(spark, list(cases)) == cases
 
 
 def test_headers_join_two_levels_without_empty_parts(spark):
-    grids = [[["Voting", "nan", "", "Alone"], ["Pts Won", "Player", ""], ["1"]], [["Only"]], []]
-    frame = spark.createDataFrame([(grid,) for grid in grids], "grid array<array<string>>")
-    headers = [row[0] for row in frame.select(flatten_headers(F.col("grid"))).collect()]
-    assert headers == [["Voting Pts Won", "Player", "", "Alone"], ["Only"], []]
+    cases = {
+        "<table><td>Voting<td>nan<td><td>Alone<tr><td>Pts Won<td>Player<td><tr><td>1": [
+            "Voting Pts Won", "Player", "", "Alone"
+        ],
+        "<table><td colspan=2>Pts<tr><td>Won<td>Max": ["Pts Won", "Pts Max"],
+        "<!-- marker <table><td>Only -->": ["Only"],
+        "<!-- marker <table> -->": [],
+    }
+    assert _headers(spark, list(cases)) == cases
+
+
+# Expanded, this table would have ten thousand million cells.
+DECOY = "<table><tr>" + "<td colspan=100000 rowspan=1000>x" * 100 + "<tr>" * 1000 + "</table>"
+
+
+def test_spans_take_no_memory():
+    tracemalloc.start()
+    decoy = Page(DECOY)
+    sizes = [(len(decoy.header(table)), len(list(decoy.layout(table)))) for table in decoy.tables]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sizes == [(100, 100)] and peak < 1_000_000
+
+
+def test_a_ballot_is_found_behind_a_huge_decoy_and_after_a_wide_span(spark, tmp_path):
+    wide = "<table><tr><tr><th colspan=1500><th>Player<th>Pts Won<tr><td colspan=1500>x<td>Bo<td>7</table>"
+    source = write_tables(tmp_path, ballot_pages=[page(1, DECOY + ballot(("Ann", 1, 10))), page(2, wide, league_id=2)])
+    assert rows_of(steps.ballot_texts(spark, source), "printed_name", "vote_points") == [("Ann", "10"), ("Bo", "7")]
+    assert rows_of(ballots.ballot_page_outcomes(spark, source), "player_col", "points_col") == [(1, 3), (1501, 1502)]

@@ -7,6 +7,7 @@ import pytest
 from podiumcast import sizing
 from podiumcast.columns import PLAYER_KEY, declare
 from podiumcast.plans import ballots, boards, inputs, steps
+from podiumcast.scratch import materialize
 from podiumcast.sources.partitioned_table import PartitionedTable
 
 
@@ -39,9 +40,11 @@ def test_files_are_split_once_and_without_python(spark, small, plan_of):
     assert "Python" not in plan and plan.count("regexp_replace(csv_text") == 1
 
 
-def test_pages_are_parsed_once(spark, small, plan_of):
-    for job in (ballots.ballot_table_cells, steps.ballot_counts):
-        assert plan_of(job(spark, small)).count("read_pages(") == 1
+def test_pages_are_parsed_once(spark, small, plan_of, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ballots, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    for job in (steps.ballot_counts, ballots.ballot_table_cells):
+        assert "".join(map(plan_of, [job(spark, small), *stored])).count("read_pages(") == 1
 
 
 def test_an_update_reads_only_the_folders_that_it_touches(spark, tmp_path, plan_of):
