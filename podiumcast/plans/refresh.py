@@ -4,7 +4,7 @@ Each job makes a first load if its table does not exist yet, and then applies wh
 can be stopped at any point and run again, and running it twice changes no figures.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumcast import filesystem
@@ -21,7 +21,7 @@ from podiumcast.columns import (
 from podiumcast.operators.features import assemble_features
 from podiumcast.operators.joins import lookup_join
 from podiumcast.operators.scaling import Scaling, scaling_statistics
-from podiumcast.operators.selection import fetched_before, list_seasons, union_by_name
+from podiumcast.operators.selection import fetched_before, union_by_name
 from podiumcast.operators.versions import (
     as_player_versions,
     current_players,
@@ -85,31 +85,43 @@ def merge_ballots_into_votes(spark: SparkSession, source: Source, output: str |
     return table.read()
 
 
+def _rows_of(rows: DataFrame, affected: DataFrame) -> DataFrame:
+    """The rows of the ``affected`` seasons or races. The range of the seasons reaches the scan."""
+    first, last = affected.agg(F.min("season"), F.max("season")).first()
+    return lookup_join(rows.where(F.col("season").between(first, last)), affected, affected.columns, "left_semi")
+
+
 def refresh_team_seasons(
     spark: SparkSession, source: Source, output: str | None = None, *, cutoff: str = "2025-01-01"
 ) -> DataFrame:
     """Rewrite just those seasons of the processed team table with downloads from ``cutoff`` on."""
     downloads = read_table(spark, source, "team_seasons")
-
-    def teams(which: Column, rewritten: bool) -> DataFrame:
-        return current_teams(downloads.where(which)).withColumn("rewritten", F.lit(rewritten))
-
-    first_load = teams(fetched_before(cutoff), rewritten=False)
+    first_load = current_teams(downloads.where(fetched_before(cutoff))).withColumn("rewritten", F.lit(False))
     table = PartitionedTable(spark, f"{output_folder(spark, output)}/current_teams", first_load.schema)
     if not table.exists():
         table.overwrite(first_load)
-    if seasons := list_seasons(downloads.where(~fetched_before(cutoff))):
-        affected = F.col("season").isin(seasons)
-        table.replace_races(teams(affected, rewritten=True), races=downloads.where(affected))
+    seasons = materialize(downloads.where(~fetched_before(cutoff)).select("season").distinct())
+    if not seasons.isEmpty():
+        affected = _rows_of(downloads, seasons)
+        table.replace_races(current_teams(affected).withColumn("rewritten", F.lit(True)), races=affected)
     return table.read()
 
 
-def _features_under(
-    scaling: Scaling, players: DataFrame, teams: DataFrame, votes: DataFrame, refreshed: bool
-) -> DataFrame:
+def _features_under(scaling: Scaling, players: DataFrame, teams: DataFrame, votes: DataFrame) -> DataFrame:
     cleaned = scaling.clean(current_players(players).select(*PLAYER_IDENTITY, *PLAYER_METRICS))
-    features = assemble_features(cleaned, current_teams(teams), current_votes(votes))
-    return features.withColumn("refreshed", F.lit(refreshed))
+    return assemble_features(cleaned, current_teams(teams), current_votes(votes))
+
+
+def _deliveries(inputs: list[DataFrame], cutoff: str) -> DataFrame:
+    """Per race, how many rows have arrived, a checksum of them, and if any is from ``cutoff`` on."""
+    identifying = ["player_id", "team_id", "fetched_at", *VOTE_COUNTS]
+    marks = union_by_name(
+        rows.select(*RACE, "fetched_at", F.hash(*[name for name in identifying if name in rows.columns]).alias("mark"))
+        for rows in inputs
+    )
+    return marks.groupBy(*RACE).agg(
+        F.count("*").alias("n_rows"), F.sum("mark").alias("checksum"), F.bool_or(~fetched_before(cutoff)).alias("refreshed")
+    )
 
 
 def refresh_features_incrementally(
@@ -118,33 +130,31 @@ def refresh_features_incrementally(
     """Update the feature table by recomputing only the races with new downloads.
 
     The first build uses the rows fetched before ``cutoff`` and freezes its medians, means and
-    deviations; without that, one new row would change every race. ``feature_progress.json`` records
-    the download time from which the next run has to look.
+    deviations; without that, one new row would change every race. The table ``feature_progress``
+    records what each race had received when it was last computed. Progress thus goes by arrival, and
+    a row counts however long ago it was fetched. ``refreshed`` marks races with rows from the cutoff on.
     """
     output = output_folder(spark, output)
     inputs = [read_table(spark, source, name) for name in TYPED_TABLES]
-    schema = declare(*PLAYER_IDENTITY, *FEATURES, "refreshed")
-    table = PartitionedTable(spark, f"{output}/current_features", schema)
-    statistics_path, progress_path = f"{output}/frozen_scaling", f"{output}/feature_progress.json"
+    table = PartitionedTable(spark, f"{output}/current_features", declare(*PLAYER_IDENTITY, *FEATURES, "refreshed"))
+    statistics_path, progress_path = f"{output}/frozen_scaling", f"{output}/feature_progress"
 
     def frozen_scaling() -> Scaling:
         return Scaling.from_statistics(spark.read.parquet(statistics_path), PLAYER_METRICS)
 
     if not table.exists():
-        players, teams, votes = (rows.where(fetched_before(cutoff)) for rows in inputs)
-        write_parquet(scaling_statistics(current_players(players), PLAYER_METRICS), statistics_path)
-        filesystem.write_json(spark, progress_path, {"look_from": cutoff})
-        table.overwrite(_features_under(frozen_scaling(), players, teams, votes, refreshed=False))
-
-    look_from = (filesystem.read_json(spark, progress_path) or {}).get("look_from", cutoff)
-    downloads = union_by_name(rows.select(*RACE, "fetched_at") for rows in inputs)
-    arrivals = downloads.where(~fetched_before(look_from))
-    affected = materialize(arrivals.groupBy(*RACE).agg(F.max("fetched_at").alias("newest")))
-    if newest := affected.agg(F.max("newest")).first()[0]:
-        # The season filter reaches the scans; the join then narrows it to the affected leagues.
-        in_season, races = F.col("season").isin(list_seasons(affected)), affected.select(*RACE)
-        touched = [lookup_join(rows.where(in_season), races, RACE, "left_semi") for rows in inputs]
-        table.replace_races(_features_under(frozen_scaling(), *touched, refreshed=True), races)
-        # The newest moment is looked at again next time, in case more of its rows are on their way.
-        filesystem.write_json(spark, progress_path, {"look_from": newest.isoformat()})
+        early = [rows.where(fetched_before(cutoff)) for rows in inputs]
+        write_parquet(scaling_statistics(current_players(early[0]), PLAYER_METRICS), statistics_path)
+        write_parquet(_deliveries(early, cutoff), progress_path)
+        table.overwrite(_features_under(frozen_scaling(), *early).withColumn("refreshed", F.lit(False)))
+
+    # Progress is written last. If a stop loses it, races are computed again to the same figures.
+    changed = delivered = materialize(_deliveries(inputs, cutoff))
+    if filesystem.exists(spark, progress_path):
+        changed = materialize(delivered.subtract(spark.read.schema(delivered.schema).parquet(progress_path)))
+    if not changed.isEmpty():
+        races = changed.select(*RACE)
+        features = _features_under(frozen_scaling(), *[_rows_of(rows, races) for rows in inputs])
+        table.replace_races(lookup_join(features, changed.select(*RACE, "refreshed"), RACE), races)
+        write_parquet(delivered, progress_path)
     return table.read().select(*PLAYER_KEY, *BOX_METRICS, "w_pct", *VOTE_COUNTS, "composite_score", "refreshed")

@@ -1,4 +1,4 @@
-import json
+import pytest
 
 from podiumcast.columns import PLAYER_KEY
 from podiumcast.plans import exports, refresh, refresh_sql
@@ -57,7 +57,51 @@ def test_features_are_refreshed_from_where_the_last_run_stopped(spark, tmp_path)
     stored = refresh.refresh_features_incrementally(spark, source, tmp_path)
     assert_matches_sql(stored, source, refresh_sql.REFRESHED_FEATURES)
     assert before and before <= data_files(tmp_path / "current_features")
-    assert json.loads((tmp_path / "feature_progress.json").read_text()) == {"look_from": "2024-06-03T00:00:00"}
+    progress = spark.read.parquet(f"{tmp_path}/feature_progress")
+    assert rows_of(progress, "season", "n_rows") == [(OLD, 3), ("2000-01", 4), ("2001-02", 3)]
+
+
+def test_rows_that_arrive_after_newer_ones_are_not_lost(spark, tmp_path):
+    seasons = [OLD, "2000-01", "2001-02", "2002-03", "2003-04"]
+    players = [player(no, no * 2.0, 1.0, season=season) for no in (1, 2) for season in seasons]
+    source = deliver(
+        tmp_path / "in",
+        player_seasons=[*players, player(3, 9.0, fetched_at=day(20, 2024))],
+        team_seasons=[{"team_id": 10, "w_pct": 0.5}],
+        award_votes=[vote(1, 10)],
+    )
+    refresh.refresh_features_incrementally(spark, source, tmp_path)
+    folders = [tmp_path / f"current_features/season_folder={season}" for season in seasons[:2]]
+    before = list(map(data_files, folders))
+
+    late = {"fetched_at": day(5, 2024)}
+    deliver(
+        tmp_path / "in",
+        player_seasons=[player(4, 5.0, season="2001-02", **late)],
+        team_seasons=[{"team_id": 10, "w_pct": 0.9, "season": "2002-03", **late}],
+        award_votes=[vote(2, 500, season="2003-04", **late)],
+    )
+    rerun = refresh.refresh_features_incrementally(spark, source, tmp_path)
+    assert_matches_sql(rerun, source, refresh_sql.REFRESHED_FEATURES)
+    assert {(4, None, 0), (1, 0.9, 0), (2, None, 500)} <= set(rows_of(rerun, "player_id", "w_pct", "vote_points"))
+    assert all(before) and list(map(data_files, folders)) == before
+
+    everything = data_files(tmp_path / "current_features")
+    refresh.refresh_features_incrementally(spark, source, tmp_path)
+    assert data_files(tmp_path / "current_features") == everything
+
+
+@pytest.mark.parametrize("job", [refresh.refresh_team_seasons, refresh.refresh_features_incrementally])
+def test_a_refresh_takes_any_number_of_seasons(spark, tmp_path, job):
+    # Made up for the test: a damaged feed with another season text in every row.
+    races = [{"season": f"s{number}", "fetched_at": day(1, 2025)} for number in range(10_001)]
+    source = write_tables(
+        tmp_path / "in",
+        player_seasons=[player(1, 1.0, **race) for race in races],
+        team_seasons=[{"team_id": 10, **race} for race in races],
+        award_votes=[],
+    )
+    assert job(spark, source, tmp_path).select("season").distinct().count() == len(races)
 
 
 def test_extracted_ballots_replace_their_races_whole(spark, dirty, tmp_path):
