@@ -1,5 +1,7 @@
 """Landing, reading and auditing the downloaded season files."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,7 +68,7 @@ def _scan_files(
     spark: SparkSession, source: Source, output: str | None, files: str | None, kind: FileKind
 ) -> DataFrame:
     if files is None:
-        files = f"{output_folder(spark, output)}/files"
+        files = f"{output_folder(spark, output)}/files/{uuid.uuid4().hex}"
         downloads = read_table(spark, source, "season_files").where(is_csv_of(kind))
         if not write_csv_folders(current_files(downloads), files):
             raise ValueError(f"No file in the folder {kind.folder} has a record.")
@@ -81,7 +83,7 @@ def scan_player_files(
     """Read folders of per-season player CSV files as one typed table, aligned by header name.
 
     ``files`` is the root of ``<league_id>/players/<season>.csv``. Without it, the current downloads
-    are first laid out that way under the output.
+    are first laid out that way, in a new folder under the output.
     """
     return _scan_files(spark, source, output, files, PLAYER_FILES)
 

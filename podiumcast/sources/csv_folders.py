@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podiumcast import filesystem
+from podiumcast.operators.joins import lookup_join
 from podiumcast.sources.season_files import FILE_KEY
+from podiumcast.sources.sinks import write_parquet
+
+# Escaping can triple a name, and file systems allow 255 bytes. Longer names are stored under a digest.
+_LONGEST_NAME_BYTES = 80
+_LONG_NAMES = "_long_names/table"
 
 
 def _path_segment(name: str) -> str:
@@ -24,8 +30,13 @@ def write_csv_folders(files: DataFrame, root: str) -> int:
 
     Spark's writers choose their own file names, and here the name is the season, so the tasks
     write the files themselves. A file gets its name only once it is whole, and a task that is run
-    again writes the same bytes to the same place.
+    again writes the same bytes to the same place. Names that are too long are kept in a table beside
+    the files.
     """
+    too_long = F.octet_length("file_name") > _LONGEST_NAME_BYTES
+    stored_name = F.when(too_long, F.concat(F.sha2("file_name", 384), F.lit(".csv"))).otherwise(F.col("file_name"))
+    long_names = files.where(too_long).select(stored_name.alias("file_name"), F.col("file_name").alias("long_name"))
+    write_parquet(long_names.distinct(), f"{root}/{_LONG_NAMES}")
     root_uri = filesystem.qualified(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,7 +51,7 @@ def write_csv_folders(files: DataFrame, root: str) -> int:
                 storage.move(unfinished, f"{folder}/{_path_segment(file['file_name'])}")
             yield pa.record_batch({"written": [batch.num_rows]})
 
-    written = files.select(*FILE_KEY, "csv_text").mapInArrow(write, "written bigint")
+    written = files.withColumn("file_name", stored_name).select(*FILE_KEY, "csv_text").mapInArrow(write, "written bigint")
     return written.agg(F.sum("written")).first()[0] or 0
 
 
@@ -61,10 +72,14 @@ def read_csv_folders(spark: SparkSession, root: str) -> DataFrame:
         segment = F.element_at(F.split("path", "/"), position)
         return F.coalesce(F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2B"))), segment)
 
-    return reader.load(str(root)).select(
+    files = reader.load(str(root)).select(
         F.coalesce(name(-3).try_cast("bigint"), F.lit(0)).alias("league_id"),
         name(-2).alias("folder"),
         name(-1).alias("file_name"),
         F.col("content").cast("string").alias("csv_text"),
         F.convert_timezone(None, F.lit("UTC"), "modificationTime").alias("fetched_at"),
     )
+    if not filesystem.exists(spark, f"{root}/{_LONG_NAMES}"):
+        return files
+    named = lookup_join(files, spark.read.parquet(f"{root}/{_LONG_NAMES}"), ["file_name"])
+    return named.withColumn("file_name", F.coalesce("long_name", "file_name")).select(*files.columns)

@@ -103,3 +103,10 @@ def test_a_later_landing_replaces_only_what_it_downloaded_again(spark, tmp_path)
     assert rows_of(stored, "file_id", "n_bytes") == [(1, 1), (3, 1), (5, 0)]
     assert before and data_files(untouched) == before
     assert rows_of(spark.read.parquet(f"{tmp_path}/failed_downloads"), "fetch_error") == [("timeout",)]
+
+
+def test_a_reused_output_gives_only_the_current_files_whatever_their_names(spark, tmp_path):
+    long_season = "Сезон" * 30
+    for season in ("2000-01", long_season):
+        source = write_tables(tmp_path / "in", season_files=[download(1, PLAYER_HEADER + "1,A", f"{season}.csv")])
+        assert rows_of(ingest.scan_player_files(spark, source, tmp_path), "season", "player_id") == [(season, 1)]
