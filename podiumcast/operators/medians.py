@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from podiumcast.operators.joins import lookup_join
 from podiumcast.scratch import materialize
-from podiumcast.sizing import is_small
 
 MAX_VALUES_PER_TASK = 200_000
 HISTOGRAM_BINS = 5_000
@@ -26,10 +25,7 @@ def value_counts(rows: DataFrame, metrics: Sequence[str], by: Sequence[str] = ()
 
 
 def with_medians(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Value counts with the ``median_value`` of their group. A small input needs no narrowing."""
-    if is_small(counts):
-        median = F.percentile("value", 0.5, F.col("n")).over(Window.partitionBy(*keys))
-        return counts.withColumn("median_value", median)
+    """Value counts with the ``median_value`` of their group."""
     counts = materialize(counts)
     return lookup_join(counts, exact_medians(counts, keys), keys)
 

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from podiumcast.columns import RACE
 from podiumcast.functions.names import fold_name
 from podiumcast.operators.joins import lookup_join, measured_join
+from podiumcast.operators.selection import union_by_name
 from podiumcast.scratch import materialize
 
 MAX_EDITS = 2
 _SEGMENTS = 6
+# A signature that more listed names have is not joined on, but split further.
+NAMES_PER_SIGNATURE = 16
 
 
 def build_name_lookup(directory: DataFrame) -> DataFrame:
@@ -64,18 +67,18 @@ def resolve_by_roster(ballots: DataFrame, directory: DataFrame, roster: DataFram
     )
 
 
-def _signatures(names: DataFrame, column: str, growths: list[tuple[int, int]]) -> DataFrame:
-    """Hash each name once for every way of leaving out two of its segments.
+def _signatures(names: DataFrame, growths: list[tuple[int, int]]) -> DataFrame:
+    """Extend each row's ``signature`` once for every way of leaving out two segments of its ``rest``.
 
-    ``growths`` says by how many characters the two segments may have grown through edits. The
-    segment borders are those of the name as it was before them.
+    The two segments become the new ``rest``. ``growths`` says by how many characters they may have grown
+    through edits. The segment borders are those of the text as it was before them.
     """
     cuts = [
         f"named_struct('i', {i}, 'j', {j}, 'grown_i', {grown_i}, 'grown_j', {grown_j})"
         for i, j in combinations(range(_SEGMENTS), 2)
         for grown_i, grown_j in growths
     ]
-    text, grown_i, grown_j = F.col(column), F.col("grown_i"), F.col("grown_j")
+    text, grown_i, grown_j = F.col("rest"), F.col("grown_i"), F.col("grown_j")
     length = F.col("length") - grown_i - grown_j
     start_i, end_i, start_j, end_j = (
         F.floor(length * (F.col(segment) + edge) / _SEGMENTS).cast("int")
@@ -86,29 +89,44 @@ def _signatures(names: DataFrame, column: str, growths: list[tuple[int, int]]) -
         F.substring(text, end_i + grown_i + 1, start_j - end_i),
         F.substring(text, end_j + grown_i + grown_j + 1, length - end_j),
     )
+    left_out = F.concat(
+        F.substring(text, start_i + 1, end_i + grown_i - start_i),
+        F.substring(text, start_j + grown_i + 1, end_j + grown_j - start_j),
+    )
     return (
         names.withColumn("length", F.length(text))
         .select("*", F.inline(F.expr(f"array({', '.join(cuts)})")))
         .where((length > 0) & (end_i + grown_i >= start_i) & (end_j + grown_j >= start_j))
-        .select(*names.columns, F.xxhash64("i", "j", length, *kept).alias("signature"))
+        .withColumns({"signature": F.xxhash64("signature", "i", "j", length, *kept), "rest": left_out})
+        .select(*names.columns)
     )
 
 
-def near_names(printed: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Every pair of a ``printed_name`` and a ``full_name`` of its league within two edits.
+def name_candidates(printed: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Pairs of a ``printed_name`` and a ``full_name`` of its league, among them all within two edits.
 
-    Two edits touch at most two of a name's segments, so all others survive. Names are therefore
-    joined on a hash of their surviving segments, which misses no pair and compares only names that
-    already agree in most of their text.
+    Two edits touch at most two of a name's segments, so all others survive, and names are joined on a
+    hash of those. Where many names agree in them, as with a common long first name, the edits lie in
+    the text that was left out. That is then divided in the same way, until few names share a signature
+    or so little is left that all of them match.
     """
-    changes = range(-MAX_EDITS, MAX_EDITS + 1)
+    changes, key = range(-MAX_EDITS, MAX_EDITS + 1), ["league_id", "signature"]
     growths = [(a, b) for a, b in product(changes, changes) if abs(a) + abs(b) <= MAX_EDITS]
-    probes = _signatures(printed.select("league_id", "printed_name"), "printed_name", growths)
-    listed = _signatures(lookup.select("league_id", "full_name", "player_id"), "full_name", [(0, 0)])
-    return (
-        measured_join(listed, probes, ["league_id", "signature"], "inner")
-        .drop("signature")
-        .withColumn("distance", F.levenshtein("printed_name", "full_name", MAX_EDITS))
-        .where(F.col("distance") >= 0)
-        .distinct()
-    )
+    unsigned = F.lit(0).cast("bigint").alias("signature")
+    probes = printed.select("league_id", "printed_name", F.col("printed_name").alias("rest"), unsigned)
+    listed = lookup.select("league_id", "full_name", "player_id", F.col("full_name").alias("rest"), unsigned)
+    pairs = []
+    while True:
+        probes, listed = _signatures(probes, growths), materialize(_signatures(listed, [(0, 0)]))
+        divisible = listed.where(F.length("rest") > MAX_EDITS).groupBy(*key).count()
+        crowded = materialize(divisible.where(F.col("count") > NAMES_PER_SIGNATURE).select(*key))
+        pairs.append(measured_join(lookup_join(listed, crowded, key, "left_anti"), probes.drop("rest"), key, "inner"))
+        if crowded.isEmpty():
+            return union_by_name(pairs).drop("signature", "rest")
+        probes, listed = (materialize(lookup_join(side, crowded, key, "left_semi")) for side in (probes, listed))
+
+
+def near_names(printed: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Every pair of a ``printed_name`` and a ``full_name`` of its league within two edits."""
+    distance = F.levenshtein("printed_name", "full_name", MAX_EDITS)
+    return name_candidates(printed, lookup).withColumn("distance", distance).where(F.col("distance") >= 0).distinct()

@@ -24,7 +24,7 @@ def _carry_forward(counts: DataFrame, calendar: DataFrame, level: str) -> DataFr
 
 
 def _condense(counts: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Far fewer counts that give the same statistics, for metrics whose values are mostly distinct.
+    """Far fewer counts that give the same statistics, however many distinct values there are.
 
     Only a few histogram bins ever hold a median. In each of the others, a season's values are
     replaced by their mean, and their squared distances from it are kept as ``scatter``.
@@ -55,10 +55,8 @@ def clean_as_of_season(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
     # One row per season of the calendar, so a single ordered window is small.
     from_here_on = Window.orderBy("season").rowsBetween(Window.currentRow, Window.unboundedFollowing)
     calendar = counts.select("season").distinct().withColumn("onward", F.collect_list("season").over(from_here_on))
-    if counts.count() > medians.MAX_VALUES_PER_TASK:
-        counts = _condense(counts, calendar)
 
-    fitted = statistics_of_counts(_carry_forward(counts, calendar, "value"), _GROUP)
+    fitted = statistics_of_counts(_carry_forward(_condense(counts, calendar), calendar, "value"), _GROUP)
     by_season = fitted.groupBy("season").pivot("metric", list(metrics))
     statistics = materialize(by_season.agg(*[F.max(name).alias(name) for name in STATISTICS]))
 

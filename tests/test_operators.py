@@ -2,6 +2,7 @@ import itertools
 import math
 import random
 import statistics
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +11,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from podiumcast import sizing
-from podiumcast.operators import joins, medians, neighbours
+from podiumcast.operators import joins, medians, names, neighbours
 from podiumcast.operators.features import default_votes, minmax_by_season, score_races
 from podiumcast.operators.labels import encode_class
-from podiumcast.operators.names import near_names
+from podiumcast.operators.names import name_candidates, near_names
 from podiumcast.operators.point_in_time import clean_as_of_season
 from podiumcast.operators.ranking import number_rows, top_n_per_season
 from podiumcast.operators.scaling import Scaling
@@ -62,8 +63,8 @@ def test_medians_stay_exact_when_groups_have_to_be_narrowed(frame, tiny_tasks):
         "mostly one value": [7.0] * 500 + [chance.uniform(0, 20) for _ in range(400)],
         "single": [3.0],
     }
-    names, values = zip(*[(name, value) for name, group in groups.items() for value in [*group, None]])
-    counts = materialize(medians.value_counts(frame(name=list(names), x=list(values)), ["x"], ["name"]))
+    labels, values = zip(*[(name, value) for name, group in groups.items() for value in [*group, None]])
+    counts = materialize(medians.value_counts(frame(name=list(labels), x=list(values)), ["x"], ["name"]))
     found = dict(rows_of(medians.exact_medians(counts, ["name"])))
     assert found == {name: statistics.median(group) for name, group in groups.items()}
 
@@ -150,7 +151,9 @@ def test_rows_are_numbered_across_the_stretches_of_a_large_group(frame, fixed_pa
     assert_rows(numbered, expected)
 
 
-def test_near_names_miss_no_pair(frame):
+@pytest.mark.parametrize("names_per_signature", [1, 1000])
+def test_near_names_miss_no_pair(frame, monkeypatch, names_per_signature):
+    monkeypatch.setattr(names, "NAMES_PER_SIGNATURE", names_per_signature)
     chance = random.Random(6)
     letters = "abö\N{GRINNING FACE}"
     listed = sorted({"".join(chance.choices(letters, k=chance.randint(1, 16))) for _ in range(150)})
@@ -171,6 +174,21 @@ def test_near_names_miss_no_pair(frame):
     assert_rows(pairs.select("printed_name", "full_name", "distance"), expected)
 
 
+def test_a_shared_first_name_does_not_pair_everyone(frame):
+    chance = random.Random(8)
+    listed, printed = (
+        ["Christopher " + "".join(chance.choices(string.ascii_lowercase, k=6)) for _ in range(1000)] for _ in range(2)
+    )
+    candidates = name_candidates(frame(league_id=1, printed_name=printed), frame(league_id=1, full_name=listed, player_id=0))
+    pairs = rows_of(candidates, "printed_name", "full_name")
+    close = {
+        (one, other)
+        for one, other in itertools.product(printed, listed)
+        if len(set(one[12:]) ^ set(other[12:])) <= 4 and edit_distance(one[12:], other[12:]) <= 2
+    }
+    assert close and close <= set(pairs) and len(pairs) < len(printed)
+
+
 @pytest.mark.parametrize("n_points", [3, 1200])
 def test_nearest_neighbours_are_exact_among_copies_and_ties(frame, n_points):
     chance = np.random.default_rng(7)
