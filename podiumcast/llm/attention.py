@@ -77,18 +77,42 @@ def _row_sums(matrix: np.ndarray) -> np.ndarray:
     return (matrix.reshape(-1, width) @ np.ones(width, matrix.dtype)).reshape(*matrix.shape[:-1], 1)
 
 
-def _exponentiate(scores: np.ndarray) -> np.ndarray:
-    return np.exp(scores.clip(-_EXPONENT_LIMIT, _EXPONENT_LIMIT, out=scores), out=scores)
+def _row_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("...i,...i->...", left, right)[..., None]
 
 
-def _sum_by_token(tokens: np.ndarray, rows: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens that occur, and the sum of the rows of each."""
-    occurs, number = np.zeros(vocabulary, bool), np.empty(vocabulary, np.int64)
-    occurs[tokens] = True
-    present = np.flatnonzero(occurs)
-    number[present] = np.arange(len(present))
-    groups = number.take(tokens)
-    return present, np.array([np.bincount(groups, column, len(present)) for column in rows.T], rows.dtype).T
+def _exponentiate(scores: np.ndarray) -> np.ndarray:
+    """``exp``, using up ``scores``.
+
+    In single precision the scaled score is written into the bits of a float (Schraudolph, 1999). That is
+    several times faster and within 3% of a constant multiple, which dividing by a row's sum cancels.
+    """
+    if scores.max() > _EXPONENT_LIMIT or scores.min() < -_EXPONENT_LIMIT:
+        scores.clip(-_EXPONENT_LIMIT, _EXPONENT_LIMIT, out=scores)
+    if scores.dtype != np.float32:
+        return np.exp(scores)
+    scores *= np.float32(2**23 / np.log(2))
+    bits = scores.astype(np.int32)
+    bits += 127 << 23
+    return bits.view(np.float32)
+
+
+def _sum_rows(places: np.ndarray, rows: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` places, the sum of its rows. Two columns at a time go as one complex number."""
+    totals = np.zeros((size, rows.shape[-1]), rows.dtype)
+    pair = np.result_type(rows, 1j) if rows.shape[-1] % 2 == 0 else rows.dtype
+    cells = totals.view(pair).reshape(-1)
+    np.add.at(cells, np.arange(len(cells)).reshape(size, -1).take(places, axis=0).ravel(), rows.view(pair).ravel())
+    return totals
+
+
+def _renumber(tokens: np.ndarray, vocabulary: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different tokens in ascending order, and each token's place among them."""
+    flat, table = tokens.ravel(), np.empty(vocabulary, np.int64)
+    table[flat] = positions = np.arange(len(flat))
+    different = np.sort(flat.compress(table.take(flat) == positions))
+    table[different] = positions[:len(different)]
+    return different, table.take(tokens)
 
 
 class AttentionModel:
@@ -97,78 +121,94 @@ class AttentionModel:
         self.boundary = len(emissions) - 1
         distances = np.arange(shape.context - shape.stride, shape.context)[:, None] - np.arange(shape.context)
         self._causal_mask, self._distances = distances >= 0, np.maximum(distances, 0)
+        self._live_masks = np.tri(shape.stride + 1, shape.stride, -1, emissions.dtype)
 
     def windows(self, ids: np.ndarray, counts: np.ndarray) -> ContextWindows:
         """Overlapping windows in which each token of each text, and its end, is predicted exactly once."""
         context, stride = self.shape.context, self.shape.stride
         lead, per_text = context - stride + 1, counts // stride + 1
         starts = offsets_of(lead + per_text * stride)
-        stream = np.full(starts[-1], self.boundary, np.int32)
+        stream = np.full(starts[-1], self.boundary)
         stream[ranges(starts[:-1] + lead, counts)] = ids
         text_no, done = np.repeat(np.arange(len(counts)), per_text), stride * ranges(0, per_text)
         tokens = sliding_window_view(stream, context + 1)[starts[text_no] + done]
         return ContextWindows(tokens, np.minimum(counts[text_no] + 1 - done, stride), text_no)
 
-    def _forward(self, batch: ContextWindows) -> SimpleNamespace:
-        weights, stride, width = self.weights, self.shape.stride, self.shape.width
-        inputs, targets = batch.tokens[:, :-1].astype(np.int64), batch.tokens[:, -stride:].astype(np.int64).ravel()
-        embedded = weights["embedding"].take(inputs, axis=0)
-        own = embedded[:, -stride:].reshape(-1, width)
+    def _token_tables(self, embedding: np.ndarray, emissions: np.ndarray) -> SimpleNamespace:
+        """What depends on a token alone, computed once per token and not once per position."""
+        queries, own_logits = embedding @ self.weights["query_key"], embedding @ self.weights["own_output"]
+        own_logits += self.weights["bias"]
+        return SimpleNamespace(embedding=embedding, queries=queries, own_logits=own_logits, emissions=emissions)
+
+    def _forward(self, windows: np.ndarray, tables: SimpleNamespace) -> SimpleNamespace:
+        """One batch of masked attention, over windows of row numbers in ``tables``."""
+        stride, width = self.shape.stride, self.shape.width
+        own, targets = windows[:, -stride - 1:-1].ravel(), windows[:, -stride:].ravel()
+        embedded = tables.embedding.take(windows[:, :-1], axis=0)
+        queries = tables.queries.take(own, axis=0).reshape(-1, stride, width)
 
-        queries = (own @ weights["query_key"]).reshape(-1, stride, width)
         attention = _exponentiate(queries @ embedded.mT)
-        attention *= np.exp(weights["distance"])[self._distances] * self._causal_mask
+        attention *= np.exp(self.weights["distance"])[self._distances] * self._causal_mask
         attention *= 1 / _row_sums(attention)
         gathered = (attention @ embedded).reshape(-1, width)
 
-        mixture = _exponentiate(own @ weights["own_output"] + gathered @ weights["value_output"] + weights["bias"])
-        joint = self.emissions.take(targets, axis=0)
-        joint *= mixture
+        logits = gathered @ self.weights["value_output"]
+        logits += tables.own_logits.take(own, axis=0)
+        mixture, emitted = _exponentiate(logits), tables.emissions.take(targets, axis=0)
         return SimpleNamespace(
-            inputs=inputs, targets=targets, embedded=embedded, own=own, queries=queries, attention=attention,
-            gathered=gathered, mixture=mixture, mixture_total=_row_sums(mixture), joint=joint,
-            joint_total=_row_sums(joint), live=(np.arange(stride) < batch.live[:, None]).reshape(-1, 1),
+            embedded=embedded, queries=queries, attention=attention, gathered=gathered, mixture=mixture,
+            emitted=emitted, mixture_total=_row_sums(mixture), joint_total=_row_products(mixture, emitted),
         )
 
-    def log_probabilities(self, batch: ContextWindows) -> np.ndarray:
+    def log_probabilities(self, windows: ContextWindows, batch_windows: int = 256) -> np.ndarray:
         """The natural logarithm of the probability of each predicted token; 0 beyond a text's end."""
-        state = self._forward(batch)
-        return (np.log(state.joint_total / state.mixture_total) * state.live).reshape(-1, self.shape.stride)
+        tables = self._token_tables(self.weights["embedding"], self.emissions)
+        states = (self._forward(batch.tokens, tables) for batch in windows.batches(batch_windows))
+        logarithms = np.concatenate([np.log(state.joint_total / state.mixture_total) for state in states])
+        return logarithms.reshape(-1, self.shape.stride) * self._live_masks.take(windows.live, axis=0)
 
     def score(self, ids: np.ndarray, counts: np.ndarray, batch_windows: int) -> np.ndarray:
         """The log10 probability of each text, its end included."""
         windows = self.windows(ids, counts)
-        sums = [self.log_probabilities(batch).sum(axis=1, dtype=np.float64) for batch in windows.batches(batch_windows)]
-        return np.bincount(windows.text_no, np.concatenate(sums)) / np.log(10)
+        sums = _row_sums(self.log_probabilities(windows, batch_windows).astype(np.float64))
+        return np.bincount(windows.text_no, sums.ravel()) / np.log(10)
 
     def gradients(self, batch: ContextWindows, expected_counts: np.ndarray) -> tuple[Weights, np.ndarray]:
         """The gradient of the log likelihood, and the tokens that the embedding's gradient has rows for.
 
         Each component's share in each predicted token is added to ``expected_counts``.
         """
-        state, weights, stride, width = self._forward(batch), self.weights, self.shape.stride, self.shape.width
-        shares = state.joint * (state.live / state.joint_total)
-        predicted, totals = _sum_by_token(state.targets, shares, len(self.emissions))
-        expected_counts[predicted] += totals
+        weights, stride, width = self.weights, self.shape.stride, self.shape.width
+        tokens, places = _renumber(batch.tokens, len(self.emissions))
+        embedding, own = weights["embedding"].take(tokens, axis=0), places[:, -stride - 1:-1]
+        state = self._forward(places, self._token_tables(embedding, self.emissions.take(tokens, axis=0)))
+        live = self._live_masks.take(batch.live, axis=0).reshape(-1, 1)
+
+        to_logits = state.emitted
+        to_logits *= state.mixture
+        to_logits *= live / state.joint_total
+        expected_counts[tokens] += _sum_rows(places[:, -stride:], to_logits, len(tokens))
+        state.mixture *= live / state.mixture_total
+        to_logits -= state.mixture
+        to_own_logits, to_value_output = _sum_rows(own, to_logits, len(tokens)), state.gathered.T @ to_logits
 
-        to_logits = shares - state.mixture * (state.live / state.mixture_total)
         to_gathered = (to_logits @ weights["value_output"].T).reshape(-1, stride, width)
         to_scores = to_gathered @ state.embedded.mT
-        to_scores -= _row_sums(to_gathered * state.gathered.reshape(-1, stride, width))
+        to_scores -= _row_products(to_scores, state.attention)
         to_scores *= state.attention
-        to_queries = (to_scores @ state.embedded).reshape(-1, width)
-        to_own = to_logits @ weights["own_output"].T + to_queries @ weights["query_key"].T
-        to_embedded = state.attention.mT @ to_gathered + to_scores.mT @ state.queries
-        to_embedded[:, -stride:] += to_own.reshape(-1, stride, width)
+        to_distances = np.ones(len(to_scores), to_scores.dtype) @ to_scores.reshape(len(to_scores), -1)
+        to_queries = _sum_rows(own, to_scores @ state.embedded, len(tokens))
+        to_embedded = to_scores.mT @ state.queries
+        to_embedded += state.attention.mT @ to_gathered
 
-        tokens, to_embedding = _sum_by_token(state.inputs.ravel(), to_embedded.reshape(-1, width), len(self.emissions))
+        through_tables = to_queries @ weights["query_key"].T + to_own_logits @ weights["own_output"].T
         return {
-            "embedding": to_embedding,
-            "query_key": state.own.T @ to_queries,
-            "distance": np.bincount(self._distances.ravel(), to_scores.sum(axis=0).ravel()),
-            "own_output": state.own.T @ to_logits,
-            "value_output": state.gathered.T @ to_logits,
-            "bias": np.ones(len(to_logits), to_logits.dtype) @ to_logits,
+            "embedding": _sum_rows(places[:, :-1], to_embedded, len(tokens)) + through_tables,
+            "query_key": embedding.T @ to_queries,
+            "distance": np.bincount(self._distances.ravel(), to_distances),
+            "own_output": embedding.T @ to_own_logits,
+            "value_output": to_value_output,
+            "bias": _row_sums(to_own_logits.T).ravel(),
         }, tokens
 
 
@@ -183,8 +223,13 @@ class Learner:
 
     def step(self, batch: ContextWindows) -> None:
         gradients, tokens = self.model.gradients(batch, self.expected_counts)
+        embedding, mean_squares = self.model.weights["embedding"], self._mean_squares["embedding"]
+        rows = embedding.take(tokens, axis=0), mean_squares.take(tokens, axis=0)
+        self._ascend(*rows, gradients.pop("embedding"))
+        embedding[tokens], mean_squares[tokens] = rows
         for name, gradient in gradients.items():
-            rows = tokens if name == "embedding" else slice(None)
-            mean_square = 0.95 * self._mean_squares[name][rows] + 0.05 * gradient**2
-            self._mean_squares[name][rows] = mean_square
-            self.model.weights[name][rows] += self.rate * gradient / np.sqrt(mean_square + 1e-4)
+            self._ascend(self.model.weights[name], self._mean_squares[name], gradient)
+
+    def _ascend(self, weights: np.ndarray, mean_square: np.ndarray, gradient: np.ndarray) -> None:
+        mean_square += 0.05 * (gradient * gradient - mean_square)
+        weights += self.rate * gradient / np.sqrt(mean_square + 1e-4)

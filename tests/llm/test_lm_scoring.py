@@ -60,6 +60,16 @@ def test_the_model_is_causal_and_its_next_token_chances_sum_to_one(model):
     assert sum(math.exp(scores[6]) for scores in continued) == pytest.approx(1)
 
 
+def test_single_precision_is_normalised_too_and_scores_nearly_alike(model):
+    weights = {name: (values / 2).astype(np.float32) for name, values in model.weights.items()}
+    single = AttentionModel(SHAPE, weights, model.emissions.astype(np.float32))
+    double = AttentionModel(SHAPE, {name: values.astype(float) for name, values in weights.items()}, model.emissions)
+    endings = [[3, 1, 4, token] for token in range(VOCABULARY)] + [[3, 1, 4]]
+    assert sum(math.exp(token_scores(single, ids)[3]) for ids in endings) == pytest.approx(1, rel=1e-5)
+    text = [3, 1, 4, 1, 0] * 9
+    assert token_scores(single, text) == pytest.approx(token_scores(double, text), abs=0.05)
+
+
 def test_gradients_equal_finite_differences(model):
     batch, counts = model.windows(np.arange(17) * 7 % 5, np.array([10, 7])), np.zeros_like(model.emissions)
     gradients, _ = model.gradients(batch, counts)
@@ -99,7 +109,8 @@ def test_word_counts_equal_brute_force_on_odd_rows(spark, odd_corpus, monkeypatc
 def test_held_out_texts_are_likelier_than_under_subword_frequencies(spark, small):
     scores = reports.language_model_scores(spark, small).toPandas().set_index("doc_id")
     tokenizer = Tokenizer.from_str(tokenizer_definition())
-    ids = {row["doc_id"]: [*tokenizer.encode(brute_force.lower(row["text"])).ids, -1] for row in input_rows(small, "documents")}
+    texts = {row["doc_id"]: brute_force.lower(row["text"]) for row in input_rows(small, "documents")}
+    ids = {doc_id: [*tokenizer.encode(text).ids, -1] for doc_id, text in texts.items()}
     counts = Counter(token for doc_id in scores.query("not held_out").index for token in ids[doc_id])
     held_out, total = scores.query("held_out"), counts.total() + 0.03 * tokenizer.get_vocab_size()
     by_frequency = sum(math.log10((counts[token] + 0.03) / total) for doc_id in held_out.index for token in ids[doc_id])
