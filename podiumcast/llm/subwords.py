@@ -4,16 +4,18 @@ Such a tokenizer never merges across the space before a word. Texts are therefor
 library sees only those pieces that the worker has not met lately. The ids are the library's own.
 """
 
+import codecs
 import json
 import os
+import re
 from collections.abc import Callable
-from itertools import batched, chain
+from itertools import batched, chain, compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from podiumcast.llm.arrays import offsets_of, ranges
 from podiumcast.llm.words import PADDING, between, padded_bytes, span_hashes
@@ -21,7 +23,14 @@ from podiumcast.llm.words import PADDING, between, padded_bytes, span_hashes
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 CACHED_PIECES = 1 << 22
 CACHED_IDS = 1 << 23
-_PIECES_PER_CALL = 256
+_PIECES_PER_CALL = 32
+
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏА-я]+")
+# A byte that UTF-8 never uses, so that no merge reaches across it.
+_SEPARATOR = b"\xff"
+# The characters that stand for bytes in a vocabulary: visible ones for themselves, and the others from 256 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_CHARACTERS = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 def tokenizer_definition(path: str | None = None) -> str:
@@ -31,7 +40,7 @@ def tokenizer_definition(path: str | None = None) -> str:
     definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
     parts = json.loads(definition)
     splitter = parts["pre_tokenizer"] or {}
-    by_word = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    by_word = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and "merges" in parts["model"]
     edits_text = parts["normalizer"] or parts["truncation"] or parts["padding"] or splitter.get("add_prefix_space")
     odd_tokens = [
         token for token in parts["added_tokens"]
@@ -76,6 +85,11 @@ class SubwordEncoder:
             self._token_bytes[number] = len(token)
         for number, token in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[number] = len(token.content.encode())
+
+        self._merger, separator = Tokenizer(self._tokenizer.model), _BYTE_CHARACTERS[_SEPARATOR[0]]
+        self._separator_id = self._merger.token_to_id(separator)
+        holders = [token for token in self._merger.get_vocab() if separator in token]
+        self._can_separate = holders == [separator] and not self._merger.model.ignore_merges
         self._forget(CACHED_IDS)
 
     def _forget(self, pool_size: int) -> None:
@@ -108,19 +122,29 @@ class SubwordEncoder:
     def _tokenize(self, text: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Add the ids of these pieces to the pool, and return their cache entries."""
         pieces = [text[start:end].decode(errors="replace") for start, end in zip(starts.tolist(), ends.tolist())]
-        encodings = self._tokenizer.encode_batch_fast(
-            [list(call) for call in batched(pieces, _PIECES_PER_CALL)], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int64)
-        piece_bytes = np.array([len(piece.encode()) for piece in pieces], np.int64)
-        offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(piece_bytes))
-
+        plain = np.fromiter(map(bool, map(_PLAIN_WORD.fullmatch, pieces)), bool, len(pieces)) & self._can_separate
         entries = np.zeros(len(pieces), self._slots.dtype)
-        entries["start"], entries["length"] = self._used + offsets[:-1], np.diff(offsets)
-        self._pool[self._used:self._used + len(ids)] = ids
-        self._used += len(ids)
+        for chosen, encode in ((plain, self._encode_plain_words), (~plain, self._encode_pieces)):
+            own = list(compress(pieces, chosen.tolist()))
+            ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encode(own)), np.int64)
+            ids = ids[ids != self._separator_id]
+            sizes = np.fromiter(map(len, map(str.encode, own)), np.int64, len(own))
+            offsets = np.searchsorted(offsets_of(self._token_bytes.take(ids)), offsets_of(sizes))
+            entries["start"][chosen], entries["length"][chosen] = self._used + offsets[:-1], np.diff(offsets)
+            self._pool[self._used:self._used + len(ids)] = ids
+            self._used += len(ids)
         return entries
 
+    def _encode_pieces(self, pieces: list[str]) -> list[Encoding]:
+        calls = [list(call) for call in batched(pieces, _PIECES_PER_CALL)]
+        return self._tokenizer.encode_batch_fast(calls, is_pretokenized=True, add_special_tokens=False)
+
+    def _encode_plain_words(self, words: list[str]) -> list[Encoding]:
+        """Words that the tokenizer would not split go straight to its merges, which takes a third of the time."""
+        joined = [_SEPARATOR.join(map(str.encode, call)) for call in batched(words, _PIECES_PER_CALL)]
+        calls = [codecs.charmap_decode(call, "strict", _BYTE_CHARACTERS)[0] for call in joined]
+        return self._merger.encode_batch_fast(calls, add_special_tokens=False)
+
 
 def shared_encoder(spark: SparkSession, definition: str) -> Callable[[], SubwordEncoder]:
     """A function that gives tasks their worker's encoder, so that executors need no tokenizer file.
