@@ -38,7 +38,8 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count_words(training: DataFrame) -> _Vocabulary:
     tallies = training.select("text").mapInArrow(_tally, "word bigint, count bigint")
-    counts = materialize(tallies.groupBy("word").agg(F.sum("count").alias("count")))
+    # The tasks have combined their own rows already, so these are shuffled as they are.
+    counts = materialize(tallies.repartition("word").groupBy("word").agg(F.sum("count").alias("count")))
     octave = F.length(F.bin("count"))
     octaves = sorted(counts.groupBy(octave).agg(F.count("*"), F.sum("count")).collect(), reverse=True)
     running = accumulate(different for _, different, _ in octaves)
@@ -64,18 +65,21 @@ def unigram_scores(texts: DataFrame) -> DataFrame:
     common = vocabulary.common
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, logarithms = pd.Index(common.value[0]), np.log10(common.value[1] + 1)
+        # The last logarithm is that of the words which the index does not find.
+        index, logarithms = pd.Index(common.value[0]), np.append(np.log10(common.value[1] + 1), 0)
         for block in blocks(batches):
             words = Words(block["text"], lower=True)
-            entries = index.get_indexer(words.hashes.view(np.int64))
-            known = words.per_text(entries >= 0)
+            hashes = words.hashes.view(np.int64)
+            entries = index.get_indexer(hashes)
+            others = np.flatnonzero(entries < 0)
+            n_others = np.diff(np.searchsorted(others, words.offsets))
             yield pa.record_batch({
                 "doc_id": block["doc_id"],
                 "held_out": block["held_out"],
                 "n_words": words.counts,
-                "n_common": known,
-                "common_sum": words.per_text(entries >= 0, logarithms[entries[entries >= 0]]).astype(np.float64),
-                "others": list_column(words.hashes.view(np.int64)[entries < 0], words.counts - known),
+                "n_common": words.counts - n_others,
+                "common_sum": [own.sum() for own in np.split(logarithms.take(entries), words.offsets[1:-1])],
+                "others": list_column(hashes[others], n_others),
             })
 
     schema = "doc_id bigint, held_out boolean, n_words bigint, n_common bigint, common_sum double, others array<bigint>"
