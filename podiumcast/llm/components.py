@@ -29,7 +29,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = _downward(links)
     while not _are_stars(links):
         least = materialize(links.groupBy("doc_id").agg(F.min("component_id").alias("upper_least")))
-        moved = measured_join(links.join(least, "doc_id"), least.toDF("component_id", "lower_least"), ["component_id"], "left")
+        of_lower_end = least.toDF("component_id", "lower_least")
+        moved = measured_join(links.join(least, "doc_id"), of_lower_end, ["component_id"], "left")
         upper = F.when(F.col("component_id") == F.col("upper_least"), F.col("doc_id")).otherwise(F.col("upper_least"))
         links = _downward(moved.select(upper.alias("upper"), F.coalesce("lower_least", "component_id").alias("lower")))
     return links

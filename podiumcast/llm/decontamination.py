@@ -141,8 +141,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, design: SeedDesign
     hits = measured_join(suspects.select("doc_id", F.inline("seeds")), item_seeds, ["seed"], "inner")
     alignments = hits.select("doc_id", "item", (F.col("position") - F.col("item_position")).alias("shift")).distinct()
 
-    lined_up = alignments.join(items.select("item", F.col("id").alias("item_id"), F.col("words").alias("wanted")), "item")
-    lined_up = lined_up.join(suspects.select("doc_id", "words"), "doc_id")
+    wanted = items.select("item", F.col("id").alias("item_id"), F.col("words").alias("wanted"))
+    lined_up = alignments.join(wanted, "item").join(suspects.select("doc_id", "words"), "doc_id")
     first = F.greatest("shift", F.lit(0))
     length = F.least(F.size("words"), F.col("shift") + F.size("wanted")) - first
     equal = F.zip_with(

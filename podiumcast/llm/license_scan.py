@@ -64,14 +64,15 @@ def _matches(docs: DataFrame, signatures: Sequence[Signature]) -> DataFrame:
     matching = F.filter("rules", lambda rule: F.regexp_like("spaced", rule["pattern"]))
     rows = gated.select("doc_id", "n_words", F.inline_outer(F.flatten(F.transform(matching, matches_of))))
     end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("doc_id", "rule.number").orderBy("nth"))
-    return rows.repartition("doc_id").select("doc_id", "n_words", "rule.*", (end - F.col("length")).alias("start"), end.alias("end"))
+    interval = (end - F.col("length")).alias("start"), end.alias("end")
+    return rows.repartition("doc_id").select("doc_id", "n_words", "rule.*", *interval)
 
 
 def _resolve_overlaps(matches: DataFrame) -> DataFrame:
     """Add whether each match ``stands``. Running extremes take the place of comparing pairs."""
-    rivals = Window.partitionBy("doc_id", "pinned")
-    earlier = rivals.orderBy("start", F.desc("end"), F.desc("priority"), "number").rowsBetween(Window.unboundedPreceding, -1)
-    later = rivals.orderBy(F.desc("start"), "number").rowsBetween(Window.unboundedPreceding, -1)
+    rivals = Window.partitionBy("doc_id", "pinned").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = rivals.orderBy("start", F.desc("end"), F.desc("priority"), "number")
+    later = rivals.orderBy(F.desc("start"), "number")
     marked = matches.withColumn("outermost", F.nvl(F.max("end").over(earlier) < F.col("end"), F.lit(True)))
 
     def outranked(priority: int) -> Column:

@@ -58,9 +58,10 @@ def _warm_up(encoded: DataFrame, documents: int, vocabulary: int, training: Trai
     counts = np.zeros((vocabulary + 1, shape.components))
     model = AttentionModel(shape, initial_weights(shape, vocabulary, training.seed), emissions_from(counts))
     length = F.least("n_subwords", F.lit(training.warm_up_tokens_each))
+    beginning = F.substring("ids", F.lit(1), length * id_type.itemsize)
     sample = (
         encoded.where(F.pmod("order", F.lit(max(documents // training.warm_up_documents, 1))) == 0)
-        .select("order", length.alias("n_subwords"), F.substring("ids", F.lit(1), length * id_type.itemsize).alias("ids"))
+        .select("order", length.alias("n_subwords"), beginning.alias("ids"))
         .orderBy("order")
         .limit(training.warm_up_documents)
         .toArrow()
@@ -91,7 +92,8 @@ def _train_epoch(shards: DataFrame, tokens: int, model: AttentionModel, training
             for batch in windows.batches(training.batch_windows, random.permutation(len(windows.live))):
                 learner.step(batch)
             seen += int(windows.live.sum())
-        moves = {name: (values - start.weights[name]) * (seen / tokens) for name, values in learner.model.weights.items()}
+        share = seen / tokens
+        moves = {name: (values - start.weights[name]) * share for name, values in learner.model.weights.items()}
         amounts = _flatten(moves, learner.expected_counts)
         yield pa.record_batch({"place": np.flatnonzero(amounts), "amount": amounts[amounts != 0]})
 
@@ -127,7 +129,8 @@ def train_language_model(encoded: DataFrame, vocabulary: int, training: Training
     documents, tokens = encoded.agg(F.count("*"), F.sum(F.col("n_subwords") + 1)).first()
 
     def shuffled(epoch: int) -> DataFrame:
-        return encoded.select(F.xxhash64(F.lit(training.seed), F.lit(epoch), "doc_id").alias("order"), "n_subwords", "ids")
+        order = F.xxhash64(F.lit(training.seed), F.lit(epoch), "doc_id").alias("order")
+        return encoded.select(order, "n_subwords", "ids")
 
     model = _warm_up(shuffled(-1), documents, vocabulary, training)
     for epoch in range(training.epochs if documents else 0):
@@ -146,7 +149,8 @@ def score_subwords(encoded: DataFrame, model: AttentionModel, batch_windows: int
             scores = scorer.score(*_ids_of(block, np.min_scalar_type(scorer.boundary)), batch_windows)
             yield block.drop_columns("ids").append_column("score", pa.array(scores))
 
-    return encoded.select("doc_id", "n_subwords", "ids").mapInArrow(score, "doc_id bigint, n_subwords bigint, score double")
+    rows = encoded.select("doc_id", "n_subwords", "ids")
+    return rows.mapInArrow(score, "doc_id bigint, n_subwords bigint, score double")
 
 
 def score_documents(

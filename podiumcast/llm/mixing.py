@@ -8,7 +8,6 @@ each epoch in its own seeded order, until its budget is spent.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +40,8 @@ class Mixture:
     seed: int = 0
 
     def __post_init__(self):
-        amounts = [self.share, self.tokens or 0, *chain.from_iterable(map(dict.values, self.weights.values()))]
+        amounts = [self.share, self.tokens or 0]
+        amounts += [weight for level in self.weights.values() for weight in level.values()]
         if not self.weights or self.max_epochs < 1 or not all(0 <= amount < np.inf for amount in amounts):
             raise ValueError("A mixture needs a level, an epoch, and finite weights and a budget of at least 0.")
 
@@ -115,8 +115,9 @@ def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column | None = None)
     """
     path = mixture.path
     size = F.greatest((word_tokens("text") if tokens is None else tokens).cast("bigint"), F.lit(1))
-    levels = [F.coalesce(F.col(level).cast("string"), F.lit("")).alias(name) for level, name in zip(mixture.weights, path)]
-    sized = materialize(distinct_documents(docs).select(F.col("doc_id").cast("bigint"), size.alias("n_tokens"), *levels))
+    levels = [F.nvl(F.col(level).cast("string"), F.lit("")) for level in mixture.weights]
+    sized = distinct_documents(docs).select(F.col("doc_id").cast("bigint"), size, *levels)
+    sized = materialize(sized.toDF("doc_id", "n_tokens", *path))
     leaves = materialize(sized.groupBy(*path).agg(F.sum("n_tokens").alias("tokens"), F.count("*").alias("documents")))
     plans = leaves.join(leaf_budgets(leaves, mixture), path).select(
         *path,
@@ -140,4 +141,6 @@ def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column | None = None)
 
     used = placed.withColumn("uses", uses.cast("int")).where("uses > 0")
     epochs = used.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("uses") - 1)))
-    return epochs.select("doc_id", "epoch", "n_tokens", F.array(*path).alias("path"), sort_key("epoch").alias("sort_key"))
+    return epochs.select(
+        "doc_id", "epoch", "n_tokens", F.array(*path).alias("path"), sort_key("epoch").alias("sort_key")
+    )

@@ -39,14 +39,16 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
     """
 
     def listed(spans: Column, start: str = "start") -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span[start], span["end"])), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span[start], span["end"]))
+        return F.array_join(texts, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
     def by_value(span: Column) -> Column:
         precedence = F.array_position(F.lit(list(PATTERNS)), span["kind"])
-        return F.struct(span["value_start"].alias("at"), precedence, span["kind"].alias("kind"), span["end"].alias("end"))
+        start, *others = [span[field].alias(field) for field in ("value_start", "kind", "end")]
+        return F.struct(start, precedence, *others)
 
     matched = F.filter("secrets", lambda span: span["kind"].isin(*PATTERNS))
     return find_secrets(read_documents(spark, source)).select(
@@ -54,7 +56,7 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
         *map(count, PATTERNS),
         F.sha2(listed(matched), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
-        F.sha2(listed(F.sort_array(F.transform(matched, by_value)), "at"), 256).alias("value_sha256"),
+        F.sha2(listed(F.sort_array(F.transform(matched, by_value)), "value_start"), 256).alias("value_sha256"),
     )
 
 

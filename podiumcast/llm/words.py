@@ -18,7 +18,9 @@ PADDING = b" " * 8
 _BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
 
-def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def blocks(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches into slices with about ``size`` bytes in ``column``. A longer row stays whole."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()

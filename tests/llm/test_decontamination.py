@@ -44,7 +44,8 @@ def test_overlaps_equal_trying_every_alignment(overlaps, monkeypatch, filter_bit
         return " ".join(words[chance.randint(0, 5):])
 
     texts = {no: " ".join(chance.choice([leak(), prose(chance, 20)]) for _ in range(3)) for no in range(150)}
-    found = {(doc_id, item, at) for doc_id, item, start, end, _ in rows_of(overlaps(texts, items)) for at in range(start, end)}
+    stretches = rows_of(overlaps(texts, items))
+    found = {(doc_id, item, at) for doc_id, item, start, end, _ in stretches for at in range(start, end)}
     assert found and found == brute_force.overlapping_words(texts, items)
 
 

@@ -90,7 +90,8 @@ def test_crowded_anchors_and_many_shards_lose_nothing(documents, monkeypatch, re
     chance = random.Random(4)
     common = prose(chance, 120).split(" ")
     parts = [" ".join(common[chance.randint(0, 40):chance.randint(60, 120)]) for _ in range(200)]
-    texts = {no: f"{prose(chance, 9)} {edited(chance, part, no % 3)} {prose(chance, 9)}" for no, part in enumerate(parts)}
+    parts = [edited(chance, part, number % 3) for number, part in enumerate(parts)]
+    texts = dict(enumerate(f"{prose(chance, 9)} {part} {prose(chance, 9)}" for part in parts))
     kept = {doc_id: text.split() for doc_id, text in rows_of(remove(documents(texts), length), "doc_id", "text")}
     assert kept == brute_force.without_earlier_windows(texts, length)
 
@@ -98,5 +99,8 @@ def test_crowded_anchors_and_many_shards_lose_nothing(documents, monkeypatch, re
 def test_the_threshold_is_exact_and_spans_are_maximal(documents):
     result = remove_repeated_passages(documents(["a b c d e f", "x a b c y", "x\nb c  d e f\ty\n", "c d e f"]), 4)
     assert rows_of(result.withColumn("spans", result["spans"].cast("string"))) == [
-        (0, 6, 0, "[]", "a b c d e f"), (1, 5, 0, "[]", "x a b c y"), (2, 7, 5, "[{1, 6}]", "x\ny\n"), (3, 4, 4, "[{0, 4}]", "")
+        (0, 6, 0, "[]", "a b c d e f"),
+        (1, 5, 0, "[]", "x a b c y"),
+        (2, 7, 5, "[{1, 6}]", "x\ny\n"),
+        (3, 4, 4, "[{0, 4}]", ""),
     ]

@@ -76,6 +76,7 @@ def test_a_store_gives_its_texts_back_and_any_token_alone(spark, medium, tokeniz
         within = np.array([row.n_tokens // 2, row.n_tokens - 1])
         found = open_token_file(f"{tmp_path}/a store/tokens/{row.file}").take(row.offset + within)
         assert found.tolist() == [stream[row.start + within[0]], 70_000]
-    assert index["file"].nunique() > 4 and sum(file.stat().st_size for file in tmp_path.rglob("*.dac")) < 1.6 * len(stream)
+    assert index["file"].nunique() > 4
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.dac")) < 1.6 * len(stream)
     with pytest.raises(FileExistsError):
         write_token_store(docs, f"{tmp_path}/a store", end_id=2)
