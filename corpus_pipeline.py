@@ -1,10 +1,11 @@
 """From a raw corpus to token files: filter, deduplicate, decontaminate, mix and encode."""
 
+import sys
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podiumcast.llm import stages
+from podiumcast.llm import cli, stages
 from podiumcast.llm.corpus import read_documents
 from podiumcast.scratch import output_folder
 
@@ -26,3 +27,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     *filters, (name, store) = STAGES
     steps = [*filters, (name, partial(store, output=folder))]
     return stages.run_stages(spark, steps, read_documents(spark, sf_dir), sf_dir, folder)
+
+
+if __name__ == "__main__":
+    sys.exit(cli.main(jobs=[run]))
