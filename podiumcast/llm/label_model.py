@@ -59,7 +59,9 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
         on_bad = np.maximum(on_bad, 1 - on_good)
         return LabelModel(float(_share(good.sum(), (good + bad).sum(), _BELIEVED_GOOD_SHARE)), on_good, on_bad)
 
-    model = best_model(np.zeros(len(votes)), np.zeros(len(votes)))
+    # From a more lenient start, the fit takes a kind of junk that only two rules see for a kind of good text.
+    suspect = rejects.sum(axis=1) >= 2
+    model = best_model(counts * ~suspect, counts * suspect)
     for _ in range(_MOST_ITERATIONS):
         posterior = model.posterior(votes)
         model = best_model(counts * posterior, counts * (1 - posterior))

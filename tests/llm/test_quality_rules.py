@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from podiumcast.llm import reports
+from podiumcast.llm.corpus import read_documents
 from podiumcast.llm.label_model import ABSTAIN, KEEP, REJECT, fit_label_model
 from podiumcast.llm.quality_rules import RULES, assess_quality
 from tests.helpers import assert_rows, rows_of
@@ -40,6 +41,13 @@ def test_verdicts_agree_with_labels_that_the_fit_never_saw(spark, medium):
     assert kept[1] >= 0.99 and kept[0] <= 0.1
 
 
+def test_the_weighed_verdict_alone_rejects_every_kind_of_junk(spark, large):
+    verdicts = assess_quality(read_documents(spark, large)).where("n_words >= 50")
+    kinds = verdicts.selectExpr("explode(objections) AS objection", "accepted").toPandas()
+    accepted = kinds.groupby("objection")["accepted"].mean()
+    assert accepted[["symbols", "capitals", "bare_marks", "stutter"]].max() < 0.15
+
+
 def test_one_objection_is_outvoted_but_several_are_not(documents):
     chance = random.Random(2)
     texts = [prose(chance, 120) for _ in range(60)]
