@@ -96,7 +96,7 @@ def job_arguments(given: argparse.Namespace) -> dict[str, object]:
 def main(arguments: Sequence[str] | None = None) -> int:
     parser = build_parser()
     given = parser.parse_args(arguments)
-    if not given.source and not given.table:
+    if not given.source and not given.table and not getattr(given, "features", None):
         parser.error("give --source, or --table for each input of the job")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("podiumcast").setLevel(logging.INFO)

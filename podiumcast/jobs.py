@@ -67,6 +67,7 @@ TOPICS = {
     ],
     "Shortlists": [
         boards.contender_board,
+        rebuild.board_from_stored_tables,
         boards.vote_free_contenders,
         boards.ballot_seasons,
         boards.answer_board_requests,
@@ -81,6 +82,7 @@ TOPICS = {
         forecasts.forecast_season,
         forecasts.ranked_forecast,
         forecasts.winner_pick,
+        forecasts.predict_podium,
         forecasts.forecast_before_vote,
         forecasts.forecast_from_manual_labels,
         forecasts.per_league_forecast,
@@ -88,6 +90,7 @@ TOPICS = {
         forecasts.balance_podium_probabilities,
         forecasts.explain_forecast,
         rebuild.forecast_from_raw,
+        rebuild.report_from_stored_tables,
     ],
     "Evaluation": [
         evaluation.walk_forward_backtest,

@@ -7,6 +7,7 @@ product along the chain is a proper distribution, and its log loss is the sum of
 
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from math import ceil
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -19,7 +20,6 @@ from podiumcast.model.settings import FULL, BoostingSettings
 from podiumcast.operators.labels import encode_class
 from podiumcast.scratch import checkpoint
 from podiumcast.session import run_concurrently
-from podiumcast.sizing import task_count
 
 IDENTITY_MAP = {mvp_class: mvp_class for mvp_class in CLASSES}
 # MLlib takes no nulls. A value below every real one lets a tree split missing values off.
@@ -30,6 +30,12 @@ _CHECKPOINT_INTERVAL = 4
 # Each tree level is one pass over the rows, so small partitions would be mostly scheduling.
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_ROWS_PER_TASK = 1_000_000
+_ENOUGH_TASKS = 256
+
+
+def partition_count(n_train: int) -> int:
+    """MLlib samples within partitions, so their number follows from the rows alone and not the cluster."""
+    return max(min(ceil(n_train / _MIN_ROWS_PER_TASK), _ENOUGH_TASKS), ceil(n_train / _MAX_ROWS_PER_TASK))
 
 
 def feature_values(features: Sequence[str]) -> Column:
@@ -89,9 +95,8 @@ class PodiumModel:
         seen = {code for code, size in zip(class_map.values(), class_sizes) if size}
         codes = sorted(seen, key=_invert(class_map).get, reverse=True)
 
-        partitions = task_count(spark, n_train, _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK)
         # A fixed place and order for every row makes the row subsamples repeatable.
-        ordered = rows.repartition(partitions, *PLAYER_KEY).sortWithinPartitions(*PLAYER_KEY)
+        ordered = rows.repartition(partition_count(n_train), *PLAYER_KEY).sortWithinPartitions(*PLAYER_KEY)
         encoded = checkpoint(encode_rows(ordered, features, class_map))
 
         def fit_stage(stage_no: int) -> GBTClassificationModel:
@@ -151,6 +156,7 @@ class PodiumModel:
             "codes": self.codes,
             "settings": asdict(self.settings),
             "n_train": self.n_train,
+            "partitions": partition_count(self.n_train),
         }
         filesystem.write_json(spark, f"{path}/model.json", description)
 

@@ -18,8 +18,8 @@ class BoostingSettings:
             raise ValueError("learning_rate and subsample must be above 0 and at most 1.")
 
 
-# Published forecasts use the full model. The first tree has full weight and already settles most
-# rankings, so jobs that explore one model, or compare many, default to shorter fits.
+# Every job with one model fits it in full. The first tree has full weight and already settles most
+# rankings, so jobs that compare several models, or fit one for every season, default to shorter fits.
 FULL = BoostingSettings()
-QUICK = BoostingSettings(rounds=10)
-SCREENING = BoostingSettings(rounds=5)
+SCREENING = BoostingSettings(rounds=25)
+BACKTEST = BoostingSettings(rounds=10)

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-# Season labels have four-digit years, so sound data never has more distinct ones.
-MAX_SEASONS = 10_000
-
 
 def present_columns(
     available: Sequence[str], required: Iterable[str], wanted: Iterable[str]
@@ -51,11 +48,3 @@ def fetched_before(moment: str, column: str = "fetched_at") -> Column:
 
 def last_season(rows: DataFrame) -> str | None:
     return rows.agg(F.max("season")).first()[0]
-
-
-def list_seasons(rows: DataFrame) -> list[str]:
-    """The distinct seasons in order, for jobs that do one piece of work per season."""
-    seasons = rows.select("season").distinct().orderBy("season").take(MAX_SEASONS + 1)
-    if len(seasons) > MAX_SEASONS:
-        raise ValueError(f"Over {MAX_SEASONS} distinct seasons: the season column is damaged.")
-    return [season for (season,) in seasons]

@@ -10,6 +10,7 @@ from podiumcast.operators.neighbours import nearest_neighbours
 from podiumcast.operators.ranking import check_shortlist_size, top_n_per_season
 from podiumcast.operators.selection import fetched_before, season_slice, seasons_before
 from podiumcast.plans.inputs import read_player_features, read_podium, read_scores, score_downloads, target_season
+from podiumcast.plans.stored import stored_contenders
 from podiumcast.scratch import materialize, output_folder
 from podiumcast.session import run_concurrently
 from podiumcast.sources.sinks import set_aside, write_parquet
@@ -20,13 +21,22 @@ PLAYING_STYLE = ["pts", "reb", "ast", "stl", "blk", "mins"]
 
 
 def contender_board(
-    spark: SparkSession, source: Source, *, season: str | None = None, top_n: int = DEFAULT_TOP_N
+    spark: SparkSession,
+    source: Source,
+    *,
+    season: str | None = None,
+    top_n: int = DEFAULT_TOP_N,
+    features: str | None = None,
+    labels: str | None = None,
 ) -> DataFrame:
     """Shortlist each race's top contenders by composite score, with how they really finished.
 
     The score is the mean of points, rebounds, assists and both vote counts, each scaled between
-    the race's lowest and highest. Without a ``season``, all are listed.
+    the race's lowest and highest. Without a ``season``, all are listed. Given the locations of
+    stored ``features`` and ``labels``, the job reads nothing else.
     """
+    if features or labels:
+        return stored_contenders(spark, features, labels, top_n, season).select(*BOARD_COLUMNS, "mvp_class")
     check_shortlist_size(top_n)
     board = top_n_per_season(read_scores(spark, source, season), top_n).select(*BOARD_COLUMNS)
     return complete_labels(board, read_podium(spark, source))

@@ -1,19 +1,18 @@
 """Measuring the model on seasons that it was not trained on."""
 
-import logging
 from dataclasses import asdict, replace
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from podiumcast import filesystem
 from podiumcast.columns import CLASSES, DEFAULT_TOP_N, FEATURES, PLAYER_KEY, PODIUM_SIZE, PROBABILITIES, WINNER, declare
 from podiumcast.model.classifier import PodiumModel
 from podiumcast.model.metrics import accuracy, likeliest_class, log_loss, loss_by_tree_count
 from podiumcast.model.probabilities import rank_by_probability
-from podiumcast.model.settings import FULL, SCREENING, BoostingSettings
-from podiumcast.operators.selection import list_seasons, season_slice, seasons_before, union_by_name
+from podiumcast.model.settings import BACKTEST, FULL, SCREENING, BoostingSettings
+from podiumcast.operators.joins import lookup_join
+from podiumcast.operators.selection import last_season, season_slice, seasons_before, union_by_name
 from podiumcast.plans.features import read_training_rows
 from podiumcast.plans.inputs import (
     model_stages,
@@ -25,11 +24,9 @@ from podiumcast.plans.inputs import (
 )
 from podiumcast.scratch import materialize, output_folder
 from podiumcast.session import local_table, run_concurrently
-from podiumcast.sources.sinks import write_parquet
+from podiumcast.sources.sinks import set_aside, write_parquet
 from podiumcast.sources.tables import Source, read_table
 
-log = logging.getLogger(__name__)
-
 # What each tuning trial changes in the given settings; the first tries them as they are.
 _TRIALS = [
     {},
@@ -51,19 +48,18 @@ def walk_forward_backtest(
     output: str | None = None,
     *,
     top_n: int = DEFAULT_TOP_N,
-    settings: BoostingSettings = SCREENING,
+    settings: BoostingSettings = BACKTEST,
 ) -> DataFrame:
     """Forecast every ballot season with a model that was trained only on the seasons before it.
 
     Several seasons are fitted at a time. Each has its own folder; a restart skips finished ones.
     """
     output, board = output_folder(spark, output), read_contenders(spark, source, top_n)
-    played, voted = list_seasons(board), list_seasons(read_table(spark, source, "award_votes"))
-    targets = [season for season in voted if season in played[1:]]
-    skipped = [season for season in voted if season not in targets]
-    if skipped:
-        log.warning("No history or no contenders for the seasons %s", ", ".join(skipped))
-    filesystem.write_json(spark, f"{output}/skipped_seasons.json", skipped)
+    first_played = board.agg(F.min("season")).first()[0]
+    voted = read_table(spark, source, "award_votes").select("season").distinct()
+    with_history = board.where(F.col("season") > first_played).select("season").distinct()
+    set_aside(voted.subtract(with_history), f"{output}/skipped_seasons", "seasons have no history or no contenders")
+    targets = sorted(season for (season,) in voted.intersect(with_history).collect())
 
     stages = model_stages(spark, source, output)
     schema = declare(*PLAYER_KEY, "mvp_class", "n_train", *PROBABILITIES, "win_rank")
@@ -86,7 +82,7 @@ def historical_accuracy(
     output: str | None = None,
     *,
     top_n: int = DEFAULT_TOP_N,
-    settings: BoostingSettings = SCREENING,
+    settings: BoostingSettings = BACKTEST,
 ) -> DataFrame:
     """By season, how often the backtested pick won, and how often the winner was in reach at all."""
     output = output_folder(spark, output)
@@ -107,11 +103,11 @@ def historical_accuracy(
     return write_parquet(table, f"{output}/accuracy")
 
 
-def _at_least_two_seasons(rows: DataFrame) -> list[str]:
-    seasons = list_seasons(rows)
-    if len(seasons) < 2:
+def _count_seasons(rows: DataFrame) -> int:
+    n_seasons = rows.select("season").distinct().count()
+    if n_seasons < 2:
         raise ValueError("Holding seasons out needs a training set of at least two seasons.")
-    return seasons
+    return n_seasons
 
 
 def cross_validate_model(
@@ -129,16 +125,19 @@ def cross_validate_model(
     if folds < 2:
         raise ValueError("Cross-validation needs at least two folds.")
     output, rows = output_folder(spark, output), read_training_rows(spark, source)
-    seasons = _at_least_two_seasons(rows)
+    n_seasons = _count_seasons(rows)
+    # The window holds one row per season.
+    turn = (F.row_number().over(Window.orderBy("season")) - 1) % folds
+    rows = materialize(lookup_join(rows, rows.select("season").distinct().withColumn("fold", turn), ["season"]))
 
     def out_of_fold(fold: int) -> DataFrame:
-        held_out = F.col("season").isin(seasons[fold::folds])
+        held_out = F.col("fold") == fold
         model = PodiumModel.fit(rows.where(~held_out), FEATURES, settings)
         return model.predict_proba(rows.where(held_out)).select(
-            *PLAYER_KEY, F.lit(fold).alias("fold"), "mvp_class", model.size_column(), *PROBABILITIES
+            *PLAYER_KEY, "fold", "mvp_class", model.size_column(), *PROBABILITIES
         )
 
-    parts = run_concurrently(spark, out_of_fold, range(min(folds, len(seasons))), workers=5)
+    parts = run_concurrently(spark, out_of_fold, range(min(folds, n_seasons)), workers=5)
     forecasts = materialize(union_by_name(parts))
     scores = forecasts.groupBy("fold").agg(F.count("*").alias("n_rows"), log_loss(), accuracy())
     write_parquet(scores, f"{output}/fold_scores")
@@ -186,7 +185,8 @@ def tune_model(
     The season to be forecast plays no part. A restart skips finished trials.
     """
     output, rows = output_folder(spark, output), read_training_rows(spark, source)
-    validation_season = _at_least_two_seasons(rows)[-1]
+    _count_seasons(rows)
+    validation_season = last_season(rows)
     candidates = dict(enumerate([replace(settings, **changes) for changes in _TRIALS], start=1))
     stages = model_stages(spark, source, output)
 

@@ -17,7 +17,7 @@ from podiumcast.columns import (
     TEAM_METRICS,
     declare,
 )
-from podiumcast.operators.features import assemble_features, join_votes, score_races
+from podiumcast.operators.features import join_team_stats, join_votes, score_races
 from podiumcast.operators.selection import seasons_before
 from podiumcast.plans.cleaning import clean_players, clean_teams
 from podiumcast.plans.inputs import read_contenders, read_players, read_votes, target_season
@@ -43,9 +43,10 @@ def build_features(spark: SparkSession, source: Source, output: str | None = Non
     teams = teams.to(declare(*TEAM_KEY, *TEAM_METRICS))
     votes = read_votes(spark, source) if has_table(spark, source, "award_votes") else None
 
-    features = assemble_features(players, teams, votes)
-    if (n_features := features.count()) != (n_players := players.count()):
-        raise RuntimeError(f"The joins turned {n_players} player rows into {n_features}.")
+    joined = materialize(join_votes(join_team_stats(players, teams), votes))
+    if (n_joined := joined.count()) != (n_players := players.count()):
+        raise RuntimeError(f"The joins turned {n_players} player rows into {n_joined}.")
+    features = score_races(joined)
     write_csv(features, f"{output}/features")
     return features
 

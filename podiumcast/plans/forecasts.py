@@ -21,12 +21,13 @@ from podiumcast.model.balancing import balance_races
 from podiumcast.model.classifier import PodiumModel
 from podiumcast.model.inspection import winner_contributions
 from podiumcast.model.league_models import forecast_each_league
+from podiumcast.model.podium_choice import likeliest_podium
 from podiumcast.model.probabilities import pick_winners, probability_breakdown, rank_by_probability, with_winner_text
-from podiumcast.model.settings import FULL, QUICK, SCREENING, BoostingSettings
+from podiumcast.model.settings import FULL, SCREENING, BoostingSettings
 from podiumcast.operators.features import composite_score
 from podiumcast.operators.labels import complete_labels, typed_podium
 from podiumcast.operators.ranking import check_shortlist_size, top_n_per_season
-from podiumcast.operators.selection import season_slice, seasons_before, union_by_name
+from podiumcast.operators.selection import last_season, season_slice, seasons_before, union_by_name
 from podiumcast.plans.boards import BOARD_COLUMNS
 from podiumcast.plans.features import feature_list
 from podiumcast.plans.inputs import (
@@ -37,10 +38,13 @@ from podiumcast.plans.inputs import (
     read_teams,
     target_season,
 )
+from podiumcast.plans.labels import LABEL_SCHEMA
+from podiumcast.plans.stored import read_stored_features, stored_contenders, supplied_features
 from podiumcast.plans.training import fit_and_save
 from podiumcast.scratch import materialize, output_folder
 from podiumcast.session import run_concurrently
-from podiumcast.sources.sinks import set_aside, write_csv, write_parquet
+from podiumcast.sources.class_maps import load_class_map
+from podiumcast.sources.sinks import read_stored, set_aside, write_csv, write_parquet
 from podiumcast.sources.tables import Source, read_table
 
 
@@ -50,22 +54,49 @@ def ranked_forecast(
     *,
     season: str | None = None,
     top_n: int = DEFAULT_TOP_N,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = FULL,
     model: str | None = None,
+    class_map: str | None = None,
+    features: str | None = None,
+    labels: str | None = None,
 ) -> DataFrame:
     """A season's contenders with their chances and ``win_rank``, without writing any report.
 
-    It uses the saved ``model`` if one is given, and otherwise fits one on earlier seasons.
+    It uses the saved ``model`` if one is given, and otherwise fits one on earlier seasons, with the
+    codes of the JSON file ``class_map``. Given the locations of stored ``features`` and ``labels`` it
+    reads no input table, and the season is by default the last that has a podium.
     """
-    board, target = read_contenders(spark, source, top_n), target_season(spark, source, season)
+    if features or labels:
+        board = materialize(stored_contenders(spark, features, labels, top_n, season if model else None))
+        names = supplied_features(read_stored_features(spark, features))
+        if season is None:
+            season = last_season(read_stored(spark, labels, LABEL_SCHEMA).where(F.col("mvp_class") > 0))
+    else:
+        season, names = target_season(spark, source, season), FEATURES
+        board = read_contenders(spark, source, top_n, season=season if model else None)
     if model:
         fitted = PodiumModel.load(spark, model)
     else:
-        fitted = PodiumModel.fit(seasons_before(board, target), FEATURES, settings)
-    forecast = fitted.predict_proba(season_slice(board, target).drop("mvp_class"))
+        codes = load_class_map(spark, class_map) if class_map else None
+        fitted = PodiumModel.fit(seasons_before(board, season), names, settings, codes)
+    forecast = fitted.predict_proba(season_slice(board, season).drop("mvp_class"))
     return rank_by_probability(forecast.select(*BOARD_COLUMNS, *PROBABILITIES))
 
 
+def write_reports(ranked: DataFrame, output: str) -> DataFrame:
+    """Write a forecast's contenders, ranking, picks and breakdown as CSV, and return it as computed once."""
+    forecast = materialize(with_winner_text(ranked))
+    ranking = forecast.select(*RACE, "win_rank", "player_id", "player_name", "p_winner_text")
+    reports = {
+        "contenders": forecast.select(*BOARD_COLUMNS).orderBy(*RACE, "score_rank"),
+        "ranking": ranking.orderBy(*RACE, "win_rank"),
+        "picks": pick_winners(forecast).orderBy(*RACE),
+        "breakdown": probability_breakdown(forecast),
+    }
+    run_concurrently(ranked.sparkSession, lambda name: write_csv(reports[name], f"{output}/{name}"), reports)
+    return forecast
+
+
 def forecast_season(
     spark: SparkSession,
     source: Source,
@@ -75,23 +106,20 @@ def forecast_season(
     top_n: int = DEFAULT_TOP_N,
     settings: BoostingSettings = FULL,
     model: str | None = None,
+    class_map: str | None = None,
+    features: str | None = None,
+    labels: str | None = None,
 ) -> DataFrame:
     """Train on earlier seasons, and rank a season's contenders by their chance of winning.
 
-    Three CSV reports are written: the contenders, their ranking, and the chances of all four
+    Four CSV reports are written: the contenders, their ranking, the picks, and the chances of all four
     finishes. Each contender's chances sum to 1; those of winning need not sum to 1 over a race.
+    ``class_map`` is a JSON file of class codes. ``features`` and ``labels`` are the locations of stored
+    tables to use in place of the inputs.
     """
-    output = output_folder(spark, output)
-    ranked = ranked_forecast(spark, source, season=season, top_n=top_n, settings=settings, model=model)
-    forecast = materialize(with_winner_text(ranked))
-    ranking = forecast.select(*RACE, "win_rank", "player_id", "player_name", "p_winner_text")
-    reports = {
-        "contenders": forecast.select(*BOARD_COLUMNS).orderBy(*RACE, "score_rank"),
-        "ranking": ranking.orderBy(*RACE, "win_rank"),
-        "breakdown": probability_breakdown(forecast),
-    }
-    run_concurrently(spark, lambda name: write_csv(reports[name], f"{output}/{name}"), reports)
-    return forecast.drop("composite_score")
+    stored = {"model": model, "class_map": class_map, "features": features, "labels": labels}
+    ranked = ranked_forecast(spark, source, season=season, top_n=top_n, settings=settings, **stored)
+    return write_reports(ranked, output_folder(spark, output)).drop("composite_score")
 
 
 def winner_pick(
@@ -102,10 +130,33 @@ def winner_pick(
     top_n: int = DEFAULT_TOP_N,
     settings: BoostingSettings = FULL,
     model: str | None = None,
+    class_map: str | None = None,
+    features: str | None = None,
+    labels: str | None = None,
 ) -> DataFrame:
-    """Name the model's pick for the award in every league, with its chance."""
+    """Name the model's pick for the award in every league, with its chance.
+
+    The options are those of ``forecast_season``.
+    """
+    stored = {"model": model, "class_map": class_map, "features": features, "labels": labels}
+    return pick_winners(ranked_forecast(spark, source, season=season, top_n=top_n, settings=settings, **stored))
+
+
+def predict_podium(
+    spark: SparkSession,
+    source: Source,
+    *,
+    season: str | None = None,
+    top_n: int = DEFAULT_TOP_N,
+    settings: BoostingSettings = FULL,
+    model: str | None = None,
+) -> DataFrame:
+    """Name each league's likeliest podium, on which no player holds two places.
+
+    The predicted winner need not have the best chance of winning, if that player is needed for second place.
+    """
     ranked = ranked_forecast(spark, source, season=season, top_n=top_n, settings=settings, model=model)
-    return pick_winners(ranked)
+    return likeliest_podium(ranked.drop("composite_score", "win_rank"))
 
 
 def forecast_before_vote(
@@ -166,7 +217,7 @@ def per_league_forecast(
     output: str | None = None,
     *,
     top_n: int = DEFAULT_TOP_N,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = FULL,
 ) -> DataFrame:
     """Fit every league its own model on its own history, and forecast its last ballot season."""
     output = output_folder(spark, output)
@@ -232,7 +283,7 @@ def balance_podium_probabilities(
     *,
     season: str | None = None,
     top_n: int = DEFAULT_TOP_N,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = FULL,
     model: str | None = None,
 ) -> DataFrame:
     """Rescale a forecast so that each podium place is given out exactly once per league."""
@@ -250,7 +301,7 @@ def explain_forecast(
     *,
     season: str | None = None,
     top_n: int = DEFAULT_TOP_N,
-    settings: BoostingSettings = QUICK,
+    settings: BoostingSettings = FULL,
     model: str | None = None,
 ) -> DataFrame:
     """Split each contender's chance of winning into the contributions of its features.

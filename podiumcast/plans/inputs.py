@@ -80,13 +80,17 @@ def read_scores(spark: SparkSession, source: Source, season: str | None = None)
 
 
 def read_player_features(
-    spark: SparkSession, source: Source, metrics: Sequence[str] = tuple(PLAYER_METRICS)
+    spark: SparkSession, source: Source, metrics: Sequence[str] = tuple(PLAYER_METRICS), season: str | None = None
 ) -> DataFrame:
-    """Every current player with standardised ``metrics``, votes, norms and score, but no team record."""
+    """Every current player with standardised ``metrics``, votes, norms and score, but no team record.
+
+    The statistics come from all seasons even if only one ``season`` is wanted.
+    """
     current = read_players(spark, source).select(*PLAYER_IDENTITY, *metrics)
     panel = materialize(join_votes(current, read_votes(spark, source)))
     scaling = Scaling.fit(panel, metrics)
-    return scaling.standardize(score_races(scaling.impute_median(panel)))
+    wanted = panel if season is None else season_slice(panel, season)
+    return scaling.standardize(score_races(scaling.impute_median(wanted)))
 
 
 def read_features(
@@ -97,15 +101,15 @@ def read_features(
 
 
 def read_contenders(
-    spark: SparkSession, source: Source, top_n: int, podium: DataFrame | None = None
+    spark: SparkSession, source: Source, top_n: int, podium: DataFrame | None = None, season: str | None = None
 ) -> DataFrame:
-    """Every race's shortlist with ``score_rank``, all features and ``mvp_class``.
+    """The shortlists of one ``season`` or all, with ``score_rank``, all features and ``mvp_class``.
 
     Labels come from ``podium``, by default that of the votes. Teams and labels are joined after the
     cut, when only a few rows per race are left.
     """
     check_shortlist_size(top_n)
-    shortlist = top_n_per_season(read_player_features(spark, source), top_n)
+    shortlist = top_n_per_season(read_player_features(spark, source, season=season), top_n)
     with_teams = shortlist.join(read_teams(spark, source), TEAM_KEY, "left")
     labels = read_podium(spark, source) if podium is None else podium
     return materialize(complete_labels(with_teams, labels))

@@ -11,11 +11,11 @@ from podiumcast.columns import (
     PLAYER_IDENTITY,
     PLAYER_KEY,
     PROBABILITIES,
-    SCORE_COLUMNS,
     TEAM_KEY,
     VOTE_COUNTS,
     declare,
 )
+from podiumcast.functions.numbers import format_percent
 from podiumcast.model.classifier import PodiumModel
 from podiumcast.model.probabilities import rank_by_probability
 from podiumcast.model.settings import FULL, BoostingSettings
@@ -25,16 +25,19 @@ from podiumcast.operators.ranking import check_shortlist_size, top_n_per_season
 from podiumcast.operators.selection import last_season, season_slice, seasons_before
 from podiumcast.operators.versions import first_listed
 from podiumcast.plans.ballots import matched_votes
+from podiumcast.plans.boards import BOARD_COLUMNS, contender_board
 from podiumcast.plans.cleaning import checked_records, cleaned_player_records
+from podiumcast.plans.forecasts import write_reports
 from podiumcast.plans.ingest import land_downloads
 from podiumcast.plans.labels import LABEL_SCHEMA
+from podiumcast.plans.stored import FILE_FEATURES, read_stored_features, stored_contenders, supplied_features
 from podiumcast.scratch import materialize, output_folder
+from podiumcast.sources.class_maps import named_class_map
 from podiumcast.sources.resume import Stages
 from podiumcast.sources.season_files import PLAYER_FILES, TEAM_FILES
+from podiumcast.sources.sinks import read_stored
 from podiumcast.sources.tables import Source, input_fingerprint, read_table
 
-_FEATURES = [*PLAYER_FILES.metrics, *TEAM_FILES.metrics, *VOTE_COUNTS, *SCORE_COLUMNS]
-
 
 class _Build(NamedTuple):
     stages: Stages
@@ -69,7 +72,7 @@ def _build_tables(spark: SparkSession, source: Source, output: str | None) -> _B
         lambda: first_listed(matched_votes(spark, source, output), PLAYER_KEY, "row_no"),
     )
     features = stages.table(
-        "features", declare(*PLAYER_IDENTITY, *_FEATURES), lambda: assemble_features(players, teams, votes)
+        "features", declare(*PLAYER_IDENTITY, *FILE_FEATURES), lambda: assemble_features(players, teams, votes)
     )
     podium = stages.table("podium", LABEL_SCHEMA, lambda: rank_podium(votes))
     labels = stages.table("labels", LABEL_SCHEMA, lambda: complete_labels(players, podium))
@@ -107,8 +110,7 @@ def forecast_from_raw(
     target = season if season is not None else last_season(build.votes)
 
     def train(path: str) -> None:
-        n_values = build.features.agg(*map(F.count, _FEATURES)).first()
-        supplied = [name for name, count in zip(_FEATURES, n_values) if count]
+        supplied = supplied_features(build.features)
         earlier = top_n_per_season(seasons_before(build.features, target), top_n)
         PodiumModel.fit(materialize(join_labels(earlier, build.labels)), supplied, settings).save(spark, path)
 
@@ -121,3 +123,68 @@ def forecast_from_raw(
 
     schema = declare(*PLAYER_KEY, "player_name", "score_rank", *PROBABILITIES, "win_rank")
     return stages.table("forecast", schema, forecast)
+
+
+def _locations(spark: SparkSession, source: Source, output: str, **given: str | None) -> list[str]:
+    """Where the named tables are stored. Unless all are given, the missing ones come from a build."""
+    built = None if all(given.values()) else _build_tables(spark, source, output).stages.output
+    return [location or f"{built}/{name}" for name, location in given.items()]
+
+
+def board_from_stored_tables(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    season: str | None = None,
+    top_n: int = DEFAULT_TOP_N,
+    features: str | None = None,
+    labels: str | None = None,
+) -> DataFrame:
+    """Serve the shortlists of leagues that deliver files, from stored ``features`` and ``labels``.
+
+    Without their locations, the tables are built under the output once; another season or size on the
+    same output only reads them.
+    """
+    check_shortlist_size(top_n)
+    features, labels = _locations(spark, source, output_folder(spark, output), features=features, labels=labels)
+    return contender_board(spark, {}, season=season, top_n=top_n, features=features, labels=labels)
+
+
+def report_from_stored_tables(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    *,
+    season: str | None = None,
+    top_n: int = DEFAULT_TOP_N,
+    map_name: str = "winner_first",
+    settings: BoostingSettings = FULL,
+    features: str | None = None,
+    labels: str | None = None,
+    votes: str | None = None,
+) -> DataFrame:
+    """Give leagues that deliver files a season's contenders, picks and percentages from one fit.
+
+    It works from stored ``features``, ``labels`` and ``votes``, which are built under the output once if
+    their locations are not given, and from the stored class map ``map_name``. The reports of
+    ``forecast_season`` go to the folder ``report``.
+    """
+    check_shortlist_size(top_n)
+    output, codes = output_folder(spark, output), named_class_map(read_table(spark, source, "class_maps"), map_name)
+    features, labels, votes = _locations(spark, source, output, features=features, labels=labels, votes=votes)
+    ballots = read_stored(spark, votes, declare(*PLAYER_KEY))
+    target = season if season is not None else last_season(ballots)
+
+    board = materialize(stored_contenders(spark, features, labels, top_n).where(F.col("season") <= target))
+    names = supplied_features(read_stored_features(spark, features))
+    model = PodiumModel.fit(seasons_before(board, target), names, settings, codes)
+    scored = model.predict_proba(season_slice(board, target)).select(*BOARD_COLUMNS, *PROBABILITIES)
+    return write_reports(rank_by_probability(scored), f"{output}/report").select(
+        *BOARD_COLUMNS,
+        model.size_column(),
+        *PROBABILITIES,
+        *[format_percent(F.col(name)).alias(f"{name}_text") for name in PROBABILITIES],
+        "win_rank",
+        (F.col("win_rank") == 1).alias("is_pick"),
+    )

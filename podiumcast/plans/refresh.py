@@ -120,7 +120,9 @@ def _deliveries(inputs: list[DataFrame], cutoff: str) -> DataFrame:
         for rows in inputs
     )
     return marks.groupBy(*RACE).agg(
-        F.count("*").alias("n_rows"), F.sum("mark").alias("checksum"), F.bool_or(~fetched_before(cutoff)).alias("refreshed")
+        F.count("*").alias("n_rows"),
+        F.sum("mark").alias("checksum"),
+        F.bool_or(~fetched_before(cutoff)).alias("refreshed"),
     )
 
 

@@ -16,6 +16,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Boosting checkpoints every few trees; these are removed once no later tree needs them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The default of 100 is too few for a job of many steps, which then compiles them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression slows the building of wide plans.

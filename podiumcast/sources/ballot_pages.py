@@ -18,6 +18,8 @@ POINTS_HEADER = "Pts Won"
 FIRST_HEADER = "First"
 COMMENT_MARKER = 'table id="mvp"'
 
+_PAGE_VERSION = ["page_id", "fetched_at"]
+
 
 def fetch_succeeded() -> Column:
     return F.coalesce((F.col("http_status") < 400) & F.col("html").isNotNull(), F.lit(False))
@@ -99,12 +101,11 @@ def header_columns(tables: DataFrame, *kept: str) -> DataFrame:
 
 def printed_rows(tables: DataFrame) -> DataFrame:
     """The name, points and first-place cells of every row of the usable ballots, as text."""
-    columns = {"printed_name": F.col("player_col"), "vote_points": F.col("points_col"), "vote_first": F.col("first_col")}
-    needed = F.filter("cells", lambda cell: reduce(or_, [_covers(cell, column) for column in columns.values()]))
+    columns = {"player_col": "printed_name", "points_col": "vote_points", "first_col": "vote_first"}
+    needed = F.filter("cells", lambda cell: reduce(or_, [_covers(cell, F.col(column)) for column in columns]))
     usable = tables.where(F.col("outcome") == "ok").withColumn("cells", needed)
-    return table_rows(usable, "page_id", "fetched_at", "player_col", "points_col", "first_col").select(
-        *RACE, "row_no", "page_id", "fetched_at", *[cell_text(column).alias(name) for name, column in columns.items()]
-    )
+    texts = [cell_text(F.col(column)).alias(name) for column, name in columns.items()]
+    return table_rows(usable, *_PAGE_VERSION, *columns).select(*RACE, "row_no", *_PAGE_VERSION, *texts)
 
 
 def ballot_rows(tables: DataFrame) -> DataFrame:

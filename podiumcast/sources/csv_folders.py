@@ -51,7 +51,8 @@ def write_csv_folders(files: DataFrame, root: str) -> int:
                 storage.move(unfinished, f"{folder}/{_path_segment(file['file_name'])}")
             yield pa.record_batch({"written": [batch.num_rows]})
 
-    written = files.withColumn("file_name", stored_name).select(*FILE_KEY, "csv_text").mapInArrow(write, "written bigint")
+    stored = files.withColumn("file_name", stored_name).select(*FILE_KEY, "csv_text")
+    written = stored.mapInArrow(write, "written bigint")
     return written.agg(F.sum("written")).first()[0] or 0
 
 

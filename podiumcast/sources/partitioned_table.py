@@ -86,12 +86,12 @@ class PartitionedTable:
             return
         whole = self.read()
         if (needed := _buckets_for(input_bytes(whole))) > buckets:
-            stored, update = whole, {"league_buckets": needed, "depth": 1}
+            stored, buckets, depth = whole, needed, 1
         else:
-            stored, update = self.read_folders_of(rows), {"league_buckets": buckets, "depth": len(self._folders(buckets))}
-        update["name"] = uuid.uuid4().hex
+            stored, depth = self.read_folders_of(rows), len(self._folders(buckets))
+        update = {"name": uuid.uuid4().hex, "league_buckets": buckets, "depth": depth}
         merged = combine(stored).select(*self.schema.names)
-        write_folders(merged, f"{self.path}/_update/{update['name']}", self._folders(update["league_buckets"]))
+        write_folders(merged, f"{self.path}/_update/{update['name']}", self._folders(buckets))
         filesystem.write_json(self.spark, f"{self.path}/_update/pending.json", update)
         self._publish(update)
 

@@ -89,7 +89,7 @@ def stream_player_team_join(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         days = batch.select("league_id", _days_between(time - SAME_RUN, time + SAME_RUN).alias("fetched_at"))
-        unseen = batch.distinct().join(seen.read_before(batch_id, batch), [*_VERSION, "team_id", "is_team"], "left_anti")
+        unseen = batch.distinct().join(seen.read_before(batch_id, batch), [*_VERSION, "team_id", "is_team"], "anti")
         new = seen.append(unseen, batch_id, reduced=True)
         old = seen.read_before(batch_id, days)
         made = pair_with_teams(new.where(~is_team), new.unionByName(old).where(is_team))
@@ -115,11 +115,13 @@ def stream_download_health(
     health = LiveTable(spark, f"{output}/download_health", schema, newest, _by_year)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        unseen = batch.distinct().join(seen.read_before(batch_id, batch), _VERSION, "left_anti")
+        unseen = batch.distinct().join(seen.read_before(batch_id, batch), _VERSION, "anti")
         new = seen.append(unseen, batch_id, reduced=True)
         day = ["league_id", F.col("fetched_at").cast("date").alias("fetch_date")]
         delivered = batch.groupBy(*day).agg(F.count("*").alias("n_delivered"), F.min("season").alias("oldest_season"))
-        distinct = new.groupBy(*day).agg(F.count("*").alias("n_distinct"), F.count_if("incomplete").alias("n_incomplete"))
+        distinct = new.groupBy(*day).agg(
+            F.count("*").alias("n_distinct"), F.count_if("incomplete").alias("n_incomplete")
+        )
         so_far = newest(health.read_before(batch_id, delivered).join(delivered, _LEAGUE_DAY, "left_semi"))
         totals = union_by_name([so_far, delivered, distinct]).groupBy(*_LEAGUE_DAY).agg(
             *[F.sum(count).alias(count) for count in _DAILY_COUNTS], F.min("oldest_season").alias("oldest_season")
