@@ -1,8 +1,9 @@
 """The model jobs from end to end: the right rows, sound probabilities, and picks that hold up.
 
-The fits are short to save time; the length of a fit is the model's concern, not the jobs'.
+One fit has the full length; the others are short to save time.
 """
 
+import inspect
 import json
 import math
 
@@ -11,8 +12,9 @@ import pandas as pd
 import pytest
 
 from podiumcast.columns import FEATURES, PLAYER_KEY, PROBABILITIES, RACE, VOTE_FEATURES
+from podiumcast.jobs import JOBS
 from podiumcast.model.classifier import PodiumModel
-from podiumcast.model.settings import BoostingSettings
+from podiumcast.model.settings import FULL, BoostingSettings
 from podiumcast.plans import evaluation, forecasts, steps, training
 from podiumcast.plans.inputs import TYPED_TABLES
 from podiumcast.plans.inputs_sql import RANKED_PLAYERS
@@ -147,9 +149,42 @@ def test_the_model_relies_most_on_the_votes(spark, source):
     assert ranked["importance"].is_monotonic_decreasing and ranked["feature"].iloc[0] in VOTE_FEATURES
 
 
-def test_the_fit_per_class_covers_the_training_set(spark, source, history):
-    fit = steps.training_fit(spark, source, settings=BRIEF)
-    assert dict(rows_of(fit, "mvp_class", "n_rows")) == history["mvp_class"].value_counts().to_dict()
+def test_all_contenders_get_the_chances_of_the_trained_model(spark, source, trained, board):
+    scored = steps.contender_probabilities(spark, source, settings=BRIEF).toPandas()
+    check_forecast(scored, board)
+    assert_rows(keys(scored.query("trained_on"), *PROBABILITIES), keys(trained[1], *PROBABILITIES))
+    assert share_classified_right(scored.query("season == @TARGET")) >= 0.65
+
+
+def test_the_fit_per_class_is_that_of_the_trained_model(spark, source, trained):
+    expected = [
+        (mvp_class, len(rows), -np.log(rows[PROBABILITIES[mvp_class]]).mean(), share_classified_right(rows))
+        for mvp_class, rows in trained[1].groupby("mvp_class")
+    ]
+    assert_rows(steps.training_fit(spark, source, settings=BRIEF), expected)
+
+
+def test_only_jobs_with_many_models_default_to_shorter_fits():
+    assert FULL == BoostingSettings(rounds=100, max_depth=5, learning_rate=0.01, subsample=0.6)
+    defaults = {name: inspect.signature(job).parameters.get("settings") for name, job in JOBS.items()}
+    assert {name for name, settings in defaults.items() if settings and settings.default != FULL} == {
+        "walk_forward_backtest", "historical_accuracy", "cross_validate_model", "forecast_calibration",
+        "tune_model", "shortlist_size_sweep",
+    }
+
+
+def test_the_full_model_predicts_most_podium_places(spark, source, contenders):
+    podium = forecasts.predict_podium(spark, source).toPandas()
+    check_forecast(podium, contenders)
+    assert podium.merge(contenders.query("mvp_class > 0")).eval("predicted_class == mvp_class").mean() >= 0.6
+
+
+def test_stored_tables_and_another_class_map_give_the_same_pick(spark, source, trained, model, tmp_path):
+    (tmp_path / "map.json").write_text('{"0": 3, "1": 2, "2": 1, "3": 0}')
+    stored = {"features": f"{trained[0]}/model_features", "labels": f"{trained[0]}/model_labels"}
+    expected = rows_of(forecasts.winner_pick(spark, source, model=model))
+    assert_rows(forecasts.winner_pick(spark, {}, model=model, **stored), expected)
+    assert_rows(forecasts.winner_pick(spark, {}, settings=BRIEF, class_map=f"{tmp_path}/map.json", **stored), expected)
 
 
 def test_a_forecast_before_the_vote_ignores_that_vote(spark, source, players, tmp_path):
@@ -165,6 +200,12 @@ def test_a_forecast_before_the_vote_ignores_that_vote(spark, source, players, tm
     assert_rows(forecasts.forecast_before_vote(spark, recounted, settings=BRIEF), rows_of(forecast))
 
 
+def test_statistics_alone_pick_many_winners(spark, large):
+    winners = run_sql(large, f"SELECT * FROM ({RANKED_PLAYERS}) WHERE mvp_class = 3 AND box_rank <= 5").to_pandas()
+    forecast = forecasts.forecast_before_vote(spark, large, settings=BRIEF).toPandas()
+    assert len(winners.query("season == @TARGET")) >= 50 and share_of_winners_picked(forecast, winners) >= 0.4
+
+
 def test_hand_made_labels_of_unknown_classes_are_quarantined(spark, source, history, contenders, tmp_path):
     forecast = forecasts.forecast_from_manual_labels(spark, source, tmp_path, settings=BRIEF).toPandas()
     typed = run_sql(source, MANUAL_LABELS).to_pandas()
@@ -198,6 +239,7 @@ def test_the_sweep_covers_every_size_and_resumes(spark, source, players, tmp_pat
         check_forecast(forecast, shortlist.query("season == @TARGET"))
         assert set(forecast["n_train"]) == {(shortlist["season"] < TARGET).sum()}
         assert set(forecast.groupby("league_id")["is_pick"].sum()) == {1}
+        assert forecast.merge(players.query("mvp_class == 3")[PLAYER_KEY])["is_pick"].mean() >= 0.75
     forbid_fitting()
     assert forecasts.shortlist_size_sweep(spark, source, tmp_path, settings=one_tree).count() == len(sweep)
 
@@ -206,7 +248,7 @@ def test_backtest_and_its_accuracy(spark, source, players, board, tmp_path, forb
     backtest = evaluation.walk_forward_backtest(spark, source, tmp_path, settings=BRIEF).toPandas()
     check_forecast(backtest, board[board["season"].isin(SEASONS[1:-1])])
     assert share_of_winners_picked(backtest.query("n_train >= 100"), board) >= 0.8
-    assert json.loads((tmp_path / "skipped_seasons.json").read_text()) == SEASONS[:1]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/skipped_seasons")) == [(SEASONS[0],)]
 
     forbid_fitting()
     expected = []

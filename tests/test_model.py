@@ -2,10 +2,12 @@
 
 import math
 from dataclasses import replace
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from podiumcast.columns import PLAYER_KEY, PROBABILITIES, RACE
@@ -14,6 +16,7 @@ from podiumcast.model.classifier import PodiumModel
 from podiumcast.model.inspection import split_gains, winner_contributions
 from podiumcast.model.league_models import forecast_each_league
 from podiumcast.model.metrics import accuracy, log_loss, loss_by_tree_count
+from podiumcast.model.podium_choice import likeliest_podium
 from podiumcast.model.probabilities import decode_vectors, pick_winners, probability_breakdown, rank_by_probability
 from podiumcast.model.score_weights import fit_score_weights
 from podiumcast.model.settings import BoostingSettings
@@ -71,6 +74,31 @@ def test_a_loaded_model_scores_alike_in_any_column_order_and_without_labels(spar
     assert rows_of(loaded.predict_proba(shuffled), *columns) == rows_of(model.predict_proba(held_out), *columns)
 
 
+def test_the_model_does_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    many = materialize(spark.range(21_000).selectExpr(
+        "id % 7 AS league_id", "'a' AS season", "id AS player_id", "rand(1) AS noise", "int(rand(2) * 2) AS mvp_class"
+    ))
+    trees = []
+    for cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        (stage,) = PodiumModel.fit(many, ["noise"], replace(BRIEF, rounds=2)).stages
+        trees.append(stage.toDebugString.splitlines()[1:])
+    assert trees[0] == trees[1]
+
+
+def test_the_podium_is_the_likeliest_of_all_seatings(spark):
+    chance = np.random.default_rng(10)
+    races = [chance.dirichlet([0.3] * 4, size) for size in (1, 2, 3, 4, 5, 10) for _ in range(5)]
+    races.append(np.tile([1.0, 0.0, 0.0, 0.0], (2, 1)))
+    given = [(number, "a", no, *row) for number, race in enumerate(races) for no, row in enumerate(race.tolist())]
+    chosen = likeliest_podium(spark.createDataFrame(given, [*PLAYER_KEY, *PROBABILITIES])).toPandas()
+    for number, race in chosen.sort_values("player_id").groupby("league_id"):
+        logs, places = np.log(races[number].clip(min=1e-15)), [3, 2, 1][:len(race)]
+        gains = [(logs[seats, places] - logs[seats, 0]).sum() for seats in permutations(range(len(race)), len(places))]
+        assert sorted(race["predicted_class"], reverse=True) == places + [0] * (len(race) - 3)
+        assert logs[range(len(race)), race["predicted_class"]].sum() == pytest.approx(logs[:, 0].sum() + max(gains))
+
+
 def test_an_unseen_class_gets_no_probability(rows, held_out):
     two_classes = PodiumModel.fit(rows.where("mvp_class IN (0, 2)"), NAMES, replace(BRIEF, rounds=1))
     assert set(rows_of(two_classes.predict_proba(held_out), "p_third", "p_winner")) == {(0.0, 0.0)}

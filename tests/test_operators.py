@@ -179,8 +179,8 @@ def test_a_shared_first_name_does_not_pair_everyone(frame):
     listed, printed = (
         ["Christopher " + "".join(chance.choices(string.ascii_lowercase, k=6)) for _ in range(1000)] for _ in range(2)
     )
-    candidates = name_candidates(frame(league_id=1, printed_name=printed), frame(league_id=1, full_name=listed, player_id=0))
-    pairs = rows_of(candidates, "printed_name", "full_name")
+    sides = frame(league_id=1, printed_name=printed), frame(league_id=1, full_name=listed, player_id=0)
+    pairs = rows_of(name_candidates(*sides), "printed_name", "full_name")
     close = {
         (one, other)
         for one, other in itertools.product(printed, listed)

@@ -1,11 +1,13 @@
 import json
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from podiumcast.columns import PLAYER_KEY, PROBABILITIES, SCORE_METRICS
 from podiumcast.model.settings import BoostingSettings
-from podiumcast.plans import rebuild
+from podiumcast.plans import forecasts, rebuild
+from podiumcast.plans.boards import BOARD_COLUMNS
 from podiumcast.sources.season_files import TEAM_FILES
 from tests import brute_force
 from tests.brute_force import by_race, first_per_key, tuples
@@ -33,6 +35,17 @@ def expected(dirty) -> list[dict]:
     return players
 
 
+def shortlists(players: list[dict], size: int) -> list[dict]:
+    def best_first(row: dict) -> tuple:
+        return -round(row["composite_score"], 9), row["player_id"]
+
+    return [
+        {**row, "score_rank": rank}
+        for rows in by_race(players).values()
+        for rank, row in enumerate(sorted(rows, key=best_first)[:size], start=1)
+    ]
+
+
 @pytest.fixture(scope="module")
 def output(tmp_path_factory):
     return tmp_path_factory.mktemp("rebuild")
@@ -65,19 +78,58 @@ def test_the_forecast_reuses_tables_and_model(spark, dirty, restarted, output, e
     tables, settings = data_files(output), BoostingSettings(rounds=2)
     forecast = rebuild.forecast_from_raw(spark, dirty, output, settings=settings)
     target = max(row["season"] for row in brute_force.votes(dirty))
-
-    def best_first(row: dict) -> tuple:
-        return -round(row["composite_score"], 9), row["player_id"]
-
-    contenders = [
-        (*race, row["player_id"], rank)
-        for race, rows in by_race(row for row in expected if row["season"] == target).items()
-        for rank, row in enumerate(sorted(rows, key=best_first)[:5], start=1)
-    ]
-    assert_rows(forecast.select(*PLAYER_KEY, "score_rank"), contenders)
+    contenders = [row for row in shortlists(expected, 5) if row["season"] == target]
+    assert_rows(forecast.select(*PLAYER_KEY, "score_rank"), tuples(contenders, [*PLAYER_KEY, "score_rank"]))
     assert np.sum(rows_of(forecast, *PROBABILITIES), axis=1) == pytest.approx(1)
+    winners = {key for key, row in first_per_key(expected).items() if row["mvp_class"] == 3}
+    assert np.mean([row[3] == 1 for row in rows_of(forecast, *PLAYER_KEY, "win_rank") if row[:3] in winners]) >= 0.75
     assert "vorp" not in json.loads((output / "from_raw/model/model.json").read_text())["features"]
 
     everything = data_files(output)
     rebuild.forecast_from_raw(spark, dirty, output, settings=settings)
     assert tables < everything == data_files(output)
+
+
+@pytest.fixture
+def stored(restarted, output) -> dict[str, str]:
+    return {name: f"{output}/from_raw/{name}" for name in ("features", "labels")}
+
+
+def test_boards_are_served_from_the_stored_tables_alone(spark, dirty, stored, output, expected):
+    tables = data_files(output)
+    board = rebuild.board_from_stored_tables(spark, dirty, output)
+    assert_rows(board, tuples(shortlists(expected, 5), board.columns))
+    one_season = rebuild.board_from_stored_tables(spark, {}, season="2010-11", top_n=3, **stored)
+    top_three = [row for row in shortlists(expected, 3) if row["season"] == "2010-11"]
+    assert_rows(one_season, tuples(top_three, board.columns))
+    assert data_files(output) == tables
+
+
+def test_the_report_comes_from_one_fit_on_the_stored_tables(spark, dirty, stored, output, expected, tmp_path):
+    maps, options = {"class_maps": f"{dirty}/class_maps.parquet"}, {"settings": BoostingSettings(rounds=2), **stored}
+    report = rebuild.report_from_stored_tables(spark, maps, tmp_path, votes=f"{output}/from_raw/votes", **options)
+    target, board = max(row["season"] for row in brute_force.votes(dirty)), shortlists(expected, 5)
+    contenders = [row for row in board if row["season"] == target]
+    assert_rows(report.select(BOARD_COLUMNS), tuples(contenders, BOARD_COLUMNS))
+    assert set(rows_of(report, "n_train")) == {(sum(row["season"] < target for row in board),)}
+
+    with_own_codes = forecasts.ranked_forecast(spark, {}, **options)
+    assert_rows(report.select(with_own_codes.columns), rows_of(with_own_codes))
+    for name in PROBABILITIES:
+        assert all(text == f"{chance:.1%}" for chance, text in rows_of(report, name, f"{name}_text"))
+    picks = pd.concat(map(pd.read_csv, (tmp_path / "report/picks").glob("*.csv")))
+    assert rows_of(report.where("is_pick"), "player_id") == [(player_id,) for player_id in sorted(picks["player_id"])]
+
+
+@pytest.mark.parametrize(
+    "options, problem",
+    [
+        ({"top_n": 11}, "must be 3 to 10"),
+        ({"map_name": "unheard of"}, "no class map named"),
+        ({"features": "nowhere"}, "no table at nowhere"),
+        ({"season": ""}, "training set is empty"),
+    ],
+)
+def test_a_report_that_cannot_be_made_says_why(spark, dirty, stored, output, options, problem):
+    with pytest.raises((ValueError, FileNotFoundError), match=problem):
+        rebuild.report_from_stored_tables(spark, dirty, **{**stored, "votes": f"{output}/from_raw/votes", **options})

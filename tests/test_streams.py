@@ -89,7 +89,11 @@ def test_a_resumed_stream_takes_late_rows_and_recounts(spark, tmp_path, job, mer
 
 @pytest.mark.parametrize(
     "job, appends_before_the_stop",
-    [(statistics.stream_download_health, 2), (statistics.stream_player_team_join, 1), (standings.stream_podium_labels, 1)],
+    [
+        (statistics.stream_download_health, 2),
+        (statistics.stream_player_team_join, 1),
+        (standings.stream_podium_labels, 1),
+    ],
 )
 def test_a_batch_that_is_replayed_after_a_stop_counts_once(
     spark, tmp_path, monkeypatch, merge_every_batch, job, appends_before_the_stop
