@@ -34,13 +34,12 @@ class LiveTable:
         self._spark, self._path, self._keep, self._columns = spark, path, keep, schema.names
         self._schema = StructType([*schema, StructField("batch_id", LongType())])
         self._merged = PartitionedTable(spark, f"{path}/merged", self._schema, layout)
+        self._merged_before = 0
 
     def append(self, rows: DataFrame, batch_id: int, reduced: bool = False) -> DataFrame:
         """Store the rows of a batch that count, which are all if ``reduced``, and return them as stored."""
-        if batch_id and batch_id % BATCHES_PER_MERGE == 0:
-            self._merged.upsert(self._recent().where(F.col("batch_id") < batch_id), self._keep)
+        folder = f"{self._path}/recent/slot={self._free_slot(batch_id)}"
         rows = rows.select(*self._columns, F.lit(batch_id).cast("bigint").alias("batch_id"))
-        folder = f"{self._path}/recent/slot={batch_id % BATCHES_PER_MERGE}"
         return write_parquet(rows if reduced else self._keep(rows), folder)
 
     def read(self) -> DataFrame:
@@ -52,11 +51,24 @@ class LiveTable:
         return self._keep(lookup_join(stored, races.select(*RACE).distinct(), RACE, "left_semi")).select(*self._columns)
 
     def read_before(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """At least those rows of earlier batches that share a folder with ``rows``; not reduced by ``keep``."""
-        stored = self._merged.read_folders_of(rows).unionByName(self._recent())
-        return stored.where(F.col("batch_id") < batch_id)
+        """At least those rows of earlier batches that share a folder with ``rows``; not reduced by ``keep``.
+
+        They stay readable while the batch is appended.
+        """
+        slot = self._free_slot(batch_id)
+        return self._merged.read_folders_of(rows).unionByName(self._recent(but_for=slot))
+
+    def _free_slot(self, batch_id: int) -> int:
+        """The batch's folder in ``recent``. When the folders come up again, their rows are merged first."""
+        slot = batch_id % BATCHES_PER_MERGE
+        if slot == 0 and self._merged_before < batch_id:
+            self._merged.upsert(self._recent().where(F.col("batch_id") < batch_id), self._keep)
+            self._merged_before = batch_id
+        return slot
 
-    def _recent(self) -> DataFrame:
+    def _recent(self, but_for: int = -1) -> DataFrame:
         if not filesystem.exists(self._spark, f"{self._path}/recent"):
             return self._merged.read().limit(0)
-        return self._spark.read.schema(self._schema).parquet(f"{self._path}/recent").select(*self._schema.names)
+        with_slot = StructType([*self._schema, StructField("slot", LongType())])
+        slots = self._spark.read.schema(with_slot).parquet(f"{self._path}/recent")
+        return slots.where(F.col("slot") != but_for).drop("slot")

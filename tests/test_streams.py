@@ -87,6 +87,16 @@ def test_a_resumed_stream_takes_late_rows_and_recounts(spark, tmp_path, job, mer
     assert spark.conf.getAll == settings
 
 
+@pytest.mark.parametrize("job", [statistics.stream_download_health, statistics.stream_player_team_join])
+def test_a_stream_finds_earlier_rows_across_several_merges(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(live_table, "BATCHES_PER_MERGE", 2)
+    for number in range(5):
+        players = [player(0, 1.0, team_id=4), player(number + 1, team_id=number // 2)]
+        source = deliver(tmp_path / "in", player_seasons=players, team_seasons=[{"team_id": number}])
+    assert_matches_sql(job(spark, source, tmp_path, batches=5), source, RESUMED[job])
+    assert list(tmp_path.glob("*/merged/_replaced"))
+
+
 @pytest.mark.parametrize(
     "job, appends_before_the_stop",
     [
