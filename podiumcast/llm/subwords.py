@@ -1,6 +1,6 @@
 """Subword ids from a byte-level BPE tokenizer of the ``tokenizers`` library.
 
-Such a tokenizer never merges across the space before a word. Texts are therefore cut there, and the
+Such a tokenizer never merges across the edge of a word. Texts are therefore cut there, and the
 library sees only those pieces that the worker has not met lately. The ids are the library's own.
 """
 
@@ -44,7 +44,7 @@ def tokenizer_definition(path: str | None = None) -> str:
     edits_text = parts["normalizer"] or parts["truncation"] or parts["padding"] or splitter.get("add_prefix_space")
     odd_tokens = [
         token for token in parts["added_tokens"]
-        if token["lstrip"] or token["rstrip"] or token["content"][0] != "<" or set(token["content"]) & set(" \n.,")
+        if token["lstrip"] or token["rstrip"] or token["content"][0] != "<" or min(token["content"]) <= "."
     ]
     if not by_word or edits_text or odd_tokens:
         raise ValueError(f"{path or DEFAULT_TOKENIZER} is not a plain byte-level BPE tokenizer.")
@@ -57,13 +57,15 @@ def vocabulary_size(definition: str) -> int:
 
 def _piece_spans(data: np.ndarray, text_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Cut padded texts at places where the tokenizer's own splitting is sure to cut."""
-    before, here, after = data[:-2], data[1:-1], data[2:]
+    here, is_letter = data[1:-1], between(data | 0x20, "a", "z")
     # The bytes 0xC3 to 0xE0 begin only characters that are not white space.
-    word_follows = between(after | 0x20, "a", "z") | between(after, "\xc3", "\xe0")
+    begins_word = is_letter | between(data, "\xc3", "\xe0")
+    # After 0xC3 come the accented letters, but also the signs for times and divided by.
+    ends_letter = is_letter | (np.roll(data == 0xC3, 1) & (data | 0x20 != 0xB7))
     cuts = np.zeros(len(data), bool)
-    cuts[1:-1] = (here == ord(" ")) & word_follows
-    cuts[1:-1] |= ((here == ord(" ")) | (here == ord("\n"))) & between(before, "!", "~")
-    cuts[1:-1] |= ((here == ord(".")) | (here == ord(","))) & between(before | 0x20, "a", "z")
+    cuts[1:-1] = (here == ord(" ")) & begins_word[2:]
+    cuts[1:-1] |= ((here == ord(" ")) | (here == ord("\n"))) & between(data[:-2], "!", "~")
+    cuts[1:-1] |= (here <= ord(".")) & ends_letter[:-2]
 
     text_starts, text_ends = text_offsets[:-1], text_offsets[1:] - len(PADDING)
     filled = text_ends > text_starts

@@ -43,7 +43,7 @@ def test_cached_pieces_give_the_ids_of_the_library(tokenizer, monkeypatch, cache
     monkeypatch.setattr(subwords, "CACHED_PIECES", cache_size)
     monkeypatch.setattr(subwords, "CACHED_IDS", cache_size)
     chance, encoder = random.Random(1), SubwordEncoder(tokenizer_definition())
-    parts = [*"    \n\n\t\r.,'!<1é日😀\x00\x1c\x85\xa0 　", "the", "It", "'s", "'ll", "<|endoftext|>", "x" * 40]
+    parts = [*"    \n\n\t\r.,'!<1é×÷ß日😀\x00\x1c\x85\xa0 　", "the", "It", "'s", "'ll", "<|endoftext|>", "x" * 40]
     for _ in range(30):
         texts = [None, "", *["".join(chance.choices(parts, k=chance.randint(1, 25))) for _ in range(200)]]
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
