@@ -24,6 +24,7 @@ from podiumcast.llm.word_counts import unigram_scores
 from podiumcast.llm.words import blocks
 from podiumcast.scratch import materialize
 
+_SCORING_WINDOWS = 2048
 _WARM_UP_WINDOWS = 128
 _WARM_UP_STEPS_PER_REFIT = 25
 # The number of shards and the tokens in each both grow with the root of the corpus.
@@ -139,14 +140,14 @@ def train_language_model(encoded: DataFrame, vocabulary: int, training: Training
     return model
 
 
-def score_subwords(encoded: DataFrame, model: AttentionModel, batch_windows: int = Training.batch_windows) -> DataFrame:
+def score_subwords(encoded: DataFrame, model: AttentionModel) -> DataFrame:
     """``doc_id``, ``n_subwords`` and the log10 probability ``score`` for rows of :func:`encode_subwords`."""
     shape, shared = model.shape, encoded.sparkSession.sparkContext.broadcast((model.weights, model.emissions))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = AttentionModel(shape, *shared.value)
         for block in blocks(batches, "ids"):
-            scores = scorer.score(*_ids_of(block, np.min_scalar_type(scorer.boundary)), batch_windows)
+            scores = scorer.score(*_ids_of(block, np.min_scalar_type(scorer.boundary)), _SCORING_WINDOWS)
             yield block.drop_columns("ids").append_column("score", pa.array(scores))
 
     rows = encoded.select("doc_id", "n_subwords", "ids")
@@ -170,7 +171,7 @@ def score_documents(
     texts = document_texts(docs).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
     encoded = materialize(encode_subwords(texts, definition))
     model = train_language_model(encoded.where(~F.col("held_out")), vocabulary_size(definition), training)
-    scores = score_subwords(encoded, model, training.batch_windows).select(
+    scores = score_subwords(encoded, model).select(
         "doc_id", "score", "n_subwords", F.pow(10.0, -F.col("score") / (F.col("n_subwords") + 1)).alias("perplexity")
     )
     return unigram_scores(texts).join(scores, "doc_id")
