@@ -1,5 +1,8 @@
 """The corpus tables, and the Spark steps that all corpus operators share."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,7 +11,8 @@ from podiumcast.llm.arrays import group_minimum, numbered
 from podiumcast.scratch import materialize
 from podiumcast.sizing import use_all_cores
 
-BROADCAST_IDS = 2_000_000
+BROADCAST_IDS = 1_000_000
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_documents(spark: SparkSession, source: str) -> DataFrame:
@@ -62,8 +66,19 @@ def in_several_documents(keys: np.ndarray, doc_ids: np.ndarray) -> dict[str, np.
     return {"known": known, "announces": positions == group_minimum(groups, positions)}
 
 
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files when it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def shared_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in more than one document, found in one shuffle.
+    """The rows whose ``key`` occurs in more than one document, found in one shuffle and stored.
 
     A key that is ``known`` to be shared within its own batch needs no meeting. Just the one row that
     ``announces`` it to other batches goes to the key's task, so a hot key cannot flood that task.
@@ -71,4 +86,5 @@ def shared_keys(rows: DataFrame, key: str) -> DataFrame:
     salt = F.when(F.col("known") & ~F.col("announces"), F.col("doc_id"))
     meeting = Window.partitionBy(key, salt)
     shared = F.col("known") | (F.min("doc_id").over(meeting) < F.max("doc_id").over(meeting))
-    return rows.withColumn("known", shared).where("known").drop("known", "announces")
+    with _freeing_shuffle_files(rows.sparkSession):
+        return materialize(rows.withColumn("known", shared).where("known").drop("known", "announces"))
