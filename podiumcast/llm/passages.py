@@ -6,7 +6,8 @@ to the shard of its anchor, where it meets every other copy of each of its windo
 
 - A passage whose anchor no other document has cannot repeat, and goes nowhere.
 - Later copies of a whole passage are settled before the shuffle and again before indexing.
-- The windows of a crowded anchor are dealt out by their own hash, so no shard outgrows its task.
+- An anchor of very many different passages is crowded. Its windows are dealt out by their own hash, so
+  no shard outgrows its task.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,13 +22,14 @@ from podiumcast.llm.arrays import group_minimum, list_column, merge_spans, numbe
 from podiumcast.llm.corpus import document_texts, in_several_documents, shared_keys
 from podiumcast.llm.words import PADDING, Words, blocks
 from podiumcast.operators.joins import measured_join
-from podiumcast.scratch import materialize
 from podiumcast.sizing import task_count
 
 CROWDED_ANCHOR = 4096
 SHARD_WORDS = (1 << 15, 1 << 20)
 _WINDOWS_PER_PASSAGE = 64
 _BATCH_BYTES = 1 << 24
+_ANCHORS = """
+    anchor bigint, doc_id bigint, start int, windows tinyint, wording smallint, known boolean, announces boolean"""
 _PASSAGES = "route bigint, doc_id bigint, start int, end int, passage binary"
 
 # Given a shard's passages and the id of each one's document, the numbers of the words at which a window
@@ -73,18 +75,25 @@ def _passage_runs(words: Words, starts: np.ndarray, routes: np.ndarray) -> tuple
 
 
 def _list_anchors(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
-    def of_block(block: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """One row per passage: its anchor, its place, and 16 bits that tell its ``wording`` from most others."""
+
+    def of_block(block: pa.RecordBatch) -> pa.RecordBatch:
         words = Words(block["text"])
         starts, anchors, _ = windows.minimisers(words)
         first, lengths = _passage_runs(words, starts, anchors)
-        text_no = words.text_no[starts[first]]
-        positions = (starts[first] - words.offsets[text_no]).astype(np.int32)
-        return anchors[first], block["doc_id"].to_numpy()[text_no], positions, lengths.astype(np.int8)
+        starts, text_no, running = starts[first], words.text_no[starts[first]], offsets_of(words.hashes.view(np.int64))
+        return pa.record_batch({
+            "anchor": anchors[first],
+            "doc_id": block["doc_id"].to_numpy()[text_no],
+            "start": (starts - words.offsets[text_no]).astype(np.int32),
+            "windows": lengths.astype(np.int8),
+            "wording": (running[starts + lengths + windows.length - 1] - running[starts]).astype(np.int16),
+        })
 
     for batch in blocks(batches, size=_BATCH_BYTES):
-        anchors, doc_ids, positions, lengths = map(np.concatenate, zip(*map(of_block, blocks([batch]))))
-        rows = {"anchor": anchors, "doc_id": doc_ids, "start": positions, "windows": lengths}
-        yield pa.record_batch(rows | in_several_documents(anchors, doc_ids))
+        rows = pa.concat_batches([of_block(block) for block in blocks([batch])])
+        flags = in_several_documents(rows["anchor"].to_numpy(), rows["doc_id"].to_numpy())
+        yield pa.record_batch(dict(zip(rows.column_names, rows.columns)) | flags)
 
 
 def _cut_passages(block: pa.RecordBatch, windows: Windows) -> pa.RecordBatch:
@@ -203,9 +212,9 @@ def remove_repeats(docs: DataFrame, windows: Windows, find: WindowFinder) -> Dat
     exclusive) and the remaining ``text``.
     """
     texts = document_texts(docs)
-    schema = "anchor bigint, doc_id bigint, start int, windows tinyint, known boolean, announces boolean"
-    suspects = materialize(shared_keys(texts.mapInArrow(lambda batches: _list_anchors(batches, windows), schema), "anchor"))
-    crowds = suspects.groupBy("anchor").count().where(F.col("count") > CROWDED_ANCHOR)
+    suspects = shared_keys(texts.mapInArrow(lambda batches: _list_anchors(batches, windows), _ANCHORS), "anchor")
+    wordings = suspects.select("anchor", "wording").distinct().groupBy("anchor").count()
+    crowds = wordings.where(F.col("count") > CROWDED_ANCHOR)
     suspects = measured_join(suspects, crowds, ["anchor"], "left").withColumn("crowded", F.col("count").isNotNull())
 
     count = F.col("windows").cast("bigint")
@@ -213,9 +222,9 @@ def remove_repeats(docs: DataFrame, windows: Windows, find: WindowFinder) -> Dat
     shards = task_count(docs.sparkSession, suspects.agg(F.sum(size)).first()[0] or 0, *SHARD_WORDS)
 
     # Both joins with the texts are in one plan, so Spark shuffles the texts once.
-    per_document = suspects.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "crowded")).alias("suspects"))
+    listed = F.collect_list(F.struct("start", "windows", "crowded")).alias("suspects")
     repeats = (
-        texts.join(per_document, "doc_id")
+        texts.join(suspects.groupBy("doc_id").agg(listed), "doc_id")
         .mapInArrow(lambda batches: _route_passages(batches, windows), _PASSAGES)
         .repartition(shards, "route")
         .mapInArrow(lambda batches: _search_shard(batches, windows, find), "doc_id bigint, start int, end int")
