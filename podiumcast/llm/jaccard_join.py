@@ -100,7 +100,7 @@ def _shared_rare_tokens(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch(rows | in_several_documents(tokens, owners))
 
     schema = "token bigint, doc_id bigint, n_shingles bigint, known boolean, announces boolean"
-    return materialize(shared_keys(texts.mapInArrow(name_tokens, schema), "token"))
+    return shared_keys(texts.mapInArrow(name_tokens, schema), "token")
 
 
 def _part_counts(rows: DataFrame, key: str) -> DataFrame:
@@ -113,11 +113,18 @@ def _part(key: str) -> Column:
     return F.pmod(F.xxhash64("doc_id", key), F.nvl("parts", F.lit(1)))
 
 
-def _form_groups(tokens: DataFrame) -> DataFrame:
+def _enough_for_a_link(similarity: Similarity) -> Column:
+    """Whether a group of rows, each a token that one set names, could be those it shares with a linked set."""
+    smallest_partner = F.floor(F.col("n_shingles") * similarity.percent / 100)
+    return (F.count("*") > F.floor(smallest_partner / _SHINGLES_PER_SPARE_TOKEN)).alias("enough")
+
+
+def _form_groups(tokens: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document's ``group``: it follows the document that is first to name most of its tokens."""
     leaders = tokens.groupBy("token").agg(F.min("doc_id").alias("leader"))
     followers = measured_join(tokens, leaders, ["token"], "inner").groupBy("doc_id", "n_shingles")
-    families = materialize(followers.agg(F.mode("leader", deterministic=True).alias("leader")))
+    leader = F.mode("leader", deterministic=True).alias("leader")
+    families = materialize(followers.agg(leader, _enough_for_a_link(similarity)).where("enough").drop("enough"))
     split = measured_join(families, _part_counts(families, "leader"), ["leader"], "left")
     return split.select("doc_id", "n_shingles", F.xxhash64("leader", _part("leader")).alias("group"))
 
@@ -131,9 +138,8 @@ def _qualifying_groups(tokens: DataFrame, members: DataFrame, similarity: Simila
     size, percent = F.col("n_shingles"), similarity.percent
     sizes_fit = (100 * F.col("largest") >= percent * size) & (100 * size >= percent * F.col("smallest"))
     cells = measured_join(tokens, matrix, ["token"], "inner").where((F.col("group") < F.col("home")) & sizes_fit)
-    smallest_partner = F.floor(size * percent / 100)
-    needed = 1 + F.floor(smallest_partner / _SHINGLES_PER_SPARE_TOKEN)
-    return cells.groupBy("doc_id", "n_shingles", "group").count().where(F.col("count") >= needed).drop("count")
+    bounds = cells.groupBy("doc_id", "n_shingles", "group").agg(_enough_for_a_link(similarity))
+    return bounds.where("enough").drop("enough")
 
 
 def _meetings(members: DataFrame, visits: DataFrame) -> DataFrame:
@@ -178,7 +184,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     sets = _equal_sets(texts, similarity)
     originals = measured_join(texts, sets.where("doc_id != set_id").select("doc_id"), ["doc_id"], "anti")
     tokens = _shared_rare_tokens(originals, similarity)
-    members = _form_groups(tokens)
+    members = _form_groups(tokens, similarity)
     meetings = _meetings(members, _qualifying_groups(tokens, members, similarity))
 
     attending = measured_join(texts, meetings.join(sets.select("doc_id", "copies"), "doc_id"), ["doc_id"], "inner")
