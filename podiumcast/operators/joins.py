@@ -12,7 +12,8 @@ from podiumcast.functions.numbers import total
 from podiumcast.scratch import materialize
 from podiumcast.sizing import is_small
 
-BROADCAST_BYTES = 64 * 1024 * 1024
+# The hash table that Spark builds from a lookup takes up to three times this.
+BROADCAST_BYTES = 16 * 1024 * 1024
 ROWS_PER_SLICE = 200_000
 # Only this many of the largest keys are sliced. Any other key holds under 1/10,000 of the rows.
 MAX_HOT_KEYS = 10_000
