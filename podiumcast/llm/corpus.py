@@ -1,6 +1,6 @@
 """The corpus tables, and the Spark steps that all corpus operators share."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import numpy as np
@@ -57,6 +57,14 @@ def select_documents(docs: DataFrame, chosen: DataFrame, how: str) -> DataFrame:
     return distinct_documents(docs).alias("docs").join(ids.alias("ids"), same_document, how).select("docs.*")
 
 
+def map_in_fixed_batches(rows: DataFrame, work: Callable, schema: str) -> DataFrame:
+    """``mapInArrow`` for work whose output depends on which documents share a batch.
+
+    A task that is run again after an executor's loss must send each row where it went the first time.
+    """
+    return rows.sortWithinPartitions("doc_id").mapInArrow(work, schema)
+
+
 def in_several_documents(keys: np.ndarray, doc_ids: np.ndarray) -> dict[str, np.ndarray]:
     """The columns ``known`` and ``announces`` that :func:`shared_keys` needs, for one batch of keys."""
     groups = numbered(keys)

@@ -20,9 +20,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podiumcast.llm.arrays import runs
 from podiumcast.llm.components import connected_components
-from podiumcast.llm.corpus import document_texts, in_several_documents, shared_keys
+from podiumcast.llm.corpus import document_texts, in_several_documents, map_in_fixed_batches, shared_keys
 from podiumcast.llm.shingle_sets import Group, Similarity, local_components
 from podiumcast.llm.words import blocks
 from podiumcast.operators.joins import measured_join
@@ -50,14 +49,15 @@ def _equal_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, sets in _set_batches(batches, similarity):
-            digests = [xxhash.xxh3_128_digest(tokens.tobytes() or b"empty %d" % no) for no, tokens in zip(doc_ids, sets)]
+            # Empty sets are not linked, so each gets a digest of its own.
+            contents = (tokens.tobytes() or b"empty %d" % doc_id for doc_id, tokens in zip(doc_ids, sets))
+            digests = list(map(xxhash.xxh3_128_digest, contents))
             yield pa.record_batch({"doc_id": doc_ids, "n_shingles": list(map(len, sets)), "digest": digests})
 
     sets = materialize(texts.mapInArrow(fingerprints, "doc_id bigint, n_shingles bigint, digest binary"))
     repeated = sets.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
-    return measured_join(sets, repeated.where("copies > 1"), ["digest"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("set_id", "doc_id").alias("set_id"), F.nvl("copies", F.lit(1)).alias("copies")
-    )
+    counted = measured_join(sets, repeated.where("copies > 1"), ["digest"], "left").fillna(1, "copies")
+    return counted.select("doc_id", "n_shingles", F.coalesce("set_id", "doc_id").alias("set_id"), "copies")
 
 
 def _commonness(texts: DataFrame, similarity: Similarity) -> np.ndarray:
@@ -77,7 +77,8 @@ def _commonness(texts: DataFrame, similarity: Similarity) -> np.ndarray:
         yield pa.record_batch({"cell": cells.astype(np.int32), "repeats": counts[cells]})
 
     level = F.floor(F.log2(F.sum("repeats"))).cast("tinyint").alias("level")
-    rated = texts.mapInArrow(repeats, "cell int, repeats bigint").groupBy("cell").agg(level).where("level > 0").toArrow()
+    cells = texts.mapInArrow(repeats, "cell int, repeats bigint").groupBy("cell")
+    rated = cells.agg(level).where("level > 0").toArrow()
     levels = np.zeros(_COMMONNESS_CELLS, np.int8)
     levels[rated["cell"].to_numpy()] = rated["level"].to_numpy()
     return levels
@@ -100,7 +101,7 @@ def _shared_rare_tokens(texts: DataFrame, similarity: Similarity) -> DataFrame:
             yield pa.record_batch(rows | in_several_documents(tokens, owners))
 
     schema = "token bigint, doc_id bigint, n_shingles bigint, known boolean, announces boolean"
-    return shared_keys(texts.mapInArrow(name_tokens, schema), "token")
+    return shared_keys(map_in_fixed_batches(texts, name_tokens, schema), "token")
 
 
 def _part_counts(rows: DataFrame, key: str) -> DataFrame:

@@ -12,6 +12,7 @@ to the shard of its anchor, where it meets every other copy of each of its windo
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podiumcast.llm.arrays import group_minimum, list_column, merge_spans, numbered, offsets_of, ranges, runs
-from podiumcast.llm.corpus import document_texts, in_several_documents, shared_keys
+from podiumcast.llm.corpus import document_texts, in_several_documents, map_in_fixed_batches, shared_keys
 from podiumcast.llm.words import PADDING, Words, blocks
 from podiumcast.operators.joins import measured_join
 from podiumcast.sizing import task_count
@@ -212,7 +213,7 @@ def remove_repeats(docs: DataFrame, windows: Windows, find: WindowFinder) -> Dat
     exclusive) and the remaining ``text``.
     """
     texts = document_texts(docs)
-    suspects = shared_keys(texts.mapInArrow(lambda batches: _list_anchors(batches, windows), _ANCHORS), "anchor")
+    suspects = shared_keys(map_in_fixed_batches(texts, partial(_list_anchors, windows=windows), _ANCHORS), "anchor")
     wordings = suspects.select("anchor", "wording").distinct().groupBy("anchor").count()
     crowds = wordings.where(F.col("count") > CROWDED_ANCHOR)
     suspects = measured_join(suspects, crowds, ["anchor"], "left").withColumn("crowded", F.col("count").isNotNull())
@@ -225,9 +226,9 @@ def remove_repeats(docs: DataFrame, windows: Windows, find: WindowFinder) -> Dat
     listed = F.collect_list(F.struct("start", "windows", "crowded")).alias("suspects")
     repeats = (
         texts.join(suspects.groupBy("doc_id").agg(listed), "doc_id")
-        .mapInArrow(lambda batches: _route_passages(batches, windows), _PASSAGES)
+        .transform(map_in_fixed_batches, partial(_route_passages, windows=windows), _PASSAGES)
         .repartition(shards, "route")
-        .mapInArrow(lambda batches: _search_shard(batches, windows, find), "doc_id bigint, start int, end int")
+        .mapInArrow(partial(_search_shard, windows=windows, find=find), "doc_id bigint, start int, end int")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
     )
