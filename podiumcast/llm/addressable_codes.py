@@ -38,11 +38,15 @@ class AddressableCodes:
         rank_of = np.zeros(size, np.uint16 if len(ids_by_rank) <= 1 << 16 else np.uint32)
         rank_of[ids_by_rank] = np.arange(len(ids_by_rank))
 
-        rest, levels = np.concatenate([rank_of.take(piece) for piece in pieces]), []
+        rests, length, levels = map(rank_of.take, pieces), counts.sum(), []
         for _ in range(LEVELS):
-            goes_on = rest > 0xFF
-            levels.append((rest.astype(np.uint8), RankedBits.of(goes_on)))
-            rest = rest[goes_on] >> 8
+            chunks, goes_on, higher, done = np.empty(length, np.uint8), np.empty(length, bool), [], 0
+            for rest in rests:
+                own = slice(done, done := done + len(rest))
+                chunks[own], goes_on[own] = rest & 0xFF, rest > 0xFF
+                higher.append(rest[goes_on[own]] >> 8)
+            levels.append((chunks, RankedBits.of(goes_on)))
+            rests, length = higher, np.count_nonzero(goes_on)
         return cls(ids_by_rank.astype("<u4"), levels)
 
     def __len__(self) -> int:
@@ -60,13 +64,13 @@ class AddressableCodes:
             goes_on = next_goes_on
         return self.ids_by_rank.take(ranks)
 
-    def sections(self) -> Iterator[bytes]:
+    def sections(self) -> Iterator[bytes | memoryview]:
         """The content of a file, piece by piece."""
         sizes = np.array([len(self.ids_by_rank), *[len(chunks) for chunks, _ in self.levels]], "<u8")
         per_level = [array for chunks, bits in self.levels for array in (chunks, bits.words, bits.directory)]
         yield MAGIC
         for array in (sizes, self.ids_by_rank, *per_level):
-            yield array.tobytes()
+            yield array.view(np.uint8).data
             yield bytes(-array.nbytes % 8)
 
     @classmethod

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from podiumcast.llm.corpus import distinct_documents
+from podiumcast.llm.corpus import bound_arrow_batches, distinct_documents
 from podiumcast.llm.words import Words, blocks
 from podiumcast.operators.joins import measured_join
 from podiumcast.scratch import materialize
@@ -113,6 +113,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column | None = None)
     ``doc_id`` count once and rows without one are left out. An empty table gives no rows. Other columns
     are ignored. The result does not depend on partitioning.
     """
+    bound_arrow_batches(docs.sparkSession)
     path = mixture.path
     size = F.greatest((word_tokens("text") if tokens is None else tokens).cast("bigint"), F.lit(1))
     levels = [F.nvl(F.col(level).cast("string"), F.lit("")) for level in mixture.weights]

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from podiumcast import filesystem
 from podiumcast.llm.addressable_codes import AddressableCodes
 from podiumcast.llm.arrays import numbered, offsets_of, ranges, runs
+from podiumcast.llm.corpus import bound_arrow_batches
 from podiumcast.llm.subwords import shared_encoder, tokenizer_definition
 from podiumcast.llm.words import blocks
 from podiumcast.operators.joins import measured_join
@@ -75,6 +76,7 @@ def write_token_store(
     spark = docs.sparkSession
     if filesystem.exists(spark, f"{path}/index"):
         raise FileExistsError(f"There is a token store at {path} already.")
+    bound_arrow_batches(spark)
     encoder = shared_encoder(spark, tokenizer_definition(tokenizer))
     folder = filesystem.qualified(spark, f"{path}/tokens")
 
