@@ -17,6 +17,11 @@ from podiumcast.llm.suffix_dedup import remove_repeated_passages
 CLOSE_COPIES = Similarity(shingle_words=4, percent=85)
 
 
+def _listed(spans: Column | str, *fields: str) -> Column:
+    """Spans as one text: commas between them, and colons between their ``fields``."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *[span[field] for field in fields])), ",")
+
+
 def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score every document with a language model that is trained on six in seven of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
@@ -38,10 +43,6 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
     spans of just their secret values.
     """
 
-    def listed(spans: Column, start: str = "start") -> Column:
-        texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span[start], span["end"]))
-        return F.array_join(texts, ",")
-
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
@@ -51,12 +52,13 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
         return F.struct(start, precedence, *others)
 
     matched = F.filter("secrets", lambda span: span["kind"].isin(*PATTERNS))
+    values = F.sort_array(F.transform(matched, by_value))
     return find_secrets(read_documents(spark, source)).select(
         "doc_id",
         *map(count, PATTERNS),
-        F.sha2(listed(matched), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
-        F.sha2(listed(F.sort_array(F.transform(matched, by_value)), "value_start"), 256).alias("value_sha256"),
+        F.sha2(_listed(matched, "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed("secrets", "kind", "start", "end").alias("spans"),
+        F.sha2(_listed(values, "kind", "value_start", "end"), 256).alias("value_sha256"),
     )
 
 
@@ -68,7 +70,8 @@ def source_mixture(spark: SparkSession, source: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """Give every document without the passages of 50 or more words that an earlier one has."""
-    return remove_repeated_passages(read_documents(spark, source), min_words=50)
+    cleaned = remove_repeated_passages(read_documents(spark, source), min_words=50)
+    return cleaned.withColumn("spans", _listed("spans", "start", "end"))
 
 
 def repeated_substrings(spark: SparkSession, source: str) -> DataFrame:
@@ -78,7 +81,11 @@ def repeated_substrings(spark: SparkSession, source: str) -> DataFrame:
     """
     kept_words = F.trim(F.regexp_replace(F.nvl("text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " "))
     return remove_repeated_substrings(read_documents(spark, source), min_words=13).select(
-        "doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "spans"
+        "doc_id",
+        "n_words",
+        "n_removed",
+        F.sha2(kept_words, 256).alias("kept_sha256"),
+        _listed("spans", "start", "end").alias("spans"),
     )
 
 
