@@ -24,7 +24,7 @@ from podiumcast.llm.components import connected_components
 from podiumcast.llm.corpus import document_texts, in_several_documents, map_in_fixed_batches, shared_keys
 from podiumcast.llm.shingle_sets import Group, Similarity, local_components
 from podiumcast.llm.words import blocks
-from podiumcast.operators.joins import measured_join
+from podiumcast.operators.joins import measured_join, salted_join
 from podiumcast.scratch import materialize
 
 # A group, or a party of queries, weighs about this much. Counting each document as some shingles more
@@ -123,7 +123,7 @@ def _enough_for_a_link(similarity: Similarity) -> Column:
 def _form_groups(tokens: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document's ``group``: it follows the document that is first to name most of its tokens."""
     leaders = tokens.groupBy("token").agg(F.min("doc_id").alias("leader"))
-    followers = measured_join(tokens, leaders, ["token"], "inner").groupBy("doc_id", "n_shingles")
+    followers = salted_join(tokens, leaders, ["token"], "inner").groupBy("doc_id", "n_shingles")
     leader = F.mode("leader", deterministic=True).alias("leader")
     families = materialize(followers.agg(leader, _enough_for_a_link(similarity)).where("enough").drop("enough"))
     split = measured_join(families, _part_counts(families, "leader"), ["leader"], "left")
@@ -132,13 +132,13 @@ def _form_groups(tokens: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _qualifying_groups(tokens: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """The other groups in which each document may have a link. Of two groups, only one visits the other."""
-    tokens = tokens.join(members.select("doc_id", F.col("group").alias("home")), "doc_id")
+    tokens = materialize(tokens.join(members.select("doc_id", F.col("group").alias("home")), "doc_id"))
     matrix = tokens.groupBy("token", F.col("home").alias("group")).agg(
         F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
     )
     size, percent = F.col("n_shingles"), similarity.percent
     sizes_fit = (100 * F.col("largest") >= percent * size) & (100 * size >= percent * F.col("smallest"))
-    cells = measured_join(tokens, matrix, ["token"], "inner").where((F.col("group") < F.col("home")) & sizes_fit)
+    cells = salted_join(tokens, matrix, ["token"], "inner").where((F.col("group") < F.col("home")) & sizes_fit)
     bounds = cells.groupBy("doc_id", "n_shingles", "group").agg(_enough_for_a_link(similarity))
     return bounds.where("enough").drop("enough")
 
