@@ -10,7 +10,14 @@ from podiumcast.operators.ranking import top_per_group
 from podiumcast.operators.versions import first_listed
 from podiumcast.plans.inputs import read_name_lookup, read_player_records, read_votes
 from podiumcast.scratch import materialize, output_folder
-from podiumcast.sources.ballot_pages import ballot_rows, ballot_tables, cell_text, header_columns, table_rows
+from podiumcast.sources.ballot_pages import (
+    ballot_rows,
+    ballot_tables,
+    cell_text,
+    header_columns,
+    table_rows,
+    without_other_columns,
+)
 from podiumcast.sources.sinks import set_aside, write_csv
 from podiumcast.sources.tables import Source, read_table
 
@@ -32,7 +39,7 @@ def unmatched_rows(resolved: DataFrame) -> DataFrame:
 
 def matched_votes(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """The votes on the current pages. Skipped pages and unmatched rows go to side outputs."""
-    tables = materialize(read_ballot_tables(spark, source))
+    tables = materialize(without_other_columns(read_ballot_tables(spark, source)))
     skipped = tables.where(F.col("outcome") != "ok").select(*RACE, "page_id", "outcome")
     set_aside(skipped, f"{output}/skipped_pages", "races have no usable ballot page")
     resolved = materialize(resolve_player_ids(ballot_rows(tables), read_name_lookup(spark, source)))

@@ -18,6 +18,7 @@ POINTS_HEADER = "Pts Won"
 FIRST_HEADER = "First"
 COMMENT_MARKER = 'table id="mvp"'
 
+_READ_COLUMNS = {"player_col": "printed_name", "points_col": "vote_points", "first_col": "vote_first"}
 _PAGE_VERSION = ["page_id", "fetched_at"]
 
 
@@ -99,13 +100,17 @@ def header_columns(tables: DataFrame, *kept: str) -> DataFrame:
     return stretches.select(*kept, col_no, F.col("text").alias("header_text"))
 
 
+def without_other_columns(tables: DataFrame) -> DataFrame:
+    """Keep just those ``cells`` that reach into the name, points or first-place column."""
+    needed = F.filter("cells", lambda cell: reduce(or_, [_covers(cell, F.col(column)) for column in _READ_COLUMNS]))
+    return tables.withColumn("cells", needed).drop("headers")
+
+
 def printed_rows(tables: DataFrame) -> DataFrame:
     """The name, points and first-place cells of every row of the usable ballots, as text."""
-    columns = {"player_col": "printed_name", "points_col": "vote_points", "first_col": "vote_first"}
-    needed = F.filter("cells", lambda cell: reduce(or_, [_covers(cell, F.col(column)) for column in columns]))
-    usable = tables.where(F.col("outcome") == "ok").withColumn("cells", needed)
-    texts = [cell_text(F.col(column)).alias(name) for column, name in columns.items()]
-    return table_rows(usable, *_PAGE_VERSION, *columns).select(*RACE, "row_no", *_PAGE_VERSION, *texts)
+    usable = without_other_columns(tables.where(F.col("outcome") == "ok"))
+    texts = [cell_text(F.col(column)).alias(name) for column, name in _READ_COLUMNS.items()]
+    return table_rows(usable, *_PAGE_VERSION, *_READ_COLUMNS).select(*RACE, "row_no", *_PAGE_VERSION, *texts)
 
 
 def ballot_rows(tables: DataFrame) -> DataFrame:
