@@ -108,8 +108,11 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             texts = block["text"].cast(pa.large_binary())
-            suspect = pc.if_else(pc.match_substring_regex(texts, _WORTH_A_LOOK), texts, None)
-            found = [_findings(text.decode(errors="replace")) if text else [] for text in suspect.to_pylist()]
+            suspects = pc.match_substring_regex(texts, _WORTH_A_LOOK).to_pylist()
+            found = [
+                _findings(text.as_py().decode(errors="replace")) if suspect else []
+                for text, suspect in zip(texts, suspects)
+            ]
             yield pa.record_batch([block["doc_id"], pa.array(found, schema.field("findings").type)], schema=schema)
 
     scanned = materialize(document_texts(docs).mapInArrow(scan, _FINDINGS))

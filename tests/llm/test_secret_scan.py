@@ -8,7 +8,7 @@ import pytest
 from podiumcast.llm import randomness, reports
 from podiumcast.llm.randomness import ENCODINGS, infer_encoding, randomness_p_value
 from podiumcast.llm.secret_scan import dismissal_steps, find_secrets
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, input_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.samples import ODD_TEXTS
 
@@ -36,6 +36,11 @@ def test_pattern_matches_equal_brute_force_on_odd_rows(spark, odd_corpus):
     assert spans[1] == brute_force.sha256("assign:14:25,access:39:59,assign:69:93,hex:69:93")
 
 
+def test_pattern_matches_equal_brute_force_when_tasks_have_several_blocks(spark, large):
+    texts = {row["doc_id"]: row["text"] for row in input_rows(large, "documents")}
+    assert_rows(reports.secret_findings(spark, large).toArrow().select(range(5)), brute_force.pattern_secrets(texts))
+
+
 def test_the_smallest_encoding_is_inferred():
     texts = ["0a9f", "0A9F", "QZ27", "z0a9", "Z0A9", "aZ09", "a+/Z", "a-_Z", "words", "2024", "a+-b"]
     assert list(map(infer_encoding, texts)) == [*ENCODINGS, None, None, None]
