@@ -1,6 +1,7 @@
 """Joining a large table to a lookup when one key may hold a great part of its rows.
 
-The lookup must be flat and have few rows per key. Joins may be inner, left, semi or anti.
+The lookup must have few rows per key, and one that is measured may hold only plain values and arrays of
+numbers. Joins may be inner, left, semi or anti.
 """
 
 from collections.abc import Sequence
@@ -36,8 +37,9 @@ def measured_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
 
 
 def _size_in_memory(table: DataFrame) -> int:
-    texts = [name for name, kind in table.dtypes if kind == "string"]
-    row_size = total(F.coalesce(F.octet_length(name), F.lit(0)).cast("bigint") for name in texts)
+    sizes = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
+    sizes += [_BYTES_PER_FIELD * F.array_size(name).cast("bigint") for name, kind in table.dtypes if "array" in kind]
+    row_size = total(F.coalesce(size, F.lit(0)).cast("bigint") for size in sizes)
     return table.agg(F.sum(row_size + _BYTES_PER_FIELD * len(table.columns))).first()[0] or 0
 
 

@@ -1,9 +1,10 @@
 """Filling and standardising each season with statistics of that season and earlier ones only.
 
-It is the seasons' value counts, not their rows, that are carried forward into later seasons.
+It is running totals of the seasons' value counts, not their rows, that are carried forward into later
+seasons. No season is ever paired with all those after it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,52 +14,62 @@ from podiumcast.operators.joins import lookup_join
 from podiumcast.operators.scaling import STATISTICS, statistics_of_counts, z_score
 from podiumcast.scratch import materialize
 
-_GROUP = ["season", "metric"]
+_GROUP = ["season_no", "metric"]
 
 
-def _carry_forward(counts: DataFrame, calendar: DataFrame, level: str) -> DataFrame:
-    """Per season, metric and ``level``, the sums of all other columns up to that season."""
-    sums = [F.sum(name).alias(name) for name in counts.drop(*_GROUP, level).columns]
-    onward = lookup_join(counts, calendar, ["season"]).withColumn("season", F.explode("onward"))
-    return onward.groupBy(*_GROUP, level).agg(*sums)
+def _carry_forward(counts: DataFrame, level: Sequence[str], n_seasons: int, **totals: Callable) -> DataFrame:
+    """Per season, metric and ``level``, the ``totals`` of some columns over that season and all before it.
+
+    A running total holds until the next season that adds to it, so every row of the result is made once.
+    """
+    own = counts.groupBy(*_GROUP, *level).agg(*[total(name).alias(name) for name, total in totals.items()])
+    history = Window.partitionBy("metric", *level).orderBy("season_no")
+    so_far = {name: total(name).over(history) for name, total in totals.items()}
+    until = F.lead("season_no", default=n_seasons + 1).over(history) - 1
+    running = own.withColumns({**so_far, "until": until})
+    return running.withColumn("season_no", F.explode(F.sequence("season_no", "until"))).drop("until")
 
 
-def _condense(counts: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Far fewer counts that give the same statistics, however many distinct values there are.
+def _counts_so_far(counts: DataFrame, n_seasons: int) -> DataFrame:
+    """For each season, a few counts that give the same statistics as all values up to that season.
 
-    Only a few histogram bins ever hold a median. In each of the others, a season's values are
-    replaced by their mean, and their squared distances from it are kept as ``scatter``.
+    Only a few histogram bins ever hold a median. In each of the others, the values are replaced by
+    their mean, and their squared distances from it are kept as ``scatter``.
     """
     binned = medians.with_bins(counts, ["metric"])
-    histograms = binned.dropna().groupBy(*_GROUP, "bin").agg(F.sum("n").alias("n"))
-    so_far = _carry_forward(histograms, calendar, "bin").withColumns({"low": F.col("bin"), "high": F.col("bin")})
-    middle_bins = medians.middle_stretch(so_far, _GROUP).select(
+    histograms = _carry_forward(binned.dropna(), ["bin"], n_seasons, n=F.sum)
+    middles = medians.middle_stretch(histograms.withColumns({"low": F.col("bin"), "high": F.col("bin")}), _GROUP)
+    middle_bins = middles.select(
         "metric", F.explode(F.array("low", "high")).alias("bin"), F.lit(True).alias("holds_median")
     )
-    first, second = (f"sum(n * pow(value - bin_start, {power}))" for power in (1, 2))
-    merged = [
-        f"least(greatest(max(bin_start) + {first} / sum(n), min(value)), max(value)) AS value",
-        "sum(n) AS n",
-        f"if(min(value) < max(value), {second} - pow({first}, 2) / sum(n), 0) AS scatter",
-    ]
-    return (
-        lookup_join(binned, middle_bins.distinct(), ["metric", "bin"])
-        .groupBy(*_GROUP, "bin", F.when(F.col("holds_median"), F.col("value")))
-        .agg(*map(F.expr, merged))
-        .select(*_GROUP, "value", "n", "scatter")
+    value, distance = F.col("value"), F.col("value") - F.col("bin_start")
+    moments = lookup_join(binned, middle_bins.distinct(), ["metric", "bin"]).withColumns({
+        "exact": F.when(F.col("holds_median"), value),
+        "distances": F.col("n") * distance,
+        "squares": F.col("n") * distance * distance,
+        "low": value,
+        "high": value,
+    })
+    totals = {"n": F.sum, "distances": F.sum, "squares": F.sum, "low": F.min, "high": F.max, "bin_start": F.max}
+    return _carry_forward(moments, ["bin", "exact"], n_seasons, **totals).selectExpr(
+        *_GROUP,
+        "least(greatest(bin_start + distances / n, low), high) AS value",
+        "n",
+        "if(low < high, squares - pow(distances, 2) / n, 0) AS scatter",
     )
 
 
 def clean_as_of_season(rows: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Replace ``metrics`` by z-scores of their filled values that no later season has affected."""
     counts = materialize(medians.value_counts(rows, metrics, ["season"]))
-    # One row per season of the calendar, so a single ordered window is small.
-    from_here_on = Window.orderBy("season").rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    calendar = counts.select("season").distinct().withColumn("onward", F.collect_list("season").over(from_here_on))
+    # The window holds one short row per season.
+    season_no = F.row_number().over(Window.orderBy("season"))
+    calendar = materialize(counts.select("season").dropna().distinct().withColumn("season_no", season_no))
 
-    fitted = statistics_of_counts(_carry_forward(_condense(counts, calendar), calendar, "value"), _GROUP)
-    by_season = fitted.groupBy("season").pivot("metric", list(metrics))
-    statistics = materialize(by_season.agg(*[F.max(name).alias(name) for name in STATISTICS]))
+    so_far = _counts_so_far(lookup_join(counts, calendar, ["season"], "inner"), calendar.count())
+    by_season = statistics_of_counts(so_far, _GROUP).groupBy("season_no").pivot("metric", list(metrics))
+    fitted = by_season.agg(*[F.max(name).alias(name) for name in STATISTICS])
+    statistics = materialize(fitted.join(calendar, "season_no").drop("season_no"))
 
     def cleaned(metric: str) -> Column:
         median, mean, deviation = (f"{metric}_{name}" for name in STATISTICS)

@@ -90,6 +90,13 @@ def test_point_in_time_scaling_of_values_that_are_all_distinct(frame, tiny_tasks
     assert_rows(clean_as_of_season(rows, ["a"]), expected)
 
 
+def test_point_in_time_scaling_of_thousands_of_seasons(frame):
+    values = np.random.default_rng(9).integers(0, 8, 5000).astype(float)
+    seasons = [f"{no:04d}" for no in range(len(values))]
+    z_scores = [(value - values[:no].mean()) / (values[:no].std() or 1) for no, value in enumerate(values, start=1)]
+    assert_rows(clean_as_of_season(frame(season=seasons, a=list(values)), ["a"]), zip(seasons, z_scores))
+
+
 def test_norms_of_varied_constant_and_empty_races(frame):
     rows = frame(league_id=1, season=list("aaabbbcc"), pts=[10.0, 20.0, None, 5.0, 5.0, None, None, None])
     norms = minmax_by_season(rows, ["pts"]).select("season", "pts_norm")
@@ -123,6 +130,14 @@ def test_a_salted_join_equals_a_plain_one(frame, as_if_large, how):
     assert rows_of(joins.lookup_join(rows, lookup, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("unit", ["x" * 16, b"x" * 16, [1]])
+@pytest.mark.parametrize("repeats, salted", [(10, False), (100, True)])
+def test_long_values_keep_a_lookup_from_being_broadcast(frame, monkeypatch, capsys, unit, repeats, salted):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    joins.measured_join(frame(key=[1, 2]), frame(key=[1, 2], value=[unit * repeats, None]), ["key"], "left").explain()
+    assert ("SortMergeJoin" in capsys.readouterr().out) == salted
+
+
 @pytest.fixture
 def fixed_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
