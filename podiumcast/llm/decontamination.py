@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podiumcast.llm.arrays import list_column, merge_spans, offsets_of
+from podiumcast.llm.arrays import list_column, merge_spans, offsets_of, ranges
 from podiumcast.llm.corpus import document_texts
 from podiumcast.llm.words import Words, alphanumeric, blocks
 from podiumcast.operators.joins import measured_join
@@ -102,20 +102,30 @@ def _seeded_texts(
 
 
 def _verify(batches: Iterator[pa.RecordBatch], design: SeedDesign) -> Iterator[pa.RecordBatch]:
-    """Turn the ``equal`` flags along each alignment into maximal spans of overlapping windows."""
+    """Compare ``words`` and ``wanted`` along each alignment, and merge the windows that pass into spans."""
     for batch in batches:
-        spans = []
-        for row in batch.to_pylist():
-            window = min(design.window, row["item_words"])
-            needed = window - design.substitutions if window == design.window else window
-            equal_before = offsets_of(np.array(row["equal"]))
-            starts = np.flatnonzero(equal_before[window:] - equal_before[:-window] >= needed)
-            for start, end in zip(*merge_spans(starts, starts + window)):
-                changed = end - start - (equal_before[end] - equal_before[start])
-                spans.append((row["doc_id"], row["item_id"], row["first"] + start, row["first"] + end, changed))
-        if spans:
-            columns = [pa.array(column, pa.int64()) for column in zip(*spans)]
-            yield pa.record_batch(columns, ["doc_id", "item_id", "start", "end", "n_substituted"])
+        lengths = batch["words"].value_lengths().to_numpy()
+        offsets = offsets_of(lengths)
+        changed_before = offsets_of(batch["words"].flatten().to_numpy() != batch["wanted"].flatten().to_numpy())
+        window = np.minimum(batch["item_words"].to_numpy(), design.window)
+        tolerated = np.where(window == design.window, design.substitutions, 0)
+
+        counts = np.maximum(lengths - window + 1, 0)
+        rows, starts = np.repeat(np.arange(len(batch)), counts), ranges(offsets[:-1], counts)
+        passing = changed_before[starts + window[rows]] - changed_before[starts] <= tolerated[rows]
+        # With their row in the upper bits, the spans of different alignments cannot merge.
+        marked = (rows << 32 | starts)[passing]
+        starts, ends = merge_spans(marked, marked + window[marked >> 32])
+        rows, starts, ends = starts >> 32, starts & 0xFFFFFFFF, ends & 0xFFFFFFFF
+
+        to_document = batch["first"].to_numpy()[rows] - offsets[rows]
+        yield pa.record_batch({
+            "doc_id": batch["doc_id"].take(rows),
+            "item_id": batch["item_id"].take(rows),
+            "start": starts + to_document,
+            "end": ends + to_document,
+            "n_substituted": changed_before[ends] - changed_before[starts],
+        })
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, design: SeedDesign = SeedDesign()) -> DataFrame:
@@ -141,15 +151,18 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, design: SeedDesign
     hits = measured_join(suspects.select("doc_id", F.inline("seeds")), item_seeds, ["seed"], "inner")
     alignments = hits.select("doc_id", "item", (F.col("position") - F.col("item_position")).alias("shift")).distinct()
 
+    # One item may have leaked into a great part of the corpus, so this join must not gather its documents.
     wanted = items.select("item", F.col("id").alias("item_id"), F.col("words").alias("wanted"))
-    lined_up = alignments.join(wanted, "item").join(suspects.select("doc_id", "words"), "doc_id")
+    lined_up = measured_join(alignments, wanted, ["item"], "inner").join(suspects.select("doc_id", "words"), "doc_id")
     first = F.greatest("shift", F.lit(0))
     length = F.least(F.size("words"), F.col("shift") + F.size("wanted")) - first
-    equal = F.zip_with(
-        F.slice("words", first + 1, length), F.slice("wanted", first - F.col("shift") + 1, length), lambda a, b: a == b
-    )
     compared = lined_up.select(
-        "doc_id", "item_id", first.alias("first"), F.size("wanted").alias("item_words"), equal.alias("equal")
+        "doc_id",
+        "item_id",
+        first.alias("first"),
+        F.size("wanted").alias("item_words"),
+        F.slice("words", first + 1, length).alias("words"),
+        F.slice("wanted", first - F.col("shift") + 1, length).alias("wanted"),
     )
     schema = "doc_id bigint, item_id bigint, start bigint, end bigint, n_substituted bigint"
     return compared.mapInArrow(lambda batches: _verify(batches, design), schema)

@@ -49,6 +49,19 @@ def test_overlaps_equal_trying_every_alignment(overlaps, monkeypatch, filter_bit
     assert found and found == brute_force.overlapping_words(texts, items)
 
 
+def test_an_item_that_most_documents_hold_is_found_in_each(overlaps, as_if_large):
+    chance = random.Random(2)
+    item = prose(chance, 20)
+    texts = [f"{prose(chance, 1 + no % 7)} {item}" for no in range(300)]
+    expected = [(no, 0, 1 + no % 7, 21 + no % 7, 0) for no in range(300)]
+    assert rows_of(overlaps([*texts, prose(chance, 50)], [item, prose(chance, 20)])) == expected
+
+
+def test_a_long_text_that_repeats_an_item_gives_every_place(overlaps):
+    item = " ".join(f"word{number}" for number in range(20))
+    assert rows_of(overlaps([f"{item} " * 20_000], [item]), "start") == [(at,) for at in range(0, 400_000, 20)]
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="would miss a window"):
         SeedDesign(masks=("#######",))
