@@ -10,9 +10,13 @@
    and only then is the group opened and every member compared.
 
 No pair of documents ever becomes a row: a group reports one spanning link and one count per document.
+
+To count links, a family of near copies that fills many groups must send each query to all of them. If only
+components are wanted, each query first tries one group, and then just those that could still join its
+component to another. The work on such a family then grows in step with its size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +41,9 @@ _BATCH_BYTES = 1 << 24
 # mere quotation seldom does.
 _SHINGLES_PER_SPARE_TOKEN = 32
 
+# Holds the given meetings, and returns the stored results of :func:`_compare`.
+Comparison = Callable[[DataFrame], DataFrame]
+
 
 def _set_batches(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[tuple[np.ndarray, list]]:
     for batch in blocks(batches, size=_BATCH_BYTES):
@@ -130,22 +137,43 @@ def _form_groups(tokens: DataFrame, similarity: Similarity) -> DataFrame:
     return split.select("doc_id", "n_shingles", F.xxhash64("leader", _part("leader")).alias("group"))
 
 
-def _qualifying_groups(tokens: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The other groups in which each document may have a link. Of two groups, only one visits the other."""
-    tokens = materialize(tokens.join(members.select("doc_id", F.col("group").alias("home")), "doc_id"))
+def _qualifying_groups(queries: DataFrame, tokens: DataFrame, similarity: Similarity) -> DataFrame:
+    """The other groups in which each query may have a link to a document of a higher ``rank``.
+
+    ``tokens`` gives the ``home`` group and the rank of each token's holders, and ``queries`` are some of its rows.
+    """
     matrix = tokens.groupBy("token", F.col("home").alias("group")).agg(
-        F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest")
+        F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"), F.max("rank").alias("highest")
     )
     size, percent = F.col("n_shingles"), similarity.percent
     sizes_fit = (100 * F.col("largest") >= percent * size) & (100 * size >= percent * F.col("smallest"))
-    cells = salted_join(tokens, matrix, ["token"], "inner").where((F.col("group") < F.col("home")) & sizes_fit)
+    outranks = (F.col("group") != F.col("home")) & (F.col("highest") > F.col("rank"))
+    cells = salted_join(queries, matrix, ["token"], "inner").where(outranks & sizes_fit)
     bounds = cells.groupBy("doc_id", "n_shingles", "group").agg(_enough_for_a_link(similarity))
     return bounds.where("enough").drop("enough")
 
 
+def _likeliest_groups(tokens: DataFrame) -> DataFrame:
+    """For each document the group with the most holders of any one of its tokens, unless that is its own."""
+    cells = tokens.groupBy("token", F.col("home").alias("group")).agg(F.count("*").alias("holders"))
+    fullest = cells.groupBy("token").agg(F.max(F.struct("holders", "group")).alias("cell"))
+    documents = salted_join(tokens, fullest, ["token"], "inner").groupBy("doc_id", "n_shingles", "home")
+    return documents.agg(F.max("cell")["group"].alias("group")).where(F.col("group") != F.col("home")).drop("home")
+
+
+def _groups_left_to_try(tokens: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
+    """The groups in which each document may have a link out of its component. The smaller component travels."""
+    labelled = tokens.join(components, "doc_id", "left").withColumn("component_id", F.nvl("component_id", "doc_id"))
+    sizes = components.groupBy("component_id").agg(F.count("*").alias("followers"))
+    sized = measured_join(labelled, sizes, ["component_id"], "left").fillna(0, "followers")
+    ranked = materialize(sized.select(*tokens.columns, F.struct("followers", "component_id").alias("rank")))
+    tops = ranked.groupBy("token").agg(F.max("rank").alias("top"))
+    outranked = salted_join(ranked, tops, ["token"], "inner").where(F.col("rank") < F.col("top"))
+    return _qualifying_groups(materialize(outranked.drop("top")), ranked, similarity)
+
+
 def _meetings(members: DataFrame, visits: DataFrame) -> DataFrame:
     """Who takes part in which ``meeting`` of a group: all its members, and one party of its visitors."""
-    visits = materialize(visits)
     everyone = members.withColumn("is_member", F.lit(True)).unionByName(visits.withColumn("is_member", F.lit(False)))
     all_meetings = F.sequence(F.lit(0).cast("bigint"), F.nvl("parts", F.lit(1)) - 1)
     attended = F.when(F.col("is_member"), all_meetings).otherwise(F.array(_part("group")))
@@ -173,9 +201,31 @@ def _compare(meeting: pa.Table, similarity: Similarity) -> pa.Table:
     return pa.table({name: column[n_links > 0] for name, column in found.items()})
 
 
-def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def _count_links(tokens: DataFrame, members: DataFrame, compare: Comparison, similarity: Similarity) -> DataFrame:
+    """The ``n_links`` and ``component_id`` of linked sets. Of two groups, only one visits the other."""
+    ranked = tokens.withColumn("rank", F.col("home"))
+    compared = compare(_meetings(members, materialize(_qualifying_groups(ranked, ranked, similarity))))
+    components = connected_components(compared.select("doc_id", "reaches"))
+    return compared.groupBy("doc_id").agg(F.sum("n_links").alias("n_links")).join(components, "doc_id", "left")
+
+
+def _find_components(tokens: DataFrame, members: DataFrame, compare: Comparison, similarity: Similarity) -> DataFrame:
+    """The ``component_id`` of linked sets, without seeking links between those that are connected already."""
+    first = compare(_meetings(members, materialize(_likeliest_groups(tokens))))
+    components = connected_components(first.select("doc_id", "reaches"))
+    visits = materialize(_groups_left_to_try(tokens, components, similarity))
+    hosts = measured_join(members, visits.select("group").distinct(), ["group"], "semi")
+    # Every group has had its first meeting by now.
+    second = compare(_meetings(hosts, visits).withColumn("meeting", F.col("meeting") + 1))
+    return connected_components(components.union(second.select("doc_id", "reaches")))
+
+
+def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True) -> DataFrame:
     """Per document ``n_shingles``, ``component_id`` (the least id reachable by links) and ``n_links``.
 
+    Without ``count_links`` the last column is left out. The components are the same, and cost far less
+    where a document has very many different near copies.
+
     Words are separated by ASCII white space, with A to Z in lower case. A similarity exactly at the
     threshold is a link. A text without words, null included, has an empty set and no links, and texts of
     any length count whole. Rows that share a ``doc_id`` count once and rows without one are left out.
@@ -186,19 +236,20 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     originals = measured_join(texts, sets.where("doc_id != set_id").select("doc_id"), ["doc_id"], "anti")
     tokens = _shared_rare_tokens(originals, similarity)
     members = _form_groups(tokens, similarity)
-    meetings = _meetings(members, _qualifying_groups(tokens, members, similarity))
+    tokens = materialize(tokens.join(members.select("doc_id", F.col("group").alias("home")), "doc_id"))
 
-    attending = measured_join(texts, meetings.join(sets.select("doc_id", "copies"), "doc_id"), ["doc_id"], "inner")
-    compared = materialize(
-        attending.groupBy("group", "meeting").applyInArrow(
-            lambda meeting: _compare(meeting, similarity), "doc_id bigint, reaches bigint, n_links bigint"
+    def compare(meetings: DataFrame) -> DataFrame:
+        attending = measured_join(texts, meetings.join(sets.select("doc_id", "copies"), "doc_id"), ["doc_id"], "inner")
+        return materialize(
+            attending.groupBy("group", "meeting").applyInArrow(
+                lambda meeting: _compare(meeting, similarity), "doc_id bigint, reaches bigint, n_links bigint"
+            )
         )
-    )
-    components = connected_components(compared.select("doc_id", "reaches"))
-    linked = compared.groupBy("doc_id").agg(F.sum("n_links").alias("n_links")).join(components, "doc_id", "left")
-    return measured_join(sets, linked.withColumnRenamed("doc_id", "set_id"), ["set_id"], "left").select(
-        "doc_id",
-        "n_shingles",
-        F.coalesce("component_id", "set_id").alias("component_id"),
-        (F.nvl("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
+
+    columns = ["doc_id", "n_shingles", F.coalesce("component_id", "set_id").alias("component_id")]
+    if count_links:
+        linked = _count_links(tokens, members, compare, similarity)
+        columns.append((F.nvl("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    else:
+        linked = _find_components(tokens, members, compare, similarity)
+    return measured_join(sets, linked.withColumnRenamed("doc_id", "set_id"), ["set_id"], "left").select(*columns)

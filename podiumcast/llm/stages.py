@@ -57,7 +57,8 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, source: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Of each group of near copies, the document with the least id. Those without words all stay."""
-    return select_documents(docs, jaccard_join(docs, NEAR_COPIES).where("doc_id != component_id"), "anti")
+    components = jaccard_join(docs, NEAR_COPIES, count_links=False)
+    return select_documents(docs, components.where("doc_id != component_id"), "anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

@@ -17,7 +17,8 @@ def test_components_equal_brute_force_on_odd_rows(spark, odd_corpus):
     assert_rows(reports.near_duplicate_components(spark, odd_corpus), brute_force.jaccard_components(ODD_TEXTS, 4, 85))
 
 
-def test_a_family_that_is_split_over_many_groups_keeps_every_link(documents, monkeypatch, as_if_large):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_family_that_is_split_over_many_groups_keeps_every_link(documents, monkeypatch, as_if_large, count_links):
     monkeypatch.setattr(joining, "GROUP_WEIGHT", 12_000)
     chance = random.Random(1)
     original, footer, chain = prose(chance, 150), prose(chance, 40), [prose(chance, 200)]
@@ -30,7 +31,32 @@ def test_a_family_that_is_split_over_many_groups_keeps_every_link(documents, mon
         *chain,
     ]
     texts = dict(zip(chance.sample(range(1000), len(texts)), texts))
-    assert_rows(jaccard_join(documents(texts)), brute_force.jaccard_components(texts, 5, 80))
+    expected = [row if count_links else row[:-1] for row in brute_force.jaccard_components(texts, 5, 80)]
+    assert_rows(jaccard_join(documents(texts), count_links=count_links), expected)
+
+
+def test_components_that_the_first_visits_leave_apart_are_joined(documents, monkeypatch):
+    monkeypatch.setattr(joining, "GROUP_WEIGHT", 2_000)
+    chance, vocabulary = random.Random(4), [f"word{number}" for number in range(22)]
+    texts = {doc_id: " ".join(chance.sample(vocabulary, chance.randint(12, 16))) for doc_id in range(200)}
+    expected = [row[:-1] for row in brute_force.jaccard_components(texts, 1, 72)]
+    assert 10 < len({component for _, _, component in expected}) < 150
+    assert_rows(jaccard_join(documents(texts), Similarity(1, 72), count_links=False), expected)
+
+
+def test_a_connected_family_costs_one_visit_per_document_without_link_counts(documents, monkeypatch):
+    monkeypatch.setattr(joining, "GROUP_WEIGHT", 12_000)
+    counts, arrange = [], joining._meetings
+
+    def counting(members, visits):
+        counts.append(visits.count())
+        return arrange(members, visits)
+
+    monkeypatch.setattr(joining, "_meetings", counting)
+    chance = random.Random(5)
+    original = prose(chance, 150)
+    found = jaccard_join(documents([edited(chance, original, 1) for _ in range(600)]), count_links=False)
+    assert rows_of(found, "component_id") == [(0,)] * 600 and sum(counts) <= 600
 
 
 def test_a_similarity_exactly_at_the_threshold_is_a_link(documents):
