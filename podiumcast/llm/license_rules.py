@@ -38,15 +38,24 @@ _WORDINGS = [
     ("mit", "hereby", "permission is hereby granted free of charge to any person obtaining a copy"),
     ("mit", "substantial", "this permission notice shall be included in all copies or substantial portions"),
     ("apache-2", "apache", "apache org licenses license 2 0"),
+    ("apache-2", "asf", "licensed to the apache software foundation asf under one or more contributor"),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification"),
     ("bsd", "redistributions", "redistributions of source code must retain the above copyright notice"),
+    ("bsd", "redistributions", "redistributions in binary form must reproduce the above copyright notice"),
+    ("bsd-3-clause-clear", "patent", "no express or implied licenses to any party[ ’]s patent rights are granted"),
     ("bsd-3-clause", "endorse", "may be used to endorse or promote products derived from this software"),
     ("bsd-4-clause", "advertising", "all advertising materials mentioning features or use of this software"),
     ("isc", "hereby", "distribute this software for any purpose with or without fee is hereby granted provided"),
     ("0bsd", "hereby", "for any purpose with or without fee is hereby granted the software is provided"),
     ("zlib", "misrepresented", "the origin of this software must not be misrepresented"),
+    ("zlib", "plainly", "altered source versions must be plainly marked as such"),
+    ("bsl-1", "boost", "boost org license 1 0 txt"),
+    ("bsl-1", "processor", "machine executable object code generated by a source language processor"),
     ("bsl-1", "hereby", "permission is hereby granted free of charge to any person or organization obtaining"),
     ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("unlicense", "compile", "anyone is free to copy modify publish use compile sell or distribute this software"),
+    ("mpl-1.1", "mozilla", "contents of this file are subject to the mozilla public license version 1 1"),
+    ("mpl-2-no-copyleft-exception", "secondary", "this source code form is incompatible with secondary licenses"),
     ("mpl-2", "mozilla", "this source code form is subject to the terms of the mozilla public license"),
     ("mpl-2", "mpl", "if a copy of the mpl was not distributed with this file"),
     ("gpl", "gnu", "you should have received a copy of the gnu general public license"),
@@ -55,6 +64,28 @@ _WORDINGS = [
     ("gfdl", "invariant", "with no invariant sections no front cover texts"),
     ("epl", "eclipse", "accompanying materials are made available under the terms of the eclipse"),
     ("ofl", "font", "with reserved font names?"),
+    ("ofl", "font", "neither the font software nor any of its individual components"),
+    ("cddl", "cddl", "include this cddl header in each file"),
+    ("eupl", "eupl", "approved by the european commission subsequent versions of the eupl"),
+    ("cecill", "cecill", "this software is governed by the cecill license under french law"),
+    ("lppl", "lppl", "this work has the lppl maintenance status"),
+    ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
+    ("hpnd", "supporting", "copyright notice and this permission notice appear in supporting documentation"),
+    ("tcl", "royalty", "no written agreement license or royalty fee is required for any of the authorized uses"),
+    ("openssl", "openssl", "includes software developed by the openssl project"),
+    ("rsa-md", "rsa", "identified as the rsa data security inc md[245] message digest algorithm"),
+    ("ijg", "jpeg", "based in part on the work of the independent jpeg group"),
+    ("libpng", "png", "the png reference library is supplied as is"),
+    ("sunpro", "sunpro", "developed at sunpro a sun microsystems inc business"),
+    ("fsful", "unlimited", "gives unlimited permission to copy (?:and or )?distribute"),
+    ("latex2e", "verbatim", "permission is granted to make and distribute verbatim copies of this manual"),
+    ("verbatim-only", "verbatim", "verbatim copying and distribution of this entire [a-z]+ (?:is|are) permitted"),
+    ("fair", "instrument", "usage of the works is permitted provided that this instrument is retained"),
+    ("blessing", "blessing", "in place of a legal notice here is a blessing"),
+    ("vim", "charityware", "vim is charityware"),
+    ("gutenberg", "ebook", "this ebook is for the use of anyone anywhere"),
+    ("elastic-2", "hosted", "may not provide the software to third parties as a hosted or managed service"),
+    ("busl", "licensor", "the licensor may make an additional use grant"),
     ("beerware", "beer", "you think this stuff is worth it you can buy me a beer"),
     ("json", "evil", "the software shall be used for good not evil"),
     ("postgresql", "agreement", "without fee and without a written agreement is hereby granted"),
@@ -64,6 +95,10 @@ _WORDINGS = [
     ("commons-clause", "sell", "does not grant to you the right to sell the software"),
     ("ogl-uk", "sector", "contains public sector information licensed under"),
     ("classpath-exception", "linking", "linking this library statically or dynamically with other modules"),
+    ("font-exception", "embed", "if you create a document which uses this font and embed this font"),
+    ("bison-exception", "bison", "a larger work that contains part or all of the bison parser skeleton"),
+    ("autoconf-exception", "autoconf", "a program that contains a configuration script generated by autoconf"),
+    ("libtool-exception", "libtool", "part of a program or library that is built using gnu libtool"),
 ]
 
 # Names of licences: label, keyword, pattern, and the versions that may follow the name.
@@ -119,11 +154,49 @@ _NAMES = [
     ("mulan-psl", "mulan", f"mulan (?:permissive software {_LICENSE}|psl)", "1.0 2.0"),
     ("blue-oak", "oak", f"blue oak model {_LICENSE}", "1.0"),
     ("sleepycat", "sleepycat", f"sleepycat (?:public )?{_LICENSE}", ""),
+    ("aal", "assurance", f"attribution assurance {_LICENSE}", ""),
+    ("aladdin", "aladdin", f"aladdin free public {_LICENSE}", ""),
+    ("apl", "adaptive", f"adaptive public {_LICENSE}", "1.0"),
+    ("cal", "autonomy", f"cryptographic autonomy {_LICENSE}", "1.0"),
+    ("efl", "eiffel", f"eiffel forum {_LICENSE}", "1.0 2.0"),
+    ("erlpl", "erlang", f"erlang public {_LICENSE}", "1.1"),
+    ("ftl", "freetype", f"freetype (?:project )?{_LICENSE}", ""),
+    ("hpnd", "historical", "historical permission notice and disclaimer", ""),
+    ("imagemagick", "imagemagick", f"imagemagick {_LICENSE}", ""),
+    ("lpl", "lucent", f"lucent public {_LICENSE}", "1.0 1.02"),
+    ("miros", "miros", f"miros {_LICENSE}", ""),
+    ("nasa", "nasa", "nasa open source agreement", "1.3"),
+    ("ngpl", "nethack", f"nethack general public {_LICENSE}", ""),
+    ("nposl", "profit", f"non profit open software {_LICENSE}", "3.0"),
+    ("rpl", "reciprocal", f"reciprocal public {_LICENSE}", "1.1 1.5"),
+    ("rpsl", "realnetworks", f"realnetworks public source {_LICENSE}", "1.0"),
+    ("sgi-b", "sgi", f"sgi free software {_LICENSE} b", "1.1 2.0"),
+    ("sissl", "standards", f"sun industry standards source {_LICENSE}", "1.1 1.2"),
+    ("spl", "sun", f"sun public {_LICENSE}", "1.0"),
+    ("watcom", "watcom", f"open watcom public {_LICENSE}", "1.0"),
+    ("wxwindows", "wxwindows", f"wxwindows (?:library )?{_LICENSE}", "3.1"),
+    ("ypl", "yahoo", f"yahoo public {_LICENSE}", "1.0 1.1"),
+    ("zimbra", "zimbra", f"zimbra public {_LICENSE}", "1.3 1.4"),
+    ("gpl", "gnu", "gnu org (?:licenses|copyleft) (?:old licenses )?gpl", "2.0 3.0"),
+    ("gpl", "publique", "licence publique g[ée]n[ée]rale (?:de )?gnu", "2.0 3.0"),
+    ("gpl", "licencia", "licencia p[úu]blica general (?:de )?gnu", "2.0 3.0"),
+    ("gfdl", "dokumentation", "gnu lizenz f[üu]r freie dokumentation", "1.2 1.3"),
+    ("gfdl", "libre", "licen(?:ce|cia) de documenta(?:tion|ci[óo]n) libre (?:de )?gnu", "1.2 1.3"),
+    ("cern-ohl", "cern", f"cern (?:open hardware {_LICENSE}|ohl)", "1.1 1.2 2.0"),
+    ("tapr-ohl", "tapr", f"tapr open hardware {_LICENSE}", "1.0"),
+    ("shl", "solderpad", f"solderpad hardware {_LICENSE}", "0.51 2.0 2.1"),
+    ("ipa", "ipa", f"ipa font {_LICENSE}", ""),
+    ("ufl", "ubuntu", f"ubuntu font {_LICENSE}", "1.0"),
     ("lppl", "latex", f"latex project public {_LICENSE}", "1.2 1.3 1.3c"),
     ("ofl", "font", f"open font {_LICENSE}", "1.0 1.1"),
     ("sspl", "server", f"server side public {_LICENSE}", "1.0"),
     ("busl", "business", f"business source {_LICENSE}", "1.1"),
     ("elastic", "elastic", f"elastic {_LICENSE}", "2.0"),
+    ("fsl", "functional", f"functional source {_LICENSE}", "1.0 1.1"),
+    ("rsal", "redis", f"redis source available {_LICENSE}", "2.0"),
+    ("confluent-community", "confluent", f"confluent community {_LICENSE}", "1.0"),
+    ("parity", "parity", f"parity public {_LICENSE}", "6.0 7.0"),
+    ("prosperity", "prosperity", f"prosperity public {_LICENSE}", "3.0"),
     ("polyform", "polyform", "polyform (?:noncommercial|small business|shield|strict)", ""),
     ("hippocratic", "hippocratic", f"hippocratic {_LICENSE}", "2.1 3.0"),
     ("openrail", "openrail", "openrail", ""),
@@ -135,10 +208,18 @@ _NAMES = [
     ("cdla-sharing", "sharing", f"(?:cdla|community data {_LICENSE} agreement) sharing", "1.0"),
     ("ogl-uk", "government", f"open government {_LICENSE}", "1.0 2.0 3.0"),
     ("ogl-canada", "canada", f"open government {_LICENSE} canada", ""),
+    ("open-parliament", "parliament", f"open parliament {_LICENSE}", "3.0"),
+    ("nlod", "norwegian", f"norwegian {_LICENSE} for open government data", "1.0 2.0"),
+    ("iodl", "italian", f"italian open data {_LICENSE}", "1.0 2.0"),
+    ("sodl", "singapore", f"singapore open data {_LICENSE}", "1.0"),
+    ("c-uda", "computational", "computational use of data agreement", "1.0"),
+    ("o-uda", "agreement", "open use of data agreement", "1.0"),
     ("etalab", "ouverte", "licence ouverte(?: etalab)?", "1.0 2.0"),
     ("dl-de", "datenlizenz", "datenlizenz deutschland(?: namensnennung| zero)?", "2.0"),
     ("free-art", "art", f"free art {_LICENSE}|licence art libre", "1.3"),
     ("opl", "publication", f"open publication {_LICENSE}", "1.0"),
+    ("open-game", "game", f"open game {_LICENSE}", "1.0 1.0a"),
+    ("dsl", "science", f"design science {_LICENSE}", ""),
     ("gutenberg", "gutenberg", f"project gutenberg (?:tm )?{_LICENSE}", ""),
     ("cc", "commons", f"creative commons (?:{_LICENSE}|lizenz)|licen(?:ce|cia) creative commons", ""),
     ("cc0", "cc0", "cc0", ""),
@@ -174,6 +255,16 @@ _STATEMENTS = [
     ("all-rights-reserved", "reservados", "todos (?:los derechos|os direitos) reservados"),
     ("all-rights-reserved", "riservati", "tutti i diritti (?:sono )?riservati"),
     ("all-rights-reserved", "voorbehouden", "alle rechten voorbehouden"),
+    ("all-rights-reserved", "förbehållna", "alla rättigheter förbehållna"),
+    ("all-rights-reserved", "forbeholdes", "alle rettighe[dt]er forbeholdes"),
+    ("all-rights-reserved", "pidätetään", "kaikki oikeudet pidätetään"),
+    ("all-rights-reserved", "zastrzeżone", "wsz(?:elkie|ystkie) prawa zastrzeżone"),
+    ("all-rights-reserved", "vyhrazena", "všechna práva vyhrazena"),
+    ("all-rights-reserved", "fenntartva", "minden jog fenntartva"),
+    ("all-rights-reserved", "rezervate", "toate drepturile (?:sunt )?rezervate"),
+    ("all-rights-reserved", "saklıdır", "(?:tüm hakları|her hakkı) saklıdır"),
+    ("all-rights-reserved", "защищены", "все права защищены"),
+    ("by-permission", "permission", "(?:reprinted|reproduced|republished) (?:with|by) (?:kind |the )?permission"),
     ("some-rights-reserved", "reserved", "some rights reserved"),
     ("no-reproduction", "reproduced", "no part of this (?:book|publication|work|document) may be reproduced"),
     ("no-reproduction", "redistributed", "may not be published broadcast rewritten or redistributed"),
@@ -185,6 +276,12 @@ _STATEMENTS = [
     ("no-model-training", "intelligence", "not be used (?:to train|for training) artificial intelligence"),
     ("non-commercial", "commercial", "for (?:personal )?non commercial (?:use|purposes) only|not for commercial use"),
     ("research-only", "research", "for (?:academic )?research (?:use|purposes) only"),
+    ("education-only", "educational", "for educational use only"),
+    ("editorial-only", "editorial", "editorial use only"),
+    ("evaluation-only", "evaluation", "for evaluation (?:use|purposes) only"),
+    ("internal-only", "internal", "for internal use only"),
+    ("no-redistribution", "redistribution", "not for redistribution|redistribution is (?:prohibited|not permitted)"),
+    ("proprietary", "sold", "is licensed (?:and )?not sold"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
     ("eula", "agreement", f"end user {_LICENSE} agreement"),
     ("crown-copyright", "crown", "crown copyright"),
@@ -192,6 +289,9 @@ _STATEMENTS = [
     ("public-domain", "publicdomain", "creativecommons org publicdomain mark"),
     ("public-domain", "gemeinfrei", "(?:ist|sind) gemeinfrei"),
     ("public-domain", "domaine", "(?:est|sont) dans le domaine public"),
+    ("public-domain", "dominio", "(?:est[áa]n?|se encuentran?) en (?:el )?dominio p[úu]blico"),
+    ("us-government-work", "government", "is a work of the (?:united states|u s|us) (?:federal )?government"),
+    ("no-known-restrictions", "restrictions", "no known (?:copyright restrictions|restrictions on publication)"),
 ]
 
 # GNU licences: abbreviation, keyword and pattern of the full name, versions.
@@ -203,9 +303,17 @@ _GNU = [
 ]
 _PUBLISHED_BY = "(?: as published by the free software foundation(?: either)?)?"
 
-# Creative Commons: the terms after "by", and how each is written out.
+# Creative Commons: the terms after "by", and how each is written out in English, German, French and Spanish.
 _CC_TERMS = ["", "sa", "nd", "nc", "nc sa", "nc nd"]
-_CC_WORDS = {"nc": "non ?commercial", "sa": "share ?alike", "nd": "no ?deriv(?:s|atives|ative works)"}
+_CC_BY = ["attribution", "namensnennung", "paternité", "atribución", "reconocimiento"]
+_CC_WORDS = {
+    "nc": "(?:non ?commercial|nicht ?kommerziell|keine kommerzielle nutzung|pas d[ ’]utilisation commerciale"
+    "|no ?comercial)",
+    "sa": "(?:share ?alike|weitergabe unter gleichen bedingungen|partage dans les m[êe]mes conditions"
+    "|compartir ?igual)",
+    "nd": "(?:no ?deriv(?:s|atives|ative works)|keine ?bearbeitung(?:en)?|pas de modifications?"
+    "|sin ?(?:obras? ?)?derivadas?)",
+}
 _CC_VERSIONS = "1.0 2.0 2.5 3.0 4.0"
 
 
@@ -241,12 +349,13 @@ def _gnu(short: str, keyword: str, name: str, versions: str) -> list[Signature]:
 
 def _creative_commons(terms: list[str]) -> list[Signature]:
     label, short = "-".join(["cc", "by", *terms]), " ".join(["by", *terms])
-    written_out = " ".join(["creative commons attribution", *[_CC_WORDS[term] for term in terms]])
-    return [
-        *_with_versions(label, "cc", f"cc {short}", _CC_VERSIONS),
-        *_with_versions(label, "attribution", f"{written_out}(?: {_LICENSE})?", _CC_VERSIONS),
-        *_with_versions(label, "creativecommons", f"creativecommons org licenses {short}", _CC_VERSIONS),
+    written_out = "".join(f" {_CC_WORDS[term]}" for term in terms)
+    spellings = [
+        ("cc", f"cc {short}"),
+        *[(by, f"creative commons {by}{written_out}(?: {_LICENSE})?") for by in _CC_BY],
+        ("creativecommons", f"creativecommons org licenses {short}"),
     ]
+    return [rule for keyword, pattern in spellings for rule in _with_versions(label, keyword, pattern, _CC_VERSIONS)]
 
 
 SIGNATURES = (

@@ -1,5 +1,8 @@
 import re
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from podiumcast.llm import reports
 from podiumcast.llm.license_rules import NAME, SIGNATURES, STATEMENT, TEXT, VERSION, Signature
 from podiumcast.llm.license_scan import scan_licenses
@@ -18,6 +21,14 @@ NOTICES = {
     "CC BY-SA 3.0": ["cc-by-sa-3"],
     "https://creativecommons.org/licenses/by-nd/2.5/": ["cc-by-nd-2.5"],
     "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": ["cc-by-nc-sa-4"],
+    "Creative Commons Attribution - Pas d’Utilisation Commerciale 4.0": ["cc-by-nc-4"],
+    "Creative Commons Namensnennung - Nicht-kommerziell - Keine Bearbeitungen 4.0": ["cc-by-nc-nd-4"],
+    "Creative Commons Atribución-CompartirIgual 3.0": ["cc-by-sa-3"],
+    "NetHack General Public License": ["ngpl"],
+    "Non-Profit Open Software License 3.0": ["nposl-3"],
+    "https://www.gnu.org/licenses/gpl-3.0.html": ["gpl-3"],
+    "In place of a legal notice, here is a blessing": ["blessing"],
+    "Все права защищены. Reprinted with permission.": ["all-rights-reserved", "by-permission"],
     "CC BY-NC-ND 4.0": ["cc-by-nc", "cc-by-nc-nd-4"],
     "Permission is hereby granted,\n * free of charge, to any person obtaining a copy": ["mit"],
     "under the 3-Clause BSD License": ["bsd-3-clause"],
@@ -46,6 +57,12 @@ def test_there_are_hundreds_of_rules_and_keywords_hide_no_match():
         assert all(rule.keyword in match.split() for match in re.findall(rf"\b(?:{rule.pattern})\b", spaced))
 
 
+@settings(max_examples=1500, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.too_slow])
+@given(st.sampled_from([rule for rule in SIGNATURES if rule.priority != VERSION]), st.data())
+def test_whatever_a_pattern_matches_holds_its_keyword(rule, data):
+    assert rule.keyword in data.draw(st.from_regex(rule.pattern, fullmatch=True)).split(" ")
+
+
 def test_containment_then_priority_then_order_resolve_overlaps(documents):
     rules = [
         Signature("inner", TEXT, "b", "b"),
