@@ -4,8 +4,8 @@ The *anchor* of a window of words is its minimiser: the least hash among its sho
 Equal windows have equal anchors. Consecutive windows with one anchor form a *passage*, and a passage goes
 to the shard of its anchor, where it meets every other copy of each of its windows.
 
-- A passage whose anchor no other document has cannot repeat, and goes nowhere.
-- Later copies of a whole passage are settled before the shuffle and again before indexing.
+- Later copies of a whole passage are settled by its hash, before any text is cut out for the shards.
+- A passage goes nowhere unless another document has an unsettled one with its anchor.
 - An anchor of very many different passages is crowded. Its windows are dealt out by their own hash, so
   no shard outgrows its task.
 """
@@ -19,18 +19,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podiumcast.llm.arrays import group_minimum, list_column, merge_spans, numbered, offsets_of, ranges, runs
-from podiumcast.llm.corpus import document_texts, in_several_documents, map_in_fixed_batches, shared_keys
+from podiumcast.llm.arrays import group_minimum, list_column, merge_spans, numbered, offsets_of, ranges, runs, scramble
+from podiumcast.llm.corpus import document_texts, freeing_shuffle_files, in_several_documents, map_in_fixed_batches
 from podiumcast.llm.words import PADDING, Words, blocks
 from podiumcast.operators.joins import measured_join
+from podiumcast.scratch import materialize
 from podiumcast.sizing import task_count
 
 CROWDED_ANCHOR = 4096
 SHARD_WORDS = (1 << 15, 1 << 20)
 _WINDOWS_PER_PASSAGE = 64
 _BATCH_BYTES = 1 << 24
-_ANCHORS = """
-    anchor bigint, doc_id bigint, start int, windows tinyint, wording smallint, known boolean, announces boolean"""
+_BUCKET_PASSAGES = (1 << 15, 1 << 20)
+_BYTES_PER_WORD = 4
+# A passage without its text. It is ``settled`` if an earlier document has its ``wording``, and
+# ``known`` if unsettled passages of several documents have been seen with its anchor.
+_ENTRY = np.dtype([
+    ("anchor", "i8"), ("wording", "i8"), ("doc_id", "i8"), ("start", "i4"),
+    ("settled", "?"), ("known", "?"), ("windows", "i1"),
+])
+_ENTRIES = "anchor bigint, wording bigint, doc_id bigint, start int, settled boolean, known boolean, windows tinyint"
 _PASSAGES = "route bigint, doc_id bigint, start int, end int, passage binary"
 
 # Given a shard's passages and the id of each one's document, the numbers of the words at which a window
@@ -75,26 +83,82 @@ def _passage_runs(words: Words, starts: np.ndarray, routes: np.ndarray) -> tuple
     return first, np.diff(first, append=len(starts))
 
 
-def _list_anchors(batches: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.RecordBatch]:
-    """One row per passage: its anchor, its place, and 16 bits that tell its ``wording`` from most others."""
-
-    def of_block(block: pa.RecordBatch) -> pa.RecordBatch:
-        words = Words(block["text"])
-        starts, anchors, _ = windows.minimisers(words)
-        first, lengths = _passage_runs(words, starts, anchors)
-        starts, text_no, running = starts[first], words.text_no[starts[first]], offsets_of(words.hashes.view(np.int64))
-        return pa.record_batch({
-            "anchor": anchors[first],
-            "doc_id": block["doc_id"].to_numpy()[text_no],
-            "start": (starts - words.offsets[text_no]).astype(np.int32),
-            "windows": lengths.astype(np.int8),
-            "wording": (running[starts + lengths + windows.length - 1] - running[starts]).astype(np.int16),
-        })
+def _list_passages(block: pa.RecordBatch, windows: Windows) -> np.ndarray:
+    """One entry per passage. Its ``wording`` is the sum of its windows' hashes."""
+    words = Words(block["text"])
+    starts, anchors, _ = windows.minimisers(words)
+    first, lengths = _passage_runs(words, starts, anchors)
+    starts, text_no = starts[first], words.text_no[starts[first]]
+    running = offsets_of(words.pattern_hashes(range(windows.length)).view(np.int64))
+    entries = np.zeros(len(first), _ENTRY)
+    entries["anchor"], entries["wording"] = anchors[first], running[starts + lengths] - running[starts]
+    entries["doc_id"] = block["doc_id"].to_numpy()[text_no]
+    entries["start"], entries["windows"] = starts - words.offsets[text_no], lengths
+    return entries
+
+
+def _maybe_repeated(anchors: np.ndarray) -> np.ndarray:
+    """The positions of all anchors that occur twice, and of a few others whose low bits do."""
+    slots = anchors & (4 << len(anchors).bit_length()) - 1
+    ordered, twice = np.sort(slots), np.zeros(slots.max(initial=0) + 1, bool)
+    twice[ordered[1:][ordered[1:] == ordered[:-1]]] = True
+    return np.flatnonzero(twice[slots])
 
+
+def _compare_entries(entries: np.ndarray) -> np.ndarray:
+    """Mark what these entries show to be ``settled`` or ``known``, and return which need meet no others.
+
+    Of a known anchor, just one entry must announce it elsewhere. So a hot anchor floods no task.
+    """
+    rows = _maybe_repeated(entries["anchor"])
+    doc_ids, same_anchor = entries["doc_id"][rows], numbered(entries["anchor"][rows])
+    entries["settled"][rows] |= doc_ids > group_minimum(numbered(entries["wording"][rows]), doc_ids)
+    # An announcement stands for other entries too, so it holds even if its own is settled.
+    entries["known"][rows] = np.bincount(same_anchor, entries["known"][rows])[same_anchor] > 0
+    rows = rows[~entries["settled"][rows]]
+    flags = in_several_documents(entries["anchor"][rows], entries["doc_id"][rows])
+    entries["known"][rows] |= flags["known"]
+    decided = entries["settled"].copy()
+    decided[rows] = flags["known"] & ~flags["announces"]
+    return decided
+
+
+def _deal_entries(batches: Iterator[pa.RecordBatch], windows: Windows, buckets: int) -> Iterator[pa.RecordBatch]:
+    """The entries of each batch by the bucket of their anchor, packed so that the shuffle moves few rows."""
     for batch in blocks(batches, size=_BATCH_BYTES):
-        rows = pa.concat_batches([of_block(block) for block in blocks([batch])])
-        flags = in_several_documents(rows["anchor"].to_numpy(), rows["doc_id"].to_numpy())
-        yield pa.record_batch(dict(zip(rows.column_names, rows.columns)) | flags)
+        entries = np.concatenate([_list_passages(block, windows).view(np.uint8) for block in blocks([batch])])
+        entries = entries.view(_ENTRY)
+        keys = np.where(_compare_entries(entries), entries["doc_id"], entries["anchor"])
+        bucket = (scramble(keys.view(np.uint64)) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+        order = np.argsort(bucket, kind="stable")
+        first, lengths = runs(bucket[order])
+        packed = [entries.take(order[start:start + length]).tobytes() for start, length in zip(first, lengths)]
+        yield pa.record_batch({
+            "bucket": bucket[order[first]].astype(np.int32),
+            "entries": pa.array(packed, pa.binary()),
+        })
+
+
+def _sift_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The entries of one bucket that are settled, or whose passages must be searched."""
+    packed = bytearray()
+    for batch in batches:
+        for piece in batch["entries"]:
+            packed += piece.as_py()
+    entries = np.frombuffer(packed, _ENTRY)
+    _compare_entries(entries)
+    kept = np.flatnonzero(entries["settled"] | entries["known"])
+    yield pa.record_batch({name: entries[name][kept] for name in _ENTRY.names})
+
+
+def _shared_passages(texts: DataFrame, windows: Windows) -> DataFrame:
+    """The stored entries of all passages that are ``settled`` or must be searched, found in one shuffle."""
+    spark, size = texts.sparkSession, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = task_count(spark, size / _BYTES_PER_WORD * 2 / (windows.choices + 1), *_BUCKET_PASSAGES)
+    deal = partial(_deal_entries, windows=windows, buckets=buckets)
+    dealt = map_in_fixed_batches(texts, deal, "bucket int, entries binary").repartitionById(buckets, "bucket")
+    with freeing_shuffle_files(spark):
+        return materialize(dealt.mapInArrow(_sift_bucket, _ENTRIES))
 
 
 def _cut_passages(block: pa.RecordBatch, windows: Windows) -> pa.RecordBatch:
@@ -102,10 +166,8 @@ def _cut_passages(block: pa.RecordBatch, windows: Windows) -> pa.RecordBatch:
     words, suspects = Words(block["text"]), block["suspects"].flatten()
     owners = np.repeat(np.arange(len(block)), block["suspects"].value_lengths())
     firsts, counts = words.offsets[owners] + suspects.field("start").to_numpy(), suspects.field("windows").to_numpy()
-    starts, anchors, _ = windows.minimisers(words)
-    routes, wanted = np.zeros(len(words), np.int64), np.zeros(len(words), bool)
-    routes[starts] = anchors
-    wanted[ranges(firsts, counts)] = True
+    starts, routes, wanted = ranges(firsts, counts), np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+    routes[starts], wanted[starts] = np.repeat(suspects.field("anchor").to_numpy(), counts), True
     if (crowded := suspects.field("crowded").to_numpy(zero_copy_only=False)).any():
         alone = ranges(firsts[crowded], counts[crowded])
         routes[alone] = words.pattern_hashes(range(windows.length)).view(np.int64)[alone]
@@ -163,7 +225,10 @@ def _search_shard(batches: Iterator[pa.RecordBatch], windows: Windows, find: Win
         firsts, spans = _settle_copies([*held, batch.drop_null()])
         held = [firsts]
         yield pa.record_batch(spans)
-    if not held or not len(passages := held[0]):
+    if not held:
+        return
+    shared = in_several_documents(held[0]["route"].to_numpy(), held[0]["doc_id"].to_numpy())["known"]
+    if not len(passages := held[0].filter(shared)):
         return
 
     # A passage that its first document has several times is searched once.
@@ -213,7 +278,9 @@ def remove_repeats(docs: DataFrame, windows: Windows, find: WindowFinder) -> Dat
     exclusive) and the remaining ``text``.
     """
     texts = document_texts(docs)
-    suspects = shared_keys(map_in_fixed_batches(texts, partial(_list_anchors, windows=windows), _ANCHORS), "anchor")
+    shared = _shared_passages(texts, windows)
+    end = F.col("start") + F.col("windows") + windows.length - 1
+    copies, suspects = shared.where("settled").select("doc_id", "start", end.alias("end")), shared.where("NOT settled")
     wordings = suspects.select("anchor", "wording").distinct().groupBy("anchor").count()
     crowds = wordings.where(F.col("count") > CROWDED_ANCHOR)
     suspects = measured_join(suspects, crowds, ["anchor"], "left").withColumn("crowded", F.col("count").isNotNull())
@@ -223,12 +290,14 @@ def remove_repeats(docs: DataFrame, windows: Windows, find: WindowFinder) -> Dat
     shards = task_count(docs.sparkSession, suspects.agg(F.sum(size)).first()[0] or 0, *SHARD_WORDS)
 
     # Both joins with the texts are in one plan, so Spark shuffles the texts once.
-    listed = F.collect_list(F.struct("start", "windows", "crowded")).alias("suspects")
+    listed = F.collect_list(F.struct("anchor", "start", "windows", "crowded")).alias("suspects")
     repeats = (
         texts.join(suspects.groupBy("doc_id").agg(listed), "doc_id")
         .transform(map_in_fixed_batches, partial(_route_passages, windows=windows), _PASSAGES)
         .repartition(shards, "route")
         .mapInArrow(partial(_search_shard, windows=windows, find=find), "doc_id bigint, start int, end int")
+        .unionByName(copies)
+        .repartition("doc_id")
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "end")).alias("repeats"))
     )

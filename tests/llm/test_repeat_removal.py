@@ -104,3 +104,21 @@ def test_the_threshold_is_exact_and_spans_are_maximal(documents):
         (2, 7, 5, "[{1, 6}]", "x\ny\n"),
         (3, 4, 4, "[{0, 4}]", ""),
     ]
+
+
+def test_passages_that_only_have_whole_copies_are_not_indexed(documents):
+    def refuse(*_):
+        raise AssertionError("A shard was indexed")
+
+    text = " ".join(f"w{number}" for number in range(200))
+    result = passages.remove_repeats(documents([text, text.replace(" ", "\n"), text]), Windows(13, 6), refuse)
+    assert rows_of(result, "doc_id", "n_removed") == [(0, 0), (1, 200), (2, 200)]
+
+
+def test_many_buckets_lose_nothing(documents, monkeypatch):
+    monkeypatch.setattr(passages, "_BUCKET_PASSAGES", (100, 300))
+    chance = random.Random(5)
+    texts = dict(enumerate(" ".join(chance.choices("abc", k=chance.randint(0, 40))) for _ in range(300)))
+    result = remove_repeated_substrings(documents(texts), 9)
+    kept = {doc_id: text.split() for doc_id, text in rows_of(result, "doc_id", "text")}
+    assert kept == brute_force.without_earlier_windows(texts, 9)
