@@ -12,7 +12,7 @@ A file is little-endian, and every section is padded to a multiple of eight byte
     per level      chunks, u8 each; continuation bitmap, u64 words; rank directory, u32 per word
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
@@ -30,23 +30,23 @@ class AddressableCodes:
     levels: list[tuple[np.ndarray, RankedBits]]
 
     @classmethod
-    def encode(cls, pieces: Sequence[np.ndarray]) -> Self:
-        """Encode the concatenation of one or more arrays of vocabulary ids."""
+    def encode(cls, pieces: Iterable[np.ndarray]) -> Self:
+        """Encode the concatenation of one or more arrays of vocabulary ids, in several passes over them."""
         size = max(int(piece.max(initial=0)) for piece in pieces) + 1
         counts = sum(np.bincount(piece, minlength=size) for piece in pieces)
         ids_by_rank = np.argsort(-counts, kind="stable")[:np.count_nonzero(counts)]
         rank_of = np.zeros(size, np.uint16 if len(ids_by_rank) <= 1 << 16 else np.uint32)
         rank_of[ids_by_rank] = np.arange(len(ids_by_rank))
 
-        rests, length, levels = map(rank_of.take, pieces), counts.sum(), []
-        for _ in range(LEVELS):
-            chunks, goes_on, higher, done = np.empty(length, np.uint8), np.empty(length, bool), [], 0
-            for rest in rests:
+        length, levels = counts.sum(), []
+        for level in range(LEVELS):
+            chunks, goes_on, done = np.empty(length, np.uint8), np.empty(length, bool), 0
+            for ranks in map(rank_of.take, pieces if length else ()):
+                rest = ranks[ranks >> 8 * level > 0] >> 8 * level if level else ranks
                 own = slice(done, done := done + len(rest))
                 chunks[own], goes_on[own] = rest & 0xFF, rest > 0xFF
-                higher.append(rest[goes_on[own]] >> 8)
             levels.append((chunks, RankedBits.of(goes_on)))
-            rests, length = higher, np.count_nonzero(goes_on)
+            length = np.count_nonzero(goes_on)
         return cls(ids_by_rank.astype("<u4"), levels)
 
     def __len__(self) -> int:

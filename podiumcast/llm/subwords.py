@@ -80,7 +80,8 @@ def _piece_spans(data: np.ndarray, text_offsets: np.ndarray) -> tuple[np.ndarray
 class SubwordEncoder:
     """A tokenizer with a cache of fixed size: one slot per piece hash, pointing into a pool of ids."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_pieces: int | None = None):
+        self._cached_pieces = cached_pieces or CACHED_PIECES
         self._tokenizer = Tokenizer.from_str(definition)
         self._token_bytes = np.zeros(self._tokenizer.get_vocab_size(), np.int64)
         for token, number in self._tokenizer.get_vocab(with_added_tokens=False).items():
@@ -95,7 +96,7 @@ class SubwordEncoder:
         self._forget(CACHED_IDS)
 
     def _forget(self, pool_size: int) -> None:
-        self._slots = np.zeros(CACHED_PIECES, [("hash", "u8"), ("start", "i4"), ("length", "i4")])
+        self._slots = np.zeros(self._cached_pieces, [("hash", "u8"), ("start", "i4"), ("length", "i4")])
         self._pool = np.zeros(pool_size, np.min_scalar_type(len(self._token_bytes)))
         self._used = 0
 
@@ -106,7 +107,7 @@ class SubwordEncoder:
             self._forget(max(CACHED_IDS, len(data)))
         starts, ends = _piece_spans(data, text_offsets)
         hashes = span_hashes(data, starts, ends)
-        slots = hashes.view(np.int64) & (CACHED_PIECES - 1)
+        slots = hashes.view(np.int64) & (self._cached_pieces - 1)
         entries = self._slots.take(slots)
 
         missing = np.flatnonzero(entries["hash"] != hashes)
@@ -148,17 +149,20 @@ class SubwordEncoder:
         return self._merger.encode_batch_fast(calls, add_special_tokens=False)
 
 
-def shared_encoder(spark: SparkSession, definition: str) -> Callable[[], SubwordEncoder]:
+def shared_encoder(
+    spark: SparkSession, definition: str, cached_pieces: int | None = None
+) -> Callable[[], SubwordEncoder]:
     """A function that gives tasks their worker's encoder, so that executors need no tokenizer file.
 
     The encoder lives in the worker's copy of a broadcast, and keeps its cache from task to task.
+    ``cached_pieces``, a power of two, gives that cache another size than ``CACHED_PIECES``.
     """
     shared = spark.sparkContext.broadcast({"definition": definition})
 
     def encoder() -> SubwordEncoder:
         if "encoder" not in shared.value:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            shared.value["encoder"] = SubwordEncoder(shared.value["definition"])
+            shared.value["encoder"] = SubwordEncoder(shared.value["definition"], cached_pieces)
         return shared.value["encoder"]
 
     return encoder

@@ -5,8 +5,11 @@ table ``index``, which says for each document where its ids lie. Only files that
 to the store, so a task that is lost or run twice does no harm.
 """
 
+import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
+from itertools import chain
+from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,7 @@ from podiumcast.llm.addressable_codes import AddressableCodes
 from podiumcast.llm.arrays import numbered, offsets_of, ranges, runs
 from podiumcast.llm.corpus import bound_arrow_batches
 from podiumcast.llm.subwords import shared_encoder, tokenizer_definition
-from podiumcast.llm.words import blocks
+from podiumcast.llm.words import blocks, release_memory
 from podiumcast.operators.joins import measured_join
 from podiumcast.scratch import materialize
 from podiumcast.sizing import input_bytes, task_count
@@ -28,6 +31,8 @@ from podiumcast.sizing import input_bytes, task_count
 TOKENS_PER_FILE = 1 << 24
 _TASK_BYTES = (1 << 18, 1 << 26)
 _TOKENS_PER_READ = 1 << 18
+# A worker holds a file's codes beside its encoder's cache, which takes 16 bytes a piece.
+_CACHED_PIECES = 1 << 20
 _PLACES = "doc_id bigint, n_tokens bigint, file string, offset bigint, part int, start_in_part bigint"
 
 
@@ -46,18 +51,36 @@ def _write_token_file(folder: str, name: str, codes: AddressableCodes) -> None:
             file.write(section)
 
 
-def _file_loads(encoded: Iterable[tuple], tokens_per_file: int) -> Iterator[list[tuple]]:
-    """Gather blocks of (ids, ...) until they fill a file."""
-    load, size = [], 0
-    for block in encoded:
-        load.append(block)
-        size += len(block[0])
-        if size >= tokens_per_file:
-            yield load
-            load.clear()
-            size = 0
-    if load:
-        yield load
+class _SpooledIds:
+    """Arrays of ids that wait in a temporary file, and can be gone through any number of times."""
+
+    def __init__(self, file: BinaryIO):
+        self._file, self._shapes, self.size = file, [], 0
+
+    def append(self, ids: np.ndarray) -> None:
+        self._file.write(ids.tobytes())
+        self._shapes.append((ids.nbytes, ids.dtype))
+        self.size += len(ids)
+
+    def __iter__(self) -> Iterator[np.ndarray]:
+        self._file.seek(0)
+        return (np.frombuffer(self._file.read(size), kind) for size, kind in self._shapes)
+
+
+def _file_loads(encoded: Iterable[tuple], tokens_per_file: int) -> Iterator[tuple[_SpooledIds, np.ndarray, list]]:
+    """Gather blocks of (ids, counts, document ids) until they fill a file. The ids wait on local disk."""
+    encoded = iter(encoded)
+    for first in encoded:
+        with tempfile.TemporaryFile() as file:
+            ids, counts, doc_ids = _SpooledIds(file), [], []
+            for block_ids, block_counts, block_doc_ids in chain([first], encoded):
+                ids.append(block_ids)
+                counts.append(block_counts)
+                doc_ids += block_doc_ids
+                if ids.size >= tokens_per_file:
+                    break
+            release_memory()
+            yield ids, np.concatenate(counts), doc_ids
 
 
 def write_token_store(
@@ -77,7 +100,7 @@ def write_token_store(
     if filesystem.exists(spark, f"{path}/index"):
         raise FileExistsError(f"There is a token store at {path} already.")
     bound_arrow_batches(spark)
-    encoder = shared_encoder(spark, tokenizer_definition(tokenizer))
+    encoder = shared_encoder(spark, tokenizer_definition(tokenizer), _CACHED_PIECES)
     folder = filesystem.qualified(spark, f"{path}/tokens")
 
     def encode(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, list]:
@@ -87,13 +110,13 @@ def write_token_store(
 
     def write_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, written = TaskContext.get().partitionId(), 0
-        for number, load in enumerate(_file_loads(map(encode, blocks(batches)), tokens_per_file)):
+        release_memory()
+        for number, (ids, counts, doc_ids) in enumerate(_file_loads(map(encode, blocks(batches)), tokens_per_file)):
             name = f"{part:06d}-{number:04d}-{uuid.uuid4().hex[:12]}.dac"
-            _write_token_file(folder, name, AddressableCodes.encode([ids for ids, _, _ in load]))
-            counts = np.concatenate([counts for _, counts, _ in load])
+            _write_token_file(folder, name, AddressableCodes.encode(ids))
             offsets = offsets_of(counts)
             yield pa.record_batch({
-                "doc_id": pa.array([doc_id for _, _, doc_ids in load for doc_id in doc_ids], pa.int64()),
+                "doc_id": pa.array(doc_ids, pa.int64()),
                 "n_tokens": counts,
                 "file": pa.repeat(name, len(counts)),
                 "offset": offsets[:-1],

@@ -18,14 +18,24 @@ PADDING = b" " * 8
 _BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
 
+def release_memory() -> None:
+    """Return the memory that Arrow and NumPy have freed to the operating system."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def blocks(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BLOCK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices with about ``size`` bytes in ``column``. A longer row stays whole."""
+    """Cut batches into slices with about ``size`` bytes in ``column``. A longer row stays whole.
+
+    Python workers outlive their tasks and their allocators hoard, so what a batch has freed is handed back.
+    """
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         for start, rows in zip(*runs(offsets_of(lengths)[:-1] // size)):
             yield batch.slice(start, rows)
+        release_memory()
 
 
 def padded_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
