@@ -3,9 +3,12 @@
 A league's history is its shortlist size times its number of seasons, a few hundred rows however
 large the league is. Starting a distributed fit for each would cost far more than the fit itself,
 so each task boosts its leagues' trees in NumPy, as the same chain of stages as the pooled model.
+One league's arrays are so short that calls into NumPy would be the whole cost. The trees of a task's
+leagues therefore grow together, with all nodes of one size in one array.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -14,57 +17,143 @@ from pyspark.sql import DataFrame
 from podiumcast.columns import PLAYER_KEY, PROBABILITIES, declare
 from podiumcast.model.classifier import feature_values
 from podiumcast.model.settings import BoostingSettings
-from podiumcast.sizing import use_all_cores
+from podiumcast.sizing import task_count
 
 _MIN_GAIN = 1e-12
+_ROWS_PER_TASK = (2_000, 50_000)
 
 
-def _regression_tree(x: np.ndarray, target: np.ndarray, asked: np.ndarray, depth: int) -> np.ndarray:
-    """What a least-squares tree grown on ``x`` and ``target`` predicts for the rows ``asked``."""
-    answers = np.full(len(asked), target.mean())
-    if depth == 0 or len(asked) == 0 or np.ptp(target) == 0:
-        return answers
-    order = np.argsort(x, axis=0, kind="stable")
-    values = np.take_along_axis(x, order, axis=0)
-    left_size = np.arange(1, len(x))[:, None]
-    left_excess = np.cumsum(target[order] - target.mean(), axis=0)[:-1]
-    gaps = np.diff(values, axis=0)
-    gains = left_excess**2 / (left_size * (len(x) - left_size)) * (gaps > 0)
-    # On a short history many splits do equally well; the one with the clearest gap is the safest.
-    clearance = gaps / np.maximum(np.ptp(values, axis=0), _MIN_GAIN)
-    place, feature = np.unravel_index((gains + _MIN_GAIN * clearance).argmax(), gains.shape)
-    if gains[place, feature] > _MIN_GAIN:
-        grown_left = x[:, feature] <= values[place, feature]
-        asked_left = asked[:, feature] <= values[place:place + 2, feature].mean()
-        for grown, routed in ((grown_left, asked_left), (~grown_left, ~asked_left)):
-            answers[routed] = _regression_tree(x[grown], target[grown], asked[routed], depth - 1)
-    return answers
-
-
-def _boost(x: np.ndarray, is_yes: np.ndarray, asked: np.ndarray, settings: BoostingSettings) -> np.ndarray:
-    """The probability of "yes" for the rows ``asked``, from trees boosted on logistic loss."""
-    random = np.random.default_rng(settings.seed)
-    sign = np.where(is_yes, 1.0, -1.0)
-    everyone = np.vstack([x, asked])
-    margin, target, weight = np.zeros(len(everyone)), sign, 1.0
-    for _ in range(settings.rounds):
-        drawn = random.permutation(len(x))[:int(np.ceil(settings.subsample * len(x)))]
-        margin += weight * _regression_tree(x[drawn], target[drawn], everyone, settings.max_depth)
-        target, weight = 2 * (sign - np.tanh(margin[:len(x)])), settings.learning_rate
-    return (1 + np.tanh(margin[len(x):])) / 2
+class _Question(NamedTuple):
+    """One stage of one league: the rows that it learns from, their answers, and the rows to answer for."""
+
+    history: np.ndarray
+    is_yes: np.ndarray
+    asked: np.ndarray
+
 
+def _best_splits(x: np.ndarray, ranks: np.ndarray, rows: np.ndarray, excess: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The nodes that gain by a split, its feature, and the values just below and above it.
 
-def _class_chances(history: pd.DataFrame, contenders: pd.DataFrame, settings: BoostingSettings) -> np.ndarray:
-    x, asked = np.stack(history["values"]), np.stack(contenders["values"])
-    classes = history["mvp_class"].to_numpy()
-    chances, remaining = np.zeros((len(asked), len(PROBABILITIES))), np.ones(len(asked))
-    *staged, last = np.unique(classes)[::-1]
-    for mvp_class in staged:
-        reaching = classes <= mvp_class
-        yes = _boost(x[reaching], classes[reaching] == mvp_class, asked, settings)
-        chances[:, mvp_class], remaining = remaining * yes, remaining * (1 - yes)
-    chances[:, last] = remaining
-    return chances
+    Each line of ``rows`` is a node, and ``excess`` has their targets less the node's mean.
+    """
+    n_nodes, size = rows.shape
+    shift, left_size = size.bit_length(), np.arange(1, size)
+    keys = ranks.take(rows, axis=1) << shift | np.arange(size, dtype=ranks.dtype)
+    keys.sort()
+    order = (keys & (1 << shift) - 1) + size * np.arange(n_nodes)[:, None]
+    keys >>= shift
+    gains = np.square(excess.take(order[..., :-1]).cumsum(axis=2))
+    gains /= (left_size * (size - left_size)).astype(float)
+    gains *= keys[..., 1:] > keys[..., :-1]
+
+    # On a short history many splits do equally well; the one with the clearest gap is the safest.
+    best = gains.max(axis=0).max(axis=1)
+    close = np.flatnonzero(gains >= np.where(best > _MIN_GAIN, best - 2 * _MIN_GAIN, np.inf)[:, None])
+    feature, node, place = np.unravel_index(close, gains.shape)
+    line = (feature * n_nodes + node) * size
+    least, low, high, most = x[rows.take(order.take([line, line + place, line + place + 1, line + size - 1])), feature]
+    merit = gains.take(close) + _MIN_GAIN * ((high - low) / np.maximum(most - least, _MIN_GAIN))
+    ranked = np.lexsort((place, -merit, node))
+    chosen = ranked[np.diff(node[ranked], prepend=-1) > 0]
+    chosen = chosen[gains.take(close[chosen]) > _MIN_GAIN]
+    return node[chosen], feature[chosen], low[chosen], high[chosen]
+
+
+def _regression_trees(
+    x: np.ndarray, ranks: np.ndarray, target: np.ndarray, tree_no: np.ndarray, drawn: np.ndarray, max_depth: int
+) -> np.ndarray:
+    """For each row, what its least-squares tree predicts. The rows ``drawn`` to grow them come tree by tree."""
+    # A node is a stretch of ``members``. Its children are neighbours, and a leaf is its own left child.
+    members, most, n_nodes = drawn.copy(), 2 * len(drawn), tree_no[-1] + 1
+    sizes = np.bincount(tree_no[drawn], minlength=most)
+    starts, depths, lefts = np.cumsum(sizes) - sizes, np.zeros(most, int), np.arange(most)
+    features, thresholds, means = np.zeros(most, int), np.full(most, np.inf), np.zeros(most)
+    for size in range(sizes.max(), 0, -1):
+        nodes = np.flatnonzero(sizes[:n_nodes] == size)
+        rows = members.take(starts[nodes, None] + np.arange(size))
+        targets = target.take(rows)
+        means[nodes] = targets.mean(axis=1)
+        mixed = (depths[nodes] < max_depth) & (targets != targets[:, :1]).any(axis=1)
+        if not mixed.any():
+            continue
+        nodes, rows = nodes[mixed], rows[mixed]
+        split, feature, low, high = _best_splits(x, ranks, rows, targets[mixed] - means[nodes, None])
+        nodes, rows = nodes[split], rows[split]
+        goes_right = x[rows, feature[:, None]] > low[:, None]
+        sides = goes_right.argsort(axis=1, kind="stable")
+        members[starts[nodes, None] + np.arange(size)] = np.take_along_axis(rows, sides, axis=1)
+        left, n_left = n_nodes + 2 * np.arange(len(nodes)), size - goes_right.sum(axis=1)
+        features[nodes], thresholds[nodes], lefts[nodes] = feature, (low + high) / 2, left
+        starts[left], starts[left + 1] = starts[nodes], starts[nodes] + n_left
+        sizes[left], sizes[left + 1] = n_left, size - n_left
+        depths[left] = depths[left + 1] = depths[nodes] + 1
+        n_nodes += 2 * len(nodes)
+
+    reached = tree_no
+    for _ in range(depths.max()):
+        reached = lefts[reached] + (x[np.arange(len(x)), features[reached]] > thresholds[reached])
+    return means[reached]
+
+
+def _boost(values: np.ndarray, questions: list[_Question], settings: BoostingSettings) -> list[np.ndarray]:
+    """Per question, the probability of "yes" for its rows ``asked``, from trees boosted on logistic loss."""
+    if not questions:
+        return []
+    x = values[np.concatenate([rows for history, _, asked in questions for rows in (history, asked)])]
+    sign = np.concatenate([np.append(2.0 * is_yes - 1, np.zeros(len(asked))) for _, is_yes, asked in questions])
+    n_known, n_asked = np.array([(len(history), len(asked)) for history, _, asked in questions]).T
+    ends, tree_no = np.cumsum(n_known + n_asked), np.repeat(np.arange(len(questions)), n_known + n_asked)
+    # A rank leaves room for a row's place in its node.
+    key_type = np.promote_types(np.int32, np.min_scalar_type(-2 * len(x) * n_known.max()))
+    ranks = np.array([np.unique(column, return_inverse=True)[1] for column in x.T], key_type)
+
+    # Every question draws from the same seed, so histories of one length share their draws.
+    randoms = {size: np.random.default_rng(settings.seed) for size in set(n_known.tolist())}
+    firsts = np.repeat(ends - n_known - n_asked, np.ceil(settings.subsample * n_known).astype(int))
+    margin, target, weight = np.zeros(len(x)), sign, 1.0
+    for _ in range(settings.rounds):
+        draws = {size: own.permutation(size)[:int(np.ceil(settings.subsample * size))] for size, own in randoms.items()}
+        drawn = firsts + np.concatenate([draws[size] for size in n_known.tolist()])
+        margin += weight * _regression_trees(x, ranks, target, tree_no, drawn, settings.max_depth)
+        target, weight = 2 * (sign - np.tanh(margin)), settings.learning_rate
+    return [(1 + np.tanh(margin[end - size:end])) / 2 for end, size in zip(ends, n_asked)]
+
+
+def _class_chances(rows: pd.DataFrame, settings: BoostingSettings) -> np.ndarray:
+    """The probabilities of the rows that are ``is_target``, each from its own league's other rows."""
+    classes, is_target = rows["mvp_class"].to_numpy(), rows["is_target"].to_numpy()
+    questions, asked_classes, last_classes = [], [], np.zeros(len(rows), int)
+    for league in rows.groupby("league_id", dropna=False).indices.values():
+        history, asked = league[~is_target[league]], league[is_target[league]]
+        *staged, last_classes[league] = np.unique(classes[history])[::-1]
+        for mvp_class in staged:
+            reaching = history[classes[history] <= mvp_class]
+            questions.append(_Question(reaching, classes[reaching] == mvp_class, asked))
+        asked_classes += staged
+
+    chances, remaining = np.zeros((len(rows), len(PROBABILITIES))), np.ones(len(rows))
+    answers = _boost(np.stack(rows["values"]), questions, settings)
+    for (_, _, asked), mvp_class, yes in zip(questions, asked_classes, answers):
+        chances[asked, mvp_class], remaining[asked] = remaining[asked] * yes, remaining[asked] * (1 - yes)
+    chances[np.arange(len(rows)), last_classes] = remaining
+    return chances[is_target]
+
+
+def _forecast_leagues(rows: pd.DataFrame, settings: BoostingSettings) -> Iterator[pd.DataFrame]:
+    """Forecast whole leagues together. If that fails, they are halved until those at fault stand alone."""
+    league_no, is_target = rows.groupby("league_id", dropna=False).ngroup().to_numpy(), rows["is_target"].to_numpy()
+    n_train = np.bincount(league_no, ~is_target).astype(int)[league_no[is_target]]
+    result = rows.loc[is_target, PLAYER_KEY].assign(n_train=n_train)
+    try:
+        chances, error = _class_chances(rows, settings), None
+    except Exception as failure:
+        if league_no.any():
+            for _, half in rows.groupby(league_no % 2):
+                yield from _forecast_leagues(half, settings)
+            return
+        chances, error = np.nan, repr(failure)
+    result[PROBABILITIES], result["error"] = chances, error
+    yield result
 
 
 def forecast_each_league(rows: DataFrame, features: Sequence[str], settings: BoostingSettings) -> DataFrame:
@@ -73,16 +162,10 @@ def forecast_each_league(rows: DataFrame, features: Sequence[str], settings: Boo
     A league that fails gives its rows with an ``error`` and no probabilities; the others go on.
     """
 
-    def forecast(league: pd.DataFrame) -> pd.DataFrame:
-        league = league.sort_values(PLAYER_KEY)
-        history, contenders = league[~league["is_target"]], league[league["is_target"]]
-        result = contenders[PLAYER_KEY].assign(n_train=len(history), error=None)
-        try:
-            result[PROBABILITIES] = _class_chances(history, contenders, settings)
-        except Exception as error:
-            result[PROBABILITIES], result["error"] = np.nan, repr(error)
-        return result
+    def forecast(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if held := list(batches):
+            yield from _forecast_leagues(pd.concat(held).sort_values(PLAYER_KEY, ignore_index=True), settings)
 
     encoded = rows.select(*PLAYER_KEY, "mvp_class", "is_target", feature_values(features).alias("values"))
-    leagues = use_all_cores(encoded, "league_id").groupBy("league_id")
-    return leagues.applyInPandas(forecast, declare(*PLAYER_KEY, "n_train", *PROBABILITIES, "error"))
+    leagues = encoded.repartition(task_count(rows.sparkSession, rows.count(), *_ROWS_PER_TASK), "league_id")
+    return leagues.mapInPandas(forecast, declare(*PLAYER_KEY, "n_train", *PROBABILITIES, "error"))
