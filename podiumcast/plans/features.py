@@ -17,23 +17,26 @@ from podiumcast.columns import (
     TEAM_METRICS,
     declare,
 )
-from podiumcast.operators.features import join_team_stats, join_votes, score_races
+from podiumcast.operators.features import assemble_features
 from podiumcast.operators.selection import seasons_before
 from podiumcast.plans.cleaning import clean_players, clean_teams
 from podiumcast.plans.inputs import read_contenders, read_players, read_votes, target_season
 from podiumcast.scratch import materialize, output_folder
 from podiumcast.session import run_concurrently
+from podiumcast.sizing import input_bytes
 from podiumcast.sources.sinks import write_csv, write_parquet
 from podiumcast.sources.tables import Source, has_table, table_path
 
 FEATURE_SCHEMA = declare(*PLAYER_IDENTITY, *FEATURES)
+# As text, the features take over ten times the room of the stored players. Beyond this it is compressed.
+PLAIN_CSV_BYTES = 128 * 1024 * 1024
 
 
 def build_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Build the feature table: cleaned players with team records, votes, norms and the score.
 
     Without a votes table the job warns and counts every vote as 0. The CSV table is replaced only
-    once the joins are known to have kept the number of player rows.
+    once the joins are known to have kept the number of player rows. The files of a large one are gzipped.
     """
     output = output_folder(spark, output)
     players, teams = run_concurrently(
@@ -43,11 +46,10 @@ def build_features(spark: SparkSession, source: Source, output: str | None = Non
     teams = teams.to(declare(*TEAM_KEY, *TEAM_METRICS))
     votes = read_votes(spark, source) if has_table(spark, source, "award_votes") else None
 
-    joined = materialize(join_votes(join_team_stats(players, teams), votes))
-    if (n_joined := joined.count()) != (n_players := players.count()):
+    features = assemble_features(players, teams, votes)
+    if (n_joined := features.count()) != (n_players := players.count()):
         raise RuntimeError(f"The joins turned {n_players} player rows into {n_joined}.")
-    features = score_races(joined)
-    write_csv(features, f"{output}/features")
+    write_csv(features, f"{output}/features", compress=input_bytes(players) > PLAIN_CSV_BYTES)
     return features
 
 
