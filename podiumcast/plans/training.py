@@ -62,8 +62,13 @@ def train_award_model(
         everyone = complete_labels(feature_table.select(*PLAYER_KEY), read_podium(spark, source))
         label_table = write_parquet(everyone, f"{output}/model_labels")
 
-    earlier = seasons_before(join_labels(feature_table, label_table), target_season(spark, source, season))
-    rows = materialize(top_n_per_season(earlier, top_n))
+    earlier = seasons_before(feature_table, target_season(spark, source, season))
+    if labels:
+        rows = materialize(top_n_per_season(join_labels(earlier, label_table), top_n))
+    else:
+        # Everyone with a key has a label, so only the shortlists need to go through the join.
+        shortlists = top_n_per_season(earlier.dropna(subset=PLAYER_KEY), top_n).drop("score_rank")
+        rows = materialize(top_n_per_season(join_labels(shortlists, label_table), top_n))
     PodiumModel.fit(rows, names, settings, codes).save(spark, f"{output}/model")
     scored = PodiumModel.load(spark, f"{output}/model").predict_proba(rows)
     return scored.select(*PLAYER_KEY, "mvp_class", *PROBABILITIES)
