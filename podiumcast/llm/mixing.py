@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from podiumcast.llm.corpus import bound_arrow_batches, distinct_documents
+from podiumcast.llm.corpus import distinct_documents
 from podiumcast.llm.words import Words, blocks
 from podiumcast.operators.joins import measured_join
 from podiumcast.scratch import materialize
+from podiumcast.sizing import bound_arrow_batches
 
 
 @dataclass(frozen=True)

@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 from podiumcast import filesystem
 from podiumcast.llm.addressable_codes import AddressableCodes
 from podiumcast.llm.arrays import numbered, offsets_of, ranges, runs
-from podiumcast.llm.corpus import bound_arrow_batches
 from podiumcast.llm.subwords import shared_encoder, tokenizer_definition
 from podiumcast.llm.words import blocks, release_memory
 from podiumcast.operators.joins import measured_join
 from podiumcast.scratch import materialize
-from podiumcast.sizing import input_bytes, task_count
+from podiumcast.sizing import bound_arrow_batches, input_bytes, task_count
 
 TOKENS_PER_FILE = 1 << 24
 _TASK_BYTES = (1 << 18, 1 << 26)

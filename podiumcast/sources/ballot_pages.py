@@ -10,7 +10,7 @@ from podiumcast.columns import RACE, VOTE_COUNTS
 from podiumcast.functions.html_tables import flatten_headers, header_position, html_table
 from podiumcast.functions.numbers import int_or_zero
 from podiumcast.operators.versions import latest
-from podiumcast.sizing import use_all_cores
+from podiumcast.sizing import bound_arrow_batches, use_all_cores
 
 # What the awards pages print: the headers of a ballot, and the start of one inside a comment.
 PLAYER_HEADER = "Player"
@@ -42,6 +42,7 @@ def ballot_tables(attempts: DataFrame) -> DataFrame:
     The ballot is the first visible table with a points header or, failing that, the table in the
     marked comment. ``headers`` are its flattened headers, and ``cells`` cover its ``n_rows`` other rows.
     """
+    bound_arrow_batches(attempts.sparkSession)
     pages = use_all_cores(current_pages(attempts))
     tables = pages.withColumn("table", html_table(F.col("html"), POINTS_HEADER, COMMENT_MARKER)).select(
         *RACE,
