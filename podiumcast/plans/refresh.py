@@ -107,9 +107,12 @@ def refresh_team_seasons(
     return table.read()
 
 
-def _features_under(scaling: Scaling, players: DataFrame, teams: DataFrame, votes: DataFrame) -> DataFrame:
-    cleaned = scaling.clean(current_players(players).select(*PLAYER_IDENTITY, *PLAYER_METRICS))
-    return assemble_features(cleaned, current_teams(teams), current_votes(votes))
+def _stored_players(downloads: DataFrame) -> DataFrame:
+    return materialize(current_players(downloads).select(*PLAYER_IDENTITY, *PLAYER_METRICS))
+
+
+def _features_under(scaling: Scaling, current: DataFrame, teams: DataFrame, votes: DataFrame) -> DataFrame:
+    return assemble_features(scaling.clean(current), current_teams(teams), current_votes(votes))
 
 
 def _deliveries(inputs: list[DataFrame], cutoff: str) -> DataFrame:
@@ -146,9 +149,10 @@ def refresh_features_incrementally(
 
     if not table.exists():
         early = [rows.where(fetched_before(cutoff)) for rows in inputs]
-        write_parquet(scaling_statistics(current_players(early[0]), PLAYER_METRICS), statistics_path)
+        players = _stored_players(early[0])
+        write_parquet(scaling_statistics(players, PLAYER_METRICS), statistics_path)
         write_parquet(_deliveries(early, cutoff), progress_path)
-        table.overwrite(_features_under(frozen_scaling(), *early).withColumn("refreshed", F.lit(False)))
+        table.overwrite(_features_under(frozen_scaling(), players, *early[1:]).withColumn("refreshed", F.lit(False)))
 
     # Progress is written last. If a stop loses it, races are computed again to the same figures.
     changed = delivered = materialize(_deliveries(inputs, cutoff))
@@ -156,7 +160,8 @@ def refresh_features_incrementally(
         changed = materialize(delivered.subtract(spark.read.schema(delivered.schema).parquet(progress_path)))
     if not changed.isEmpty():
         races = changed.select(*RACE)
-        features = _features_under(frozen_scaling(), *[_rows_of(rows, races) for rows in inputs])
+        players, teams, votes = (_rows_of(rows, races) for rows in inputs)
+        features = _features_under(frozen_scaling(), _stored_players(players), teams, votes)
         table.replace_races(lookup_join(features, changed.select(*RACE, "refreshed"), RACE), races)
         write_parquet(delivered, progress_path)
     return table.read().select(*PLAYER_KEY, *BOX_METRICS, "w_pct", *VOTE_COUNTS, "composite_score", "refreshed")
