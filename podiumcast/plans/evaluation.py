@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from podiumcast.columns import CLASSES, DEFAULT_TOP_N, FEATURES, PLAYER_KEY, PODIUM_SIZE, PROBABILITIES, WINNER, declare
-from podiumcast.model.classifier import PodiumModel
+from podiumcast.model.classifier import PodiumModel, fits_at_once
 from podiumcast.model.metrics import accuracy, likeliest_class, log_loss, loss_by_tree_count
 from podiumcast.model.probabilities import rank_by_probability
 from podiumcast.model.settings import BACKTEST, FULL, SCREENING, BoostingSettings
@@ -73,7 +73,8 @@ def walk_forward_backtest(
         own = stages.depending_on((top_n, settings))
         return own.table(f"backtest/target={quote(season, safe='')}", schema, lambda: forecast(season))
 
-    return union_by_name(run_concurrently(spark, stored, targets) or [spark.createDataFrame([], schema)])
+    parts = run_concurrently(spark, stored, targets, fits_at_once(board))
+    return union_by_name(parts or [spark.createDataFrame([], schema)])
 
 
 def historical_accuracy(
@@ -137,7 +138,7 @@ def cross_validate_model(
             *PLAYER_KEY, "fold", "mvp_class", model.size_column(), *PROBABILITIES
         )
 
-    parts = run_concurrently(spark, out_of_fold, range(min(folds, n_seasons)), workers=5)
+    parts = run_concurrently(spark, out_of_fold, range(min(folds, n_seasons)), fits_at_once(rows, most=5))
     forecasts = materialize(union_by_name(parts))
     scores = forecasts.groupBy("fold").agg(F.count("*").alias("n_rows"), log_loss(), accuracy())
     write_parquet(scores, f"{output}/fold_scores")
@@ -202,7 +203,7 @@ def tune_model(
         own = stages.depending_on(candidates[trial_no])
         return own.table(f"trials/trial={trial_no}", _TRIAL_SCHEMA, lambda: trial(trial_no))
 
-    trials = union_by_name(run_concurrently(spark, stored, candidates))
+    trials = union_by_name(run_concurrently(spark, stored, candidates, fits_at_once(rows)))
     best = trials.orderBy("log_loss", "trial_no").first()["trial_no"]
     stages.depending_on(candidates[best]).run(
         "tuned_model", lambda path: PodiumModel.fit(rows, FEATURES, candidates[best]).save(spark, path)
