@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from podiumcast import filesystem
 from podiumcast.columns import PLAYER_IDENTITY, PLAYER_METRICS, TEAM_KEY, TEAM_METRICS
+from podiumcast.operators.features import split_races
 from podiumcast.operators.point_in_time import clean_as_of_season
 from podiumcast.operators.scaling import Scaling, fill_gaps, scaling_statistics
 from podiumcast.operators.selection import present_columns, select_present
 from podiumcast.operators.versions import current_players
 from podiumcast.plans.inputs import read_player_metrics, read_players, read_teams, report_grid
 from podiumcast.scratch import materialize, output_folder
+from podiumcast.sizing import is_small
 from podiumcast.sources.season_files import (
     PLAYER_FILES,
     TEAM_FILES,
@@ -65,7 +67,11 @@ def delivered_players(spark: SparkSession, source: Source) -> DataFrame:
     """The current player rows, with just those metrics that the input really has."""
     delivered = read_as_delivered(spark, source, "player_seasons")
     present = select_present(delivered, [*PLAYER_IDENTITY, "fetched_at"], PLAYER_METRICS)
-    return current_players(present).drop("fetched_at")
+    if is_small(present):
+        return current_players(present).drop("fetched_at")
+    # Cutting versions ahead of the shuffle sorts whole input splits, which spill. Only huge races need it.
+    (whole_races,), (apart,) = split_races(present)
+    return current_players(whole_races, by_race=True).unionByName(current_players(apart)).drop("fetched_at")
 
 
 def clean_players(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ import re
 from podiumcast import sizing
 from podiumcast.operators import features as operators
 from podiumcast.operators import joins
-from podiumcast.plans import features, features_sql
+from podiumcast.plans import cleaning, features, features_sql
 from podiumcast.scratch import materialize
 from podiumcast.sources.sinks import read_stored
 from tests.helpers import assert_matches_sql, assert_rows, rows_of, write_tables
@@ -53,3 +53,11 @@ def test_players_are_shuffled_once_for_both_joins_and_the_norms(spark, tmp_path,
     features.build_features(spark, races(tmp_path / "in"), tmp_path)
     above_players = plans[-1].partition("FileScan")[0]
     assert re.findall("Window|HashJoin|Exchange", above_players) == ["Window", "HashJoin", "HashJoin", "Exchange"]
+
+
+def test_only_downloads_of_huge_races_are_sorted_ahead_of_their_shuffle(spark, tmp_path, as_if_large):
+    players = cleaning.delivered_players(spark, races(tmp_path))
+    whole_races, huge_races, _ = players._jdf.queryExecution().simpleString().split("FileScan")
+    assert re.findall("Sort|Exchange", whole_races) == ["Sort", "Exchange"]
+    assert re.findall("Sort|Exchange", huge_races) == ["Sort", "Exchange", "Sort"]
+    assert rows_of(players, "player_id") == [(number,) for number in range(78)]
