@@ -21,14 +21,14 @@ from podiumcast.columns import (
 )
 from podiumcast.model.classifier import PodiumModel
 from podiumcast.model.settings import FULL, BoostingSettings
-from podiumcast.operators.features import join_votes, score_races
+from podiumcast.operators.features import join_team_stats, join_votes, score_races
 from podiumcast.operators.joins import lookup_join
 from podiumcast.operators.labels import complete_labels, rank_podium
 from podiumcast.operators.ranking import check_shortlist_size, top_n_per_season
 from podiumcast.operators.selection import season_slice, seasons_before, union_by_name
 from podiumcast.operators.versions import current_votes, latest, with_finite
 from podiumcast.plans.boards import BOARD_COLUMNS
-from podiumcast.plans.inputs import read_features, read_podium, target_season
+from podiumcast.plans.inputs import read_player_features, read_podium, read_teams, target_season
 from podiumcast.scratch import materialize, output_folder
 from podiumcast.sources.sinks import write_parquet
 from podiumcast.sources.tables import Source
@@ -100,11 +100,15 @@ def _prepare_forecast(
     """Fit and store the model and the season's statistics, unless an earlier run has done so."""
     prepared = filesystem.read_json(spark, f"{folder}/prepared.json")
     if prepared is None:
-        target, features = target_season(spark, source, season), read_features(spark, source)
-        history = top_n_per_season(seasons_before(features, target), top_n)
+        target, teams = target_season(spark, source, season), read_teams(spark, source)
+        players = read_player_features(spark, source)
+        # A team's record has no part in the score, so it is joined once the shortlists are cut.
+        shortlists = materialize(top_n_per_season(seasons_before(players, target), top_n))
+        history = join_team_stats(shortlists, seasons_before(teams, target))
         labelled = materialize(complete_labels(history, read_podium(spark, source)))
         PodiumModel.fit(labelled, FEATURES, settings).save(spark, f"{folder}/model")
-        write_parquet(season_slice(features, target).drop(*VOTE_COUNTS, *SCORE_COLUMNS), f"{folder}/players")
+        entrants = season_slice(players, target).drop(*VOTE_COUNTS, *SCORE_COLUMNS)
+        write_parquet(join_team_stats(entrants, season_slice(teams, target)), f"{folder}/players")
         prepared = {"season": target, "top_n": top_n}
         filesystem.write_json(spark, f"{folder}/prepared.json", prepared)
     elif season not in (None, prepared["season"]) or top_n != prepared["top_n"]:
