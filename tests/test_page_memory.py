@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from podiumcast.functions.html_tables import html_table
+from podiumcast.sources import ballot_pages
 
 
 def test_cells_of_a_whole_batch_are_never_python_objects_at_once(spark, monkeypatch):
@@ -23,3 +24,21 @@ def test_cells_of_a_whole_batch_are_never_python_objects_at_once(spark, monkeypa
     assert tables.field("cells").value_lengths().to_pylist() == [100] * 200
     assert peak < pages.nbytes / 4
     assert len(read_pages(pages[:0])) == 0
+
+
+def test_batches_of_pages_are_bounded_in_bytes_however_many_a_task_has(spark, monkeypatch):
+    def batch_size(pages: pa.Array) -> pa.Array:
+        return pa.repeat(pages.nbytes, len(pages))
+
+    def reporting_batch_size(html, *markers):
+        size = F.arrow_udf(batch_size, "bigint")(html)
+        return html_table(F.lit("<table><tr><th>Pts Won"), *markers).withField("n_rows", size)
+
+    monkeypatch.setattr(ballot_pages, "html_table", reporting_batch_size)
+    monkeypatch.setattr(ballot_pages, "use_all_cores", lambda pages: pages.coalesce(1))
+    attempts = spark.newSession().range(600).selectExpr(
+        "id AS page_id", "id AS league_id", "'a' AS season", "200 AS http_status", "0 AS fetched_at",
+        "repeat(string(id % 10), 100000) AS html",
+    )
+    (largest,) = ballot_pages.ballot_tables(attempts).agg(F.max("n_rows")).first()
+    assert largest < 16 * 1024 * 1024
