@@ -24,7 +24,7 @@ from podiumcast.model.settings import FULL, BoostingSettings
 from podiumcast.operators.features import join_team_stats, join_votes, score_races
 from podiumcast.operators.joins import lookup_join
 from podiumcast.operators.labels import complete_labels, rank_podium
-from podiumcast.operators.ranking import check_shortlist_size, top_n_per_season
+from podiumcast.operators.ranking import check_shortlist_size, store_shortlists, top_n_per_season
 from podiumcast.operators.selection import season_slice, seasons_before, union_by_name
 from podiumcast.operators.versions import current_votes, latest, with_finite
 from podiumcast.plans.boards import BOARD_COLUMNS
@@ -103,7 +103,7 @@ def _prepare_forecast(
         target, teams = target_season(spark, source, season), read_teams(spark, source)
         players = read_player_features(spark, source)
         # A team's record has no part in the score, so it is joined once the shortlists are cut.
-        shortlists = materialize(top_n_per_season(seasons_before(players, target), top_n))
+        shortlists = store_shortlists(top_n_per_season(seasons_before(players, target), top_n))
         history = join_team_stats(shortlists, seasons_before(teams, target))
         labelled = materialize(complete_labels(history, read_podium(spark, source)))
         PodiumModel.fit(labelled, FEATURES, settings).save(spark, f"{folder}/model")
