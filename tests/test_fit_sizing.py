@@ -1,6 +1,7 @@
 """How the tasks of a fit grow with its training set."""
 
 from podiumcast.model import classifier
+from podiumcast.model.settings import BoostingSettings
 
 
 def test_histogram_traffic_grows_slower_than_the_training_set():
@@ -11,3 +12,20 @@ def test_histogram_traffic_grows_slower_than_the_training_set():
 
 def test_large_models_are_fitted_one_after_another(spark):
     assert [classifier.fits_at_once(spark.range(n_rows)) for n_rows in (0, 100, 5_000_000)] == [4, 4, 1]
+
+
+def test_larger_tasks_are_checkpointed_less_often():
+    intervals = [classifier.checkpoint_interval(n_train) for n_train in (1, 100_000, 3_000_000, 10**9)]
+    assert intervals == [4, 4, 8, 12]
+
+
+def test_rarer_checkpoints_give_the_same_trees(spark, monkeypatch):
+    rows = spark.range(600).selectExpr(
+        "id % 7 AS league_id", "'a' AS season", "id AS player_id", "rand(1) AS noise", "int(rand(2) * 2) AS mvp_class"
+    )
+    settings = BoostingSettings(rounds=14, max_depth=2)
+    (often,) = classifier.PodiumModel.fit(rows, ["noise"], settings).stages
+    monkeypatch.setattr(classifier, "_TASK_ROWS_PER_INTERVAL_ROUND", 10, raising=False)
+    (seldom,) = classifier.PodiumModel.fit(rows, ["noise"], settings).stages
+    assert (often.getCheckpointInterval(), seldom.getCheckpointInterval()) == (4, 12)
+    assert often.toDebugString.splitlines()[1:] == seldom.toDebugString.splitlines()[1:]
